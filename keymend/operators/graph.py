@@ -1,0 +1,114 @@
+"""Reachability and components of graphs that may have cycles and hubs.
+
+Edges have the columns ``src`` and ``dst``. Every pass of a loop is written to the workspace, and
+only a count comes back to decide whether another is needed. There is no limit on depth.
+"""
+
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from keymend.operators.joins import spread_join
+from keymend.sources.workspace import materialize, materialize_measured
+
+STEPS_PER_PASS = 4
+
+
+def transitive_closure(edges: DataFrame) -> DataFrame:
+    """Every ``src`` and ``dst`` joined by a path, with the fewest steps as ``depth``.
+
+    A node on a cycle is paired with itself. The reach doubles in each pass: a shortest path
+    beyond it is one of exactly that length followed by a known one. Depth d takes log d passes.
+    """
+    deepest = F.max("depth")
+    direct = edges.select("src", "dst", F.lit(1).alias("depth")).distinct()
+    paths, found = materialize_measured(direct, deepest=deepest)
+    reach = 1
+    while found["deepest"] == reach:
+        heads = paths.where(F.col("depth") == reach).selectExpr("src", "dst AS via")
+        tails = paths.selectExpr("src AS via", "dst", f"depth + {reach} AS depth")
+        known = paths.unionByName(spread_join(heads, tails, "via").drop("via"))
+        shortest = known.groupBy("src", "dst").agg(F.min("depth").alias("depth"))
+        paths, found = materialize_measured(shortest, deepest=deepest)
+        reach *= 2
+    return paths
+
+
+def ancestors(edges: DataFrame, first_steps: DataFrame) -> DataFrame:
+    """Like ``transitive_closure``, but only the paths that begin with one of ``first_steps``.
+
+    A breadth-first search, for a few starting points in a large graph: the edges are only ever
+    probed with the newest nodes, so the work follows the size of the answer.
+    """
+    edges = materialize(edges.selectExpr("src AS via", "dst"))
+    seen = [materialize(first_steps.select("src", "dst", F.lit(1).alias("depth")).distinct())]
+    for depth in count(1, STEPS_PER_PASS):
+        frontiers = [seen[-1].where(F.col("depth") == depth)]
+        for _ in range(STEPS_PER_PASS):
+            ends = frontiers[-1].selectExpr("src", "dst AS via", "depth + 1 AS depth")
+            frontiers.append(spread_join(ends, edges, "via").drop("via").distinct())
+        known = reduce(DataFrame.unionByName, seen)
+        new = (
+            reduce(DataFrame.unionByName, frontiers[1:])
+            .groupBy("src", "dst")
+            .agg(F.min("depth").alias("depth"))
+            .join(known, ["src", "dst"], "left_anti")
+        )
+        new, found = materialize_measured(new, deepest=F.max("depth"))
+        if found["deepest"] != depth + STEPS_PER_PASS:
+            return known.unionByName(new)
+        seen = [materialize(known), new] if len(seen) > 8 else [*seen, new]
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` that has an edge to another with one node of its ``component``.
+
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins its first neighbour
+    in a fresh hash order. The graph shrinks by a constant share in each pass, whatever its shape.
+    """
+    levels = []
+    while True:
+        ends = "least(src, dst) AS src", "greatest(src, dst) AS dst"
+        between = edges.where("src <> dst").selectExpr(*ends).distinct()
+        edges, found = materialize_measured(between, edges=F.count("*"))
+        if levels and not found["edges"]:
+            break
+        leaders = _first_neighbours(edges, seed=len(levels))
+        levels.append(leaders)
+        for end in ("src", "dst"):
+            edges = spread_join(edges, leaders.withColumnRenamed("node", end), end)
+            edges = edges.drop(end).withColumnRenamed("component", end)
+
+    labels = levels.pop()
+    for leaders in reversed(levels):
+        onward = labels.selectExpr("node AS component", "component AS _final")
+        labels = spread_join(leaders, onward, "component", "left").selectExpr(
+            "node", "coalesce(_final, component) AS component"
+        )
+    return labels
+
+
+def with_clusters(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add the smallest ``node`` (``first_node``) and number of rows of each row's cluster.
+
+    Rows belong together if they have the same ``node`` or if edges connect their nodes.
+    """
+    labelled = spread_join(rows, materialize(connected_components(edges)), "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    clusters = labelled.groupBy("component").agg(
+        F.min("node").alias("first_node"), F.count("*").alias("cluster_size")
+    )
+    return spread_join(labelled, clusters, "component").drop("component")
+
+
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the first among itself and its neighbours in the seed's order."""
+
+    def place(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("order"), F.col(node).alias("node"))
+
+    both_ways = "inline(array((src AS node, dst AS other), (dst AS node, src AS other)))"
+    first = F.min(F.least(place("node"), place("other")))
+    return edges.selectExpr(both_ways).groupBy("node").agg(first["node"].alias("component"))
