@@ -1,6 +1,6 @@
 """The hand-typed crosswalk from old to new accounts, and the mapping that can be drawn from it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -8,6 +8,7 @@ from keymend.operators.chains import follow_chains
 from keymend.operators.joins import broadcast_if_small, spread_join
 from keymend.sources.catalog import replace_table
 from keymend.sources.schemas import SCHEMAS
+from keymend.sources.tables import read_extracts
 
 PAIR = ["old_index", "new_index"]
 
@@ -28,6 +29,12 @@ def load_mapping(account_map: DataFrame) -> DataFrame:
     return broadcast_if_small(usable_pairs(account_map))
 
 
+def read_with_mapping(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """The named extracts, followed by the mapping drawn from the folder's crosswalk."""
+    *tables, account_map = read_extracts(spark, folder, *names, "account_map")
+    return [*tables, load_mapping(account_map)]
+
+
 def with_defect(account_map: DataFrame) -> DataFrame:
     """Add ``reason``: why a row cannot be used (incomplete, self or conflict), or null."""
     usable = usable_pairs(account_map).selectExpr("old_index", "true AS _usable")
@@ -76,6 +83,13 @@ def resolve_chains(account_map: DataFrame) -> DataFrame:
     )
 
 
+def read_typed_crosswalk(spark: SparkSession, path: str) -> DataFrame:
+    """A crosswalk as typed into a CSV file with a header line, all four columns still text."""
+    columns = StructType.fromDDL(SCHEMAS["account_map"]).names
+    schema = ", ".join(f"{name} string" for name in columns)
+    return spark.read.csv(path, schema, header=True, enforceSchema=False)
+
+
 def load_crosswalk(typed_in: DataFrame, table: str, folder: str) -> DataFrame:
     """Store a crosswalk of four text columns as a typed catalog table, and read it back.
 
@@ -91,7 +105,7 @@ def load_crosswalk(typed_in: DataFrame, table: str, folder: str) -> DataFrame:
         "_new_index AS new_index",
     )
     replace_table(parsed.where(~numeric).select(typed_in.columns), f"{table}_rejected", folder)
-    return replace_table(loaded.to(StructType.fromDDL(SCHEMAS["account_map"])), table, folder)
+    return replace_table(loaded, table, folder)
 
 
 def _whole_number(text: str) -> Column:

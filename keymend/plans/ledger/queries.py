@@ -19,6 +19,7 @@ from keymend.plans.ledger import (
     suggestions,
     undo,
 )
+from keymend.plans.ledger.crosswalk import read_with_mapping
 from keymend.sources.snapshots import write_snapshot
 from keymend.sources.tables import read_extract, read_extracts
 from keymend.sources.workspace import new_folder
@@ -26,12 +27,6 @@ from keymend.sources.workspace import new_folder
 _POSTING = ["line_id", "doc_id", "account_index", "amount"]
 
 
-def read_with_mapping(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """The named extracts, followed by the mapping drawn from the folder's crosswalk."""
-    *tables, account_map = read_extracts(spark, folder, *names, "account_map")
-    return [*tables, crosswalk.load_mapping(account_map)]
-
-
 def ledger_remap(spark: SparkSession, folder: str) -> DataFrame:
     """Correct headers, lines and asset lines, and return the published lines."""
     inputs = correction.LedgerLocations.in_folder(folder)
