@@ -4,16 +4,13 @@ Edges have the columns ``src`` and ``dst``. Every pass of a loop is written to t
 only a count comes back to decide whether another is needed. There is no limit on depth.
 """
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymend.operators.joins import spread_join
 from keymend.sources.workspace import materialize, materialize_measured
 
-STEPS_PER_PASS = 4
+STEPS_PER_PASS = 5
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -39,34 +36,28 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
 def ancestors(edges: DataFrame, first_steps: DataFrame) -> DataFrame:
     """Like ``transitive_closure``, but only the paths that begin with one of ``first_steps``.
 
-    A breadth-first search, for a few starting points in a large graph: the edges are only ever
-    probed with the newest nodes, so the work follows the size of the answer.
+    A breadth-first search for a few starting points, which never forms the paths of the rest of
+    the graph. The edges are read in every pass, so they should be materialized.
     """
-    edges = materialize(edges.selectExpr("src AS via", "dst"))
-    seen = [materialize(first_steps.select("src", "dst", F.lit(1).alias("depth")).distinct())]
-    for depth in count(1, STEPS_PER_PASS):
-        frontiers = [seen[-1].where(F.col("depth") == depth)]
+    onward = edges.selectExpr("src AS via", "dst AS next")
+    reached = first_steps.selectExpr("src", "dst", "1 AS depth", "true AS fresh")
+    while True:
+        # If the edges are small enough to broadcast, all steps of a pass share this one shuffle.
+        # If not, each step shuffles by node anyway and no task keeps a whole search.
+        reached = reached.repartition("src")
         for _ in range(STEPS_PER_PASS):
-            ends = frontiers[-1].selectExpr("src", "dst AS via", "depth + 1 AS depth")
-            frontiers.append(spread_join(ends, edges, "via").drop("via").distinct())
-        known = reduce(DataFrame.unionByName, seen)
-        new = (
-            reduce(DataFrame.unionByName, frontiers[1:])
-            .groupBy("src", "dst")
-            .agg(F.min("depth").alias("depth"))
-            .join(known, ["src", "dst"], "left_anti")
-        )
-        new, found = materialize_measured(new, deepest=F.max("depth"))
-        if found["deepest"] != depth + STEPS_PER_PASS:
-            return known.unionByName(new)
-        seen = [materialize(known), new] if len(seen) > 8 else [*seen, new]
+            reached = _step(reached, onward)
+        reached, found = materialize_measured(reached, fresh=F.count_if("fresh"))
+        if not found["fresh"]:
+            return reached.drop("fresh")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge to another with one node of its ``component``.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node joins its first neighbour
-    in a fresh hash order. The graph shrinks by a constant share in each pass, whatever its shape.
+    in a random order, which shrinks the graph by a constant share whatever its shape. Each order
+    serves two passes, so that a hub, once named after its first neighbour, takes in all the others.
     """
     levels = []
     while True:
@@ -75,7 +66,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, found = materialize_measured(between, edges=F.count("*"))
         if levels and not found["edges"]:
             break
-        leaders = _first_neighbours(edges, seed=len(levels))
+        leaders = _first_neighbours(edges, seed=len(levels) // 2)
         levels.append(leaders)
         for end in ("src", "dst"):
             edges = spread_join(edges, leaders.withColumnRenamed("node", end), end)
@@ -103,6 +94,19 @@ def with_clusters(rows: DataFrame, edges: DataFrame) -> DataFrame:
     return spread_join(labelled, clusters, "component").drop("component")
 
 
+def _step(reached: DataFrame, onward: DataFrame) -> DataFrame:
+    """Add the nodes one edge beyond the ``fresh`` ones; only those not seen before are fresh."""
+    frontier = reached.selectExpr("src", "dst", "depth", "if(fresh, dst, NULL) AS via")
+    old_and_new = "stack(2, dst, depth, false, next, depth + 1, true) AS (dst, depth, fresh)"
+    return (
+        spread_join(frontier, onward, "via", "left")
+        .selectExpr("src", old_and_new)
+        .where("dst IS NOT NULL")
+        .groupBy("src", "dst")
+        .agg(F.min("depth").alias("depth"), F.bool_and("fresh").alias("fresh"))
+    )
+
+
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the first among itself and its neighbours in the seed's order."""
 

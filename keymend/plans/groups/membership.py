@@ -15,6 +15,7 @@ from keymend.functions.dn import is_within
 from keymend.operators.graph import ancestors, transitive_closure
 from keymend.operators.joins import spread_join
 from keymend.plans.directory.entries import is_group, is_user
+from keymend.sources.workspace import materialize
 
 
 def groups(entries: DataFrame, *attributes: ColumnOrName) -> DataFrame:
@@ -73,19 +74,23 @@ def groups_for_users(
     """
     in_base = is_within("dn", base_dn)
     who = is_user() & in_base
-    user = F.struct(F.col("dn").alias("user_dn"), "account").alias("src")
+    user = F.struct(F.col("dn").alias("user_dn"), "account")
     path = F.concat(F.lit("LDAP://"), "dn").alias("AdsPath")
     shown = groups(entries.where(in_base), "cn", path).withColumnRenamed("group_dn", "reached_dn")
 
     if accounts is None:
         reach = spread_join(group_reach(entries), shown, "reached_dn")
-        found = spread_join(direct_memberships(entries, who, user), reach, "group_dn")
+        found = spread_join(direct_memberships(entries, who, user.alias("holder")), reach, "group_dn")
     else:
-        named = F.lower("account").isin([account.lower() for account in accounts])
-        direct = direct_memberships(entries, who & named, user).withColumnRenamed("group_dn", "dst")
-        reached = ancestors(nesting_edges(entries), direct).withColumnRenamed("dst", "reached_dn")
+        who &= F.lower("account").isin([account.lower() for account in accounts])
+        roles = F.when(who, user).alias("holder"), is_group().alias("nested")
+        direct = materialize(direct_memberships(entries, who | is_group(), *roles))
+        reached = ancestors(
+            edges=direct.where("nested").selectExpr("member_dn AS src", "group_dn AS dst"),
+            first_steps=direct.selectExpr("holder AS src", "group_dn AS dst").dropna(),
+        ).toDF("holder", "reached_dn", "depth")
         found = spread_join(reached, shown, "reached_dn")
-    return found.select("src.*", "cn", "AdsPath").distinct()
+    return found.select("holder.*", "cn", "AdsPath").distinct()
 
 
 def groups_for_user(entries: DataFrame, base_dn: str, account: str) -> DataFrame:

@@ -25,6 +25,9 @@ MIN_CONFIDENCE = 0.02
 # Rules of tiny groups are discounted as if this many further users did not follow them.
 SHRINKAGE = 2
 
+# The model works on 64-bit hashes, a tenth of the size of the names.
+_IDS = "xxhash64(user_dn) AS user_id", "xxhash64(group_dn) AS group_id"
+
 
 @dataclass(frozen=True)
 class Recommendations:
@@ -42,23 +45,26 @@ def recommend_groups(entries: DataFrame, per_user: int = 5, hold_out: bool = Tru
     which is then measured by how many of these it recommends.
     """
     held, split = materialize_measured(
-        _split(user_memberships(entries), hold_out), held_out=F.count_if("hidden")
-    )
-    training = held.where("NOT hidden").drop("hidden")
-    scores = (
-        spread_join(training.withColumnRenamed("group_dn", "given"), _rules(training), "given")
-        .groupBy("user_dn", "group_dn")
-        .agg(F.sum("confidence").cast("double").alias("score"))
+        _split(user_memberships(entries), hold_out).selectExpr("*", *_IDS),
+        held_out=F.count_if("hidden"),
     )
+    pair = ["user_id", "group_id"]
+    training = held.where("NOT hidden").select(pair)
+    votes = spread_join(training.toDF("user_id", "given"), _rules(training), "given").drop("given")
     # Spark keeps only each task's best rows ahead of this window, so no user's list is gathered.
-    best_first = Window.partitionBy("user_dn").orderBy(F.desc("score"), "group_dn")
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "group_id")
     ranked, outcome = materialize_measured(
-        scores.join(held, ["user_dn", "group_dn"], "left")
-        .where("hidden IS NOT FALSE")
+        votes.unionByName(held.select(*pair, "hidden"), allowMissingColumns=True)
+        .groupBy(pair)
+        .agg(F.sum("confidence").cast("double").alias("score"), F.min("hidden").alias("hidden"))
+        .where("score IS NOT NULL AND hidden IS NOT FALSE")
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= per_user),
         found=F.count_if("hidden"),
     )
+    for kind in ("user", "group"):
+        names = held.select(f"{kind}_id", f"{kind}_dn").distinct()
+        ranked = spread_join(ranked, names, f"{kind}_id")
     if split["held_out"]:
         share = outcome["found"] / split["held_out"]
         logger.info("%.1f%% of %d held-out memberships were found", 100 * share, split["held_out"])
@@ -77,24 +83,24 @@ def _split(held: DataFrame, hold_out: bool) -> DataFrame:
 
 
 def _rules(held: DataFrame) -> DataFrame:
-    """The ``confidence`` that a holder of the ``given`` group also holds ``group_dn``."""
+    """The ``confidence`` that a holder of the ``given`` group also holds ``group_id``."""
     picks = [
-        f"min_by(group_dn, xxhash64({seed}, user_dn, group_dn))" for seed in range(COHORTS_PER_USER)
+        f"min_by(group_id, xxhash64({seed}, user_id, group_id))" for seed in range(COHORTS_PER_USER)
     ]
-    cohorts = held.groupBy("user_dn").agg(
+    cohorts = held.groupBy("user_id").agg(
         F.expr(f"explode(array_distinct(array({', '.join(picks)}))) AS given")
     )
     together = (
-        spread_join(held, cohorts, "user_dn")
-        .where("given <> group_dn")
-        .groupBy("given", "group_dn")
+        spread_join(held, cohorts, "user_id")
+        .where("given <> group_id")
+        .groupBy("given", "group_id")
         .agg(F.count("*").alias("both"))
     )
-    holders = held.groupBy(F.col("group_dn").alias("given")).agg(F.count("*").alias("holders"))
+    holders = held.groupBy(F.col("group_id").alias("given")).agg(F.count("*").alias("holders"))
     # Decimals add up to the same score in any order, which keeps the ranking repeatable.
     confidence = (F.col("both") / (F.col("holders") + SHRINKAGE)).cast("decimal(7,6)")
     return (
         spread_join(together, holders, "given")
-        .select("given", "group_dn", confidence.alias("confidence"))
+        .select("given", "group_id", confidence.alias("confidence"))
         .where(F.col("confidence") >= MIN_CONFIDENCE)
     )

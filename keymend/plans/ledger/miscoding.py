@@ -18,6 +18,7 @@ PRIOR_LINES = 20
 
 # A trait of every line, by which the lines are counted along with the other traits.
 _ANY_LINE = "line"
+_LINE = ["line_id", "doc_id", "old_index", "new_index", "amount"]
 
 
 def rank_misfits(lines: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -29,23 +30,12 @@ def rank_misfits(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     lines, points at the crosswalk.
     """
     described = materialize(_describe(lines, mapping))
-    remapped = described.where("old_index <> new_index")
-    line = ["line_id", "doc_id", "old_index", "new_index", "amount"]
-    traits = remapped.select(*line, F.explode("traits").alias("trait"))
-    scored = materialize(
-        spread_join(traits, _trait_surprises(described), ["old_index", "trait"])
-        .groupBy(line)
-        .agg(
-            F.avg("surprise").alias("surprise"),
-            F.max(F.struct("surprise", "trait"))["trait"].alias("oddest_trait"),
-            F.max("peer_lines").alias("peer_lines"),
-        )
-    )
+    scored = materialize(_score_lines(described.where("old_index <> new_index"), _surprises(described)))
     entries = scored.groupBy("old_index").agg(F.avg("surprise").alias("entry_surprise"))
     ranked = number_rows(scored, [], [F.desc("surprise"), "line_id"], "rank")
     return spread_join(ranked, entries, "old_index").select(
         "rank",
-        *line,
+        *_LINE,
         F.col("surprise").cast("double"),
         "oddest_trait",
         F.col("entry_surprise").cast("double"),
@@ -78,13 +68,31 @@ def _describe(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
-def _trait_surprises(described: DataFrame) -> DataFrame:
-    """How surprising each trait of each remapped account is among its target's other lines."""
+def _score_lines(described: DataFrame, surprises: DataFrame) -> DataFrame:
+    """Each line's mean ``surprise`` and its oddest trait. Only numbers go through the shuffles."""
+    traits = described.select("line_id", "old_index", F.posexplode("traits").alias("place", "trait"))
+    scores = (
+        spread_join(traits.withColumn("trait", F.xxhash64("trait")), surprises, ["old_index", "trait"])
+        .groupBy("line_id")
+        .agg(
+            F.avg("surprise").alias("surprise"),
+            # Surprises have six decimals, so taking off the place only settles ties.
+            F.expr("max_by(place, double(surprise) - place * 1e-12)").alias("oddest"),
+            F.max("peer_lines").alias("peer_lines"),
+        )
+    )
+    return described.join(scores, "line_id").selectExpr(
+        *_LINE, "surprise", "traits[oddest] AS oddest_trait", "peer_lines"
+    )
+
+
+def _surprises(described: DataFrame) -> DataFrame:
+    """How surprising each (hashed) trait of a remapped account is among its target's other lines."""
     counted = F.explode(F.array_append("traits", _ANY_LINE)).alias("trait")
-    is_total = F.col("trait") == _ANY_LINE
+    is_total = F.col("trait") == F.xxhash64(F.lit(_ANY_LINE))
     own, ledger = materialize_measured(
         described.select("old_index", "new_index", counted)
-        .groupBy("old_index", "new_index", "trait")
+        .groupBy("old_index", "new_index", F.xxhash64("trait").alias("trait"))
         .agg(F.count("*").alias("own")),
         lines=F.sum(F.when(is_total, F.col("own"))),
     )
