@@ -13,9 +13,6 @@ from keymend.operators.ordering import number_rows
 from keymend.operators.remap import with_target
 from keymend.sources.workspace import materialize, materialize_measured
 
-# Each profile starts as this many lines of the whole ledger, so a few lines prove little.
-PRIOR_LINES = 20
-
 # A trait of every line, by which the lines are counted along with the other traits.
 _ANY_LINE = "line"
 _LINE = ["line_id", "doc_id", "old_index", "new_index", "amount"]
@@ -24,7 +21,7 @@ _LINE = ["line_id", "doc_id", "old_index", "new_index", "amount"]
 def rank_misfits(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     """Every remapped line, ranked by how out of place it looks on its new account.
 
-    ``surprise`` is the mean over the line's traits of log(share in the ledger / share on the new
+    ``surprise`` is the mean over the line's traits of log(expected / found on the new
     account): above 0 for a misfit, and 0 if the account has no ``peer_lines`` to compare with.
     One odd line is an odd posting; a high ``entry_surprise``, the mean over the old account's
     lines, points at the crosswalk.
@@ -102,8 +99,8 @@ def _surprises(described: DataFrame) -> DataFrame:
     peer_lines = peers.where(is_total).selectExpr("old_index", "peers AS peer_lines")
     shares = own.groupBy("trait").agg((F.sum("own") / (ledger["lines"] or 1)).alias("share"))
 
-    smoothed = f"(peers + {PRIOR_LINES} * share) / (peer_lines + {PRIOR_LINES})"
     evidence = spread_join(spread_join(peers, peer_lines, "old_index"), shares, "trait")
+    # Adding 1 to both counts keeps a trait that is rare everywhere from surprising anywhere.
     # Decimals add up to the same mean in any order, which keeps the ranking repeatable.
-    surprise = f"CAST(ln(share / ({smoothed})) AS decimal(12,6)) AS surprise"
+    surprise = "CAST(ln((peer_lines * share + 1) / (peers + 1)) AS decimal(12,6)) AS surprise"
     return evidence.selectExpr("old_index", "trait", "peer_lines", surprise)

@@ -12,73 +12,83 @@ from keymend.plans.ledger.correction import remap_accounts
 from keymend.plans.ledger.crosswalk import load_mapping
 from keymend.sources.workspace import materialize_measured
 
+# A document with more accounts than this counts for less: one that touches everything says little.
+USUAL_COMPANIONS = 8
+
+# Head starts, in units of evidence, for a target that the crosswalk offers for this very account
+# and for one that it names for any account.
+LISTED_HEAD_START = 8
+NAMED_HEAD_START = 2
+
+_PAIR = ["old_index", "suggested_index"]
+
 
 def open_accounts(account_map: DataFrame) -> DataFrame:
     """Old indexes with several targets (``conflict``), or only a blank one (``incomplete``)."""
-    targets = "if(new_index = old_index, NULL, new_index)"
+    targets = "nullif(new_index, old_index)"
     problem = f"""CASE WHEN min({targets}) < max({targets}) THEN 'conflict'
-                       WHEN count({targets}) = 0 AND count(new_index) < count(*) THEN 'incomplete' END"""
+                       WHEN count({targets}) = 0 AND any(new_index IS NULL) THEN 'incomplete' END"""
     return account_map.groupBy("old_index").agg(F.expr(problem).alias("problem")).dropna()
 
 
 def suggest_targets(account_map: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row for each open account, with its likeliest target if its usage points to any.
+    """One row for each open account with its likeliest target, null if nothing points to any.
 
-    Every target that the crosswalk names is considered. ``lift`` is how many times more the two
-    share documents than expected, and ``score`` the log-likelihood ratio of that excess; a score
-    below about 5 is weak. ``listed`` says whether the crosswalk offers this very pair.
+    ``lift`` is how many times more often the two share documents than expected, and ``evidence``
+    the log-likelihood ratio of that excess. Among thousands of accounts, chance alone reaches an
+    evidence of about 7. ``listed`` says whether the crosswalk offers this very pair.
     """
     unresolved = open_accounts(account_map)
-    targets = account_map.where("NOT new_index <=> old_index").selectExpr("new_index AS account_index")
-    evidence = _affinities(lines, load_mapping(account_map), unresolved, targets)
-    best = evidence.groupBy("old_index").agg(
-        F.max_by(
-            F.struct("suggested_index", "shared_documents", "lift", "score"),
-            F.struct("score", -F.col("suggested_index")),
-        ).alias("best")
+    entries = account_map.where("NOT new_index <=> old_index").withColumnRenamed(
+        "new_index", "suggested_index"
     )
-    offered = account_map.selectExpr("old_index", "new_index AS suggested_index", "true AS listed")
-    return (
-        unresolved.join(best, "old_index", "left")
-        .select("old_index", "problem", "best.*")
-        .join(offered.distinct(), ["old_index", "suggested_index"], "left")
-        .fillna({"listed": False, "shared_documents": 0})
-        .select("old_index", "problem", "suggested_index", "listed", "shared_documents", "lift", "score")
+    listed = entries.dropna(subset=_PAIR).groupBy(_PAIR).agg(F.lit(True).alias("listed"))
+    named = entries.groupBy("suggested_index").agg(F.lit(True).alias("named"))
+
+    candidates = _affinities(lines, load_mapping(account_map), unresolved).join(listed, _PAIR, "full")
+    candidates = spread_join(candidates, named, "suggested_index", "left").fillna(
+        {"listed": False, "named": False, "shared_documents": 0, "evidence": 0.0}
     )
+    odds = f"evidence + {LISTED_HEAD_START} * int(listed) + {NAMED_HEAD_START} * int(named)"
+    shown = "suggested_index, listed, shared_documents, lift, evidence"
+    best = candidates.groupBy("old_index").agg(
+        F.expr(f"max_by(({shown}), ({odds}, -suggested_index)) AS best")
+    )
+    return unresolved.join(best, "old_index", "left").select("old_index", "problem", "best.*")
 
 
-def _affinities(
-    lines: DataFrame, mapping: DataFrame, unresolved: DataFrame, targets: DataFrame
-) -> DataFrame:
-    """Each open account and target that share documents more than their popularity explains."""
-    place = ["doc_id", "account_index"]
-    present = remap_accounts(lines.select(place).dropna(), mapping).distinct()
-    # A document has one vote, split among its accounts: one that touches everything says little.
-    votes = (
-        present.groupBy("doc_id")
-        .count()
-        .where("count > 1")
-        .selectExpr("doc_id", "CAST(1 / (count - 1) AS decimal(18,12)) AS vote")
+def _affinities(lines: DataFrame, mapping: DataFrame, unresolved: DataFrame) -> DataFrame:
+    """Each open account with the settled ones that it meets more than their popularity explains."""
+    present = remap_accounts(lines.select("doc_id", "account_index").dropna(), mapping).distinct()
+    documents = present.groupBy("doc_id").agg(F.expr("count(*) - 1 AS companions"))
+    present, ledger = materialize_measured(
+        spread_join(present, documents.where("companions > 0"), "doc_id"), uses=F.count("*")
     )
-    present, ledger = materialize_measured(spread_join(present, votes, "doc_id"), uses=F.count("*"))
-    uses = present.groupBy("account_index").count()
-
     asking = semi_join(present.withColumnRenamed("account_index", "old_index"), unresolved, "old_index")
-    offering = semi_join(present, targets, "account_index").selectExpr(
-        "doc_id", "account_index AS suggested_index"
+    offering = spread_join(
+        present.selectExpr("doc_id", "account_index AS suggested_index"),
+        unresolved.selectExpr("old_index AS suggested_index"),
+        "suggested_index",
+        "left_anti",
     )
-    # A line meets only the open accounts of its document, of which the crosswalk has a handful.
+
+    # Decimals add up to the same weight in any order, which keeps the choice repeatable.
+    weight = f"CAST(least(1, {USUAL_COMPANIONS} / companions) AS decimal(18,12))"
+    # An account meets only the open accounts of its document, of which a crosswalk has a handful.
     together = (
         spread_join(offering, asking, "doc_id")
-        .where("old_index <> suggested_index")
-        .groupBy("old_index", "suggested_index")
-        .agg(F.count("*").alias("shared_documents"), F.sum("vote").cast("double").alias("seen"))
+        .groupBy(_PAIR)
+        .agg(F.count("*").alias("shared_documents"), F.expr(f"double(sum({weight})) AS seen"))
+    )
+    meetings = asking.groupBy("old_index").agg(
+        F.expr(f"sum(least(companions, {USUAL_COMPANIONS})) AS meetings")
+    )
+    popularity = offering.groupBy("suggested_index").agg(
+        (F.count("*") / max(ledger["uses"], 1)).alias("popularity")
     )
-    for side in ("old", "suggested"):
-        together = spread_join(together, uses.toDF(f"{side}_index", f"{side}_uses"), f"{side}_index")
     return (
-        together.withColumn("expected", F.expr(f"old_uses / {ledger['uses'] or 1} * suggested_uses"))
-        .where("seen > expected")
-        .withColumn("lift", F.expr("seen / expected"))
-        .withColumn("score", F.expr("seen * ln(lift) - (seen - expected)"))
+        spread_join(spread_join(together, meetings, "old_index"), popularity, "suggested_index")
+        .withColumn("lift", F.expr("seen / (meetings * popularity)"))
+        .where("lift > 1")
+        .withColumn("evidence", F.expr("seen * (ln(lift) - 1 + 1 / lift)"))
     )

@@ -10,6 +10,9 @@ RUNTIME_DEFAULTS = {
     # Nearly every key here is lower-cased. The JVM's Unicode tables do that as well as ICU's,
     # which take most of a minute to load in each new executor.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # Skew is judged by compressed bytes, and rows with one key compress unusually well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # No row is ever too late for the streams, so their state must not be limited by the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

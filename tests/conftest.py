@@ -36,6 +36,12 @@ def sample_folder():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_folder():
+    """Ten times the sample, for what can only be learned from many documents."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_folder(spark, tmp_path_factory):
     """Extracts that are full of nulls, repeats, cycles and awkward text."""
