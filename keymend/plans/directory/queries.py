@@ -18,6 +18,9 @@ from keymend.sources.snapshots import write_snapshot
 from keymend.sources.tables import read_extract, read_extracts
 from keymend.sources.workspace import new_folder
 
+REPORTING_DAY = date(2025, 1, 1)
+DORMANT_AFTER_DAYS = 90
+
 _ENTRIES = "directory_entries"
 
 
@@ -61,7 +64,7 @@ def directory_search(spark: SparkSession, folder: str, base_dn: str = BASE_DN) -
 
 
 def dormant_accounts(
-    spark: SparkSession, folder: str, today: date = date(2025, 1, 1), limit_days: int = 90
+    spark: SparkSession, folder: str, today: date = REPORTING_DAY, limit_days: int = DORMANT_AFTER_DAYS
 ) -> DataFrame:
     """Whether each account is disabled, never used, dormant or active."""
     return hygiene.account_activity(read_extract(spark, folder, _ENTRIES), today, limit_days)

@@ -86,6 +86,14 @@ SELECT line_id, doc_id,
 FROM remaining
 """
 
+LEDGER_STEPWISE_DAMAGE = f"""
+SELECT l.doc_id, coalesce(sum(l.amount), 0) AS total_before,
+    coalesce(sum(r.amount), 0) - total_before AS difference,
+    count(r.line_id) - count(r.amount) - count(*) + count(l.amount) AS amounts_blanked
+FROM ledger_lines l LEFT JOIN ({LEDGER_REMAP_STEPWISE}) r ON r.line_id = l.line_id
+GROUP BY l.doc_id HAVING difference <> 0 OR amounts_blanked > 0
+"""
+
 LEDGER_REMAP_TRANSITIVE = f"""{_WITH_CHAINS}
 , chained AS (
     SELECT l.*, coalesce(final_index, account_index) AS result, final_index IS NOT NULL AS mapped

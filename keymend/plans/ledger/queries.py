@@ -53,6 +53,11 @@ def ledger_remap_stepwise(spark: SparkSession, folder: str) -> DataFrame:
     return replay.ledger_lines.select(_POSTING)
 
 
+def ledger_stepwise_damage(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents whose money a correction by add, delete and guarded remap loses or doubles."""
+    return stepwise.replay_damage(*read_with_mapping(spark, folder, "ledger_lines"))
+
+
 def ledger_remap_transitive(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the lines on the accounts at which successive renumberings end."""
     lines, account_map = read_extracts(spark, folder, "ledger_lines", "account_map")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymend.concurrency import run_together
-from keymend.functions.numbers import cast_or_fail
+from keymend.functions.numbers import cast_or_fail, total
 from keymend.operators.joins import mark_not_in, spread_join
 from keymend.operators.mutate import delete_where, update_where
 from keymend.operators.remap import remap
@@ -61,6 +61,27 @@ def publish_replay(lines: DataFrame, mapping: DataFrame, output: str) -> Replay:
     return Replay(*run_together(lines.sparkSession, *writes))
 
 
+def replay_damage(lines: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The documents whose money the three steps would change, for repairing such a ledger.
+
+    ``difference`` is what the known amounts gain or lose, and ``amounts_blanked`` how many more
+    lines have a null amount than before.
+    """
+    after = replay_correction(lines, mapping).ledger_lines
+    sides = lines.selectExpr("doc_id", "amount", "false AS replayed").union(
+        after.selectExpr("doc_id", "amount", "true")
+    )
+    return (
+        sides.groupBy("doc_id")
+        .agg(
+            total(F.expr("if(replayed, NULL, amount)")).alias("total_before"),
+            total(F.expr("if(replayed, amount, -amount)")).alias("difference"),
+            F.expr("sum(if(amount IS NOT NULL, 0, if(replayed, 1, -1)))").alias("amounts_blanked"),
+        )
+        .where("difference <> 0 OR amounts_blanked > 0")
+    )
+
+
 def _pair_collisions(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     """Each document and pair with several lines; ``settled`` if the first two steps apply."""
     pairs = (

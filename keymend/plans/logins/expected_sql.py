@@ -1,5 +1,6 @@
 """What the login queries return, stated independently in DuckDB SQL over the extracts."""
 
+from keymend.plans.directory.expected_sql import DORMANT_ACCOUNTS
 from keymend.plans.groups.expected_sql import WITH_MEMBERSHIPS
 
 _CATALOG = r"""
@@ -230,3 +231,9 @@ FROM principals p LEFT JOIN access a USING (server_name, name)
 JOIN covers ON name = 'example\' || lower(rtrim(account, ' '))
 WHERE p.login_type IN ('U', 'G') GROUP BY server_name, user_dn
 """
+
+STALE_SERVER_ACCESS = f"""
+SELECT user_dn, state, idle_days, count(*) AS servers, count(*) FILTER (own_login) AS own_logins
+FROM ({EFFECTIVE_SERVER_ACCESS}) JOIN ({DORMANT_ACCOUNTS}) ON lower(dn) = user_dn
+WHERE NOT denied AND state IN ('dormant', 'never') GROUP BY user_dn, state, idle_days
+"""

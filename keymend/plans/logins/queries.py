@@ -1,7 +1,10 @@
 """The login jobs and reports over a folder of extracts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from keymend.plans.directory.queries import DORMANT_AFTER_DAYS, REPORTING_DAY, dormant_accounts
 from keymend.plans.logins import database_users, inventory, migration, scripts, windows
 from keymend.plans.logins.catalog import ADMINISTRATOR
 from keymend.sources.tables import extract_path, read_extract, read_extracts
@@ -83,3 +86,15 @@ def effective_server_access(
     """Which users each server's Windows logins cover, and who is denied."""
     catalog, entries = read_extracts(spark, folder, _CATALOG, "directory_entries")
     return windows.effective_access(catalog, entries, domain)
+
+
+def stale_server_access(
+    spark: SparkSession,
+    folder: str,
+    domain: str = windows.LOGON_DOMAIN,
+    today: date = REPORTING_DAY,
+    limit_days: int = DORMANT_AFTER_DAYS,
+) -> DataFrame:
+    """The dormant and never-used accounts that can still log on to database servers."""
+    access = effective_server_access(spark, folder, domain)
+    return windows.stale_access(access, dormant_accounts(spark, folder, today, limit_days))

@@ -49,6 +49,18 @@ def effective_access(catalog: DataFrame, entries: DataFrame, domain: str) -> Dat
     )
 
 
+def stale_access(access: DataFrame, activity: DataFrame) -> DataFrame:
+    """Accounts that nobody uses but that servers would still let in: the ones to close first.
+
+    ``access`` is the result of ``effective_access``, and ``activity`` classes each account.
+    """
+    servers = access.where("NOT denied").groupBy("user_dn").agg(
+        F.count("*").alias("servers"), F.count_if("own_login").alias("own_logins")
+    )
+    unused = activity.where("state IN ('dormant', 'never')").withColumn("user_dn", F.lower("dn"))
+    return unused.select("user_dn", "state", "idle_days").join(servers, "user_dn")
+
+
 def _covered_users(entries: DataFrame, logins: DataFrame) -> DataFrame:
     """Each ``account`` once with each user it covers. Only groups with a login are expanded."""
     account = fold("account").alias("account")

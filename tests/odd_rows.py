@@ -19,6 +19,8 @@ MOMENTS = [
     datetime(2024, 12, 31, 12, 0),
 ]
 AMOUNTS = [Decimal(text) for text in ("0", "5", "-5", "7.25", "0.00001", "364611916245.38286")]
+LOGONS = ["0", "1", "19", "+5", "5\n", "never", "0133485408001234567", "133724736000000000"]
+LOGONS += ["133723872000000000", "2650467743999999999", "2650467744000000000", "9" * 30]
 SIDS = [
     b"",
     b"\x01",
@@ -81,7 +83,8 @@ def _ledger(dice):
 
 def _addresses(dice):
     names = ["Mill Road", "MILLROAD ", "Mill Rd.", "Mil Road", "Mill\tRoad", "Éa St", "Ea Street"]
-    names += ["Oak Hollow Crescent", "Oak Hollow Crescents", "3 Main", "\U0001d538\U0001d539 Ln", "ab", "", "  "]
+    names += ["Oak Hollow Crescent", "Oak Hollow Crescents", "3 Main", "\U0001d538\U0001d539 Ln"]
+    names += ["ab", "", "  "]
 
     def address():
         return dice.choice(["1 ", "12 ", "12A ", "123", ""]) + dice.choice(names)
@@ -129,10 +132,7 @@ def _directory(dice):
             "mail": dice.maybe(*[f"m{n}@Example.org" for n in range(99)], *["x@example.org ", ""] * 5),
             "telephone": dice.maybe("555", nulls=0.5),
             "employee_id": dice.restyle(dice.maybe(*accounts, nulls=0.7)),
-            "last_logon": dice.maybe(
-                "0", "1", "19", "+5", "5\n", "never", "0133485408001234567", "133724736000000000",
-                "133723872000000000", "2650467743999999999", "2650467744000000000", "9" * 30,
-            ),
+            "last_logon": dice.maybe(*LOGONS),
             "manager": mention(people[:25] + groups[:2]),
             "account_control": dice.maybe(512, 514),
             "members": dice.maybe(members, members, members, people[:9] + members[:1]),

@@ -54,7 +54,8 @@ def test_address_matches(spark, folder):
 
 def test_held_out_labels_and_row_order_influence_no_match(spark, odd_folder):
     civic, gis = read_extracts(spark, odd_folder, "civic_addresses", "gis_addresses")
-    relabelled = civic.withColumn("verified_object_id", F.expr("if(address_id % 5 = 0, 1, verified_object_id)"))
+    other_labels = F.expr("if(address_id % 5 = 0, 1, verified_object_id)")
+    relabelled = civic.withColumn("verified_object_id", other_labels)
     first, second = match_addresses(civic, gis), match_addresses(relabelled.repartition(3), gis)
     assert first.weights == second.weights
     assert bag(first.predictions.drop("held_out")) == bag(second.predictions.drop("held_out"))
