@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keymend.functions.columns import Names, as_names
 from keymend.operators.blocking import PAIRS_PER_ROW, split_crowded_buckets
-from keymend.operators.joins import spread_join
+from keymend.operators.joins import never_broadcast, spread_join
 
 
 def near_matches(
@@ -43,7 +43,7 @@ def near_matches(
     probes = rows.where("probes").select("bucket", *block, text)
     index = rows.where("indexed").select("bucket", *block, F.col(text).alias("match"))
     return (
-        spread_join(probes, index, ["bucket", *block])
+        spread_join(never_broadcast(probes), index, ["bucket", *block])
         .select(*block, text, "match", F.levenshtein(text, "match", max_edits).alias("distance"))
         .where("distance >= 0")
         .distinct()

@@ -7,7 +7,7 @@ only a count comes back to decide whether another is needed. There is no limit o
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keymend.operators.joins import spread_join
+from keymend.operators.joins import BROADCAST_ROWS, spread_join
 from keymend.sources.workspace import materialize, materialize_measured
 
 STEPS_PER_PASS = 5
@@ -40,11 +40,13 @@ def ancestors(edges: DataFrame, first_steps: DataFrame) -> DataFrame:
     the graph. The edges are read in every pass, so they should be materialized.
     """
     onward = edges.selectExpr("src AS via", "dst AS next")
+    small = onward.count() <= BROADCAST_ROWS
+    onward = F.broadcast(onward) if small else onward
     reached = first_steps.selectExpr("src", "dst", "1 AS depth", "true AS fresh")
     while True:
-        # If the edges are small enough to broadcast, all steps of a pass share this one shuffle.
-        # If not, each step shuffles by node anyway and no task keeps a whole search.
-        reached = reached.repartition("src")
+        if small:
+            # No search can outgrow the edges, so all steps of a pass may share this one shuffle.
+            reached = reached.repartition("src")
         for _ in range(STEPS_PER_PASS):
             reached = _step(reached, onward)
         reached, found = materialize_measured(reached, fresh=F.count_if("fresh"))

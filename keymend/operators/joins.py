@@ -41,6 +41,11 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle. The optimizer takes an exploded array for a single row."""
+    return rows.hint("merge")
+
+
 def enrich(rows: DataFrame, side: DataFrame, on: Names, columns: Names) -> DataFrame:
     """Look several columns up in one join; null without a match.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymend.operators.blocking import PAIRS_PER_ROW, split_crowded_buckets
-from keymend.operators.joins import spread_join
+from keymend.operators.joins import never_broadcast, spread_join
 from keymend.sources.workspace import materialize
 
 
@@ -52,9 +52,8 @@ def _rarest_first(sets: DataFrame) -> DataFrame:
     held = sets.select("id", F.explode("elements").alias("element"))
     frequency = held.groupBy("element").agg(F.count("*").alias("holders"))
     ranked = F.sort_array(F.collect_list(F.struct("holders", "element")))
-    return spread_join(held, frequency, "element").groupBy("id").agg(
-        ranked["element"].alias("elements")
-    )
+    counted = spread_join(never_broadcast(held), frequency, "element")
+    return counted.groupBy("id").agg(ranked["element"].alias("elements"))
 
 
 def _by_next_element(rows: DataFrame, bound: Fraction) -> DataFrame:
@@ -85,7 +84,7 @@ def _candidates(rows: DataFrame, bound: Fraction) -> DataFrame:
     larger = rows.selectExpr("bucket", f"{facts} AS l")
     smaller = rows.where("indexed").selectExpr("bucket", f"{facts} AS s")
     return (
-        spread_join(larger, smaller, "bucket")
+        spread_join(never_broadcast(larger), smaller, "bucket")
         .where("s.size < l.size OR (s.size = l.size AND s.id < l.id)")
         .where(_overlap_suffices("least(s.at_most, l.at_most)", "s.size + l.size", bound))
         .selectExpr("least(s.id, l.id) AS id_a", "greatest(s.id, l.id) AS id_b")

@@ -28,10 +28,9 @@ def redundant_memberships(entries: DataFrame) -> DataFrame:
     direct = user_memberships(entries)
     implied = spread_join(direct.withColumnRenamed("group_dn", "via_dn"), one_way, "via_dn")
     return (
-        implied.withColumnRenamed("reached_dn", "group_dn")
-        .join(direct, ["user_dn", "group_dn"], "left_semi")
-        .groupBy("user_dn", "group_dn")
+        implied.groupBy("user_dn", F.col("reached_dn").alias("group_dn"))
         .agg(F.min("via_dn").alias("via_dn"))
+        .join(direct, ["user_dn", "group_dn"], "left_semi")
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from keymend.functions.columns import ColumnOrName
 from keymend.functions.dn import is_within
 from keymend.operators.graph import ancestors, transitive_closure
-from keymend.operators.joins import spread_join
+from keymend.operators.joins import never_broadcast, spread_join
 from keymend.plans.directory.entries import is_group, is_user
 from keymend.sources.workspace import materialize
 
@@ -33,7 +33,7 @@ def listed_members(entries: DataFrame) -> DataFrame:
 def direct_memberships(entries: DataFrame, who: Column, *attributes: ColumnOrName) -> DataFrame:
     """The ``group_dn`` and ``member_dn`` of the entries that pass ``who``, with their attributes."""
     members = entries.where(who).select(F.lower("dn").alias("member_dn"), *attributes)
-    return spread_join(listed_members(entries), members, "member_dn")
+    return spread_join(never_broadcast(listed_members(entries)), members, "member_dn")
 
 
 def user_memberships(entries: DataFrame, *attributes: ColumnOrName) -> DataFrame:

@@ -67,7 +67,22 @@ def cycles(entries: DataFrame) -> DataFrame:
 
 
 def near_copies(entries: DataFrame, threshold: float = 0.8, min_members: int = 5) -> DataFrame:
-    """Every pair of groups whose member lists, dangling values included, are nearly the same."""
-    members = F.expr("array_distinct(transform(array_compact(members), m -> lower(m)))")
-    lists = groups(entries, members).toDF("id", "elements").where(F.size("elements") >= min_members)
-    return similar_sets(lists, threshold).withColumnsRenamed({"id_a": "group_a", "id_b": "group_b"})
+    """Every pair of groups whose member lists, dangling values included, are nearly the same.
+
+    Exact copies are searched as one list under their digest, and told apart again at the end.
+    """
+    members = "sort_array(array_distinct(transform(array_compact(members), m -> lower(m))))"
+    lists = materialize(
+        groups(entries, F.expr(members).alias("elements"))
+        .where(F.size("elements") >= min_members)
+        .selectExpr("*", "sha2(to_json(elements), 256) AS id", "bigint(size(elements)) AS size")
+    )
+    pairs = similar_sets(lists.select("id", "elements").distinct(), threshold)
+    copied = lists.groupBy("id", "size").count().where("count > 1")
+    pairs = pairs.union(copied.selectExpr("id", "id", "size", "1D"))
+    for side in "ab":
+        named = lists.selectExpr(f"id AS id_{side}", f"group_dn AS {side}")
+        pairs = spread_join(pairs, named, f"id_{side}")
+    return pairs.where("id_a <> id_b OR a < b").selectExpr(
+        "least(a, b) AS group_a", "greatest(a, b) AS group_b", "shared", "similarity"
+    )

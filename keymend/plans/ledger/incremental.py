@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keymend.functions.numbers import cast_or_fail, strict_sum
@@ -31,25 +31,24 @@ def load_incrementally(lines: DataFrame, mapping: DataFrame, path: str, cutoff:
     The result equals one correction of all lines. Batches that an earlier run applied are skipped.
     """
     ledger = corrected_ledger(lines.sparkSession, path)
-    for batch, arrivals in monthly_batches(lines, cutoff):
+    for batch, arrivals in monthly_batches(lines.drop("memo", "posted_at"), cutoff):
         fold_in(ledger, batch, arrivals, mapping)
     amount = cast_or_fail("amount", lines.schema["amount"].dataType)
     return ledger.read().drop("remapped").withColumn("amount", amount)
 
 
 def monthly_batches(lines: DataFrame, cutoff: date) -> Iterator[tuple[int, DataFrame]]:
-    """The first load as batch 0, then each later month of ``loaded_at`` numbered as YYYYMM."""
+    """The first load as batch 0, then each later month of ``loaded_at`` numbered as YYYYMM.
 
-    def loaded_from(day: date) -> Column:
-        return F.col("loaded_at") >= F.lit(day.isoformat()).cast("timestamp_ntz")
-
-    yield 0, lines.where(~loaded_from(cutoff))
-    later = lines.where(loaded_from(cutoff))
+    The later lines are set aside in one scan, so that no batch reads the whole ledger again.
+    """
+    is_later = F.col("loaded_at").cast("date") >= cutoff
+    yield 0, lines.where(~is_later)
+    month = F.year("loaded_at") * 100 + F.month("loaded_at")
+    later = materialize(lines.where(is_later).withColumn("batch", month), partition_by="batch")
     # One row for each calendar month.
-    for (month,) in sorted(later.select(F.trunc("loaded_at", "month")).distinct().collect()):
-        following = date(month.year + month.month // 12, month.month % 12 + 1, 1)
-        arrivals = later.where(loaded_from(month) & ~loaded_from(following))
-        yield month.year * 100 + month.month, arrivals
+    for (batch,) in sorted(later.select("batch").distinct().collect()):
+        yield batch, later.where(F.col("batch") == batch)
 
 
 def fold_in(ledger: StoredTable, batch: int, lines: DataFrame, mapping: DataFrame) -> None:

@@ -8,7 +8,7 @@ reach it by any other way than the entry under test, so that a wrong entry canno
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keymend.operators.joins import spread_join
+from keymend.operators.joins import never_broadcast, spread_join
 from keymend.operators.ordering import number_rows
 from keymend.operators.remap import with_target
 from keymend.sources.workspace import materialize, materialize_measured
@@ -68,8 +68,9 @@ def _describe(lines: DataFrame, mapping: DataFrame) -> DataFrame:
 def _score_lines(described: DataFrame, surprises: DataFrame) -> DataFrame:
     """Each line's mean ``surprise`` and its oddest trait. Only numbers go through the shuffles."""
     traits = described.select("line_id", "old_index", F.posexplode("traits").alias("place", "trait"))
+    traits = traits.withColumn("trait", F.xxhash64("trait"))
     scores = (
-        spread_join(traits.withColumn("trait", F.xxhash64("trait")), surprises, ["old_index", "trait"])
+        spread_join(never_broadcast(traits), surprises, ["old_index", "trait"])
         .groupBy("line_id")
         .agg(
             F.avg("surprise").alias("surprise"),

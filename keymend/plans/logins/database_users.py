@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keymend.functions.predicates import name_in
 from keymend.functions.text import fold
 from keymend.operators.joins import spread_join
-from keymend.plans.logins.catalog import LOGIN, SYSTEM_DATABASES, classify
+from keymend.plans.logins.catalog import LOGIN, SYSTEM_DATABASES, classify, server_databases
 from keymend.session import apply_defaults
 from keymend.sources.schemas import SCHEMAS
 from keymend.sources.snapshots import ensure_snapshot, require_apart
@@ -68,15 +68,8 @@ def relink_orphans(
 def login_database_matrix(servers: DataFrame, catalog: DataFrame, users: DataFrame) -> DataFrame:
     """Whether each login has a user, by sid or by name only, in each database of its own server."""
     logins = classify(catalog).where("is_login AND login_name IS NOT NULL")
-    databases = servers.select(
-        "server_name", F.explode(F.array_distinct(F.transform("db_names", lambda n: fold(n))))
-    ).toDF("server_name", "db_name")
-    # The distinct has spread each server's logins over all tasks before they are multiplied.
-    cells = spread_join(
-        logins.select(LOGIN).distinct(),
-        databases.where(~F.col("db_name").isin(*SYSTEM_DATABASES)),
-        "server_name",
-    )
+    databases = server_databases(servers).where(~F.col("db_name").isin(*SYSTEM_DATABASES))
+    cells = spread_join(logins.select(LOGIN).distinct(), databases, "server_name")
 
     cell = [*LOGIN, "db_name"]
     users = users.withColumns({"db_name": fold("db_name"), "login_name": fold("user_name")})

@@ -30,31 +30,38 @@ _WITH_STATEMENTS = f"""{WITH_CATALOG}
 , clauses AS (
     SELECT p.server_name, p.login_name, p.name, p.login_type,
         '[' || replace(p.login_name, ']', ']]') || ']' AS n,
+        concat('0x', hex(y.password_hash)) AS h, concat('0x', hex(p.sid)) AS x,
         'DEFAULT_DATABASE = [' || replace(p.default_database, ']', ']]') || ']' AS home,
-        concat('PASSWORD = 0x', hex(y.password_hash), ' HASHED, SID = 0x', hex(p.sid), ', ' || home,
-            ', CHECK_POLICY = ' || MAP([0, 1], ['OFF', 'ON'])[y.is_policy_checked],
-            ', CHECK_EXPIRATION = ' || MAP([0, 1], ['OFF', 'ON'])[y.is_expiration_checked]) AS options,
-        concat(
-            CASE WHEN a.deny_login = 1 THEN '; DENY' WHEN a.has_access = 0 THEN '; REVOKE' END
-                || ' CONNECT SQL TO ' || n,
-            CASE WHEN p.is_disabled = 1 THEN '; ALTER LOGIN ' || n || ' DISABLE' END) AS suffix
+        concat(', CHECK_POLICY = ' || MAP([0, 1], ['OFF', 'ON'])[y.is_policy_checked],
+               ', CHECK_EXPIRATION = ' || MAP([0, 1], ['OFF', 'ON'])[y.is_expiration_checked]) AS checks,
+        concat(CASE WHEN a.deny_login = 1 THEN '; DENY CONNECT SQL TO ' || n
+                    WHEN a.has_access = 0 THEN '; REVOKE CONNECT SQL TO ' || n END,
+               CASE WHEN p.is_disabled = 1 THEN printf('; ALTER LOGIN %s DISABLE', n) END) AS suffix
     FROM principals p LEFT JOIN access a USING (server_name, name)
     LEFT JOIN policy y USING (server_name, name) WHERE p.login_type IN ('S', 'G', 'U')
+), literals AS (
+    SELECT *, replace(login_name, '''', '''''') AS n, '0x' || hex(password_hash) AS h,
+        concat('0x', hex(sid)) AS x, if(password_hash IS NULL, 'NULL', '@pwd') AS pwd,
+        if(bits & 2048 = 0, 'skip_encryption', 'skip_encryption_old') AS encryption
+    FROM legacy
 ), statements AS (
     SELECT server_name, 'modern' AS form, login_name, name, CAST(NULL AS VARCHAR) AS hash_line,
-        concat('CREATE LOGIN ', n, CASE WHEN login_type = 'S' THEN ' WITH ' || options
-            ELSE concat(' FROM WINDOWS', ' WITH ' || home) END, suffix) AS statement
+        CASE WHEN login_type = 'S'
+             THEN concat(printf('CREATE LOGIN %s WITH PASSWORD = %s HASHED, SID = %s', n, h, x),
+                         ', ' || home, checks, suffix)
+             ELSE concat(printf('CREATE LOGIN %s FROM WINDOWS', n), ' WITH ' || home, suffix)
+        END AS statement
     FROM clauses
     UNION
     SELECT server_name, 'legacy', login_name, name,
-        CASE WHEN bits & 4 = 0 THEN 'SET @pwd = CONVERT (var' || if(bits & 2048 = 0, 'binary', 'char')
-            || '(256), 0x' || hex(password_hash) || ')' END,
-        concat('EXEC master..sp_', CASE bits & 5 WHEN 5 THEN 'deny' WHEN 4 THEN 'grant' ELSE 'add' END,
-            'login ''', replace(login_name, '''', ''''''), '''',
-            CASE WHEN bits & 4 = 0 THEN concat(
-                ', ', if(password_hash IS NULL, 'NULL', '@pwd'), ', @sid = 0x', hex(sid),
-                ', @encryptopt = ''skip_encryption', if(bits & 2048 = 0, '', '_old'), '''') END)
-    FROM legacy
+        CASE bits & (4 + 2048) WHEN 0 THEN printf('SET @pwd = CONVERT (varbinary(256), %s)', h)
+                               WHEN 2048 THEN printf('SET @pwd = CONVERT (varchar(256), %s)', h) END,
+        CASE bits & (4 + 1)
+            WHEN 5 THEN printf('EXEC master..sp_denylogin ''%s''', n)
+            WHEN 4 THEN printf('EXEC master..sp_grantlogin ''%s''', n)
+            ELSE printf('EXEC master..sp_addlogin ''%s'', %s, @sid = %s, @encryptopt = ''%s''',
+                        n, pwd, x, encryption) END
+    FROM literals
 )"""
 
 LOGIN_SCRIPT = f"""{_WITH_STATEMENTS}

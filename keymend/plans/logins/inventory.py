@@ -7,7 +7,7 @@ from keymend.functions.binary import hex_literal, sid_numbers
 from keymend.functions.predicates import has_flag
 from keymend.functions.text import fold, version_number
 from keymend.operators.joins import spread_join
-from keymend.plans.logins.catalog import DENIED, LOGIN, classify
+from keymend.plans.logins.catalog import DENIED, LOGIN, classify, server_databases
 
 
 def login_states(catalog: DataFrame) -> DataFrame:
@@ -60,15 +60,11 @@ def audit_servers(servers: DataFrame, catalog: DataFrame, users: DataFrame) -> D
     """For each server, its version and how many of its logins need attention before a move."""
     rows = classify(catalog).where("login_name IS NOT NULL")
     in_use = users.groupBy("server_name", "sid").agg(F.lit(True).alias("used"))
-    databases = servers.select(
-        "server_name",
-        F.explode(F.array_distinct(F.transform("db_names", lambda n: fold(n)))).alias("database"),
-        F.lit(True).alias("present"),
-    )
-    logins = rows.where("is_sql OR is_windows").withColumn("database", fold("default_database"))
+    databases = server_databases(servers).withColumn("present", F.lit(True))
+    logins = rows.where("is_sql OR is_windows").withColumn("db_name", fold("default_database"))
     logins = spread_join(logins, in_use, ["server_name", "sid"], "left")
-    logins = spread_join(logins, databases, ["server_name", "database"], "left").selectExpr(
-        *LOGIN, "used", "is_modern AND database IS NOT NULL AND present IS NULL AS homeless"
+    logins = spread_join(logins, databases, ["server_name", "db_name"], "left").selectExpr(
+        *LOGIN, "used", "is_modern AND db_name IS NOT NULL AND present IS NULL AS homeless"
     )
     lax = rows.where("catalog_view = 'policy' AND is_policy_checked = 0")
 

@@ -42,8 +42,10 @@ _DISABLE = "ALTER LOGIN {} DISABLE"
 _LEGACY_DECLARATION = "DECLARE @pwd sysname"
 _LEGACY_DENY = "EXEC master..sp_denylogin {}"
 _LEGACY_GRANT = "EXEC master..sp_grantlogin {}"
-_LEGACY_HASH = "SET @pwd = CONVERT ({}(256), {})"
-_LEGACY_ADD = "EXEC master..sp_addlogin {}, {}, @sid = {}, @encryptopt = '{}'"
+_LEGACY_HASH = "SET @pwd = CONVERT (varbinary(256), {})"
+_LEGACY_OLD_HASH = "SET @pwd = CONVERT (varchar(256), {})"
+_LEGACY_ADD = "EXEC master..sp_addlogin {}, {}, @sid = {}, @encryptopt = 'skip_encryption'"
+_LEGACY_OLD_ADD = "EXEC master..sp_addlogin {}, {}, @sid = {}, @encryptopt = 'skip_encryption_old'"
 
 # The lines around the statements, in both forms.
 _TITLE = "/* sp_help_revlogin script "
@@ -72,20 +74,16 @@ def legacy_statements(catalog: DataFrame, name: str | None = None) -> DataFrame:
     quoted = quote_literal("login_name")
     windows, old_hash = has_flag("xstatus", WINDOWS), has_flag("xstatus", OLD_HASH_FORMAT)
     has_hash = ~windows & F.isnotnull("password_hash")
-    hash_type = F.when(old_hash, "varchar").otherwise("varbinary")
-    add = fill(
-        _LEGACY_ADD,
-        quoted,
-        F.when(has_hash, "@pwd").otherwise("NULL"),
-        hex_literal("sid"),
-        F.when(old_hash, "skip_encryption_old").otherwise("skip_encryption"),
-    )
+    added = quoted, F.when(has_hash, "@pwd").otherwise("NULL"), hex_literal("sid")
     statement = (
-        F.when(~windows, add)
-        .when(has_flag("xstatus", DENIED), fill(_LEGACY_DENY, quoted))
-        .otherwise(fill(_LEGACY_GRANT, quoted))
+        F.when(windows & has_flag("xstatus", DENIED), fill(_LEGACY_DENY, quoted))
+        .when(windows, fill(_LEGACY_GRANT, quoted))
+        .when(old_hash, fill(_LEGACY_OLD_ADD, *added))
+        .otherwise(fill(_LEGACY_ADD, *added))
     )
-    hash_line = F.when(has_hash, fill(_LEGACY_HASH, hash_type, hex_literal("password_hash")))
+    hashed = hex_literal("password_hash")
+    assignment = F.when(old_hash, fill(_LEGACY_OLD_HASH, hashed)).otherwise(fill(_LEGACY_HASH, hashed))
+    hash_line = F.when(has_hash, assignment)
     return (
         _chosen(catalog, name)
         .where(is_local_legacy())

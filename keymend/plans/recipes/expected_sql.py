@@ -113,8 +113,8 @@ FROM ledger_lines l WHERE posted_at <> header_posted_at
 RELINK_CHECKLIST = f"""{WITH_CATALOG}
 SELECT server_name, name AS login_name, db_name
 FROM (SELECT DISTINCT server_name, name FROM logins WHERE is_sql AND name IS NOT NULL)
-JOIN (SELECT server_name, unnest(db_names) AS db_name FROM servers) USING (server_name)
-WHERE lower(rtrim(db_name, ' ')) NOT IN ('master', 'model', 'msdb', 'tempdb')
+JOIN (SELECT DISTINCT server_name, unnest(dbs) AS db_name FROM fleet) USING (server_name)
+WHERE db_name NOT IN ('master', 'model', 'msdb', 'tempdb')
 """
 
 NESTED_GROUPS = f"""{WITH_MEMBERSHIPS}

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keymend.functions.predicates import name_in
 from keymend.functions.text import fold, squeeze
 from keymend.operators.graph import transitive_closure
 from keymend.operators.joins import enrich, link, not_in, scalar_lookup, semi_join, spread_join
 from keymend.plans.addresses.keys import CIVIC_PARTS
 from keymend.plans.addresses.linking import first_id_by_key
 from keymend.plans.groups.membership import nesting_edges
-from keymend.plans.logins.catalog import LOGIN, SYSTEM_DATABASES, classify, view
+from keymend.plans.logins.catalog import LOGIN, SYSTEM_DATABASES, classify, server_databases, view
 from keymend.sources.tables import read_extract, read_extracts
 
 
@@ -72,8 +71,7 @@ def lines_posted_apart(spark: SparkSession, folder: str) -> DataFrame:
 def relink_checklist(spark: SparkSession, folder: str) -> DataFrame:
     """Each SQL login with each non-system database of its own server: where to look for orphans."""
     servers, catalog = read_extracts(spark, folder, "servers", "login_catalog")
-    databases = servers.select("server_name", F.explode("db_names").alias("db_name"))
-    databases = databases.where(~name_in("db_name", SYSTEM_DATABASES))
+    databases = server_databases(servers).where(~F.col("db_name").isin(*SYSTEM_DATABASES))
     logins = classify(catalog).where("is_sql").select(LOGIN).dropna().distinct()
     return spread_join(logins, databases, "server_name")
 

@@ -1,6 +1,7 @@
 """Writing numbered lines as text files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from keymend.sources.folders import Folder
 from keymend.sources.snapshots import publishing
@@ -19,6 +20,14 @@ def write_scripts(lines: DataFrame, path: str, script: str) -> None:
     # The cost lies in the number of files, not in bytes, so the tasks must not be coalesced.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [script, "line_no"]
+    lines = lines.withColumn(script, _folder_name(F.col(script)))
     ordered = lines.repartitionByRange(tasks, *order).sortWithinPartitions(order)
     with publishing(spark, path) as staged:
         ordered.select(script, "line").write.partitionBy(script).text(staged)
+
+
+def _folder_name(name: Column) -> Column:
+    """The name itself if every file system takes it, else a readable stub and a digest."""
+    stub = F.regexp_replace(name, r"[^\w-]", "_").substr(1, 40)
+    portable = name.rlike(r"\A[ -~]{1,64}\z")
+    return F.when(portable, name).otherwise(F.concat_ws("-", stub, F.sha2(name, 256)))

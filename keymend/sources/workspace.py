@@ -36,11 +36,16 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once and read them back, by default in their own session."""
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, partition_by: str | None = None
+) -> DataFrame:
+    """Compute the rows once and read them back, by default in their own session.
+
+    A later filter on ``partition_by`` reads only its own files.
+    """
     path = new_folder(rows.sparkSession, "table")
     # Joins are planned by file size, which dictionary pages would understate many times over.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path, partitionBy=partition_by)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 

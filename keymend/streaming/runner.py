@@ -4,7 +4,6 @@ Spark replays the last batch after a stop, with the same number and the same row
 is a ``StoredTable``, which takes each batch number once.
 """
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -60,8 +59,7 @@ def stream_extract(
     apply_defaults(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
-    literal_folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", folder)
-    return reader.parquet(extract_path(literal_folder, f"{{{name}}}"))
+    return reader.parquet(extract_path(folder, f"{{{name}}}"))
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ def _addresses(dice):
         return address_id, *parts, link(), link()
 
     return {
-        "roads": [(n, dice.maybe(*names[::2], names[7])) for n in range(16)],
+        "roads": list(enumerate([*names[7:9], *[dice.maybe(*names[::2]) for _ in range(14)]])),
         "gis_addresses": [(n, dice.maybe(*names), dice.maybe(address()), link()) for n in range(1, 60)],
         "civic_addresses": [civic(address_id) for address_id in range(150)],
     }
@@ -152,8 +152,15 @@ def _directory(dice):
             "effective_at": dice.maybe(*MOMENTS, MOMENTS[0] + timedelta(minutes=dice.randrange(9))),
         }
 
+    entries = [entry(dn) for dn in names]
+    # Whatever the dice do, there is a deep chain of groups that ends in a cycle, with a user below.
+    for n in range(9):
+        entries[n]["members"] = [*(entries[n]["members"] or []), groups[n + 1]]
+    entries[2]["members"].append(groups[0])
+    entries[9]["members"] = [BASE]
+    entries[names.index(BASE)] |= {"object_class": ["user"], "account": "Svc_Audit"}
     positions = [position() for _ in range(260)]
-    return {"directory_entries": [entry(dn) for dn in names], "positions": positions + positions[:9]}
+    return {"directory_entries": entries, "positions": positions + positions[:9]}
 
 
 def _logins(dice):

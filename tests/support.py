@@ -9,6 +9,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -42,10 +43,13 @@ def write_extracts(folder, tables):
     return str(folder)
 
 
+def _as_arrow(result):
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def bag(result):
     """The rows of a DataFrame, an Arrow table or a list, counted without regard to order."""
-    if hasattr(result, "toArrow"):
-        result = result.toArrow()
+    result = _as_arrow(result)
     if isinstance(result, pa.Table):
         result = zip(*[column.to_pylist() for column in result.columns])
     return Counter(tuple(row) for row in result)
@@ -67,8 +71,8 @@ def expected_sql(query):
 
 
 def assert_matches_sql(result, folder, sql):
-    expected = run_sql(folder, sql)
-    assert result.columns == expected.column_names
+    result, expected = _as_arrow(result), run_sql(folder, sql)
+    assert result.column_names == expected.column_names
     found, wanted = bag(result), bag(expected)
     assert (list(found - wanted)[:5], list(wanted - found)[:5]) == ([], [])
 

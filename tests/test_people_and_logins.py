@@ -129,6 +129,12 @@ def test_a_long_script_is_written_in_order_by_several_tasks(spark, extracts, tmp
     assert script_of(tmp_path / "out", "big") == [row.line for row in sorted(lines.collect())]
 
 
+def test_every_server_name_gets_a_folder_of_its_own(spark, extracts, tmp_path):
+    names = ["", "..", "a/b", "a\\b", "É", "Ö", "L" * 300]
+    export(spark, extracts(servers=[(name, None, datetime.min) for name in names]), tmp_path / "out")
+    assert len(list(tmp_path.glob("out/server_name=*"))) == len(names)
+
+
 def test_a_second_run_relinks_nobody(spark, odd_folder):
     users, catalog = read_extracts(spark, odd_folder, "db_users", "login_catalog")
     once = reconcile_users(users, catalog)

@@ -1,15 +1,15 @@
 """Every query against the SQL that stands beside it."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from keymend.registry import all_queries
-from tests.support import assert_matches_sql, executed_plan, expected_sql, settings, write_extracts
+from tests.support import assert_matches_sql, bag, executed_plan, expected_sql, settings, write_extracts
 
 QUERIES = all_queries()
 EXACT = [name for name, query in QUERIES.items() if expected_sql(query)]
-JOBS_AND_REPORTS = [name for name, query in QUERIES.items() if ".recipes." not in query.__module__]
 
 UNWANTED_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas")
 
@@ -21,9 +21,32 @@ UNFRIENDLY_SETTINGS = {
 }
 
 
+def run_selected(request, spark, folder):
+    """Run the queries whose tests use this fixture, several at once, as one leaves most cores idle."""
+
+    def run(name):
+        result = QUERIES[name](spark, folder)
+        return result.toArrow(), executed_plan(result)
+
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in (t.callspec.params["name"] for t in tests)}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, sample_folder):
+    return run_selected(request, spark, sample_folder)
+
+
+@pytest.fixture(scope="module")
+def on_odd(request, spark, odd_folder):
+    with settings(spark, UNFRIENDLY_SETTINGS):
+        return run_selected(request, spark, odd_folder)
+
+
 @pytest.fixture(scope="module")
-def empty_folder(spark, tmp_path_factory):
-    return write_extracts(tmp_path_factory.mktemp("empty"), {})
+def on_empty(request, spark, tmp_path_factory):
+    return run_selected(request, spark, write_extracts(tmp_path_factory.mktemp("empty"), {}))
 
 
 def test_only_estimates_and_models_lack_sql():
@@ -40,20 +63,22 @@ def test_only_estimates_and_models_lack_sql():
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_sample_extracts(spark, sample_folder, name):
-    result = QUERIES[name](spark, sample_folder)
-    assert_matches_sql(result, sample_folder, expected_sql(QUERIES[name]))
-    assert not UNWANTED_OPERATORS.search(executed_plan(result))
+def test_sample_extracts(on_sample, sample_folder, name):
+    rows, plan = on_sample[name].result()
+    assert rows.num_rows > 0
+    assert_matches_sql(rows, sample_folder, expected_sql(QUERIES[name]))
+    assert not UNWANTED_OPERATORS.search(plan)
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_odd_extracts(spark, odd_folder, name):
-    with settings(spark, UNFRIENDLY_SETTINGS):
-        assert_matches_sql(QUERIES[name](spark, odd_folder), odd_folder, expected_sql(QUERIES[name]))
+def test_odd_extracts(on_odd, odd_folder, name):
+    rows, plan = on_odd[name].result()
+    assert_matches_sql(rows, odd_folder, expected_sql(QUERIES[name]))
+    assert not UNWANTED_OPERATORS.search(plan)
 
 
-@pytest.mark.parametrize("name", JOBS_AND_REPORTS)
-def test_empty_extracts(spark, empty_folder, name):
-    rows = sorted(map(tuple, QUERIES[name](spark, empty_folder).collect()))
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_extracts(on_empty, name):
+    rows, _ = on_empty[name].result()
     zero_overlap = [("address", 0, 0, 0), ("road", 0, 0, 0)]
-    assert rows == (zero_overlap if name == "address_overlap_approx" else [])
+    assert bag(rows) == bag(zero_overlap if name == "address_overlap_approx" else [])
