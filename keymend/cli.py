@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
+from difflib import get_close_matches
 from pathlib import Path
 from typing import Any
 
@@ -22,7 +23,7 @@ from keymend.registry import Query, all_queries
 from keymend.session import build_session
 from keymend.sources.remote import Remote
 from keymend.sources.schemas import SCHEMAS
-from keymend.sources.snapshots import require_apart, write_snapshot
+from keymend.sources.snapshots import ensure_snapshot, is_published, require_apart, write_snapshot
 from keymend.sources.tables import read_table
 from keymend.sources.workspace import temporary_tables
 from keymend.streaming.runner import Target
@@ -35,11 +36,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
         return
+    if args.command == "run":
+        args.parameters = _parameters(args.query, args.set)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("keymend").setLevel(logging.INFO)
     spark = build_session(f"keymend {args.command}")
-    with temporary_tables(spark):
-        args.action(spark, args)
+    try:
+        with temporary_tables(spark):
+            args.action(spark, args)
+    except FileExistsError as taken:
+        raise SystemExit(str(taken)) from None
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -54,15 +60,14 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{option}", required=True)
         return added
 
-    streams = [name for name in all_queries() if name.startswith("stream_")]
-    reports = [name for name in all_queries() if name not in streams]
     run = command("run", _run, "extracts")
-    run.add_argument("query", choices=reports, metavar="QUERY")
+    run.add_argument("query", type=_batch_query, help='a name from "list"')
     run.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
 
     stream = command("stream", _stream, "extracts")
-    stream.add_argument("query", choices=streams)
+    stream.add_argument("query", choices=[n for n, q in all_queries().items() if _takes(q, "target")])
     stream.add_argument("--every", help='keep running at an interval such as "1 minute"')
+    stream.add_argument("--snapshot", help="when the stream stops, publish its result here")
 
     command("correct-ledger", _correct_ledger, "crosswalk", "headers", "lines", "assets")
     command("load-crosswalk", _load_crosswalk, "csv", "table")
@@ -84,14 +89,19 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a query over a folder of extracts and publish its result."""
-    query = all_queries()[args.query]
-    write_snapshot(query(spark, args.extracts, **_parameters(query, args.set)), args.output)
+    """Run a query over a folder of extracts and publish its result or, for a job, all its tables."""
+    require_apart(spark, args.output, [f"{args.extracts}/"])
+    if _takes(args.query, "output"):
+        args.query(spark, args.extracts, output=args.output, **args.parameters)
+    elif not is_published(spark, args.output):
+        write_snapshot(args.query(spark, args.extracts, **args.parameters), args.output)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a stream over a folder of extracts."""
-    all_queries()[args.query](spark, args.extracts, Target(args.output, args.every))
+    result = all_queries()[args.query](spark, args.extracts, Target(args.output, args.every))
+    if args.snapshot:
+        write_snapshot(result, args.snapshot)
 
 
 def _correct_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,8 +125,9 @@ def _link(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _user_groups(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the direct and nested groups of some or all users."""
+    require_apart(spark, args.output, [args.entries])
     entries = read_table(spark, args.entries, SCHEMAS["directory_entries"])
-    write_snapshot(groups_for_users(entries, args.base, args.account), args.output)
+    ensure_snapshot(groups_for_users(entries, args.base, args.account), args.output)
 
 
 def _export_logins(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,21 +140,42 @@ def _relink_users(spark: SparkSession, args: argparse.Namespace) -> None:
     relink_orphans(spark, args.users, args.catalog, args.output, args.skip)
 
 
+def _batch_query(name: str) -> Query:
+    queries = {name: query for name, query in all_queries().items() if not _takes(query, "target")}
+    if name not in queries:
+        closest = ", ".join(get_close_matches(name, queries, cutoff=0))
+        raise argparse.ArgumentTypeError(f"{name} is no batch query; the closest are {closest}")
+    return queries[name]
+
+
+def _takes(query: Query, parameter: str) -> bool:
+    return parameter in inspect.signature(query).parameters
+
+
 def _parameters(query: Query, settings: Sequence[str]) -> dict[str, Any]:
-    """Read each setting as the type of that parameter's default; lists are comma-separated."""
-    optional = dict(list(inspect.signature(query).parameters.items())[2:])
+    """Read each setting as the type that the query declares for it."""
+    types = {
+        name: parameter.annotation
+        for name, parameter in inspect.signature(query).parameters.items()
+        if name not in ("spark", "folder", "output")
+    }
     parsed: dict[str, Any] = {}
     for name, text in _pairs(settings).items():
-        if name not in optional:
-            raise SystemExit(f"{query.__name__} has no parameter {name}, only {list(optional)}")
-        kind = optional[name].annotation
-        if kind in (Sequence[str], Sequence[str] | None):
-            parsed[name] = text.split(",")
-        else:
-            parsed[name] = {int: int, date: date.fromisoformat}.get(kind, str)(text)
+        if name not in types:
+            raise SystemExit(f"{query.__name__} has no parameter {name}, only {list(types)}")
+        try:
+            parsed[name] = _parse(text, types[name])
+        except ValueError as problem:
+            raise SystemExit(f"bad value for {name}: {problem}") from None
     return parsed
 
 
+def _parse(text: str, kind: Any) -> Any:
+    if kind in (Sequence[str], Sequence[str] | None):
+        return text.split(",")
+    return {int: int, float: float, date: date.fromisoformat}.get(kind, str)(text)
+
+
 def _pairs(settings: Sequence[str]) -> dict[str, str]:
     if not all("=" in setting for setting in settings):
         raise SystemExit("settings are written as name=value")

@@ -11,6 +11,7 @@ from keymend.operators.joins import BROADCAST_ROWS, spread_join
 from keymend.sources.workspace import materialize, materialize_measured
 
 STEPS_PER_PASS = 5
+SEARCH_PASSES = 4
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -24,11 +25,7 @@ def transitive_closure(edges: DataFrame) -> DataFrame:
     paths, found = materialize_measured(direct, deepest=deepest)
     reach = 1
     while found["deepest"] == reach:
-        heads = paths.where(F.col("depth") == reach).selectExpr("src", "dst AS via")
-        tails = paths.selectExpr("src AS via", "dst", f"depth + {reach} AS depth")
-        known = paths.unionByName(spread_join(heads, tails, "via").drop("via"))
-        shortest = known.groupBy("src", "dst").agg(F.min("depth").alias("depth"))
-        paths, found = materialize_measured(shortest, deepest=deepest)
+        paths, found = materialize_measured(_extend(paths, reach, paths), deepest=deepest)
         reach *= 2
     return paths
 
@@ -37,13 +34,14 @@ def ancestors(edges: DataFrame, first_steps: DataFrame) -> DataFrame:
     """Like ``transitive_closure``, but only the paths that begin with one of ``first_steps``.
 
     A breadth-first search for a few starting points, which never forms the paths of the rest of
-    the graph. The edges are read in every pass, so they should be materialized.
+    the graph. Only if it has not ended after ``SEARCH_PASSES`` does doubling take over. The edges
+    are read in every pass, so they should be materialized.
     """
     onward = edges.selectExpr("src AS via", "dst AS next")
     small = onward.count() <= BROADCAST_ROWS
     onward = F.broadcast(onward) if small else onward
     reached = first_steps.selectExpr("src", "dst", "1 AS depth", "true AS fresh")
-    while True:
+    for _ in range(SEARCH_PASSES):
         if small:
             # No search can outgrow the edges, so all steps of a pass may share this one shuffle.
             reached = reached.repartition("src")
@@ -52,6 +50,7 @@ def ancestors(edges: DataFrame, first_steps: DataFrame) -> DataFrame:
         reached, found = materialize_measured(reached, fresh=F.count_if("fresh"))
         if not found["fresh"]:
             return reached.drop("fresh")
+    return _extend(reached.drop("fresh"), SEARCH_PASSES * STEPS_PER_PASS, transitive_closure(edges))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -96,6 +95,14 @@ def with_clusters(rows: DataFrame, edges: DataFrame) -> DataFrame:
     return spread_join(labelled, clusters, "component").drop("component")
 
 
+def _extend(paths: DataFrame, length: int, onward: DataFrame) -> DataFrame:
+    """Continue the paths of exactly ``length`` along ``onward``, keeping the shortest of each pair."""
+    heads = paths.where(F.col("depth") == length).selectExpr("src", "dst AS via")
+    tails = onward.selectExpr("src AS via", "dst", f"depth + {length} AS depth")
+    known = paths.unionByName(spread_join(heads, tails, "via").drop("via"))
+    return known.groupBy("src", "dst").agg(F.min("depth").alias("depth"))
+
+
 def _step(reached: DataFrame, onward: DataFrame) -> DataFrame:
     """Add the nodes one edge beyond the ``fresh`` ones; only those not seen before are fresh."""
     frontier = reached.selectExpr("src", "dst", "depth", "if(fresh, dst, NULL) AS via")

@@ -2,4 +2,7 @@
 
 In every package the modules take and return DataFrames. ``queries`` binds them to a folder of
 extracts, and ``expected_sql`` states their results a second time, in DuckDB SQL, for the tests.
+
+A query with an ``output`` parameter is a job: it publishes its tables there, or in the workspace
+if none is given, and can be run again after a stop. The others are reports and publish nothing.
 """

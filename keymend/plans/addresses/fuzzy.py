@@ -12,7 +12,7 @@ from keymend.plans.addresses.linking import first_id_by_key
 from keymend.sources.workspace import materialize
 
 
-def nearest_roads(gis: DataFrame, roads: DataFrame, max_edits: int = 2) -> DataFrame:
+def nearest_roads(gis: DataFrame, roads: DataFrame, max_edits: int) -> DataFrame:
     """For each road name on the map that the road list lacks, the closest one it has."""
     wanted = gis.select(squeeze("road").alias("key"))
     known = roads.select(squeeze("road_name").alias("key"), F.col("row_id").alias("id"))
@@ -22,7 +22,7 @@ def nearest_roads(gis: DataFrame, roads: DataFrame, max_edits: int = 2) -> DataF
     )
 
 
-def nearest_addresses(civic: DataFrame, gis: DataFrame, max_edits: int = 2) -> DataFrame:
+def nearest_addresses(civic: DataFrame, gis: DataFrame, max_edits: int) -> DataFrame:
     """For each local address that the map lacks, the closest one with the same house number."""
     wanted = civic.select("address_id", civic_key().alias("key"))
     known = gis.select(squeeze("address").alias("key"), F.col("object_id").alias("id"))
@@ -33,7 +33,7 @@ def nearest_addresses(civic: DataFrame, gis: DataFrame, max_edits: int = 2) -> D
     )
 
 
-def similar_road_names(roads: DataFrame, threshold: float = 0.7) -> DataFrame:
+def similar_road_names(roads: DataFrame, threshold: float) -> DataFrame:
     """Pairs of spellings in the road list that share most of their three-letter runs."""
     spellings = first_id_by_key(roads, squeeze("road_name"), "row_id").where("length(key) >= 3")
     trigrams = "array_distinct(transform(sequence(1, length(key) - 2), i -> substr(key, i, 3)))"

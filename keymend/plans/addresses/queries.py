@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keymend.plans.addresses import audit, fuzzy, linking, match_model
-from keymend.sources.snapshots import write_snapshot
+from keymend.sources.snapshots import ensure_snapshot, output_folder
 from keymend.sources.tables import read_extract, read_extracts
-from keymend.sources.workspace import new_folder
 
 _BOTH = "civic_addresses", "gis_addresses"
 
 
-def link_roads(spark: SparkSession, folder: str) -> DataFrame:
+def link_roads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the map addresses with the row ids of their roads."""
     linked = linking.link_roads(*read_extracts(spark, folder, "gis_addresses", "roads"))
-    return write_snapshot(linked, new_folder(spark, "gis_addresses"))
+    return ensure_snapshot(linked, output_folder(spark, folder, output))
 
 
-def link_addresses(spark: SparkSession, folder: str) -> DataFrame:
+def link_addresses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the local addresses with the object ids of their map addresses."""
     linked = linking.link_addresses(*read_extracts(spark, folder, *_BOTH))
-    return write_snapshot(linked, new_folder(spark, "civic_addresses")).drop("verified_object_id")
+    return ensure_snapshot(linked, output_folder(spark, folder, output)).drop("verified_object_id")
 
 
 def link_addresses_standardized(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,19 +51,19 @@ def address_overlap_approx(spark: SparkSession, folder: str) -> DataFrame:
     return audit.estimate_overlap(*read_extracts(spark, folder, *_BOTH, "roads"))
 
 
-def road_fuzzy_match(spark: SparkSession, folder: str) -> DataFrame:
+def road_fuzzy_match(spark: SparkSession, folder: str, max_edits: int = 2) -> DataFrame:
     """The nearest known road for each unknown road name on the map."""
-    return fuzzy.nearest_roads(*read_extracts(spark, folder, "gis_addresses", "roads"))
+    return fuzzy.nearest_roads(*read_extracts(spark, folder, "gis_addresses", "roads"), max_edits)
 
 
-def address_fuzzy_match(spark: SparkSession, folder: str) -> DataFrame:
+def address_fuzzy_match(spark: SparkSession, folder: str, max_edits: int = 2) -> DataFrame:
     """The nearest map address for each misspelt local address."""
-    return fuzzy.nearest_addresses(*read_extracts(spark, folder, *_BOTH))
+    return fuzzy.nearest_addresses(*read_extracts(spark, folder, *_BOTH), max_edits)
 
 
-def similar_road_names(spark: SparkSession, folder: str) -> DataFrame:
+def similar_road_names(spark: SparkSession, folder: str, threshold: float = 0.7) -> DataFrame:
     """The entries of the road list that probably name the same road."""
-    return fuzzy.similar_road_names(read_extract(spark, folder, "roads"))
+    return fuzzy.similar_road_names(read_extract(spark, folder, "roads"), threshold)
 
 
 def address_match_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,9 +14,8 @@ from keymend.plans.directory.entries import (
     is_user,
     search_many,
 )
-from keymend.sources.snapshots import write_snapshot
+from keymend.sources.snapshots import ensure_snapshot, output_folder
 from keymend.sources.tables import read_extract, read_extracts
-from keymend.sources.workspace import new_folder
 
 REPORTING_DAY = date(2025, 1, 1)
 DORMANT_AFTER_DAYS = 90
@@ -111,10 +110,10 @@ def position_directory_gaps(
     return positions.login_gaps(*tables, people.Listing(base_dn, mail_domain))
 
 
-def directory_update_from_positions(spark: SparkSession, folder: str) -> DataFrame:
+def directory_update_from_positions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the directory with titles and offices taken from the personnel feed."""
     updated = positions.update_entries(*read_extracts(spark, folder, _ENTRIES, "positions"))
-    published = write_snapshot(updated, new_folder(spark, _ENTRIES))
+    published = ensure_snapshot(updated, output_folder(spark, folder, output))
     return published.select("dn", "title", "office", "matched")
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from keymend.functions.predicates import attr_like
 from keymend.plans.directory.entries import BASE_DN
 from keymend.plans.groups import access, membership, recommendations, roles, structure
+from keymend.sources.snapshots import output_folder
 from keymend.sources.tables import read_extract, read_extracts
-from keymend.sources.workspace import new_folder
 
 _ENTRIES = "directory_entries"
 
@@ -49,9 +49,9 @@ def group_reach_approx(spark: SparkSession, folder: str) -> DataFrame:
     return structure.estimate_member_counts(read_extract(spark, folder, _ENTRIES))
 
 
-def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+def similar_groups(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
     """The groups that have nearly the same direct members."""
-    return structure.near_copies(read_extract(spark, folder, _ENTRIES))
+    return structure.near_copies(read_extract(spark, folder, _ENTRIES), threshold)
 
 
 def redundant_memberships(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,10 +80,10 @@ def peer_access_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return access.peer_outliers(*read_extracts(spark, folder, _ENTRIES, "positions"))
 
 
-def access_role_mining(spark: SparkSession, folder: str) -> DataFrame:
-    """A learned role for each user; what each role grants is published in the workspace."""
+def access_role_mining(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish a learned role for each user and the groups that each role grants."""
     entries = read_extract(spark, folder, _ENTRIES)
-    return roles.mine_roles(entries, new_folder(spark, "role_grants")).assignments
+    return roles.mine_roles(entries, output_folder(spark, folder, output)).assignments
 
 
 def group_recommendations(spark: SparkSession, folder: str) -> DataFrame:

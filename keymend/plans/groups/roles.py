@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keymend.operators.joins import spread_join
 from keymend.plans.groups.membership import user_memberships
 from keymend.sources.snapshots import ensure_snapshot
+from keymend.sources.tables import extract_path
 from keymend.sources.workspace import materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
@@ -32,11 +33,11 @@ class Roles:
     fit: float
 
 
-def mine_roles(entries: DataFrame, grants_path: str, users_per_role: int = 10) -> Roles:
-    """Find at most one role for every ``users_per_role`` users, and publish what each grants."""
+def mine_roles(entries: DataFrame, output: str, users_per_role: int = 10) -> Roles:
+    """Find at most one role for every ``users_per_role`` users, and publish both tables."""
     held, actual = materialize_measured(user_memberships(entries), memberships=F.count("*"))
-    assignments = _assign(held, users_per_role)
-    grants = ensure_snapshot(_majority_grants(held, assignments), grants_path)
+    assignments = ensure_snapshot(_assign(held, users_per_role), extract_path(output, "user_roles"))
+    grants = ensure_snapshot(_majority_grants(held, assignments), extract_path(output, "role_grants"))
 
     right, granted = grants.agg(F.sum("holders"), F.sum("role_users")).first()
     fit = 2 * right / (actual["memberships"] + granted) if granted else 0.0

@@ -66,7 +66,7 @@ def cycles(entries: DataFrame) -> DataFrame:
     )
 
 
-def near_copies(entries: DataFrame, threshold: float = 0.8, min_members: int = 5) -> DataFrame:
+def near_copies(entries: DataFrame, threshold: float, min_members: int = 5) -> DataFrame:
     """Every pair of groups whose member lists, dangling values included, are nearly the same.
 
     Exact copies are searched as one list under their digest, and told apart again at the end.

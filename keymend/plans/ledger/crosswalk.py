@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from keymend.operators.chains import follow_chains
 from keymend.operators.joins import broadcast_if_small, spread_join
@@ -12,6 +11,8 @@ from keymend.sources.tables import read_extracts
 
 PAIR = ["old_index", "new_index"]
 
+_AS_TYPED = "old_index string, old_account string, new_account string, new_index string"
+
 
 def usable_pairs(account_map: DataFrame) -> DataFrame:
     """The entries that lead from an old index to exactly one other index, each once."""
@@ -85,9 +86,7 @@ def resolve_chains(account_map: DataFrame) -> DataFrame:
 
 def read_typed_crosswalk(spark: SparkSession, path: str) -> DataFrame:
     """A crosswalk as typed into a CSV file with a header line, all four columns still text."""
-    columns = StructType.fromDDL(SCHEMAS["account_map"]).names
-    schema = ", ".join(f"{name} string" for name in columns)
-    return spark.read.csv(path, schema, header=True, enforceSchema=False)
+    return spark.read.csv(path, _AS_TYPED, header=True, enforceSchema=False)
 
 
 def load_crosswalk(typed_in: DataFrame, table: str, folder: str) -> DataFrame:
@@ -104,8 +103,8 @@ def load_crosswalk(typed_in: DataFrame, table: str, folder: str) -> DataFrame:
         "rtrim(new_account) AS new_account",
         "_new_index AS new_index",
     )
-    replace_table(parsed.where(~numeric).select(typed_in.columns), f"{table}_rejected", folder)
-    return replace_table(loaded, table, folder)
+    replace_table(parsed.where(~numeric), f"{table}_rejected", _AS_TYPED, folder)
+    return replace_table(loaded, table, SCHEMAS["account_map"], folder)
 
 
 def _whole_number(text: str) -> Column:

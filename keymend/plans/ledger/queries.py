@@ -1,7 +1,4 @@
-"""The ledger jobs and reports over a folder of extracts.
-
-Jobs publish into a new folder of the workspace and return what they have written.
-"""
+"""The ledger jobs and reports over a folder of extracts."""
 
 from datetime import date
 
@@ -20,36 +17,35 @@ from keymend.plans.ledger import (
     undo,
 )
 from keymend.plans.ledger.crosswalk import read_with_mapping
-from keymend.sources.snapshots import write_snapshot
+from keymend.sources.snapshots import ensure_snapshot, output_folder
 from keymend.sources.tables import read_extract, read_extracts
-from keymend.sources.workspace import new_folder
 
 _POSTING = ["line_id", "doc_id", "account_index", "amount"]
 
 
-def ledger_remap(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_remap(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Correct headers, lines and asset lines, and return the published lines."""
     inputs = correction.LedgerLocations.in_folder(folder)
-    corrected = correction.correct_ledger(spark, inputs, new_folder(spark, "ledger"))
+    corrected = correction.correct_ledger(spark, inputs, output_folder(spark, folder, output))
     return corrected.lines.drop("loaded_at")
 
 
-def ledger_remap_headers(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_remap_headers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the document headers on their new accounts."""
     headers = correction.remap_headers(*read_with_mapping(spark, folder, "ledger_headers"))
-    return write_snapshot(headers, new_folder(spark, "ledger_headers"))
+    return ensure_snapshot(headers, output_folder(spark, folder, output))
 
 
-def ledger_remap_assets(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_remap_assets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the asset lines on their new accounts."""
     assets = correction.remap_accounts(*read_with_mapping(spark, folder, "asset_lines"))
-    return write_snapshot(assets, new_folder(spark, "asset_lines"))
+    return ensure_snapshot(assets, output_folder(spark, folder, output))
 
 
-def ledger_remap_stepwise(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_remap_stepwise(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the lines as a correction by add, delete and guarded remap leaves them."""
     lines, mapping = read_with_mapping(spark, folder, "ledger_lines")
-    replay = stepwise.publish_replay(lines, mapping, new_folder(spark, "replay"))
+    replay = stepwise.publish_replay(lines, mapping, output_folder(spark, folder, output))
     return replay.ledger_lines.select(_POSTING)
 
 
@@ -58,25 +54,25 @@ def ledger_stepwise_damage(spark: SparkSession, folder: str) -> DataFrame:
     return stepwise.replay_damage(*read_with_mapping(spark, folder, "ledger_lines"))
 
 
-def ledger_remap_transitive(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_remap_transitive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the lines on the accounts at which successive renumberings end."""
     lines, account_map = read_extracts(spark, folder, "ledger_lines", "account_map")
-    output = new_folder(spark, "ledger")
+    output = output_folder(spark, folder, output)
     return correction.correct_lines_transitively(lines, account_map, output).select(_POSTING)
 
 
 def ledger_remap_incremental(
-    spark: SparkSession, folder: str, cutoff: date = date(2024, 10, 1)
+    spark: SparkSession, folder: str, cutoff: date = date(2024, 10, 1), output: str | None = None
 ) -> DataFrame:
     """Correct the lines loaded before the cutoff, then fold in each later month."""
     lines, mapping = read_with_mapping(spark, folder, "ledger_lines")
-    return incremental.load_incrementally(lines, mapping, new_folder(spark, "ledger"), cutoff)
+    return incremental.load_incrementally(lines, mapping, output_folder(spark, folder, output), cutoff)
 
 
-def ledger_remap_rollback(spark: SparkSession, folder: str) -> DataFrame:
+def ledger_remap_rollback(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rehearse a rollback: correct the lines, then restore them from the undo log."""
     lines, mapping = read_with_mapping(spark, folder, "ledger_lines")
-    corrected, log = undo.correct_with_undo_log(lines, mapping, new_folder(spark, "ledger"))
+    corrected, log = undo.correct_with_undo_log(lines, mapping, output_folder(spark, folder, output))
     return undo.roll_back(corrected, log).select(*_POSTING, "memo", "undo")
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from keymend.plans.directory.queries import DORMANT_AFTER_DAYS, REPORTING_DAY, dormant_accounts
 from keymend.plans.logins import database_users, inventory, migration, scripts, windows
 from keymend.plans.logins.catalog import ADMINISTRATOR
+from keymend.sources.snapshots import output_folder
 from keymend.sources.tables import extract_path, read_extract, read_extracts
-from keymend.sources.workspace import new_folder
 
 _CATALOG = "login_catalog"
 
@@ -28,16 +28,16 @@ def login_script_named(spark: SparkSession, folder: str, name: str = ADMINISTRAT
     return scripts.statements(read_extract(spark, folder, _CATALOG), name)
 
 
-def login_script_dispatch(spark: SparkSession, folder: str) -> DataFrame:
+def login_script_dispatch(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish each server's whole migration script as text, and return the lines."""
     locations = extract_path(folder, "servers"), extract_path(folder, _CATALOG)
-    return scripts.export_scripts(spark, *locations, new_folder(spark, "login_scripts"))
+    return scripts.export_scripts(spark, *locations, output_folder(spark, folder, output))
 
 
-def orphan_users(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_users(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the database users with orphans relinked, and return what happened to each."""
     locations = extract_path(folder, "db_users"), extract_path(folder, _CATALOG)
-    users = database_users.relink_orphans(spark, *locations, new_folder(spark, "db_users"))
+    users = database_users.relink_orphans(spark, *locations, output_folder(spark, folder, output))
     return users.selectExpr("server_name", "db_name", "user_name", "hex(sid) AS sid_hex", "action")
 
 

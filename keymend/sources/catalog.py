@@ -1,27 +1,28 @@
 """Named tables in the session's catalog."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from keymend.sources.folders import OwnFolder
 from keymend.sources.snapshots import write_snapshot
 
 
-def replace_table(rows: DataFrame, table: str, folder: str) -> DataFrame:
-    """Make ``database.table`` hold exactly these rows, and return it as read by that name.
+def replace_table(rows: DataFrame, table: str, schema: str, folder: str) -> DataFrame:
+    """Make ``database.table`` hold exactly these rows in the declared schema, and read it back.
 
     The rows become a new snapshot under ``folder`` and the table is then pointed at it, so
     readers see either the old rows or the new ones. The database is created if it is missing.
     """
-    spark = rows.sparkSession
+    spark, declared = rows.sparkSession, StructType.fromDDL(schema)
     database, _, name = table.rpartition(".")
     location = OwnFolder(spark, folder, name).uri
-    write_snapshot(rows, location)
+    write_snapshot(rows.to(declared), location)
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION {_text(folder)}")
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {_name(table)} SET LOCATION {_text(location)}")
     else:
-        spark.catalog.createTable(table, location, "parquet", rows.schema)
+        spark.catalog.createTable(table, location, "parquet", declared)
     return spark.table(table)
 
 

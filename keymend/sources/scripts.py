@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keymend.sources.folders import Folder
-from keymend.sources.snapshots import publishing
+from keymend.sources.snapshots import is_published, publishing
 
 
 def write_scripts(lines: DataFrame, path: str, script: str) -> None:
@@ -15,7 +14,7 @@ def write_scripts(lines: DataFrame, path: str, script: str) -> None:
     has published are left alone.
     """
     spark = lines.sparkSession
-    if Folder(spark, path).exists():
+    if is_published(spark, path):
         return
     # The cost lies in the number of files, not in bytes, so the tasks must not be coalesced.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,12 +4,16 @@ Rows go to a hidden folder beside the target, are checked there, and get their f
 rename. Nothing is ever overwritten, so a stopped job resumes by being run again.
 """
 
+import logging
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keymend.sources.folders import Folder, OwnFolder
+from keymend.sources.workspace import new_folder
+
+logger = logging.getLogger(__name__)
 
 Check = Callable[[DataFrame], None]
 
@@ -43,11 +47,27 @@ def write_snapshot(rows: DataFrame, path: str, check: Check | None = None) -> Da
 
 def ensure_snapshot(rows: DataFrame, path: str, check: Check | None = None) -> DataFrame:
     """Like ``write_snapshot``, but a snapshot that an earlier run finished is simply read."""
-    if Folder(rows.sparkSession, path).exists():
+    if is_published(rows.sparkSession, path):
         return _read_like(rows, path)
     return write_snapshot(rows, path, check)
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether an earlier run finished this output. A folder that merely exists does not count."""
+    finished = Folder(spark, f"{path}/_SUCCESS").exists()
+    if finished:
+        logger.info("%s was published by an earlier run and is kept", path)
+    return finished
+
+
+def output_folder(spark: SparkSession, extracts: str, output: str | None) -> str:
+    """Where a job over a folder of extracts publishes: ``output``, or else in the workspace."""
+    if output is None:
+        return new_folder(spark, "output")
+    require_apart(spark, output, [f"{extracts}/"])
+    return output
+
+
 def require_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
     """Refuse an output location in which an input could pass for a finished snapshot."""
     target = Folder(spark, output)

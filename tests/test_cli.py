@@ -4,6 +4,7 @@ import pytest
 
 from keymend.cli import main
 from keymend.plans.ledger.expected_sql import LEDGER_REMAP
+from keymend.streaming.expected_sql import STREAM_LEDGER_MERGE
 from tests.support import assert_matches_sql, bag
 
 
@@ -31,15 +32,30 @@ def test_run_with_parameters(spark, run, odd_folder):
     assert set(bag(idle.select("state"))) == {("dormant",)}
 
 
-def test_run_refuses_an_unknown_parameter(run, odd_folder):
-    with pytest.raises(SystemExit, match="no parameter colour"):
-        run(f"run dormant_accounts --extracts {odd_folder} --set colour=red")
+@pytest.mark.parametrize(
+    "setting, complaint",
+    [("colour=red", "no parameter colour"), ("today=soon", "bad value"), ("today", "name=value")],
+)
+def test_run_refuses_a_bad_setting(run, odd_folder, setting, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        run(f"run dormant_accounts --extracts {odd_folder} --set {setting}")
 
 
-def test_stream(spark, run, odd_folder):
-    output = run(f"stream stream_ledger_remap --extracts {odd_folder}")
-    lines = spark.read.parquet(f"{odd_folder}/ledger_lines.parquet")
-    assert spark.read.parquet(f"{output}/ledger_lines").count() == lines.count()
+def test_run_keeps_every_table_of_a_job_and_can_be_repeated(run, odd_folder):
+    for _ in range(2):
+        output = run(f"run ledger_remap_rollback --extracts {odd_folder}")
+    assert {table.name for table in output.iterdir()} == {"ledger_lines.parquet", "undo_log.parquet"}
+
+
+def test_a_folder_that_merely_exists_is_not_taken_for_a_result(run, tmp_path):
+    (tmp_path / "out").mkdir()
+    with pytest.raises(SystemExit, match="exists already"):
+        run("relink-users --users @db_users --catalog @login_catalog")
+
+
+def test_stream(spark, run, odd_folder, tmp_path):
+    run(f"stream stream_ledger_merge --extracts {odd_folder} --snapshot {tmp_path}/totals")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/totals"), odd_folder, STREAM_LEDGER_MERGE)
 
 
 def test_correct_ledger(spark, run, odd_folder):

@@ -70,7 +70,7 @@ def test_addresses_are_matched_sensibly_without_labels(table):
 
 def test_roles(spark, folder, tmp_path):
     held = direct_groups(folder)
-    roles = mine_roles(read_extract(spark, folder, "directory_entries"), f"{tmp_path}/grants")
+    roles = mine_roles(read_extract(spark, folder, "directory_entries"), str(tmp_path))
     assert bag(roles.assignments.drop("role_id")) == bag((u, len(g)) for u, g in held.items())
     role_of = dict(roles.assignments.select("user_dn", "role_id").collect())
     sizes = Counter(role_of.values())
@@ -80,7 +80,8 @@ def test_roles(spark, folder, tmp_path):
 
     holders = Counter((role_of[user], group) for user in held for group in held[user])
     grants = [grant for grant, count in holders.items() if 2 * count > sizes[grant[0]]]
-    assert bag(spark.read.parquet(f"{tmp_path}/grants").select("role_id", "group_dn")) == bag(grants)
+    published = spark.read.parquet(f"{tmp_path}/role_grants.parquet")
+    assert bag(published.select("role_id", "group_dn")) == bag(grants)
     granted = sum(sizes[role] for role, _ in grants)
     assert roles.fit == 2 * sum(holders[grant] for grant in grants) / (holders.total() + granted)
     if len(held) >= 1000:

@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -62,6 +63,12 @@ def test_only_estimates_and_models_lack_sql():
     }
 
 
+def test_every_job_and_report_is_documented():
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    listed = {name for name, query in QUERIES.items() if ".recipes." not in query.__module__}
+    assert set(re.findall(r"\*\*`(\w+)`\*\*", documentation)) == listed
+
+
 @pytest.mark.parametrize("name", EXACT)
 def test_sample_extracts(on_sample, sample_folder, name):
     rows, plan = on_sample[name].result()
