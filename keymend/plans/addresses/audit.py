@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymend.functions.text import non_empty, squeeze
-from keymend.operators.graph import with_clusters
+from keymend.operators.components import with_clusters
 from keymend.operators.joins import spread_join
 from keymend.plans.addresses.keys import civic_key
 from keymend.plans.addresses.linking import first_id_by_key

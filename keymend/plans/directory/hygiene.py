@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keymend.functions.text import fold
 from keymend.functions.times import filetime_to_timestamp
-from keymend.operators.graph import with_clusters
+from keymend.operators.components import with_clusters
 from keymend.operators.joins import spread_join
 from keymend.plans.directory.entries import is_disabled, is_person, is_user
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keymend.functions.columns import ColumnOrName
 from keymend.functions.dn import dn_parent
 from keymend.functions.text import fold, non_empty
-from keymend.operators.joins import semi_join, spread_join
+from keymend.operators.joins import spread_join
 from keymend.operators.mutate import update_from
 from keymend.operators.ordering import to_periods
 from keymend.plans.directory.people import PEOPLE_VIEW, Listing
@@ -109,41 +109,48 @@ def position_periods(positions: DataFrame) -> DataFrame:
 
 
 def compare_reporting_lines(entries: DataFrame, positions: DataFrame) -> DataFrame:
-    """Whether each employee's manager in the directory is their supervisor in the feed.
+    """Whether one of each employee's managers in the directory is a supervisor of theirs in the feed.
 
-    A post may have any number of holders. Supervisors are therefore never listed for an
-    employee; each of the employee's managers is looked up among the holders instead.
+    Supervisors are the logins of whoever currently holds the post that the employee reports to.
     """
     employees = materialize(
         current_positions(positions).select(
-            "emp_no", "position_code", login_key("login_name"), "reports_to_position"
+            "emp_no", "position_code", login_key("login_name"), F.col("reports_to_position").alias("post")
         )
     )
     managers = materialize(_managers_by_login(entries))
-    holders = employees.dropna(subset=["login"]).selectExpr(
-        "position_code AS reports_to_position", "login AS manager"
-    )
-    line = ["login", "reports_to_position"]
-    claims = spread_join(employees.select(line).distinct(), managers, "login")
-    agreeing = semi_join(claims, holders, ["reports_to_position", "manager"])
-
-    facts = [
-        (["login"], managers.groupBy("login").agg(F.count("manager").alias("managers"))),
-        (line[1:], holders.groupBy(line[1:]).agg(F.lit(True).alias("supervised"))),
-        (line, agreeing.groupBy(line).agg(F.lit(True).alias("agrees"))),
-    ]
-    for key, fact in facts:
-        employees = spread_join(employees, fact, key, "left")
+    supervisors = employees.selectExpr("position_code AS post", "login AS boss").dropna().distinct()
+    for key, bosses, count in (("login", managers, "managers"), ("post", supervisors, "supervisors")):
+        counts = bosses.groupBy(key).agg(F.count("boss").alias(count))
+        employees = spread_join(employees, counts, key, "left")
+    employees = materialize(employees)
+
     status = """CASE WHEN managers IS NULL THEN 'no_account'
-                     WHEN supervised IS NULL THEN 'no_supervisor'
+                     WHEN supervisors IS NULL THEN 'no_supervisor'
                      WHEN managers = 0 THEN 'no_manager'
                      WHEN agrees THEN 'agree'
                      ELSE 'differ' END"""
-    return employees.selectExpr("emp_no", "position_code", f"{status} AS status")
+    agreeing = _with_common_boss(employees, managers, supervisors).withColumn("agrees", F.lit(True))
+    checked = spread_join(employees, agreeing, ["login", "post"], "left")
+    return checked.selectExpr("emp_no", "position_code", f"{status} AS status")
+
+
+def _with_common_boss(employees: DataFrame, managers: DataFrame, supervisors: DataFrame) -> DataFrame:
+    """Each ``login`` and ``post`` for which some manager of the one is a holder of the other.
+
+    Either list may be huge, so the shorter one is gone through and looked up in the longer.
+    """
+    lines = employees.select("login", "post", F.expr("managers <= supervisors AS few_managers")).distinct()
+    by_manager = spread_join(lines.where("few_managers"), managers, "login")
+    by_supervisor = spread_join(lines.where("NOT few_managers"), supervisors, "post")
+    common = spread_join(by_manager, supervisors, ["post", "boss"], "left_semi").unionByName(
+        spread_join(by_supervisor, managers, ["login", "boss"], "left_semi")
+    )
+    return common.select("login", "post").distinct()
 
 
 def _managers_by_login(entries: DataFrame) -> DataFrame:
-    """Each ``login`` with the logins of its entries' managers, null for an entry without one."""
+    """Each ``login`` with each login of its entries' managers as ``boss``, null for an entry without one."""
     staff = entries.select(login_key("account"), F.lower("manager").alias("dn"))
-    accounts = entries.select(F.lower("dn"), login_key("account")).toDF("dn", "manager")
+    accounts = entries.select(F.lower("dn"), login_key("account")).toDF("dn", "boss")
     return spread_join(staff.dropna(subset=["login"]), accounts, "dn", "left").drop("dn").distinct()

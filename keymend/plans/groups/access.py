@@ -11,6 +11,8 @@ from keymend.plans.groups.membership import (
     direct_memberships,
     group_reach,
     groups,
+    nesting_edges,
+    reach_into,
     user_memberships,
 )
 from keymend.sources.workspace import materialize
@@ -40,24 +42,7 @@ def paths_into(entries: DataFrame, wanted: Column) -> DataFrame:
     Of equally short chains the first in name order is taken. That settles each group's next step
     towards each wanted group, so chains are spelt out once for groups and not for every user.
     """
-    reach = group_reach(entries)
-    targets = groups(entries.where(wanted)).toDF("reached_dn")
-    distances = spread_join(reach, targets, "reached_dn", "left_semi")
-
-    parents = reach.where("depth = 2").selectExpr("group_dn AS child_dn", "reached_dn AS group_dn")
-    offers = spread_join(parents, distances, "group_dn").selectExpr(
-        "child_dn AS group_dn", "reached_dn", "depth + 1 AS depth", "group_dn AS step"
-    )
-    steps = offers.where("group_dn <> reached_dn").groupBy("group_dn", "reached_dn").agg(
-        F.min(F.struct("depth", "step"))["step"].alias("step")
-    )
-    links = steps.selectExpr(
-        "(group_dn, reached_dn) AS node", "(step AS group_dn, reached_dn) AS next", "step"
-    )
-    chains = follow_chains(links, label="step").selectExpr(
-        "node.*", "hops + 1 AS depth", "concat_ws(' > ', node.group_dn, trail) AS path"
-    )
-    chains = chains.union(targets.selectExpr("reached_dn", "reached_dn", "1", "reached_dn"))
+    chains = _chains_into(materialize(nesting_edges(entries)), groups(entries.where(wanted)))
     return (
         spread_join(user_memberships(entries), chains, "group_dn")
         .groupBy("user_dn", "reached_dn")
@@ -100,12 +85,34 @@ def peer_outliers(
     )
     cohorts = employees.groupBy(cohort).agg(F.count("*").alias("peers"))
 
+    # Counted by login, so that employees who share one are not each paired with all its groups.
+    logins = employees.groupBy(*cohort, "login").agg(F.count("*").alias("employees"))
     granted = direct_memberships(entries, F.lit(True), login_key("account"))
-    held = spread_join(employees, granted.select("login", "group_dn").distinct(), "login")
-    holders = held.groupBy(*cohort, "group_dn").agg(F.count("*").alias("holders"))
+    held = spread_join(logins, granted.select("login", "group_dn").distinct(), "login")
+    holders = held.groupBy(*cohort, "group_dn").agg(F.sum("employees").alias("holders"))
     rare = spread_join(holders, cohorts.where(F.col("peers") >= min_peers), cohort).where(
         F.col("holders") * one_in <= F.col("peers")
     )
-    return spread_join(held, rare, [*cohort, "group_dn"]).select(
+    outliers = spread_join(held, rare, [*cohort, "group_dn"])
+    return spread_join(employees, outliers, [*cohort, "login"]).select(
         "emp_no", "group_dn", "peers", "holders"
     )
+
+
+def _chains_into(nesting: DataFrame, targets: DataFrame) -> DataFrame:
+    """The best chain from each ``group_dn`` to each target ``reached_dn``, as ``depth`` and ``path``."""
+    distances = reach_into(nesting, targets).withColumnRenamed("group_dn", "parent")
+    # A group's next step towards a target is the parent that is closest to it, then first by name.
+    steps = (
+        spread_join(nesting.toDF("group_dn", "parent"), distances, "parent")
+        .where("group_dn <> reached_dn")
+        .groupBy("group_dn", "reached_dn")
+        .agg(F.expr("min_by(parent, (depth, parent)) AS step"))
+    )
+    links = steps.selectExpr(
+        "(group_dn, reached_dn) AS node", "(step AS group_dn, reached_dn) AS next", "step"
+    )
+    chains = follow_chains(links, label="step").selectExpr(
+        "node.*", "hops + 1 AS depth", "concat_ws(' > ', node.group_dn, trail) AS path"
+    )
+    return chains.union(targets.selectExpr("group_dn", "group_dn", "1", "group_dn"))

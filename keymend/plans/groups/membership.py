@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from keymend.functions.columns import ColumnOrName
 from keymend.functions.dn import is_within
-from keymend.operators.graph import ancestors, transitive_closure
 from keymend.operators.joins import never_broadcast, spread_join
+from keymend.operators.reachability import ancestors, transitive_closure
 from keymend.plans.directory.entries import is_group, is_user
 from keymend.sources.workspace import materialize
 
@@ -57,6 +57,18 @@ def group_reach(entries: DataFrame) -> DataFrame:
     return itself.union(nested.selectExpr("src", "dst", "depth + 1"))
 
 
+def reach_into(nesting: DataFrame, targets: DataFrame) -> DataFrame:
+    """The rows of ``group_reach`` that lead to one of the ``group_dn`` values of ``targets``.
+
+    Searches down from the targets along the materialized ``nesting`` edges, and nowhere else.
+    """
+    downwards = nesting.selectExpr("dst AS src", "src AS dst")
+    first_steps = spread_join(downwards, targets.selectExpr("group_dn AS src"), "src", "left_semi")
+    nested = ancestors(downwards, first_steps).where("src <> dst")
+    itself = targets.selectExpr("group_dn", "group_dn AS reached_dn", "1 AS depth")
+    return itself.union(nested.selectExpr("dst", "src", "depth + 1"))
+
+
 def all_ancestors(entries: DataFrame) -> DataFrame:
     """Every entry with every group that it reaches, and the fewest steps."""
     ways = spread_join(direct_memberships(entries, F.lit(True)), group_reach(entries), "group_dn")
@@ -72,27 +84,35 @@ def groups_for_users(
     Only groups under the base are returned, but the way to them may lead outside it. Account
     names are literal. For named accounts only their own part of the graph is searched.
     """
-    in_base = is_within("dn", base_dn)
-    who = is_user() & in_base
     user = F.struct(F.col("dn").alias("user_dn"), "account")
-    path = F.concat(F.lit("LDAP://"), "dn").alias("AdsPath")
-    shown = groups(entries.where(in_base), "cn", path).withColumnRenamed("group_dn", "reached_dn")
-
     if accounts is None:
-        reach = spread_join(group_reach(entries), shown, "reached_dn")
+        who = is_user() & is_within("dn", base_dn)
+        reach = _with_name_and_path(group_reach(entries), entries, base_dn)
         found = spread_join(direct_memberships(entries, who, user.alias("holder")), reach, "group_dn")
     else:
-        who &= F.lower("account").isin([account.lower() for account in accounts])
-        roles = F.when(who, user).alias("holder"), is_group().alias("nested")
-        direct = materialize(direct_memberships(entries, who | is_group(), *roles))
-        reached = ancestors(
-            edges=direct.where("nested").selectExpr("member_dn AS src", "group_dn AS dst"),
-            first_steps=direct.selectExpr("holder AS src", "group_dn AS dst").dropna(),
-        ).toDF("holder", "reached_dn", "depth")
-        found = spread_join(reached, shown, "reached_dn")
+        found = _search_from(entries, base_dn, accounts, holder=user)
     return found.select("holder.*", "cn", "AdsPath").distinct()
 
 
 def groups_for_user(entries: DataFrame, base_dn: str, account: str) -> DataFrame:
     """The name and path of every group of one account; no rows if it is unknown."""
-    return groups_for_users(entries, base_dn, [account]).select("cn", "AdsPath").distinct()
+    return _search_from(entries, base_dn, [account], holder=F.lower("account")).select("cn", "AdsPath")
+
+
+def _search_from(entries: DataFrame, base_dn: str, accounts: Sequence[str], holder: Column) -> DataFrame:
+    """Each ``holder`` once with each group that it reaches. Users with one holder share a search."""
+    named = F.lower("account").isin([account.lower() for account in accounts])
+    who = is_user() & is_within("dn", base_dn) & named
+    roles = F.when(who, holder).alias("holder"), is_group().alias("nested")
+    direct = materialize(direct_memberships(entries, who | is_group(), *roles))
+    reached = ancestors(
+        edges=direct.where("nested").selectExpr("member_dn AS src", "group_dn AS dst"),
+        first_steps=direct.selectExpr("holder AS src", "group_dn AS dst").dropna(),
+    )
+    return _with_name_and_path(reached.toDF("holder", "reached_dn", "depth"), entries, base_dn)
+
+
+def _with_name_and_path(reached: DataFrame, entries: DataFrame, base_dn: str) -> DataFrame:
+    """Keep the rows whose ``reached_dn`` is under the base, and add its ``cn`` and ``AdsPath``."""
+    shown = groups(entries.where(is_within("dn", base_dn)), "cn", F.concat(F.lit("LDAP://"), "dn"))
+    return spread_join(reached, shown.toDF("reached_dn", "cn", "AdsPath"), "reached_dn")

@@ -36,7 +36,7 @@ def group_closure(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_cycles(spark: SparkSession, folder: str) -> DataFrame:
     """The groups that contain themselves."""
-    return structure.cycles(read_extract(spark, folder, _ENTRIES))
+    return structure.nesting_cycles(read_extract(spark, folder, _ENTRIES))
 
 
 def group_member_counts(spark: SparkSession, folder: str) -> DataFrame:

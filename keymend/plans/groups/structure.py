@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keymend.operators.graph import transitive_closure
-from keymend.operators.joins import semi_join, spread_join
+from keymend.operators.components import cycles
+from keymend.operators.joins import spread_join
+from keymend.operators.reachability import gather, shortcuts
 from keymend.operators.set_similarity import similar_sets
 from keymend.plans.directory.entries import is_disabled
 from keymend.plans.groups.membership import group_reach, groups, nesting_edges, user_memberships
@@ -40,30 +41,26 @@ def estimate_member_counts(entries: DataFrame) -> DataFrame:
     Users are never paired with the groups above their own. One sketch for each group travels up
     instead, and merging sketches counts a user once however many ways lead there.
     """
-    direct = user_memberships(entries).groupBy("group_dn").agg(
-        F.count("*").alias("users"), F.hll_sketch_agg("user_dn", _SKETCH_LOG2).alias("sketch")
+    direct = materialize(
+        user_memberships(entries)
+        .groupBy(F.col("group_dn").alias("node"))
+        .agg(F.count("*").alias("direct_users"), F.hll_sketch_agg("user_dn", _SKETCH_LOG2).alias("value"))
     )
+    nested = gather(shortcuts(nesting_edges(entries)), direct, F.hll_union_agg, F.hll_sketch_estimate)
+    counts = nested.select("node", F.hll_sketch_estimate("value").alias("effective_users"))
     return (
-        spread_join(group_reach(entries), direct, "group_dn", "left")
-        .groupBy(F.col("reached_dn").alias("group_dn"))
-        .agg(
-            F.expr("coalesce(max(if(depth = 1, users, NULL)), 0) AS direct_users"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("effective_users"),
-        )
+        groups(entries)
+        .toDF("node")
+        .join(direct.drop("value"), "node", "left")
+        .join(counts, "node", "left")
+        .withColumnRenamed("node", "group_dn")
+        .fillna(0)
     )
 
 
-def cycles(entries: DataFrame) -> DataFrame:
+def nesting_cycles(entries: DataFrame) -> DataFrame:
     """The groups that are nested in themselves, with the first group and size of their cycle."""
-    edges = materialize(nesting_edges(entries))
-    # An edge can lie on a cycle only if another leads to it and another leads on from it.
-    inner = semi_join(edges, edges.selectExpr("dst AS src"), "src")
-    inner = semi_join(inner, edges.selectExpr("src AS dst"), "dst")
-    paths = transitive_closure(inner)
-    mutual = paths.join(paths.selectExpr("dst AS src", "src AS dst"), ["src", "dst"], "left_semi")
-    return mutual.groupBy(F.col("src").alias("group_dn")).agg(
-        F.min("dst").alias("cycle_dn"), F.count("*").alias("cycle_size")
-    )
+    return cycles(nesting_edges(entries)).toDF("group_dn", "cycle_dn", "cycle_size")
 
 
 def near_copies(entries: DataFrame, threshold: float, min_members: int = 5) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from keymend.functions.text import fold
 from keymend.operators.joins import semi_join, spread_join
 from keymend.plans.directory.entries import is_disabled, is_user
-from keymend.plans.groups.membership import group_reach, groups, user_memberships
+from keymend.plans.groups.membership import groups, nesting_edges, reach_into, user_memberships
 from keymend.plans.logins.catalog import LOGIN, classify
+from keymend.sources.workspace import materialize
 
 LOGON_DOMAIN = "example"
 
@@ -64,8 +65,9 @@ def stale_access(access: DataFrame, activity: DataFrame) -> DataFrame:
 def _covered_users(entries: DataFrame, logins: DataFrame) -> DataFrame:
     """Each ``account`` once with each user it covers. Only groups with a login are expanded."""
     account = fold("account").alias("account")
-    granted = semi_join(groups(entries, account).toDF("reached_dn", "account"), logins, "account")
-    reach = spread_join(group_reach(entries), granted, "reached_dn")
+    granted = materialize(semi_join(groups(entries, account), logins, "account"))
+    reach = reach_into(materialize(nesting_edges(entries)), granted)
+    reach = spread_join(reach, granted.withColumnRenamed("group_dn", "reached_dn"), "reached_dn")
     members = spread_join(user_memberships(entries), reach, "group_dn")
     owners = entries.where(is_user()).select(account, F.lower("dn"), F.lit(True))
     covered = members.selectExpr("account", "user_dn", "false AS own").union(owners)

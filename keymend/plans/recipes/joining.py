@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keymend.functions.text import fold, squeeze
-from keymend.operators.graph import transitive_closure
 from keymend.operators.joins import enrich, link, not_in, scalar_lookup, semi_join, spread_join
+from keymend.operators.reachability import transitive_closure
 from keymend.plans.addresses.keys import CIVIC_PARTS
 from keymend.plans.addresses.linking import first_id_by_key
 from keymend.plans.groups.membership import nesting_edges

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keymend.concurrency import run_together
-from keymend.operators.graph import transitive_closure
 from keymend.operators.joins import spread_join
+from keymend.operators.reachability import transitive_closure
 from keymend.plans.directory.entries import is_group, is_user
 from keymend.plans.groups.membership import listed_members
 from keymend.sources.stored_table import StoredTable

@@ -1,11 +1,14 @@
 """Graph operators against plain searches."""
 
+import random
 from collections import defaultdict
 
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from keymend.operators import graph
+from keymend.operators import components, reachability
 from keymend.operators.chains import follow_chains, upstream_totals
 from tests.support import bag, make_table
 
@@ -41,8 +44,8 @@ def distances(edges):
 def test_closure_and_search_find_shortest_paths(spark, edges):
     rows = make_table(spark, "src int, dst int", edges)
     expected = [(*pair, depth) for pair, depth in distances(edges).items()]
-    assert bag(graph.transitive_closure(rows)) == bag(expected)
-    searched = graph.ancestors(rows, rows.where("src IN (0, 12)"))
+    assert bag(reachability.transitive_closure(rows)) == bag(expected)
+    searched = reachability.ancestors(rows, rows.where("src IN (0, 12)"))
     assert bag(searched) == bag(row for row in expected if row[0] in (0, 12))
 
 
@@ -53,20 +56,51 @@ def test_clusters_are_what_edges_connect(spark, edges):
     nodes = {node for edge in edges for node in edge} | {999}
     connected = distances(edges + [edge[::-1] for edge in edges] + [(n, n) for n in nodes])
     clusters = {node: [b for a, b in connected if a == node] for node in nodes}
-    found = graph.with_clusters(
+    found = components.with_clusters(
         make_table(spark, "node int", zip(nodes)), make_table(spark, "src int, dst int", edges)
     )
     assert bag(found) == bag((node, min(all_), len(all_)) for node, all_ in clusters.items())
 
 
+def test_closure_of_a_graph_that_turns_dense(table):
+    dice = random.Random(0)
+    edges = [(node, dice.randrange(300)) for node in range(300) for _ in range(4)]
+    expected = [(*pair, depth) for pair, depth in distances(edges).items()]
+    assert sum(row[2] == 4 for row in expected) > reachability.DENSE_RATIO * len(edges)
+    assert bag(reachability.transitive_closure(table("src int, dst int", edges))) == bag(expected)
+
+
+@pytest.mark.parametrize("paths_per_edge", [reachability.PATHS_PER_EDGE, 3])
+def test_cycles_with_and_without_room_for_the_closure(table, monkeypatch, paths_per_edge):
+    monkeypatch.setattr(reachability, "MIN_PATH_BUDGET", 0)
+    monkeypatch.setattr(reachability, "PATHS_PER_EDGE", paths_per_edge)
+    edges = LASSO + [(3, 1), (4, 3), (9, 9), (14, 12), (108, 200), (200, 201), (201, 200)]
+    reaches = distances(edges)
+    mutual = {a: [y for x, y in reaches if x == a and (y, a) in reaches] for a, b in reaches if a == b}
+    found = components.cycles(table("src int, dst int", edges))
+    assert bag(found) == bag((node, min(all_), len(all_)) for node, all_ in mutual.items())
+
+
+def test_a_hub_with_many_edges_in_and_out_needs_no_closure(spark):
+    spokes = spark.range(1, 50_000)
+    edges = spokes.selectExpr("id AS src", "0L AS dst").union(spokes.selectExpr("0L", "id"))
+    assert bag(components.cycles(edges).drop("node")) == {(0, 50_000): 50_000}
+
+    graph = reachability.shortcuts(edges)
+    sketches = spokes.where("id < 4").groupBy("id").agg(F.hll_sketch_agg("id")).toDF("node", "value")
+    gathered = reachability.gather(graph, sketches, F.hll_union_agg, F.hll_sketch_estimate)
+    assert not graph.complete
+    assert bag(gathered.select(F.hll_sketch_estimate("value"))) == {(3,): 50_000}
+
+
 def test_a_hub_is_clustered_in_two_passes(spark, monkeypatch):
     passes = []
-    original = graph._first_neighbours
+    original = components._first_neighbours
     monkeypatch.setattr(
-        graph, "_first_neighbours", lambda *a, **k: passes.append(1) or original(*a, **k)
+        components, "_first_neighbours", lambda *a, **k: passes.append(1) or original(*a, **k)
     )
     star = spark.range(1, 5000).selectExpr("id AS src", "0L AS dst")
-    assert graph.connected_components(star).select("component").distinct().count() == 1
+    assert components.connected_components(star).select("component").distinct().count() == 1
     assert len(passes) == 2
 
 
