@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keymend.functions.numbers import cast_or_fail, strict_sum
-from keymend.operators.joins import semi_join, spread_join
+from keymend.operators.joins import spread_join
 from keymend.operators.remap import with_destination
 from keymend.plans.ledger.correction import LINE_MERGE
 from keymend.sources.stored_table import StoredTable
@@ -28,53 +28,57 @@ def corrected_ledger(spark: SparkSession, path: str) -> StoredTable:
 def load_incrementally(lines: DataFrame, mapping: DataFrame, path: str, cutoff: date) -> DataFrame:
     """Correct what was loaded before ``cutoff``, then fold in the rest month by month.
 
-    The result equals one correction of all lines. Batches that an earlier run applied are skipped.
+    The result equals one correction of all lines. Months that an earlier run applied are skipped,
+    so ``lines`` should end with a complete month.
     """
     ledger = corrected_ledger(lines.sparkSession, path)
-    for batch, arrivals in monthly_batches(lines.drop("memo", "posted_at"), cutoff):
-        fold_in(ledger, batch, arrivals, mapping)
+    for batch, arrivals in monthly_batches(as_arrivals(lines, mapping), cutoff):
+        fold_in(ledger, batch, arrivals)
     amount = cast_or_fail("amount", lines.schema["amount"].dataType)
     return ledger.read().drop("remapped").withColumn("amount", amount)
 
 
-def monthly_batches(lines: DataFrame, cutoff: date) -> Iterator[tuple[int, DataFrame]]:
+def as_arrivals(lines: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Each line as a row of the corrected ledger, and whether it ``may_merge`` with others."""
+    return with_destination(lines, mapping, LINE_MERGE).selectExpr(
+        "line_id AS first_line_id",
+        "doc_id",
+        "_destination AS account_index",
+        "amount",
+        "1L AS source_lines",
+        "_moves AS remapped",
+        "_may_merge AS may_merge",
+        "loaded_at",
+    )
+
+
+def monthly_batches(arrivals: DataFrame, cutoff: date) -> Iterator[tuple[int, DataFrame]]:
     """The first load as batch 0, then each later month of ``loaded_at`` numbered as YYYYMM.
 
-    The later lines are set aside in one scan, so that no batch reads the whole ledger again.
+    The later rows are set aside in one scan, so that no batch reads the whole ledger again.
     """
     is_later = F.col("loaded_at").cast("date") >= cutoff
-    yield 0, lines.where(~is_later)
+    yield 0, arrivals.where(~is_later)
     month = F.year("loaded_at") * 100 + F.month("loaded_at")
-    later = materialize(lines.where(is_later).withColumn("batch", month), partition_by="batch")
+    later = materialize(arrivals.where(is_later).withColumn("batch", month), partition_by="batch")
     # One row for each calendar month.
     for (batch,) in sorted(later.select("batch").distinct().collect()):
         yield batch, later.where(F.col("batch") == batch)
 
 
-def fold_in(ledger: StoredTable, batch: int, lines: DataFrame, mapping: DataFrame) -> None:
-    """Merge one batch of new lines into the ledger by insert, update and delete.
+def fold_in(ledger: StoredTable, batch: int, arrivals: DataFrame) -> None:
+    """Merge one batch of arrivals into the ledger by insert, update and delete.
 
-    Only stored rows that share a document and account with the batch are shuffled or rewritten.
+    Only stored rows that share a document and account with the batch are regrouped or rewritten.
     """
     if ledger.has(batch):
         return
-    arrivals = with_destination(lines, mapping, LINE_MERGE).selectExpr(
-        "line_id AS first_line_id",
-        "doc_id",
-        "_destination AS account_index",
-        "amount",
-        "1L AS source_lines",
-        "_moves AS remapped",
-        "true AS arrived",
-        "_may_merge",
-    )
-    separate = arrivals.where("NOT _may_merge").drop("_may_merge", "arrived")
-    meeting = arrivals.where("_may_merge").drop("_may_merge")
+    separate = arrivals.where("NOT may_merge").selectExpr(*ledger.columns, "false AS gone")
+    meeting = arrivals.where("may_merge").selectExpr(*ledger.columns, "true AS arrived")
     if not ledger.is_new():
-        stored = ledger.read(narrow=lambda rows: semi_join(rows, meeting, _PLACE))
+        stored = ledger.read(matching=meeting.select(_PLACE))
         meeting = materialize(meeting.unionByName(stored.withColumn("arrived", F.lit(False))))
-    changes = _changes(meeting).unionByName(separate.withColumn("gone", F.lit(False)))
-    ledger.apply(batch, changes, deleted="gone")
+    ledger.apply(batch, _changes(meeting).unionByName(separate), deleted="gone")
 
 
 def _changes(meeting: DataFrame) -> DataFrame:
@@ -92,6 +96,7 @@ def _changes(meeting: DataFrame) -> DataFrame:
     )
     survivors = merged.select(*_PLACE, F.col("first_line_id").alias("survivor"))
     singles = spread_join(meeting.where("NOT (arrived AND remapped)"), survivors, _PLACE, "left")
+    # An arrival is inserted if nothing merges where it lands. A stored row goes if it is merged away.
     inserted_or_gone = singles.where("if(arrived, survivor IS NULL, survivor <> first_line_id)")
     return merged.unionByName(
         inserted_or_gone.withColumn("gone", ~F.col("arrived")).select(merged.columns)

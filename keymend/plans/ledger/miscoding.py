@@ -5,29 +5,29 @@ main other account of its document. The usual traits of an account are learned f
 reach it by any other way than the entry under test, so that a wrong entry cannot vouch for itself.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymend.operators.joins import never_broadcast, spread_join
 from keymend.operators.ordering import number_rows
-from keymend.operators.remap import with_target
+from keymend.operators.remap import remap
 from keymend.sources.workspace import materialize, materialize_measured
 
-# A trait of every line, by which the lines are counted along with the other traits.
-_ANY_LINE = "line"
 _LINE = ["line_id", "doc_id", "old_index", "new_index", "amount"]
 
 
 def rank_misfits(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     """Every remapped line, ranked by how out of place it looks on its new account.
 
-    ``surprise`` is the mean over the line's traits of log(expected / found on the new
-    account): above 0 for a misfit, and 0 if the account has no ``peer_lines`` to compare with.
-    One odd line is an odd posting; a high ``entry_surprise``, the mean over the old account's
-    lines, points at the crosswalk.
+    ``surprise`` is the mean over the line's traits of log(expected / found on the new account):
+    above 0 for a misfit, and 0 if the account has no ``peer_lines`` to compare with. One odd line
+    is an odd posting; a high ``entry_surprise``, the mean over the old account's lines, points at
+    the crosswalk.
     """
-    described = materialize(_describe(lines, mapping))
-    scored = materialize(_score_lines(described.where("old_index <> new_index"), _surprises(described)))
+    described, size = materialize_measured(_describe(lines, mapping), lines=F.count("*"))
+    surprises = _surprises(described, size["lines"])
+    scored = materialize(_score_lines(described.where("old_index <> new_index"), surprises))
+
     entries = scored.groupBy("old_index").agg(F.avg("surprise").alias("entry_surprise"))
     ranked = number_rows(scored, [], [F.desc("surprise"), "line_id"], "rank")
     return spread_join(ranked, entries, "old_index").select(
@@ -41,67 +41,74 @@ def rank_misfits(lines: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def _describe(lines: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Each line that has an account, with its account before and after and its ``traits``."""
-    placed = with_target(lines.where("account_index IS NOT NULL"), mapping, "account_index", "target")
-    placed = placed.withColumn("new_index", F.coalesce("target", "account_index"))
+    """The lines that end up on a target account, each with its ``traits``."""
+    account = F.col("account_index")
+    lines = lines.where(account.isNotNull()).withColumns({"old_index": account, "new_index": account})
+    lines = remap(lines, mapping, "new_index")
     # The largest debit and the largest credit stand for a document, however many lines it has.
-    posting = F.struct("amount", "account_index", "new_index")
-    main = (
-        placed.dropna(subset=["doc_id", "amount"])
+    posting = F.struct("amount", "old_index", "new_index")
+    documents = (
+        lines.dropna(subset=["doc_id", "amount"])
         .groupBy("doc_id")
         .agg(F.max(posting).alias("debit"), F.min(posting).alias("credit"))
     )
-    counterpart = """CASE WHEN amount < 0 AND debit.account_index <> account_index THEN debit.new_index
-                          WHEN credit.account_index <> account_index THEN credit.new_index END"""
-    traits = rf"""concat(
-        array_compact(array(
-            CASE WHEN amount < 0 THEN 'credit' WHEN amount >= 0 THEN 'debit' ELSE 'no amount' END,
-            'size 1e' || floor(log10(abs(amount))),
-            'against ' || {counterpart})),
-        transform(array_distinct(regexp_extract_all(lower(coalesce(memo, '')), r'\p{{L}}+', 0)),
-                  word -> 'memo ' || word))"""
-    return spread_join(placed, main, "doc_id", "left").selectExpr(
-        "line_id", "doc_id", "account_index AS old_index", "new_index", "amount", f"{traits} AS traits"
+    on_targets = spread_join(lines, mapping, "new_index", "left_semi")
+    return spread_join(on_targets, documents, "doc_id", "left").select(*_LINE, _traits().alias("traits"))
+
+
+def _traits() -> Column:
+    side = "CASE WHEN amount < 0 THEN 'credit' WHEN amount >= 0 THEN 'debit' ELSE 'no amount' END"
+    size = "'size 1e' || floor(log10(abs(amount)))"
+    counterpart = """'against ' || CASE WHEN amount < 0 AND debit.old_index <> old_index THEN debit.new_index
+                                        WHEN credit.old_index <> old_index THEN credit.new_index END"""
+    words = F.regexp_extract_all(F.lower(F.coalesce("memo", F.lit(""))), F.lit(r"\p{L}+"), 0)
+    return F.concat(
+        F.expr(f"array_compact(array({side}, {size}, {counterpart}))"),
+        F.transform(F.array_distinct(words), lambda word: F.concat(F.lit("memo "), word)),
     )
 
 
+def _hashed_traits(described: DataFrame, *columns: str) -> DataFrame:
+    """One row for each trait of each line. Only its hash goes through the shuffles."""
+    traits = described.select(*columns, F.posexplode("traits").alias("place", "trait"))
+    return traits.withColumn("trait", F.xxhash64("trait"))
+
+
+def _surprises(described: DataFrame, line_count: int) -> DataFrame:
+    """How surprising each trait of a remapped account is among its target's other lines."""
+    entry = ["old_index", "new_index"]
+    counts = materialize(_hashed_traits(described, *entry).groupBy(*entry, "trait").count())
+    shares = counts.groupBy("trait").agg((F.sum("count") / max(line_count, 1)).alias("share"))
+    found = _among_peers(counts, ["trait"], "found")
+    peer_lines = _among_peers(described.groupBy(entry).count(), [], "peer_lines")
+
+    # Adding 1 to both counts keeps a trait that is rare everywhere from surprising anywhere.
+    # Decimals add up to the same mean in any order, which keeps the ranking repeatable.
+    surprise = "CAST(ln((peer_lines * share + 1) / (found + 1)) AS decimal(8,6)) AS surprise"
+    evidence = spread_join(spread_join(found, peer_lines, "old_index"), shares, "trait")
+    return evidence.selectExpr("old_index", "trait", "peer_lines", surprise)
+
+
+def _among_peers(counts: DataFrame, by: list[str], name: str) -> DataFrame:
+    """For each remapped account, the ``count`` on its target without its own part of it."""
+    totals = counts.groupBy("new_index", *by).agg(F.sum("count").alias("total"))
+    remapped = spread_join(counts.where("old_index <> new_index"), totals, ["new_index", *by])
+    return remapped.selectExpr("old_index", *by, f"total - count AS {name}")
+
+
 def _score_lines(described: DataFrame, surprises: DataFrame) -> DataFrame:
-    """Each line's mean ``surprise`` and its oddest trait. Only numbers go through the shuffles."""
-    traits = described.select("line_id", "old_index", F.posexplode("traits").alias("place", "trait"))
-    traits = traits.withColumn("trait", F.xxhash64("trait"))
+    """Each line's mean ``surprise`` and its oddest trait."""
+    traits = never_broadcast(_hashed_traits(described, "line_id", "old_index"))
     scores = (
-        spread_join(never_broadcast(traits), surprises, ["old_index", "trait"])
+        spread_join(traits, surprises, ["old_index", "trait"])
         .groupBy("line_id")
         .agg(
-            F.avg("surprise").alias("surprise"),
+            F.expr("CAST(sum(surprise) / count(*) AS decimal(12,6)) AS surprise"),
             # Surprises have six decimals, so taking off the place only settles ties.
-            F.expr("max_by(place, double(surprise) - place * 1e-12)").alias("oddest"),
-            F.max("peer_lines").alias("peer_lines"),
+            F.expr("max_by(place, double(surprise) - place * 1e-12) AS oddest"),
+            F.expr("max(peer_lines) AS peer_lines"),
         )
     )
     return described.join(scores, "line_id").selectExpr(
         *_LINE, "surprise", "traits[oddest] AS oddest_trait", "peer_lines"
     )
-
-
-def _surprises(described: DataFrame) -> DataFrame:
-    """How surprising each (hashed) trait of a remapped account is among its target's other lines."""
-    counted = F.explode(F.array_append("traits", _ANY_LINE)).alias("trait")
-    is_total = F.col("trait") == F.xxhash64(F.lit(_ANY_LINE))
-    own, ledger = materialize_measured(
-        described.select("old_index", "new_index", counted)
-        .groupBy("old_index", "new_index", F.xxhash64("trait").alias("trait"))
-        .agg(F.count("*").alias("own")),
-        lines=F.sum(F.when(is_total, F.col("own"))),
-    )
-    on_target = own.groupBy("new_index", "trait").agg(F.sum("own").alias("on_target"))
-    peers = spread_join(own.where("old_index <> new_index"), on_target, ["new_index", "trait"])
-    peers = peers.selectExpr("old_index", "trait", "on_target - own AS peers")
-    peer_lines = peers.where(is_total).selectExpr("old_index", "peers AS peer_lines")
-    shares = own.groupBy("trait").agg((F.sum("own") / (ledger["lines"] or 1)).alias("share"))
-
-    evidence = spread_join(spread_join(peers, peer_lines, "old_index"), shares, "trait")
-    # Adding 1 to both counts keeps a trait that is rare everywhere from surprising anywhere.
-    # Decimals add up to the same mean in any order, which keeps the ranking repeatable.
-    surprise = "CAST(ln((peer_lines * share + 1) / (peers + 1)) AS decimal(12,6)) AS surprise"
-    return evidence.selectExpr("old_index", "trait", "peer_lines", surprise)

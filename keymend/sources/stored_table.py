@@ -1,12 +1,11 @@
 """A keyed Parquet table that takes upserts and deletes in numbered batches."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keymend.functions.columns import Names, as_names
+from keymend.operators.joins import semi_join
 from keymend.sources.folders import Folder
 from keymend.sources.snapshots import publishing
 from keymend.sources.tables import empty_table
@@ -26,6 +25,7 @@ class StoredTable:
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema)
+        self.columns = self._schema.names
         self._stored_schema = f"{schema}, _batch bigint, _deleted boolean"
         self._key = as_names(key)
         self._compact_after = compact_after
@@ -53,32 +53,29 @@ class StoredTable:
 
     def upserted_by(self, batch: int) -> DataFrame:
         """The rows that one applied batch inserted or updated."""
-        rows = self._scan(self._folder("batch", batch))
-        return rows.where("NOT _deleted").select(self._schema.names)
-
-    def read(
-        self,
-        before: int | None = None,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
+        rows = self._scan([self._folder("batch", batch)])
+        return rows.where("NOT _deleted").select(self.columns)
+
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or as it was just before a batch.
 
-        ``narrow`` drops unwanted rows before versions are compared, which keeps them out of the
-        shuffle. It may look only at columns that never change for a key.
+        With ``matching``, only the rows that agree with one of its rows in all its columns. These
+        must be columns that never change for a key, as other rows are dropped before versions
+        are compared.
         """
         layers = self._layers(before)
         if not layers:
             return empty_table(self._spark, self._schema)
         if not self._key:
-            return narrow(self._scan(*layers)).select(self._schema.names)
-        rows = narrow(self._scan(layers[0]))
+            return self._scan(layers, matching).select(self.columns)
+        rows = self._scan(layers[:1], matching)
         if len(layers) > 1:
-            changes = narrow(self._scan(*layers[1:]))
+            changes = self._scan(layers[1:], matching)
             newest = changes.groupBy(self._key).agg(
                 F.max_by(F.struct(*changes.columns), "_batch").alias("_row")
             )
             rows = rows.join(changes, self._key, "left_anti").unionByName(newest.select("_row.*"))
-        return rows.where("NOT _deleted").select(self._schema.names)
+        return rows.where("NOT _deleted").select(self.columns)
 
     def _layers(self, before: int | None) -> list[str]:
         """The folders that make up the table, oldest first."""
@@ -94,8 +91,9 @@ class StoredTable:
     def _folder(self, kind: str, batch: int) -> str:
         return f"{self._path}/{kind}/{batch:010d}"
 
-    def _scan(self, *folders: str) -> DataFrame:
-        return self._spark.read.schema(self._stored_schema).parquet(*folders)
+    def _scan(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
+        rows = self._spark.read.schema(self._stored_schema).parquet(*folders)
+        return rows if matching is None else semi_join(rows, matching, matching.columns)
 
     def _write(self, kind: str, batch: int, rows: DataFrame, deleted: str | None) -> None:
         stamped = rows.select(

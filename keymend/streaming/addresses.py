@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymend.functions.text import squeeze
-from keymend.operators.joins import semi_join, spread_join
+from keymend.operators.joins import spread_join
 from keymend.plans.addresses.keys import civic_key
 from keymend.sources.stored_table import StoredTable
 from keymend.streaming.runner import RunningStream, Target, process_batches
@@ -29,9 +29,9 @@ def maintain_links(civic: DataFrame, gis: DataFrame, target: Target) -> RunningS
     def step(arrived: DataFrame, batch: int) -> None:
         points.apply(batch, _improved_keys(arrived, points, batch))
         improved = points.upserted_by(batch)
-        earlier = links.read(batch, narrow=lambda rows: semi_join(rows, improved, "key"))
+        earlier = links.read(batch, matching=improved.select("key"))
         new = arrived.where("address_id IS NOT NULL").drop("object_id")
-        current = points.read(narrow=lambda rows: semi_join(rows, arrived, "key"))
+        current = points.read(matching=arrived.select("key"))
         relinked = spread_join(new.unionByName(earlier.drop("matched")), current, "key", "left")
         link = F.coalesce("object_id", "gis_object_id")
         links.apply(
@@ -48,7 +48,7 @@ def maintain_links(civic: DataFrame, gis: DataFrame, target: Target) -> RunningS
 def _improved_keys(arrived: DataFrame, points: StoredTable, batch: int) -> DataFrame:
     """The keys for which the batch brings a first or a smaller object id."""
     offered = arrived.dropna(subset=["key", "object_id"])
-    stored = points.read(batch, narrow=lambda rows: semi_join(rows, offered, "key"))
+    stored = points.read(batch, matching=offered.select("key"))
     return (
         offered.groupBy("key")
         .agg(F.min("object_id").alias("object_id"))

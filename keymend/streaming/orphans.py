@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from keymend.functions.predicates import name_in
 from keymend.functions.text import fold
-from keymend.operators.joins import semi_join
 from keymend.plans.logins.catalog import SYSTEM_DATABASES
 from keymend.plans.logins.database_users import match_logins
 from keymend.sources.stored_table import StoredTable
@@ -38,7 +37,7 @@ def count_orphans(
             "bigint(orphan) AS orphans",
             "bigint(orphan AND new_sid IS NOT NULL) AS repairable",
         )
-        so_far = table.read(batch, narrow=lambda rows: semi_join(rows, new_users, _DATABASE))
+        so_far = table.read(batch, matching=new_users.select(_DATABASE))
         totals = [F.sum(count).alias(count) for count in _COUNTS]
         table.apply(batch, added.unionByName(so_far).groupBy(_DATABASE).agg(*totals))
 

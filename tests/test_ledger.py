@@ -166,9 +166,9 @@ def test_the_transitive_correction_reports_cycles_and_is_final(spark, odd_folder
 def test_incremental_loading_resumes_and_takes_no_batch_twice(spark, odd_folder, tmp_path):
     lines, mapping = read_with_mapping(spark, odd_folder, "ledger_lines")
     cutoff, ledger = date(2024, 10, 1), incremental.corrected_ledger(spark, str(tmp_path))
-    first, second, *_ = incremental.monthly_batches(lines, cutoff)
+    first, second, *_ = incremental.monthly_batches(incremental.as_arrivals(lines, mapping), cutoff)
     for batch, arrivals in (first, second, second):
-        incremental.fold_in(ledger, batch, arrivals, mapping)
+        incremental.fold_in(ledger, batch, arrivals)
     result = incremental.load_incrementally(lines, mapping, str(tmp_path), cutoff)
     assert_matches_sql(result, odd_folder, LEDGER_REMAP_INCREMENTAL)
 
