@@ -48,19 +48,11 @@ def recommend_groups(entries: DataFrame, per_user: int = 5, hold_out: bool = Tru
         _split(user_memberships(entries), hold_out).selectExpr("*", *_IDS),
         held_out=F.count_if("hidden"),
     )
-    pair = ["user_id", "group_id"]
-    training = held.where("NOT hidden").select(pair)
-    votes = spread_join(training.toDF("user_id", "given"), _rules(training), "given").drop("given")
     # Spark keeps only each task's best rows ahead of this window, so no user's list is gathered.
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "group_id")
+    ranked = _candidates(held).withColumn("rank", F.row_number().over(best_first))
     ranked, outcome = materialize_measured(
-        votes.unionByName(held.select(*pair, "hidden"), allowMissingColumns=True)
-        .groupBy(pair)
-        .agg(F.sum("confidence").cast("double").alias("score"), F.min("hidden").alias("hidden"))
-        .where("score IS NOT NULL AND hidden IS NOT FALSE")
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= per_user),
-        found=F.count_if("hidden"),
+        ranked.where(F.col("rank") <= per_user), found=F.count_if("hidden")
     )
     for kind in ("user", "group"):
         names = held.select(f"{kind}_id", f"{kind}_dn").distinct()
@@ -82,6 +74,19 @@ def _split(held: DataFrame, hold_out: bool) -> DataFrame:
     )
 
 
+def _candidates(held: DataFrame) -> DataFrame:
+    """Each group that a user is not known to hold, with the summed confidence of the rules for it."""
+    pair = ["user_id", "group_id"]
+    training = held.where("NOT hidden").select(pair)
+    votes = spread_join(training.toDF("user_id", "given"), _rules(training), "given").drop("given")
+    return (
+        votes.unionByName(held.select(*pair, "hidden"), allowMissingColumns=True)
+        .groupBy(pair)
+        .agg(F.sum("confidence").cast("double").alias("score"), F.min("hidden").alias("hidden"))
+        .where("score IS NOT NULL AND hidden IS NOT FALSE")
+    )
+
+
 def _rules(held: DataFrame) -> DataFrame:
     """The ``confidence`` that a holder of the ``given`` group also holds ``group_id``."""
     picks = [

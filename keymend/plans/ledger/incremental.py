@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from keymend.functions.numbers import cast_or_fail, strict_sum
 from keymend.operators.joins import spread_join
 from keymend.operators.remap import with_destination
-from keymend.plans.ledger.correction import LINE_MERGE
+from keymend.plans.ledger.correction import LINE_MERGE, LedgerCheckError
 from keymend.sources.stored_table import StoredTable
 from keymend.sources.workspace import materialize
 
@@ -28,12 +28,15 @@ def corrected_ledger(spark: SparkSession, path: str) -> StoredTable:
 def load_incrementally(lines: DataFrame, mapping: DataFrame, path: str, cutoff: date) -> DataFrame:
     """Correct what was loaded before ``cutoff``, then fold in the rest month by month.
 
-    The result equals one correction of all lines. Months that an earlier run applied are skipped,
-    so ``lines`` should end with a complete month.
+    The result equals one correction of all lines. Months that an earlier run applied are skipped;
+    if one of them has gained lines since, the run fails rather than leave them out.
     """
     ledger = corrected_ledger(lines.sparkSession, path)
+    resumed = not ledger.is_new()
     for batch, arrivals in monthly_batches(as_arrivals(lines, mapping), cutoff):
         fold_in(ledger, batch, arrivals)
+    if resumed:
+        _check_complete(ledger, lines)
     amount = cast_or_fail("amount", lines.schema["amount"].dataType)
     return ledger.read().drop("remapped").withColumn("amount", amount)
 
@@ -81,6 +84,12 @@ def fold_in(ledger: StoredTable, batch: int, arrivals: DataFrame) -> None:
     ledger.apply(batch, _changes(meeting).unionByName(separate), deleted="gone")
 
 
+def _check_complete(ledger: StoredTable, lines: DataFrame) -> None:
+    held, given = ledger.read().agg(F.sum("source_lines")).first()[0] or 0, lines.count()
+    if held != given:
+        raise LedgerCheckError(f"the ledger holds {held} of {given} lines: a loaded month has changed")
+
+
 def _changes(meeting: DataFrame) -> DataFrame:
     """The rows to store, and those that are ``gone``, where arrivals meet stored rows."""
     merged = (

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from keymend.functions.predicates import has_flag
 from keymend.functions.text import fold
-from keymend.operators.joins import never_broadcast
 
 SYSTEM_DATABASES = ("master", "model", "msdb", "tempdb")
 ADMINISTRATOR = "sa"
@@ -27,10 +26,9 @@ def view(catalog: DataFrame, name: str) -> DataFrame:
     return catalog.where(F.col("catalog_view") == name)
 
 
-def server_databases(servers: DataFrame) -> DataFrame:
-    """Each server with each of its distinct folded ``db_name`` values, ready to be joined."""
-    names = F.array_distinct(F.transform("db_names", lambda name: fold(name)))
-    return never_broadcast(servers.select("server_name", F.explode(names).alias("db_name")))
+def database_names() -> Column:
+    """The distinct folded names in a server's list of databases."""
+    return F.array_distinct(F.transform("db_names", lambda name: fold(name)))
 
 
 def is_local_legacy() -> Column:

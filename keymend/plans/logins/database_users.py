@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keymend.functions.predicates import name_in
 from keymend.functions.text import fold
 from keymend.operators.joins import spread_join
-from keymend.plans.logins.catalog import LOGIN, SYSTEM_DATABASES, classify, server_databases
+from keymend.plans.logins.catalog import LOGIN, SYSTEM_DATABASES, classify, database_names
 from keymend.session import apply_defaults
 from keymend.sources.schemas import SCHEMAS
 from keymend.sources.snapshots import ensure_snapshot, require_apart
@@ -65,11 +65,21 @@ def relink_orphans(
     return ensure_snapshot(reconcile_users(users, catalog, skip_databases), output)
 
 
+def in_each_database(logins: DataFrame, servers: DataFrame) -> DataFrame:
+    """Each login with each non-system ``db_name`` of its own server.
+
+    The list is looked up whole and expanded afterwards, so the join itself multiplies nothing.
+    """
+    lists = servers.select("server_name", database_names().alias("db_names"))
+    listed = spread_join(logins, lists, "server_name")
+    expanded = listed.select(*logins.columns, F.explode("db_names").alias("db_name"))
+    return expanded.where(~F.col("db_name").isin(*SYSTEM_DATABASES))
+
+
 def login_database_matrix(servers: DataFrame, catalog: DataFrame, users: DataFrame) -> DataFrame:
     """Whether each login has a user, by sid or by name only, in each database of its own server."""
     logins = classify(catalog).where("is_login AND login_name IS NOT NULL")
-    databases = server_databases(servers).where(~F.col("db_name").isin(*SYSTEM_DATABASES))
-    cells = spread_join(logins.select(LOGIN).distinct(), databases, "server_name")
+    cells = in_each_database(logins.select(LOGIN).distinct(), servers)
 
     cell = [*LOGIN, "db_name"]
     users = users.withColumns({"db_name": fold("db_name"), "login_name": fold("user_name")})

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from keymend.functions.binary import hex_literal, sid_numbers
 from keymend.functions.predicates import has_flag
 from keymend.functions.text import fold, version_number
-from keymend.operators.joins import spread_join
-from keymend.plans.logins.catalog import DENIED, LOGIN, classify, server_databases
+from keymend.operators.joins import never_broadcast, spread_join
+from keymend.plans.logins.catalog import DENIED, LOGIN, classify, database_names
 
 
 def login_states(catalog: DataFrame) -> DataFrame:
@@ -60,7 +60,8 @@ def audit_servers(servers: DataFrame, catalog: DataFrame, users: DataFrame) -> D
     """For each server, its version and how many of its logins need attention before a move."""
     rows = classify(catalog).where("login_name IS NOT NULL")
     in_use = users.groupBy("server_name", "sid").agg(F.lit(True).alias("used"))
-    databases = server_databases(servers).withColumn("present", F.lit(True))
+    databases = servers.select("server_name", F.explode(database_names()).alias("db_name"))
+    databases = never_broadcast(databases.withColumn("present", F.lit(True)))
     logins = rows.where("is_sql OR is_windows").withColumn("db_name", fold("default_database"))
     logins = spread_join(logins, in_use, ["server_name", "sid"], "left")
     logins = spread_join(logins, databases, ["server_name", "db_name"], "left").selectExpr(

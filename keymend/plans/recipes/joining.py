@@ -9,7 +9,8 @@ from keymend.operators.reachability import transitive_closure
 from keymend.plans.addresses.keys import CIVIC_PARTS
 from keymend.plans.addresses.linking import first_id_by_key
 from keymend.plans.groups.membership import nesting_edges
-from keymend.plans.logins.catalog import LOGIN, SYSTEM_DATABASES, classify, server_databases, view
+from keymend.plans.logins.catalog import LOGIN, classify, view
+from keymend.plans.logins.database_users import in_each_database
 from keymend.sources.tables import read_extract, read_extracts
 
 
@@ -71,9 +72,8 @@ def lines_posted_apart(spark: SparkSession, folder: str) -> DataFrame:
 def relink_checklist(spark: SparkSession, folder: str) -> DataFrame:
     """Each SQL login with each non-system database of its own server: where to look for orphans."""
     servers, catalog = read_extracts(spark, folder, "servers", "login_catalog")
-    databases = server_databases(servers).where(~F.col("db_name").isin(*SYSTEM_DATABASES))
     logins = classify(catalog).where("is_sql").select(LOGIN).dropna().distinct()
-    return spread_join(logins, databases, "server_name")
+    return in_each_database(logins, servers)
 
 
 def nested_groups(spark: SparkSession, folder: str) -> DataFrame:

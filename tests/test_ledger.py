@@ -173,6 +173,13 @@ def test_incremental_loading_resumes_and_takes_no_batch_twice(spark, odd_folder,
     assert_matches_sql(result, odd_folder, LEDGER_REMAP_INCREMENTAL)
 
 
+def test_lines_added_to_a_loaded_month_are_noticed(table, mapping, tmp_path):
+    lines = table("ledger_lines", numbered([(1, 1, 5, None, None, datetime(2024, 9, 1))] * 2))
+    incremental.load_incrementally(lines.where("line_id = 0"), mapping, str(tmp_path), date(2024, 10, 1))
+    with pytest.raises(LedgerCheckError, match="1 of 2 lines"):
+        incremental.load_incrementally(lines, mapping, str(tmp_path), date(2024, 10, 1))
+
+
 def test_a_total_may_pass_the_limit_between_batches(table, mapping, tmp_path):
     large = Decimal(9 * 10**13)
     arrivals = [(large, 9), (large, 9), (-large, 10)]
