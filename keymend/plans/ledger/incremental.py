@@ -14,9 +14,10 @@ from keymend.sources.stored_table import StoredTable
 from keymend.sources.workspace import materialize
 
 # ``remapped`` marks rows that hold a remapped line, and so take in whatever else lands on them.
+# ``new_lines`` counts the lines that came with the batch that wrote the row.
 # Amounts are stored wide, because a total may pass the limit of a line and come back below it.
 _SCHEMA = """first_line_id bigint, doc_id bigint, account_index bigint, amount decimal(38,5),
-             source_lines bigint, remapped boolean"""
+             source_lines bigint, remapped boolean, new_lines bigint"""
 _PLACE = ["doc_id", "account_index"]
 
 
@@ -32,13 +33,10 @@ def load_incrementally(lines: DataFrame, mapping: DataFrame, path: str, cutoff:
     if one of them has gained lines since, the run fails rather than leave them out.
     """
     ledger = corrected_ledger(lines.sparkSession, path)
-    resumed = not ledger.is_new()
     for batch, arrivals in monthly_batches(as_arrivals(lines, mapping), cutoff):
         fold_in(ledger, batch, arrivals)
-    if resumed:
-        _check_complete(ledger, lines)
     amount = cast_or_fail("amount", lines.schema["amount"].dataType)
-    return ledger.read().drop("remapped").withColumn("amount", amount)
+    return ledger.read().drop("remapped", "new_lines").withColumn("amount", amount)
 
 
 def as_arrivals(lines: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -50,6 +48,7 @@ def as_arrivals(lines: DataFrame, mapping: DataFrame) -> DataFrame:
         "amount",
         "1L AS source_lines",
         "_moves AS remapped",
+        "1L AS new_lines",
         "_may_merge AS may_merge",
         "loaded_at",
     )
@@ -75,19 +74,22 @@ def fold_in(ledger: StoredTable, batch: int, arrivals: DataFrame) -> None:
     Only stored rows that share a document and account with the batch are regrouped or rewritten.
     """
     if ledger.has(batch):
+        _check_nothing_new(ledger, batch, arrivals)
         return
     separate = arrivals.where("NOT may_merge").selectExpr(*ledger.columns, "false AS gone")
     meeting = arrivals.where("may_merge").selectExpr(*ledger.columns, "true AS arrived")
     if not ledger.is_new():
         stored = ledger.read(matching=meeting.select(_PLACE))
-        meeting = materialize(meeting.unionByName(stored.withColumn("arrived", F.lit(False))))
+        stored = stored.withColumns({"new_lines": F.lit(0), "arrived": F.lit(False)})
+        meeting = materialize(meeting.unionByName(stored))
     ledger.apply(batch, _changes(meeting).unionByName(separate), deleted="gone")
 
 
-def _check_complete(ledger: StoredTable, lines: DataFrame) -> None:
-    held, given = ledger.read().agg(F.sum("source_lines")).first()[0] or 0, lines.count()
-    if held != given:
-        raise LedgerCheckError(f"the ledger holds {held} of {given} lines: a loaded month has changed")
+def _check_nothing_new(ledger: StoredTable, batch: int, arrivals: DataFrame) -> None:
+    applied = ledger.upserted_by(batch).agg(F.sum("new_lines")).first()[0] or 0
+    given = arrivals.count()
+    if given > applied:
+        raise LedgerCheckError(f"batch {batch} was applied with only {applied} of {given} lines")
 
 
 def _changes(meeting: DataFrame) -> DataFrame:
@@ -99,6 +101,7 @@ def _changes(meeting: DataFrame) -> DataFrame:
             strict_sum("amount").alias("amount"),
             F.sum("source_lines").alias("source_lines"),
             F.bool_or("remapped").alias("remapped"),
+            F.sum("new_lines").alias("new_lines"),
             F.lit(False).alias("gone"),
         )
         .where("remapped")

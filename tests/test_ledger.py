@@ -173,11 +173,19 @@ def test_incremental_loading_resumes_and_takes_no_batch_twice(spark, odd_folder,
     assert_matches_sql(result, odd_folder, LEDGER_REMAP_INCREMENTAL)
 
 
-def test_lines_added_to_a_loaded_month_are_noticed(table, mapping, tmp_path):
-    lines = table("ledger_lines", numbered([(1, 1, 5, None, None, datetime(2024, 9, 1))] * 2))
-    incremental.load_incrementally(lines.where("line_id = 0"), mapping, str(tmp_path), date(2024, 10, 1))
-    with pytest.raises(LedgerCheckError, match="1 of 2 lines"):
-        incremental.load_incrementally(lines, mapping, str(tmp_path), date(2024, 10, 1))
+def test_a_loaded_month_may_be_left_out_but_not_grow(spark, table, mapping, tmp_path):
+    rows = [(1, 1, 5, None, None, datetime(2024, month, 1)) for month in (9, 10, 10, 11)]
+    lines = table("ledger_lines", numbered(rows))
+
+    def load(*line_ids):
+        given = lines.where(lines.line_id.isin(*line_ids))
+        return incremental.load_incrementally(given, mapping, str(tmp_path), date(2024, 10, 1))
+
+    load(0, 1)
+    with pytest.raises(LedgerCheckError, match="202410 was applied with only 1 of 2 lines"):
+        load(1, 2, 3)
+    assert not incremental.corrected_ledger(spark, str(tmp_path)).has(202411)
+    assert bag(load(3)) == bag([(0, 1, 10, 15, 3)])
 
 
 def test_a_total_may_pass_the_limit_between_batches(table, mapping, tmp_path):
