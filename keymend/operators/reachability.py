@@ -25,14 +25,15 @@ SEARCH_PASSES = 4
 
 
 class Shortcuts(NamedTuple):
-    """The shortest ``paths`` up to some length, and whether there are no longer ones."""
+    """The shortest ``paths`` of up to ``reach`` steps, and whether there are no longer ones."""
 
     paths: DataFrame
+    reach: int
     complete: bool
 
     def reversed(self) -> "Shortcuts":
         """The same with every edge turned around."""
-        return Shortcuts(self.paths.selectExpr("dst AS src", "src AS dst", "depth"), self.complete)
+        return self._replace(paths=self.paths.selectExpr("dst AS src", "src AS dst", "depth"))
 
 
 def transitive_closure(edges: DataFrame) -> DataFrame:
@@ -57,11 +58,11 @@ def shortcuts(edges: DataFrame, bounded: bool = True) -> Shortcuts:
         dense = found["longest"] > DENSE_RATIO * edge_count
         onward, gain = (direct, 1) if dense else (paths, reach)
         if bounded and _continuations(paths, reach, onward) > budget:
-            return Shortcuts(paths, complete=False)
+            return Shortcuts(paths, reach, complete=False)
         longest = F.count_if(F.col("depth") == reach + gain)
         paths, found = materialize_measured(_extend(paths, reach, onward), longest=longest)
         reach += gain
-    return Shortcuts(paths, complete=True)
+    return Shortcuts(paths, reach, complete=True)
 
 
 def gather(
@@ -93,9 +94,9 @@ def gather(
 def ancestors(edges: DataFrame, first_steps: DataFrame) -> DataFrame:
     """Like ``transitive_closure``, but only the paths that begin with one of ``first_steps``.
 
-    A breadth-first search, which never forms the paths of the rest of the graph. Only if it has
-    not ended after ``SEARCH_PASSES`` does doubling take over. The edges are read in every pass,
-    so they should be materialized.
+    A breadth-first search, which never forms the paths of the rest of the graph. If it has not
+    ended after ``SEARCH_PASSES``, it goes on in the longer strides of ``shortcuts``. The edges are
+    read in every pass, so they should be materialized.
     """
     onward = edges.selectExpr("src AS via", "dst AS next")
     small = onward.count() <= BROADCAST_ROWS
@@ -110,8 +111,17 @@ def ancestors(edges: DataFrame, first_steps: DataFrame) -> DataFrame:
         reached, found = materialize_measured(reached, fresh=F.count_if("fresh"))
         if not found["fresh"]:
             return reached.drop("fresh")
-    deepest = 1 + SEARCH_PASSES * STEPS_PER_PASS
-    return _extend(reached.drop("fresh"), deepest, transitive_closure(edges))
+    return _stride_on(reached.drop("fresh"), 1 + SEARCH_PASSES * STEPS_PER_PASS, shortcuts(edges))
+
+
+def _stride_on(reached: DataFrame, depth: int, graph: Shortcuts) -> DataFrame:
+    """Finish a search that has found everything up to ``depth``."""
+    while True:
+        longest = F.count_if(F.col("depth") == depth + graph.reach)
+        reached, found = materialize_measured(_extend(reached, depth, graph.paths), longest=longest)
+        if not found["longest"]:
+            return reached
+        depth += graph.reach
 
 
 def _extend(paths: DataFrame, length: int, onward: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from keymend.plans.groups.membership import (
     direct_memberships,
     group_reach,
     groups,
+    hubs,
     nesting_edges,
     reach_into,
     user_memberships,
@@ -23,14 +24,20 @@ def redundant_memberships(entries: DataFrame) -> DataFrame:
 
     Groups on one cycle do not count for each other, so all rows can be removed at once.
     """
-    nested = group_reach(entries).where("depth > 1").selectExpr("group_dn AS via_dn", "reached_dn")
-    back = nested.selectExpr("reached_dn AS via_dn", "via_dn AS reached_dn")
-    one_way = nested.join(back, ["via_dn", "reached_dn"], "left_anti")
-
-    direct = user_memberships(entries)
-    implied = spread_join(direct.withColumnRenamed("group_dn", "via_dn"), one_way, "via_dn")
+    reach, direct = run_together(
+        entries.sparkSession, lambda: group_reach(entries), lambda: materialize(user_memberships(entries))
+    )
+    step = ["via_dn", "group_dn"]
+    nested = reach.where("depth > 1").select("group_dn", "reached_dn").toDF(*step)
+    one_way = nested.join(nested.toDF(*reversed(step)), step, "left_anti")
+
+    # A hub has far more groups above it than its users have, so there the user's are gone through.
+    held, wide = direct.withColumnRenamed("group_dn", "via_dn"), hubs(reach).toDF("via_dn")
+    beside_hub = spread_join(spread_join(held, wide, "via_dn", "left_semi"), direct, "user_dn")
+    above_others = spread_join(spread_join(held, wide, "via_dn", "left_anti"), one_way, "via_dn")
     return (
-        implied.groupBy("user_dn", F.col("reached_dn").alias("group_dn"))
+        above_others.unionByName(spread_join(beside_hub, one_way, step, "left_semi"))
+        .groupBy("user_dn", "group_dn")
         .agg(F.min("via_dn").alias("via_dn"))
         .join(direct, ["user_dn", "group_dn"], "left_semi")
     )

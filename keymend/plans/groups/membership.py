@@ -17,6 +17,9 @@ from keymend.operators.reachability import ancestors, transitive_closure
 from keymend.plans.directory.entries import is_group, is_user
 from keymend.sources.workspace import materialize
 
+# A group nested in more groups than this is a hub: its users are not paired with all of those.
+HUB_ANCESTORS = 64
+
 
 def groups(entries: DataFrame, *attributes: ColumnOrName) -> DataFrame:
     """Each group as ``group_dn``, with the chosen attributes."""
@@ -57,6 +60,11 @@ def group_reach(entries: DataFrame) -> DataFrame:
     return itself.union(nested.selectExpr("src", "dst", "depth + 1"))
 
 
+def hubs(reach: DataFrame) -> DataFrame:
+    """The ``group_dn`` of each hub in a result of ``group_reach``."""
+    return reach.groupBy("group_dn").count().where(F.col("count") > HUB_ANCESTORS).drop("count")
+
+
 def reach_into(nesting: DataFrame, targets: DataFrame) -> DataFrame:
     """The rows of ``group_reach`` that lead to one of the ``group_dn`` values of ``targets``.
 

@@ -2,7 +2,8 @@
 
 A user's most telling group is the smallest one that is still large enough to be a role: the team
 rather than all staff. Users with the same most telling group form a role, which grants what most
-of them hold. Each step is a count or a lookup, so the work is linear in the memberships.
+of them hold. If that gives too many roles, the smallest are dissolved and their users choose
+again. Each step is a count or a lookup, so the work is linear in the memberships.
 """
 
 import logging
@@ -13,13 +14,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymend.operators.joins import spread_join
+from keymend.operators.ordering import number_rows
 from keymend.plans.groups.membership import user_memberships
 from keymend.sources.snapshots import ensure_snapshot
 from keymend.sources.tables import extract_path
-from keymend.sources.workspace import materialize, materialize_measured
+from keymend.sources.workspace import materialize_measured
 
 logger = logging.getLogger(__name__)
 
+# The role of users for whom no other is left.
+GENERAL_ROLE = 0
+
 
 @dataclass(frozen=True)
 class Roles:
@@ -46,32 +51,31 @@ def mine_roles(entries: DataFrame, output: str, users_per_role: int = 10) -> Rol
 
 
 def _assign(held: DataFrame, users_per_role: int) -> DataFrame:
-    """Each user's ``role_id``. Roles too small to afford are pooled into a general one."""
-    sized = spread_join(held, held.groupBy("group_dn").count(), "group_dn")
-    preference = F.expr(f"(count < {users_per_role}, abs(count - {users_per_role}), group_dn)")
-    anchored = materialize(
-        sized.groupBy("user_dn").agg(
-            F.min_by("group_dn", preference).alias("anchor"), F.count("*").alias("direct_groups")
-        )
+    """Each user's ``role_id``. Roles are numbered from 1, the most wanted first."""
+    size = F.count("*")
+    telling = F.struct(size < users_per_role, F.abs(size - users_per_role), "group_dn")
+    preferences = held.groupBy("group_dn").agg(telling.alias("preference"))
+    first_choices = (
+        spread_join(held, preferences, "group_dn")
+        .groupBy("user_dn")
+        .agg(F.min("preference").alias("preference"))
     )
-    candidates = anchored.groupBy("anchor").agg(F.count("*").alias("users"))
-    kept = candidates.where(F.col("users") >= _smallest_affordable(candidates, users_per_role))
-    roles = kept.selectExpr("anchor", "xxhash64(anchor) AS role_id")
-    return spread_join(anchored, roles, "anchor", "left").selectExpr(
-        "user_dn", "coalesce(role_id, 0) AS role_id", "direct_groups"
+    roles = _affordable(first_choices.groupBy("preference").count(), users_per_role)
+    choice = F.coalesce(F.min_by("role_id", "preference"), F.lit(GENERAL_ROLE))
+    return (
+        spread_join(held, roles, "group_dn", "left")
+        .groupBy("user_dn")
+        .agg(choice.alias("role_id"), size.alias("direct_groups"))
     )
 
 
-def _smallest_affordable(candidates: DataFrame, users_per_role: int) -> int:
-    """The size from which all candidate roles, plus the general one, fit the budget."""
-    # One row for each distinct size: n users allow fewer than sqrt(2n) of them.
-    histogram = sorted(candidates.groupBy("users").count().collect(), reverse=True)
-    budget = math.ceil(sum(size * roles for size, roles in histogram) / users_per_role) - 1
-    for size, roles in histogram:
-        budget -= roles
-        if budget < 0:
-            return size + 1
-    return 1
+def _affordable(candidates: DataFrame, users_per_role: int) -> DataFrame:
+    """All candidate roles if the budget allows, else the largest that fit beside the general one."""
+    candidates, demand = materialize_measured(candidates, roles=F.count("*"), users=F.sum("count"))
+    budget = math.ceil((demand["users"] or 0) / users_per_role)
+    kept = budget if demand["roles"] <= budget else budget - 1
+    ranked = number_rows(candidates, [], [F.desc("count"), "preference"], "role_id")
+    return ranked.where(F.col("role_id") <= kept).select("preference.group_dn", "preference", "role_id")
 
 
 def _majority_grants(held: DataFrame, assignments: DataFrame) -> DataFrame:

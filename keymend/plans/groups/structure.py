@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keymend.concurrency import run_together
 from keymend.operators.components import cycles
 from keymend.operators.joins import spread_join
 from keymend.operators.reachability import gather, shortcuts
 from keymend.operators.set_similarity import similar_sets
 from keymend.plans.directory.entries import is_disabled
-from keymend.plans.groups.membership import group_reach, groups, nesting_edges, user_memberships
+from keymend.plans.groups.membership import group_reach, groups, hubs, nesting_edges, user_memberships
 from keymend.sources.workspace import materialize
 
 # 2^12 registers estimate a count to about 1.6%, in at most 4 KB for each group.
@@ -17,21 +18,21 @@ _SKETCH_LOG2 = 12
 
 def member_counts(entries: DataFrame) -> DataFrame:
     """Each group's direct users, and the users and groups that reach it at any depth."""
-    reach = group_reach(entries)
-    users = (
-        spread_join(user_memberships(entries, is_disabled().alias("disabled")), reach, "group_dn")
-        .groupBy("reached_dn", "user_dn", "disabled")
-        .agg(F.min("depth").alias("user_depth"))
+    reach, direct = run_together(
+        entries.sparkSession,
+        lambda: group_reach(entries),
+        lambda: materialize(user_memberships(entries, is_disabled().alias("disabled"))),
     )
-    return (
-        users.unionByName(reach, allowMissingColumns=True)
-        .groupBy(F.col("reached_dn").alias("group_dn"))
-        .agg(
-            F.expr("count_if(user_depth = 1) AS direct_users"),
-            F.expr("count(user_depth) AS effective_users"),
-            F.expr("count_if(disabled) AS disabled_users"),
-            F.expr("count_if(depth > 1) AS nested_groups"),
-        )
+    facts = (
+        _effective_users(direct, reach)
+        .unionByName(direct.selectExpr("group_dn AS reached_dn", "true AS direct"), allowMissingColumns=True)
+        .unionByName(reach.selectExpr("reached_dn", "depth > 1 AS nested"), allowMissingColumns=True)
+    )
+    return facts.groupBy(F.col("reached_dn").alias("group_dn")).agg(
+        F.expr("count_if(direct) AS direct_users"),
+        F.expr("coalesce(sum(users), 0) AS effective_users"),
+        F.expr("sum(if(disabled, users, 0)) AS disabled_users"),
+        F.expr("count_if(nested) AS nested_groups"),
     )
 
 
@@ -41,12 +42,15 @@ def estimate_member_counts(entries: DataFrame) -> DataFrame:
     Users are never paired with the groups above their own. One sketch for each group travels up
     instead, and merging sketches counts a user once however many ways lead there.
     """
-    direct = materialize(
+    sketches = (
         user_memberships(entries)
         .groupBy(F.col("group_dn").alias("node"))
         .agg(F.count("*").alias("direct_users"), F.hll_sketch_agg("user_dn", _SKETCH_LOG2).alias("value"))
     )
-    nested = gather(shortcuts(nesting_edges(entries)), direct, F.hll_union_agg, F.hll_sketch_estimate)
+    direct, nesting = run_together(
+        entries.sparkSession, lambda: materialize(sketches), lambda: shortcuts(nesting_edges(entries))
+    )
+    nested = gather(nesting, direct, F.hll_union_agg, F.hll_sketch_estimate)
     counts = nested.select("node", F.hll_sketch_estimate("value").alias("effective_users"))
     return (
         groups(entries)
@@ -83,3 +87,30 @@ def near_copies(entries: DataFrame, threshold: float, min_members: int = 5) -> D
     return pairs.where("id_a <> id_b OR a < b").selectExpr(
         "least(a, b) AS group_a", "greatest(a, b) AS group_b", "shared", "similarity"
     )
+
+
+def _effective_users(direct: DataFrame, reach: DataFrame) -> DataFrame:
+    """Counts of ``users`` by ``reached_dn`` and ``disabled`` in which nobody is counted twice.
+
+    Users who are in the same hubs form a crowd, which goes up through them as one number. A user
+    is counted singly only in the groups that their crowd does not reach.
+    """
+    in_hubs = spread_join(direct, hubs(reach), "group_dn", "left_semi")
+    # A 128-bit digest identifies a set of hubs without gathering it.
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "group_dn")) for seed in range(2)])
+    crowds = materialize(in_hubs.groupBy("user_dn", "disabled").agg(digest.alias("crowd")))
+    sizes = crowds.groupBy("crowd", "disabled").agg(F.count("*").alias("users"))
+    crowd_hubs = spread_join(in_hubs, crowds, "user_dn").select("crowd", "group_dn").distinct()
+    crowd_reach = spread_join(crowd_hubs, reach, "group_dn").select("crowd", "reached_dn").distinct()
+
+    others = spread_join(direct, hubs(reach), "group_dn", "left_anti")
+    others = spread_join(others, crowds.drop("disabled"), "user_dn", "left")
+    reached = spread_join(others, reach, "group_dn")
+    singly = spread_join(reached, crowd_reach, ["crowd", "reached_dn"], "left_anti")
+    counted = ["reached_dn", "disabled"]
+    return (
+        singly.select(*counted, "user_dn")
+        .distinct()
+        .selectExpr(*counted, "1L AS users")
+        .union(spread_join(crowd_reach, sizes, "crowd").select(*counted, "users"))
+    )

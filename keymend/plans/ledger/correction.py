@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from keymend.concurrency import run_together
 from keymend.operators.joins import broadcast_if_small
 from keymend.operators.remap import MergeRule, merge_collisions, remap
-from keymend.plans.ledger.crosswalk import load_mapping, resolve_chains, with_defect
+from keymend.plans.ledger.crosswalk import applied_crosswalk, load_mapping, resolve_chains, with_defect
 from keymend.session import apply_defaults
 from keymend.sources.schemas import SCHEMAS
-from keymend.sources.snapshots import ensure_snapshot, require_apart
+from keymend.sources.snapshots import Check, ensure_snapshot, require_apart
 from keymend.sources.tables import extract_path, read_table
 
 HEADER_ACCOUNTS = ("debit_index", "credit_index", "overhead_index")
@@ -67,8 +67,7 @@ def correct_ledger(spark: SparkSession, inputs: LedgerLocations, output: str) ->
     """Publish the three corrected tables, and the unusable crosswalk rows, under ``output``.
 
     Each table is checked against its original before it is published. After a stop, the same
-    call finishes what is missing. It does so with the copy of the crosswalk taken by the first
-    attempt, so that an edit in between cannot leave the tables on different mappings.
+    call finishes what is missing, with the crosswalk as the first attempt found it.
     """
     apply_defaults(spark)
     require_apart(spark, output, astuple(inputs))
@@ -77,10 +76,10 @@ def correct_ledger(spark: SparkSession, inputs: LedgerLocations, output: str) ->
         for table in fields(inputs)
     )
 
-    def publish(name: str, rows: DataFrame, check=None) -> DataFrame:
+    def publish(name: str, rows: DataFrame, check: Check | None = None) -> DataFrame:
         return ensure_snapshot(rows, extract_path(output, name), check)
 
-    account_map = publish("applied_account_map", account_map)
+    account_map = applied_crosswalk(account_map, output)
     mapping = load_mapping(account_map)
     published = run_together(
         spark,

@@ -7,7 +7,8 @@ from keymend.operators.chains import follow_chains
 from keymend.operators.joins import broadcast_if_small, spread_join
 from keymend.sources.catalog import replace_table
 from keymend.sources.schemas import SCHEMAS
-from keymend.sources.tables import read_extracts
+from keymend.sources.snapshots import ensure_snapshot
+from keymend.sources.tables import extract_path, read_extracts
 
 PAIR = ["old_index", "new_index"]
 
@@ -30,10 +31,23 @@ def load_mapping(account_map: DataFrame) -> DataFrame:
     return broadcast_if_small(usable_pairs(account_map))
 
 
-def read_with_mapping(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+def applied_crosswalk(account_map: DataFrame, output: str | None) -> DataFrame:
+    """The copy of the crosswalk that the first attempt at this output took.
+
+    An edit between two attempts thus cannot leave a job's tables on different mappings. A job
+    without a named output cannot be resumed and needs no copy.
+    """
+    if output is None:
+        return account_map
+    return ensure_snapshot(account_map, extract_path(output, "applied_account_map"))
+
+
+def read_with_mapping(
+    spark: SparkSession, folder: str, *names: str, resume_in: str | None = None
+) -> list[DataFrame]:
     """The named extracts, followed by the mapping drawn from the folder's crosswalk."""
     *tables, account_map = read_extracts(spark, folder, *names, "account_map")
-    return [*tables, load_mapping(account_map)]
+    return [*tables, load_mapping(applied_crosswalk(account_map, resume_in))]
 
 
 def with_defect(account_map: DataFrame) -> DataFrame:

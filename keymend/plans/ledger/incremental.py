@@ -1,7 +1,7 @@
 """Folding lines that arrive after the correction into the corrected ledger."""
 
 from collections.abc import Iterator
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +14,10 @@ from keymend.sources.stored_table import StoredTable
 from keymend.sources.workspace import materialize
 
 # ``remapped`` marks rows that hold a remapped line, and so take in whatever else lands on them.
-# ``new_lines`` counts the lines that came with the batch that wrote the row.
+# ``checksum`` covers the lines that came with the batch that wrote the row.
 # Amounts are stored wide, because a total may pass the limit of a line and come back below it.
 _SCHEMA = """first_line_id bigint, doc_id bigint, account_index bigint, amount decimal(38,5),
-             source_lines bigint, remapped boolean, new_lines bigint"""
+             source_lines bigint, remapped boolean, checksum bigint"""
 _PLACE = ["doc_id", "account_index"]
 
 
@@ -30,13 +30,15 @@ def load_incrementally(lines: DataFrame, mapping: DataFrame, path: str, cutoff:
     """Correct what was loaded before ``cutoff``, then fold in the rest month by month.
 
     The result equals one correction of all lines. Months that an earlier run applied are skipped;
-    if one of them has gained lines since, the run fails rather than leave them out.
+    if the cutoff or one of them has changed since, the run fails before it loads anything more.
     """
     ledger = corrected_ledger(lines.sparkSession, path)
+    if not ledger.is_new() and not ledger.has(_first_batch(cutoff)):
+        raise LedgerCheckError(f"the ledger at {path} was begun with another cutoff than {cutoff}")
     for batch, arrivals in monthly_batches(as_arrivals(lines, mapping), cutoff):
         fold_in(ledger, batch, arrivals)
     amount = cast_or_fail("amount", lines.schema["amount"].dataType)
-    return ledger.read().drop("remapped", "new_lines").withColumn("amount", amount)
+    return ledger.read().drop("remapped", "checksum").withColumn("amount", amount)
 
 
 def as_arrivals(lines: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -48,20 +50,20 @@ def as_arrivals(lines: DataFrame, mapping: DataFrame) -> DataFrame:
         "amount",
         "1L AS source_lines",
         "_moves AS remapped",
-        "1L AS new_lines",
+        "xxhash64(line_id, doc_id, _destination, amount) AS checksum",
         "_may_merge AS may_merge",
         "loaded_at",
     )
 
 
 def monthly_batches(arrivals: DataFrame, cutoff: date) -> Iterator[tuple[int, DataFrame]]:
-    """The first load as batch 0, then each later month of ``loaded_at`` numbered as YYYYMM.
+    """The first load, then each later month of ``loaded_at``, numbered by their last day as YYYYMMDD.
 
     The later rows are set aside in one scan, so that no batch reads the whole ledger again.
     """
     is_later = F.col("loaded_at").cast("date") >= cutoff
-    yield 0, arrivals.where(~is_later)
-    month = F.year("loaded_at") * 100 + F.month("loaded_at")
+    yield _first_batch(cutoff), arrivals.where(~is_later)
+    month = F.date_format(F.last_day("loaded_at"), "yyyyMMdd").cast("int")
     later = materialize(arrivals.where(is_later).withColumn("batch", month), partition_by="batch")
     # One row for each calendar month.
     for (batch,) in sorted(later.select("batch").distinct().collect()):
@@ -74,22 +76,27 @@ def fold_in(ledger: StoredTable, batch: int, arrivals: DataFrame) -> None:
     Only stored rows that share a document and account with the batch are regrouped or rewritten.
     """
     if ledger.has(batch):
-        _check_nothing_new(ledger, batch, arrivals)
+        _check_unchanged(ledger, batch, arrivals)
         return
     separate = arrivals.where("NOT may_merge").selectExpr(*ledger.columns, "false AS gone")
     meeting = arrivals.where("may_merge").selectExpr(*ledger.columns, "true AS arrived")
     if not ledger.is_new():
         stored = ledger.read(matching=meeting.select(_PLACE))
-        stored = stored.withColumns({"new_lines": F.lit(0), "arrived": F.lit(False)})
+        stored = stored.withColumns({"checksum": F.lit(0), "arrived": F.lit(False)})
         meeting = materialize(meeting.unionByName(stored))
     ledger.apply(batch, _changes(meeting).unionByName(separate), deleted="gone")
 
 
-def _check_nothing_new(ledger: StoredTable, batch: int, arrivals: DataFrame) -> None:
-    applied = ledger.upserted_by(batch).agg(F.sum("new_lines")).first()[0] or 0
-    given = arrivals.count()
-    if given > applied:
-        raise LedgerCheckError(f"batch {batch} was applied with only {applied} of {given} lines")
+def _first_batch(cutoff: date) -> int:
+    return int(f"{cutoff - timedelta(days=1):%Y%m%d}")
+
+
+def _check_unchanged(ledger: StoredTable, batch: int, arrivals: DataFrame) -> None:
+    """An applied batch may be offered again, or be missing altogether, but not differ."""
+    checksum = F.bit_xor("checksum")
+    given = arrivals.agg(checksum).first()[0]
+    if given is not None and given != ledger.upserted_by(batch).agg(checksum).first()[0]:
+        raise LedgerCheckError(f"batch {batch} has changed since it was applied")
 
 
 def _changes(meeting: DataFrame) -> DataFrame:
@@ -101,7 +108,7 @@ def _changes(meeting: DataFrame) -> DataFrame:
             strict_sum("amount").alias("amount"),
             F.sum("source_lines").alias("source_lines"),
             F.bool_or("remapped").alias("remapped"),
-            F.sum("new_lines").alias("new_lines"),
+            F.bit_xor("checksum").alias("checksum"),
             F.lit(False).alias("gone"),
         )
         .where("remapped")

@@ -44,8 +44,7 @@ def ledger_remap_assets(spark: SparkSession, folder: str, output: str | None = N
 
 def ledger_remap_stepwise(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the lines as a correction by add, delete and guarded remap leaves them."""
-    lines, mapping = read_with_mapping(spark, folder, "ledger_lines")
-    replay = stepwise.publish_replay(lines, mapping, output_folder(spark, folder, output))
+    replay = stepwise.publish_replay(*_lines_mapping_and_output(spark, folder, output))
     return replay.ledger_lines.select(_POSTING)
 
 
@@ -57,22 +56,21 @@ def ledger_stepwise_damage(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_remap_transitive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the lines on the accounts at which successive renumberings end."""
     lines, account_map = read_extracts(spark, folder, "ledger_lines", "account_map")
-    output = output_folder(spark, folder, output)
-    return correction.correct_lines_transitively(lines, account_map, output).select(_POSTING)
+    target = output_folder(spark, folder, output)
+    account_map = crosswalk.applied_crosswalk(account_map, output)
+    return correction.correct_lines_transitively(lines, account_map, target).select(_POSTING)
 
 
 def ledger_remap_incremental(
     spark: SparkSession, folder: str, cutoff: date = date(2024, 10, 1), output: str | None = None
 ) -> DataFrame:
     """Correct the lines loaded before the cutoff, then fold in each later month."""
-    lines, mapping = read_with_mapping(spark, folder, "ledger_lines")
-    return incremental.load_incrementally(lines, mapping, output_folder(spark, folder, output), cutoff)
+    return incremental.load_incrementally(*_lines_mapping_and_output(spark, folder, output), cutoff)
 
 
 def ledger_remap_rollback(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rehearse a rollback: correct the lines, then restore them from the undo log."""
-    lines, mapping = read_with_mapping(spark, folder, "ledger_lines")
-    corrected, log = undo.correct_with_undo_log(lines, mapping, output_folder(spark, folder, output))
+    corrected, log = undo.correct_with_undo_log(*_lines_mapping_and_output(spark, folder, output))
     return undo.roll_back(corrected, log).select(*_POSTING, "memo", "undo")
 
 
@@ -147,3 +145,11 @@ def asset_ledger_tieout(spark: SparkSession, folder: str) -> DataFrame:
 def account_profile_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated documents and line sizes of each new account."""
     return profile.account_profiles(*read_with_mapping(spark, folder, "ledger_lines"))
+
+
+def _lines_mapping_and_output(
+    spark: SparkSession, folder: str, output: str | None
+) -> tuple[DataFrame, DataFrame, str]:
+    target = output_folder(spark, folder, output)
+    lines, mapping = read_with_mapping(spark, folder, "ledger_lines", resume_in=output)
+    return lines, mapping, target

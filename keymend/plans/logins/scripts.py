@@ -63,8 +63,11 @@ def modern_statements(catalog: DataFrame, name: str | None = None) -> DataFrame:
         view(catalog, "principals")
         .where(F.col("login_type").isin(SQL_TYPE, *WINDOWS_TYPES))
         .select(*key, "login_name", "login_type", "sid", "default_database", "is_disabled")
+        .distinct()
     )
     logins = enrich(logins, view(catalog, "access"), key, ["deny_login", "has_access"])
+    # Only SQL logins have a policy, so the others give up their key and match nothing.
+    logins = logins.withColumn("login", F.when(F.col("login_type") == SQL_TYPE, F.col("login")))
     logins = enrich(logins, view(catalog, "policy"), key, policy)
     return logins.select("server_name", "login_name", _modern_text().alias("statement")).distinct()
 

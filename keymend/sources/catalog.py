@@ -1,11 +1,15 @@
 """Named tables in the session's catalog."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from keymend.sources.folders import OwnFolder
 from keymend.sources.snapshots import write_snapshot
 
+logger = logging.getLogger(__name__)
+
 
 def replace_table(rows: DataFrame, table: str, schema: str, folder: str) -> DataFrame:
     """Make ``database.table`` hold exactly these rows in the declared schema, and read it back.
@@ -23,6 +27,8 @@ def replace_table(rows: DataFrame, table: str, schema: str, folder: str) -> Data
         spark.sql(f"ALTER TABLE {_name(table)} SET LOCATION {_text(location)}")
     else:
         spark.catalog.createTable(table, location, "parquet", declared)
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        logger.info("without a metastore the name %s ends with this session; see %s", table, location)
     return spark.table(table)
 
 

@@ -18,6 +18,14 @@ class Folder:
         """Whether there is a file or folder at this path."""
         return self._file_system.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file."""
+        return self._file_system.isFile(self._path)
+
+    def touch(self) -> None:
+        """Create an empty file at this path."""
+        self._file_system.createNewFile(self._path)
+
     def names(self) -> list[str]:
         """The names of what lies directly inside, none if the folder is missing."""
         if not self.exists():

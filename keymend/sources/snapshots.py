@@ -15,6 +15,8 @@ from keymend.sources.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
+_MARKER = "_PUBLISHED"
+
 Check = Callable[[DataFrame], None]
 
 
@@ -28,6 +30,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     try:
         staged = Folder(spark, f"{staging.uri}/rows")
         yield staged.uri
+        Folder(spark, f"{staged.uri}/{_MARKER}").touch()
         staged.rename_to(target)
     finally:
         staging.remove()
@@ -53,8 +56,8 @@ def ensure_snapshot(rows: DataFrame, path: str, check: Check | None = None) -> D
 
 
 def is_published(spark: SparkSession, path: str) -> bool:
-    """Whether an earlier run finished this output. A folder that merely exists does not count."""
-    finished = Folder(spark, f"{path}/_SUCCESS").exists()
+    """Whether an earlier run finished this output. A folder from anywhere else does not count."""
+    finished = Folder(spark, f"{path}/{_MARKER}").exists()
     if finished:
         logger.info("%s was published by an earlier run and is kept", path)
     return finished

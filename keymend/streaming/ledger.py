@@ -1,7 +1,7 @@
 """Distribution lines as they arrive.
 
 Lines come months late and still count, so there is no watermark. State is kept only for what the
-mapping mentions, so a changed mapping needs a new target folder.
+mapping mentions, so a stream must be resumed with the mapping that it began with.
 """
 
 from pyspark.sql import DataFrame

@@ -6,7 +6,7 @@ one, it resumes from wherever the last run on that target stopped.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keymend.plans.ledger.crosswalk import load_mapping
+from keymend.plans.ledger.crosswalk import read_with_mapping
 from keymend.sources.tables import read_extract
 from keymend.sources.workspace import new_folder
 from keymend.streaming import addresses, groups, ledger, orphans, positions
@@ -15,20 +15,20 @@ from keymend.streaming.runner import Target, stream_extract
 
 def stream_ledger_remap(spark: SparkSession, folder: str, target: Target | None = None) -> DataFrame:
     """Move distribution lines to their new accounts as they arrive."""
-    lines = ledger.remap_lines(*_lines_and_mapping(spark, folder), _or_new(spark, target)).finish()
+    lines = ledger.remap_lines(*_lines_and_mapping(spark, folder, target), _or_new(spark, target)).finish()
     return lines.select("line_id", "doc_id", "old_index", "account_index", "amount")
 
 
 def stream_ledger_merge(spark: SparkSession, folder: str, target: Target | None = None) -> DataFrame:
     """Keep the merged totals of each document on the new accounts."""
-    return ledger.merge_totals(*_lines_and_mapping(spark, folder), _or_new(spark, target)).finish()
+    return ledger.merge_totals(*_lines_and_mapping(spark, folder, target), _or_new(spark, target)).finish()
 
 
 def stream_retired_postings(
     spark: SparkSession, folder: str, target: Target | None = None
 ) -> DataFrame:
     """Keep daily figures of the postings that still reach old accounts."""
-    lines, mapping = _lines_and_mapping(spark, folder)
+    lines, mapping = _lines_and_mapping(spark, folder, target)
     return ledger.watch_retired_accounts(lines, mapping, _or_new(spark, target)).finish()
 
 
@@ -65,8 +65,10 @@ def stream_group_memberships(
     return groups.maintain_memberships(entries, _or_new(spark, target)).finish()
 
 
-def _lines_and_mapping(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    mapping = load_mapping(read_extract(spark, folder, "account_map"))
+def _lines_and_mapping(
+    spark: SparkSession, folder: str, target: Target | None
+) -> tuple[DataFrame, DataFrame]:
+    (mapping,) = read_with_mapping(spark, folder, resume_in=target.folder if target else None)
     return stream_extract(spark, folder, "ledger_lines"), mapping
 
 

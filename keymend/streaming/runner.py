@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from keymend.session import apply_defaults
+from keymend.sources.folders import Folder
 from keymend.sources.schemas import SCHEMAS
 from keymend.sources.stored_table import StoredTable
 from keymend.sources.tables import extract_path
@@ -58,8 +59,10 @@ def stream_extract(
     """The named table of a folder of extracts as a stream: each new file is new rows."""
     apply_defaults(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    # The file source refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(extract_path(folder, f"{{{name}}}"))
+    if Folder(spark, extract_path(folder, name)).is_file():
+        # The file source refuses the path of a single file, but takes a pattern that matches it.
+        name = f"{{{name}}}"
+    return reader.parquet(extract_path(folder, name))
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def test_run_refuses_a_bad_setting(run, odd_folder, setting, complaint):
 def test_run_keeps_every_table_of_a_job_and_can_be_repeated(run, odd_folder):
     for _ in range(2):
         output = run(f"run ledger_remap_rollback --extracts {odd_folder}")
-    assert {table.name for table in output.iterdir()} == {"ledger_lines.parquet", "undo_log.parquet"}
+    assert {table.stem for table in output.iterdir()} == {"applied_account_map", "ledger_lines", "undo_log"}
 
 
 def test_a_folder_that_merely_exists_is_not_taken_for_a_result(run, tmp_path):

@@ -93,6 +93,14 @@ def test_a_hub_with_many_edges_in_and_out_needs_no_closure(spark):
     assert bag(gathered.select(F.hll_sketch_estimate("value"))) == {(3,): 50_000}
 
 
+def test_a_deep_search_does_not_expand_an_unrelated_hub(spark):
+    spokes = spark.range(100, 50_000)
+    edges = spark.range(24).selectExpr("id AS src", "id + 1 AS dst")
+    edges = edges.union(spokes.selectExpr("id", "99L")).union(spokes.selectExpr("99L", "-id"))
+    found = reachability.ancestors(edges, edges.where("src = 0"))
+    assert bag(found) == bag((0, depth, depth) for depth in range(1, 25))
+
+
 def test_a_hub_is_clustered_in_two_passes(spark, monkeypatch):
     passes = []
     original = components._first_neighbours

@@ -1,5 +1,6 @@
 """The merge rules, and the ledger jobs when they are stopped, repeated or given bad input."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -155,6 +156,21 @@ def test_the_job_refuses_to_write_among_its_inputs(spark, folder):
         correct_ledger(spark, LedgerLocations.in_folder(folder), folder)
 
 
+def test_the_job_does_not_take_a_catalog_input_for_its_own_result(spark, folder, tmp_path):
+    (lines,) = read_extracts(spark, folder, "ledger_lines")
+    lines.write.saveAsTable("stored_lines", path=f"{tmp_path}/out/ledger_lines.parquet")
+    inputs = replace(LedgerLocations.in_folder(folder), ledger_lines="stored_lines")
+    with pytest.raises(FileExistsError):
+        correct_ledger(spark, inputs, f"{tmp_path}/out")
+
+
+def test_a_resumed_job_keeps_the_crosswalk_it_began_with(spark, folder, tmp_path):
+    (first,) = read_with_mapping(spark, folder, resume_in=f"{tmp_path}/out")
+    add_file(folder, "account_map", [(9, "", "", 99)])
+    (second,) = read_with_mapping(spark, folder, resume_in=f"{tmp_path}/out")
+    assert bag(first) == bag(second) == bag(PAIRS)
+
+
 def test_the_transitive_correction_reports_cycles_and_is_final(spark, odd_folder, tmp_path):
     lines, account_map = read_extracts(spark, odd_folder, "ledger_lines", "account_map")
     once = correction.correct_lines_transitively(lines, account_map, f"{tmp_path}/once")
@@ -173,7 +189,7 @@ def test_incremental_loading_resumes_and_takes_no_batch_twice(spark, odd_folder,
     assert_matches_sql(result, odd_folder, LEDGER_REMAP_INCREMENTAL)
 
 
-def test_a_loaded_month_may_be_left_out_but_not_grow(spark, table, mapping, tmp_path):
+def test_a_loaded_month_may_be_left_out_but_not_change(spark, table, mapping, tmp_path):
     rows = [(1, 1, 5, None, None, datetime(2024, month, 1)) for month in (9, 10, 10, 11)]
     lines = table("ledger_lines", numbered(rows))
 
@@ -182,9 +198,12 @@ def test_a_loaded_month_may_be_left_out_but_not_grow(spark, table, mapping, tmp_
         return incremental.load_incrementally(given, mapping, str(tmp_path), date(2024, 10, 1))
 
     load(0, 1)
-    with pytest.raises(LedgerCheckError, match="202410 was applied with only 1 of 2 lines"):
-        load(1, 2, 3)
-    assert not incremental.corrected_ledger(spark, str(tmp_path)).has(202411)
+    for changed in ([1, 2, 3], [2, 3]):
+        with pytest.raises(LedgerCheckError, match="20241031 has changed"):
+            load(*changed)
+    with pytest.raises(LedgerCheckError, match="another cutoff"):
+        incremental.load_incrementally(lines, mapping, str(tmp_path), date(2024, 9, 1))
+    assert not incremental.corrected_ledger(spark, str(tmp_path)).has(20241130)
     assert bag(load(3)) == bag([(0, 1, 10, 15, 3)])
 
 

@@ -88,6 +88,18 @@ def test_roles(spark, folder, tmp_path):
         assert roles.fit >= 0.65
 
 
+@pytest.mark.parametrize("team_size, least_fit", [(10, 1.0), (8, 0.85)])
+def test_teams_of_equal_size_become_roles(table, tmp_path, team_size, least_fit):
+    users = [{"dn": f"u{n}", "object_class": ["user"]} for n in range(100 * team_size)]
+    teams = [
+        {"dn": f"team{n}", "object_class": ["group"], "members": [u["dn"] for u in users[n::100]]}
+        for n in range(100)
+    ]
+    roles = mine_roles(table("directory_entries", users + teams), str(tmp_path))
+    assert roles.assignments.select("role_id").distinct().count() == 10 * team_size
+    assert roles.fit >= least_fit
+
+
 def test_recommendations(spark, folder):
     held = direct_groups(folder)
     hidden = {

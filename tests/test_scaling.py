@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from keymend.operators.joins import spread_join
 from keymend.plans.addresses.linking import link_roads
+from keymend.plans.groups import membership
+from keymend.plans.groups.queries import group_member_counts, redundant_memberships
 from keymend.plans.ledger.correction import remap_headers
 from keymend.plans.ledger.crosswalk import read_with_mapping
 from keymend.plans.ledger.queries import account_balance_bridge, remap_collisions
 from keymend.plans.ledger.undo import preview_changes
 from keymend.plans.logins.queries import login_script_legacy
 from keymend.plans.recipes.changing import merged_lines
-from tests.support import executed_plan, settings
+from tests.support import assert_matches_sql, bag, executed_plan, expected_sql, settings
 
 ROWS = 240_000
 
@@ -62,6 +64,22 @@ def test_a_document_with_a_third_of_all_lines_is_previewed_by_many_tasks(skewed,
     assert largest_share(preview_changes(lines, mapping)) < 0.07
 
 
+def test_a_hubs_users_are_not_paired_with_all_groups_above_it(spark, extracts):
+    users, parents = ([f"{kind}{n}" for n in range(30_000)] for kind in "up")
+    entries = [{"dn": dn, "object_class": ["user"]} for dn in users]
+    entries += [{"dn": "hub", "object_class": ["group"], "members": users}]
+    entries += [{"dn": dn, "object_class": ["group"], "members": ["hub", "u0"]} for dn in parents]
+    folder = extracts(directory_entries=entries)
+    assert bag(group_member_counts(spark, folder).select("effective_users")) == {(30_000,): 30_001}
+    assert bag(redundant_memberships(spark, folder)) == bag(("u0", dn, "hub") for dn in parents)
+
+
+@pytest.mark.parametrize("query", [group_member_counts, redundant_memberships])
+def test_results_do_not_depend_on_what_counts_as_a_hub(spark, odd_folder, monkeypatch, query):
+    monkeypatch.setattr(membership, "HUB_ANCESTORS", 6)
+    assert_matches_sql(query(spark, odd_folder), odd_folder, expected_sql(query))
+
+
 def test_headers_are_remapped_in_one_scan_without_a_shuffle(spark, sample_folder):
     plan = executed_plan(remap_headers(*read_with_mapping(spark, sample_folder, "ledger_headers")))
     assert plan.count("FileScan") == 1 and "hashpartitioning" not in plan

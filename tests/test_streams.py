@@ -3,13 +3,14 @@
 import random
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from keymend.plans.groups.expected_sql import WITH_MEMBERSHIPS
 from keymend.streaming import queries
 from keymend.streaming.groups import MembershipTables
 from keymend.streaming.runner import Target
 from tests.odd_rows import odd_extracts
-from tests.support import add_file, assert_matches_sql, expected_sql, write_extracts
+from tests.support import add_file, assert_matches_sql, bag, expected_sql, write_extracts
 
 STREAMED = {
     queries.stream_ledger_remap: ["ledger_lines"],
@@ -47,6 +48,18 @@ def test_pieces_and_restarts_give_the_batch_result(spark, tmp_path, query):
     assert_matches_sql(result, str(folder), expected_sql(query))
 
 
+def test_a_missing_extract_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        queries.stream_group_memberships(spark, str(tmp_path))
+
+
+def test_an_extract_may_be_partitioned(spark, table, tmp_path):
+    add_file(tmp_path, "login_catalog", [])
+    users = table("db_users", [("A", "billing", "jo")])
+    users.write.parquet(f"{tmp_path}/db_users.parquet", partitionBy="server_name")
+    assert bag(queries.stream_orphan_users(spark, str(tmp_path))) == bag([("A", "billing", 1, 1, 0)])
+
+
 def test_stored_memberships_are_current_after_each_batch(spark, table, tmp_path):
     entries = odd_extracts(seed=3)["directory_entries"]
     stored = MembershipTables(spark, Target(f"{tmp_path}/out"))
