@@ -10,6 +10,7 @@ from keymend.functions.text import non_empty, squeeze
 from keymend.sources.workspace import materialize
 
 BROADCAST_ROWS = 200_000
+PARTNERS_PER_SALT = 500
 
 
 def spread_join(left: DataFrame, right: DataFrame, on: Names, how: str = "inner") -> DataFrame:
@@ -28,6 +29,28 @@ def spread_join(left: DataFrame, right: DataFrame, on: Names, how: str = "inner"
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
+def fan_out_join(rows: DataFrame, partners: DataFrame, on: Names) -> DataFrame:
+    """An inner join in which many rows may each meet many partners.
+
+    Adaptive execution judges a key by its input, and so overlooks one whose product is huge.
+    Such a key's partners are salted into small sets, and its rows are sent to each of these.
+    """
+    keys = as_names(on)
+    needed = F.ceil(F.count("*") / PARTNERS_PER_SALT).alias("_salts")
+    salts = broadcast_if_small(partners.groupBy(keys).agg(needed).where("_salts > 1").dropna())
+    if salts.isEmpty():
+        return spread_join(rows, partners, keys)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = spread_join(side, salts, keys, "left").fillna({"_salts": 1})
+        return counted.select(*side.columns, salt.alias("_salt"))
+
+    every_salt = F.expr("explode(sequence(0, _salts - 1))")
+    one_salt = F.pmod(F.xxhash64(*partners.columns), F.col("_salts"))
+    copies = never_broadcast(salted(rows, every_salt))
+    return spread_join(copies, salted(partners, one_salt), [*keys, "_salt"]).drop("_salt")
+
+
 def semi_join(rows: DataFrame, keys: DataFrame, on: Names) -> DataFrame:
     """The rows whose key occurs in ``keys``, however often."""
     return spread_join(rows, keys.select(as_names(on)).distinct(), on, "left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keymend.functions.columns import ColumnOrName
 from keymend.functions.dn import dn_parent
 from keymend.functions.text import fold, non_empty
-from keymend.operators.joins import spread_join
+from keymend.operators.joins import fan_out_join, spread_join
 from keymend.operators.mutate import update_from
 from keymend.operators.ordering import to_periods
 from keymend.plans.directory.people import PEOPLE_VIEW, Listing
@@ -33,7 +33,7 @@ def current_positions(positions: DataFrame) -> DataFrame:
 
 def position_directory(positions: DataFrame, people: DataFrame) -> DataFrame:
     """Each positions row with each person of the people view who has its login."""
-    held = spread_join(
+    held = fan_out_join(
         positions.withColumn("login", fold("login_name")),
         people.withColumn("login", fold("Account")),
         "login",

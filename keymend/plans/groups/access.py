@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keymend.concurrency import run_together
 from keymend.operators.chains import follow_chains
-from keymend.operators.joins import semi_join, spread_join
+from keymend.operators.joins import fan_out_join, semi_join, spread_join
 from keymend.plans.directory.positions import current_positions, login_key
 from keymend.plans.groups.membership import (
     direct_memberships,
@@ -51,7 +51,7 @@ def paths_into(entries: DataFrame, wanted: Column) -> DataFrame:
     """
     chains = _chains_into(materialize(nesting_edges(entries)), groups(entries.where(wanted)))
     return (
-        spread_join(user_memberships(entries), chains, "group_dn")
+        fan_out_join(user_memberships(entries), chains, "group_dn")
         .groupBy("user_dn", "reached_dn")
         .agg(F.min(F.struct("depth", "group_dn", "path")).alias("best"))
         .selectExpr("user_dn", "reached_dn AS group_dn", "best.depth", "best.path")
@@ -68,9 +68,9 @@ def removal_impact(entries: DataFrame, doomed: Column) -> DataFrame:
     ways = now.join(afterwards.selectExpr(*pair, "true AS stays"), pair, "left")
     # Users need to be looked at only for groups that remain and lose at least one way in.
     at_risk = ways.groupBy("reached_dn").agg(F.expr("count(stays) BETWEEN 1 AND count(*) - 1 AS hit"))
-    ways = spread_join(ways, at_risk.where("hit"), "reached_dn", "left_semi")
+    ways = materialize(spread_join(ways, at_risk.where("hit"), "reached_dn", "left_semi"))
     return (
-        spread_join(user_memberships(entries), ways, "group_dn")
+        fan_out_join(user_memberships(entries), ways, "group_dn")
         .groupBy("user_dn", F.col("reached_dn").alias("group_dn"))
         .agg(F.min("depth").alias("old_depth"), F.count("stays").alias("ways_left"))
         .where("ways_left = 0")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keymend.functions.columns import ColumnOrName
 from keymend.functions.dn import is_within
-from keymend.operators.joins import never_broadcast, spread_join
+from keymend.operators.joins import fan_out_join, never_broadcast, spread_join
 from keymend.operators.reachability import ancestors, transitive_closure
 from keymend.plans.directory.entries import is_group, is_user
 from keymend.sources.workspace import materialize
@@ -79,7 +79,7 @@ def reach_into(nesting: DataFrame, targets: DataFrame) -> DataFrame:
 
 def all_ancestors(entries: DataFrame) -> DataFrame:
     """Every entry with every group that it reaches, and the fewest steps."""
-    ways = spread_join(direct_memberships(entries, F.lit(True)), group_reach(entries), "group_dn")
+    ways = fan_out_join(direct_memberships(entries, F.lit(True)), group_reach(entries), "group_dn")
     pair = "member_dn", F.col("reached_dn").alias("group_dn")
     return ways.groupBy(*pair).agg(F.min("depth").alias("depth"))
 
@@ -96,7 +96,7 @@ def groups_for_users(
     if accounts is None:
         who = is_user() & is_within("dn", base_dn)
         reach = _with_name_and_path(group_reach(entries), entries, base_dn)
-        found = spread_join(direct_memberships(entries, who, user.alias("holder")), reach, "group_dn")
+        found = fan_out_join(direct_memberships(entries, who, user.alias("holder")), reach, "group_dn")
     else:
         found = _search_from(entries, base_dn, accounts, holder=user)
     return found.select("holder.*", "cn", "AdsPath").distinct()

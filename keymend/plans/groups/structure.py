@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keymend.concurrency import run_together
 from keymend.operators.components import cycles
-from keymend.operators.joins import spread_join
+from keymend.operators.joins import fan_out_join, spread_join
 from keymend.operators.reachability import gather, shortcuts
 from keymend.operators.set_similarity import similar_sets
 from keymend.plans.directory.entries import is_disabled
@@ -83,7 +83,7 @@ def near_copies(entries: DataFrame, threshold: float, min_members: int = 5) -> D
     pairs = pairs.union(copied.selectExpr("id", "id", "size", "1D"))
     for side in "ab":
         named = lists.selectExpr(f"id AS id_{side}", f"group_dn AS {side}")
-        pairs = spread_join(pairs, named, f"id_{side}")
+        pairs = fan_out_join(pairs, named, f"id_{side}")
     return pairs.where("id_a <> id_b OR a < b").selectExpr(
         "least(a, b) AS group_a", "greatest(a, b) AS group_b", "shared", "similarity"
     )

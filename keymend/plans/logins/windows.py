@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymend.functions.text import fold
-from keymend.operators.joins import semi_join, spread_join
+from keymend.operators.joins import fan_out_join, semi_join, spread_join
 from keymend.plans.directory.entries import is_disabled, is_user
 from keymend.plans.groups.membership import groups, nesting_edges, reach_into, user_memberships
 from keymend.plans.logins.catalog import LOGIN, classify
@@ -40,7 +40,7 @@ def effective_access(catalog: DataFrame, entries: DataFrame, domain: str) -> Dat
         .where("defined")
     )
     return (
-        spread_join(_covered_users(entries, logins), logins, "account")
+        fan_out_join(_covered_users(entries, logins), logins, "account")
         .groupBy("server_name", "user_dn")
         .agg(
             F.count("*").alias("logins"),
@@ -68,7 +68,7 @@ def _covered_users(entries: DataFrame, logins: DataFrame) -> DataFrame:
     granted = materialize(semi_join(groups(entries, account), logins, "account"))
     reach = reach_into(materialize(nesting_edges(entries)), granted)
     reach = spread_join(reach, granted.withColumnRenamed("group_dn", "reached_dn"), "reached_dn")
-    members = spread_join(user_memberships(entries), reach, "group_dn")
+    members = fan_out_join(user_memberships(entries), reach, "group_dn")
     owners = entries.where(is_user()).select(account, F.lower("dn"), F.lit(True))
     covered = members.selectExpr("account", "user_dn", "false AS own").union(owners)
     return covered.groupBy("account", "user_dn").agg(F.bool_or("own").alias("own"))

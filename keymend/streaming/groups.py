@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keymend.concurrency import run_together
-from keymend.operators.joins import spread_join
+from keymend.operators.joins import fan_out_join, spread_join
 from keymend.operators.reachability import transitive_closure
 from keymend.plans.directory.entries import is_group, is_user
 from keymend.plans.groups.membership import listed_members
@@ -78,10 +78,10 @@ class MembershipTables:
     def _new_memberships(self, listings: DataFrame, batch: int) -> DataFrame:
         """New members get all that their group reaches, old ones what it newly reaches."""
         old = self.memberships.read(batch)
-        of_new = spread_join(listings.where("is_user"), self.reach.read(), "group_dn").selectExpr(
+        of_new = fan_out_join(listings.where("is_user"), self.reach.read(), "group_dn").selectExpr(
             "member_dn AS user_dn", "reached_dn", "group_dn = reached_dn AS direct"
         )
-        of_old = spread_join(old.where("direct"), self.reach.upserted_by(batch), "group_dn")
+        of_old = fan_out_join(old.where("direct"), self.reach.upserted_by(batch), "group_dn")
         return (
             of_new.union(of_old.selectExpr("user_dn", "reached_dn", "false"))
             .groupBy("user_dn", F.col("reached_dn").alias("group_dn"))

@@ -3,15 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from keymend.operators.joins import spread_join
+from keymend.operators import joins
+from keymend.operators.joins import fan_out_join, spread_join
 from keymend.plans.addresses.linking import link_roads
+from keymend.plans.directory.queries import position_directory
 from keymend.plans.groups import membership
 from keymend.plans.groups.queries import group_member_counts, redundant_memberships
 from keymend.plans.ledger.correction import remap_headers
 from keymend.plans.ledger.crosswalk import read_with_mapping
 from keymend.plans.ledger.queries import account_balance_bridge, remap_collisions
 from keymend.plans.ledger.undo import preview_changes
-from keymend.plans.logins.queries import login_script_legacy
+from keymend.plans.logins.queries import effective_server_access, login_script_legacy
 from keymend.plans.recipes.changing import merged_lines
 from tests.support import assert_matches_sql, bag, executed_plan, expected_sql, settings
 
@@ -45,6 +47,16 @@ def test_a_hot_key_is_split_where_a_plain_join_would_not_be(skewed):
     assert largest_share(spread_join(skewed, counts, "key", "left")) < 0.07
 
 
+def test_a_key_with_a_huge_product_is_salted(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "PARTNERS_PER_SALT", 10)
+    rows = skewed.where("id < 600").selectExpr("key", "id AS a")
+    partners = skewed.where("id < 9000").selectExpr("key", "id AS b")
+    plain, salted = spread_join(rows, partners, "key"), fan_out_join(rows, partners, "key")
+    assert bag(salted) == bag(plain)
+    assert largest_share(plain) > 0.99
+    assert largest_share(salted) < 0.07
+
+
 def test_a_road_with_a_third_of_all_addresses_is_linked_by_many_tasks(skewed):
     gis = skewed.selectExpr(
         "id AS object_id",
@@ -74,9 +86,12 @@ def test_a_hubs_users_are_not_paired_with_all_groups_above_it(spark, extracts):
     assert bag(redundant_memberships(spark, folder)) == bag(("u0", dn, "hub") for dn in parents)
 
 
-@pytest.mark.parametrize("query", [group_member_counts, redundant_memberships])
+@pytest.mark.parametrize(
+    "query", [group_member_counts, redundant_memberships, effective_server_access, position_directory]
+)
 def test_results_do_not_depend_on_what_counts_as_a_hub(spark, odd_folder, monkeypatch, query):
     monkeypatch.setattr(membership, "HUB_ANCESTORS", 6)
+    monkeypatch.setattr(joins, "PARTNERS_PER_SALT", 1)
     assert_matches_sql(query(spark, odd_folder), odd_folder, expected_sql(query))
 
 
