@@ -61,7 +61,8 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     head = rows.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows:
         return materialize(rows)
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    local = rows.sparkSession.createDataFrame(head, rows.schema)
+    return F.broadcast(local) if head.num_rows else local
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

@@ -41,11 +41,13 @@ class StoredTable:
     def apply(self, batch: int, changes: DataFrame, deleted: str | None = None) -> None:
         """Store one row for each changed key, unless the batch has been applied already.
 
-        ``deleted`` names a boolean column that marks the keys to delete.
+        ``deleted`` names a boolean column that marks the keys to delete. Only the last batch may
+        be repeated: an older number means that a stream has lost its checkpoint.
         """
-        if self.has(batch):
+        last = max(self._numbers("batch"), default=-1)
+        if batch == last:
             return
-        if any(later > batch for later in self._numbers("batch")):
+        if batch < last:
             raise ValueError(f"batch {batch} is older than the last one applied to {self._path}")
         if len(self._layers(batch)) > self._compact_after:
             self._write("full", batch - 1, self.read(), None)

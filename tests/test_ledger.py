@@ -1,10 +1,13 @@
 """The merge rules, and the ledger jobs when they are stopped, repeated or given bad input."""
 
+from collections import defaultdict
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from keymend.operators.mutate import diff
@@ -13,7 +16,7 @@ from keymend.plans.ledger.correction import LedgerCheckError, LedgerLocations, c
 from keymend.plans.ledger.crosswalk import load_crosswalk, read_with_mapping
 from keymend.plans.ledger.expected_sql import LEDGER_REMAP_INCREMENTAL
 from keymend.sources.tables import read_extracts
-from tests.support import add_file, assert_matches_sql, bag
+from tests.support import add_file, assert_matches_sql, bag, make_table
 
 PAIRS = [(1, 10), (2, 10), (3, 30)]
 
@@ -65,6 +68,30 @@ def test_merge_rules(table, mapping):
     assert bag(correction.remap_lines(merged, mapping)) == bag(merged)
 
 
+ACCOUNTS = st.integers(0, 7)
+POSTINGS = st.tuples(
+    st.sampled_from([None, *range(5)]), ACCOUNTS, st.decimals(-(10**12), 10**12, places=5)
+)
+
+
+@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@given(st.dictionaries(ACCOUNTS, ACCOUNTS, min_size=3), st.lists(POSTINGS, min_size=30), st.integers(1, 5))
+def test_merging_equals_a_plain_loop_however_rows_are_partitioned(spark, targets, rows, partitions):
+    places = defaultdict(list)
+    for line_id, document, account, amount in numbered(rows):
+        places[document, targets.get(account, account)].append((account, line_id, amount))
+    expected = []
+    for (document, account), met in places.items():
+        if document is not None and any(original in targets for original, _, _ in met):
+            expected.append((min(met)[1], document, account, sum(line[2] for line in met)))
+        else:
+            expected += [(line_id, document, account, amount) for _, line_id, amount in met]
+
+    lines = make_table(spark, "ledger_lines", numbered(rows)).repartition(partitions)
+    mapping = make_table(spark, "old_index bigint, new_index bigint", targets.items())
+    assert bag(correction.remap_lines(lines, mapping).select(lines.columns[:4])) == bag(expected)
+
+
 def test_the_lowest_original_account_then_the_lowest_line_survives(table, mapping):
     rows = [(1, 7, 2, 1, "a"), (3, 7, 1, 1, "b"), (2, 7, 1, 1, None), (4, None, 1, 1), (5, None, 2, 1)]
     merged = correction.remap_lines(table("ledger_lines", rows), mapping)
@@ -194,8 +221,8 @@ def test_a_loaded_month_may_be_left_out_but_not_change(spark, table, mapping, tm
     lines = table("ledger_lines", numbered(rows))
 
     def load(*line_ids):
-        given = lines.where(lines.line_id.isin(*line_ids))
-        return incremental.load_incrementally(given, mapping, str(tmp_path), date(2024, 10, 1))
+        offered = lines.where(lines.line_id.isin(*line_ids))
+        return incremental.load_incrementally(offered, mapping, str(tmp_path), date(2024, 10, 1))
 
     load(0, 1)
     for changed in ([1, 2, 3], [2, 3]):
