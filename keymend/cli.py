@@ -101,7 +101,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a stream over a folder of extracts."""
     result = all_queries()[args.query](spark, args.extracts, Target(args.output, args.every))
     if args.snapshot:
-        write_snapshot(result, args.snapshot)
+        ensure_snapshot(result, args.snapshot)
 
 
 def _correct_ledger(spark: SparkSession, args: argparse.Namespace) -> None:

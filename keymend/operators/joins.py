@@ -10,7 +10,10 @@ from keymend.functions.text import non_empty, squeeze
 from keymend.sources.workspace import materialize
 
 BROADCAST_ROWS = 200_000
-PARTNERS_PER_SALT = 500
+
+# A key with more partners than the first number is salted into sets of about the second.
+MAX_UNSALTED_PARTNERS = 500
+PARTNERS_PER_SALT = 32
 
 
 def spread_join(left: DataFrame, right: DataFrame, on: Names, how: str = "inner") -> DataFrame:
@@ -34,10 +37,12 @@ def fan_out_join(rows: DataFrame, partners: DataFrame, on: Names) -> DataFrame:
 
     Adaptive execution judges a key by its input, and so overlooks one whose product is huge.
     Such a key's partners are salted into small sets, and its rows are sent to each of these.
+    What a task produces is then in proportion to what it reads, which is how tasks are sized.
     """
     keys = as_names(on)
-    needed = F.ceil(F.count("*") / PARTNERS_PER_SALT).alias("_salts")
-    salts = broadcast_if_small(partners.groupBy(keys).agg(needed).where("_salts > 1").dropna())
+    wide = partners.groupBy(keys).count().where(F.col("count") > MAX_UNSALTED_PARTNERS)
+    needed = F.ceil(F.col("count") / PARTNERS_PER_SALT).alias("_salts")
+    salts = broadcast_if_small(wide.dropna().select(*keys, needed))
     if salts.isEmpty():
         return spread_join(rows, partners, keys)
 

@@ -26,7 +26,7 @@ def similar_sets(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    bound = Fraction(str(threshold))
+    bound = Fraction(threshold).limit_denominator()
     ordered = materialize(_rarest_first(sets))
 
     def refine(rows: DataFrame) -> DataFrame:

@@ -31,12 +31,11 @@ def redundant_memberships(entries: DataFrame) -> DataFrame:
     nested = reach.where("depth > 1").select("group_dn", "reached_dn").toDF(*step)
     one_way = nested.join(nested.toDF(*reversed(step)), step, "left_anti")
 
-    # A hub has far more groups above it than its users have, so there the user's are gone through.
-    held, wide = direct.withColumnRenamed("group_dn", "via_dn"), hubs(reach).toDF("via_dn")
-    beside_hub = spread_join(spread_join(held, wide, "via_dn", "left_semi"), direct, "user_dn")
-    above_others = spread_join(spread_join(held, wide, "via_dn", "left_anti"), one_way, "via_dn")
+    look_up, look_around = _by_shorter_list(direct, reach)
+    above = spread_join(look_up, one_way, "via_dn")
+    beside = spread_join(spread_join(look_around, direct, "user_dn"), one_way, step, "left_semi")
     return (
-        above_others.unionByName(spread_join(beside_hub, one_way, step, "left_semi"))
+        above.unionByName(beside)
         .groupBy("user_dn", "group_dn")
         .agg(F.min("via_dn").alias("via_dn"))
         .join(direct, ["user_dn", "group_dn"], "left_semi")
@@ -106,6 +105,17 @@ def peer_outliers(
     )
 
 
+def _by_shorter_list(direct: DataFrame, reach: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split memberships by what is less work to go through: the groups above, or the user's own."""
+    held, wide = direct.selectExpr("user_dn", "group_dn AS via_dn"), hubs(reach).toDF("via_dn", "ancestors")
+    own = direct.groupBy("user_dn").agg(F.count("*").alias("own"))
+    in_hubs = spread_join(spread_join(held, wide, "via_dn"), own, "user_dn")
+    few_above = spread_join(held, wide, "via_dn", "left_anti").unionByName(
+        in_hubs.where("ancestors <= own").select(held.columns)
+    )
+    return few_above, in_hubs.where("ancestors > own").select(held.columns)
+
+
 def _chains_into(nesting: DataFrame, targets: DataFrame) -> DataFrame:
     """The best chain from each ``group_dn`` to each target ``reached_dn``, as ``depth`` and ``path``."""
     distances = reach_into(nesting, targets).withColumnRenamed("group_dn", "parent")

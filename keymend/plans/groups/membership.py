@@ -61,8 +61,9 @@ def group_reach(entries: DataFrame) -> DataFrame:
 
 
 def hubs(reach: DataFrame) -> DataFrame:
-    """The ``group_dn`` of each hub in a result of ``group_reach``."""
-    return reach.groupBy("group_dn").count().where(F.col("count") > HUB_ANCESTORS).drop("count")
+    """The ``group_dn`` and number of ``ancestors`` of each hub in a result of ``group_reach``."""
+    counted = reach.groupBy("group_dn").agg(F.count("*").alias("ancestors"))
+    return counted.where(F.col("ancestors") > HUB_ANCESTORS)
 
 
 def reach_into(nesting: DataFrame, targets: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def as_arrivals(lines: DataFrame, mapping: DataFrame) -> DataFrame:
         "amount",
         "1L AS source_lines",
         "_moves AS remapped",
-        "xxhash64(line_id, doc_id, _destination, amount) AS checksum",
+        "xxhash64(line_id, doc_id, account_index, _destination, amount) AS checksum",
         "_may_merge AS may_merge",
         "loaded_at",
     )

@@ -42,7 +42,7 @@ class StoredTable:
         """Store one row for each changed key, unless the batch has been applied already.
 
         ``deleted`` names a boolean column that marks the keys to delete. Only the last batch may
-        be repeated: an older number means that a stream has lost its checkpoint.
+        be repeated.
         """
         last = max(self._numbers("batch"), default=-1)
         if batch == last:

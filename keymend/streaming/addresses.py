@@ -41,7 +41,7 @@ def maintain_links(civic: DataFrame, gis: DataFrame, target: Target) -> RunningS
     both = civic.select("address_id", civic_key().alias("key"), "gis_object_id").unionByName(
         gis.select(squeeze("address").alias("key"), "object_id"), allowMissingColumns=True
     )
-    query = target.start(process_batches(both, step))
+    query = target.start(spark, process_batches(both, step))
     return RunningStream(query, lambda: links.read().drop("key"))
 
 

@@ -94,4 +94,5 @@ def maintain_memberships(entries: DataFrame, target: Target) -> RunningStream:
     """Keep every user's direct and nested groups; the result counts them for each user."""
     tables = MembershipTables(entries.sparkSession, target)
     needed = entries.select("dn", "object_class", "members")
-    return RunningStream(target.start(process_batches(needed, tables.add)), tables.counts)
+    query = target.start(entries.sparkSession, process_batches(needed, tables.add))
+    return RunningStream(query, tables.counts)

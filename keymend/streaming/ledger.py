@@ -19,7 +19,7 @@ def remap_lines(lines: DataFrame, mapping: DataFrame, target: Target) -> Running
     """Append each line on its new account, with the one it arrived on as ``old_index``."""
     path = target.path("ledger_lines")
     moved = remap_accounts(lines.withColumn("old_index", F.col("account_index")), mapping)
-    query = target.start(moved.writeStream.format("parquet").option("path", path))
+    query = target.start(lines.sparkSession, moved.writeStream.format("parquet").option("path", path))
     return RunningStream(query, lambda: lines.sparkSession.read.schema(moved.schema).parquet(path))
 
 
@@ -47,7 +47,8 @@ def merge_totals(lines: DataFrame, mapping: DataFrame, target: Target) -> Runnin
            last_loaded_at timestamp_ntz""",
         key=["doc_id", "account_index"],
     )
-    return RunningStream(target.start(upsert_into(totals, table)), table.read)
+    query = target.start(lines.sparkSession, upsert_into(totals, table))
+    return RunningStream(query, table.read)
 
 
 def watch_retired_accounts(lines: DataFrame, mapping: DataFrame, target: Target) -> RunningStream:
@@ -69,4 +70,5 @@ def watch_retired_accounts(lines: DataFrame, mapping: DataFrame, target: Target)
            gross_amount decimal(38,5), late_lines bigint""",
         key=["day", "old_index"],
     )
-    return RunningStream(target.start(upsert_into(daily, table)), table.read)
+    query = target.start(lines.sparkSession, upsert_into(daily, table))
+    return RunningStream(query, table.read)

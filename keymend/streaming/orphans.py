@@ -44,4 +44,5 @@ def count_orphans(
     folded = users.where(~name_in("db_name", skip_databases)).select(
         "server_name", fold("db_name").alias("db_name"), fold("user_name").alias("user_name"), "sid"
     )
-    return RunningStream(target.start(process_batches(first_arrivals(folded), step)), table.read)
+    query = target.start(users.sparkSession, process_batches(first_arrivals(folded), step))
+    return RunningStream(query, table.read)

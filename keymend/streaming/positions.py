@@ -27,5 +27,5 @@ def maintain_positions(positions: DataFrame, entries: DataFrame, target: Target)
         keyed = changed.select("*", login_key("login_name"))
         table.apply(batch, spread_join(keyed, accounts, "login", "left"))
 
-    query = target.start(process_batches(current_positions(positions), step))
+    query = target.start(positions.sparkSession, process_batches(current_positions(positions), step))
     return RunningStream(query, table.read)

@@ -1,7 +1,7 @@
 """Reading extracts as streams, and running streams so that a restart loses and doubles nothing.
 
-Spark replays the last batch after a stop, with the same number and the same rows. Every sink here
-is a ``StoredTable``, which takes each batch number once.
+Spark replays the last batch after a stop, with the same number and the same rows. Every sink here,
+a ``StoredTable`` or Spark's own file sink, takes each batch number once.
 """
 
 from collections.abc import Callable
@@ -33,11 +33,18 @@ class Target:
         """Where the named table of this stream is kept."""
         return f"{self.folder}/{name}"
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the stream, or resume it from its checkpoint."""
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start the stream, or resume it from its checkpoint.
+
+        Without the checkpoint, batches would be numbered from 0 again and pass for repeats.
+        """
+        checkpoint, started = Folder(spark, self.path("checkpoint")), Folder(spark, self.path("_STARTED"))
+        if started.exists() and not checkpoint.exists():
+            raise RuntimeError(f"{checkpoint.uri} is gone; start the stream afresh in a new folder")
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = writer.option("checkpointLocation", self.path("checkpoint"))
-        return writer.trigger(**trigger).start()
+        query = writer.option("checkpointLocation", checkpoint.uri).trigger(**trigger).start()
+        started.touch()
+        return query
 
 
 @dataclass(frozen=True)

@@ -57,6 +57,14 @@ def test_a_key_with_a_huge_product_is_salted(skewed, monkeypatch):
     assert largest_share(salted) < 0.07
 
 
+def test_salted_rows_are_not_coalesced_into_one_task_again(spark):
+    side = spark.range(5000).selectExpr("0 * id AS key", "xxhash64(id) AS a")
+    joined = fan_out_join(side, side.toDF("key", "b"), "key")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("a"), F.max("b")).collect()
+    assert sum(task[1] for task in tasks) == 5000**2
+    assert max(task[1] for task in tasks) < 5000**2 / 3
+
+
 def test_a_road_with_a_third_of_all_addresses_is_linked_by_many_tasks(skewed):
     gis = skewed.selectExpr(
         "id AS object_id",
@@ -86,11 +94,21 @@ def test_a_hubs_users_are_not_paired_with_all_groups_above_it(spark, extracts):
     assert bag(redundant_memberships(spark, folder)) == bag(("u0", dn, "hub") for dn in parents)
 
 
+def test_a_user_in_very_many_hubs_is_not_paired_with_all_their_groups(spark, extracts):
+    teams = [f"team{n}" for n in range(12_000)]
+    lists = {"all": teams} | dict.fromkeys(teams, ["u"]) | {f"p{n}": ["all"] for n in range(64)}
+    lists["p0"] = ["all", "u"]
+    entries = [{"dn": dn, "object_class": ["group"], "members": held} for dn, held in lists.items()]
+    folder = extracts(directory_entries=[*entries, {"dn": "u", "object_class": ["user"]}])
+    assert bag(redundant_memberships(spark, folder)) == bag([("u", "p0", "team0")])
+
+
 @pytest.mark.parametrize(
     "query", [group_member_counts, redundant_memberships, effective_server_access, position_directory]
 )
 def test_results_do_not_depend_on_what_counts_as_a_hub(spark, odd_folder, monkeypatch, query):
     monkeypatch.setattr(membership, "HUB_ANCESTORS", 6)
+    monkeypatch.setattr(joins, "MAX_UNSALTED_PARTNERS", 1)
     monkeypatch.setattr(joins, "PARTNERS_PER_SALT", 1)
     assert_matches_sql(query(spark, odd_folder), odd_folder, expected_sql(query))
 

@@ -97,6 +97,11 @@ def test_similar_sets_of_all_sizes(table, threshold):
     assert_finds_similar_sets(table, sets, threshold, blocking.PAIRS_PER_ROW)
 
 
+def test_a_threshold_without_a_short_decimal_form(table):
+    sets = table("id int, elements array<int>", [(1, list(range(2000))), (2, list(range(3000)))])
+    assert bag(set_similarity.similar_sets(sets, 2 / 3)) == bag([(1, 2, 2000, 2 / 3)])
+
+
 def test_sets_over_few_elements_are_split_and_still_found(table, comparisons):
     dice = random.Random(0)
     sets = [set(dice.sample(range(40), dice.choice([1, 2, 7, 8, 9, 10]))) for _ in range(700)]

@@ -1,6 +1,7 @@
 """Streams fed in pieces, in a random order, and stopped at the worst moment."""
 
 import random
+import shutil
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -48,6 +49,13 @@ def test_pieces_and_restarts_give_the_batch_result(spark, tmp_path, query):
     assert_matches_sql(result, str(folder), expected_sql(query))
 
 
+def test_a_stream_that_has_lost_its_checkpoint_refuses_to_run(spark, odd_folder, tmp_path):
+    queries.stream_ledger_remap(spark, odd_folder, Target(f"{tmp_path}/out"))
+    shutil.copytree(tmp_path / "out", tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(RuntimeError, match="checkpoint is gone"):
+        queries.stream_ledger_remap(spark, odd_folder, Target(f"{tmp_path}/restored"))
+
+
 def test_a_missing_extract_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         queries.stream_group_memberships(spark, str(tmp_path))
