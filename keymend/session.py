@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 
 # Settings that can be changed on a running session.
 RUNTIME_DEFAULTS = {
-    # Nearly every key here is lower-cased. The JVM's Unicode tables do that as well as ICU's,
-    # which take most of a minute to load in each new executor.
+    # Nearly every key here is lower-cased. ICU's tables for that can take most of a minute to load
+    # in each new executor. The JVM's do the same, unless its locale is Turkic or Lithuanian.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Skew is judged by compressed bytes, and rows with one key compress unusually well.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",

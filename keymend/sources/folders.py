@@ -32,6 +32,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def parent(self) -> str:
         """The path of the enclosing folder."""
         return self._path.getParent().toString()

@@ -10,12 +10,16 @@ from keymend.sources.folders import Folder
 from keymend.sources.snapshots import publishing
 from keymend.sources.tables import empty_table
 
+# Reading this many batch folders costs more than a new full copy, however small they are.
+MAX_BATCH_FOLDERS = 1000
+
 
 class StoredTable:
     """Each batch is a snapshot of the rows it changed; reading lays these over the last full copy.
 
     A batch therefore costs what it changes, appears all at once, and cannot be applied twice.
-    After ``compact_after`` batches a new full copy is written. Older folders are left in place.
+    Every ``compact_after`` batches, a new full copy is written if the changes have outgrown the
+    last one. Older folders are left in place and may be deleted by their owner.
     A table without a ``key`` takes inserts only, and is read without comparing versions.
     """
 
@@ -49,7 +53,7 @@ class StoredTable:
             return
         if batch < last:
             raise ValueError(f"batch {batch} is older than the last one applied to {self._path}")
-        if len(self._layers(batch)) > self._compact_after:
+        if self._needs_full_copy():
             self._write("full", batch - 1, self.read(), None)
         self._write("batch", batch, changes, deleted)
 
@@ -79,6 +83,14 @@ class StoredTable:
             rows = rows.join(changes, self._key, "left_anti").unionByName(newest.select("_row.*"))
         return rows.where("NOT _deleted").select(self.columns)
 
+    def _needs_full_copy(self) -> bool:
+        layers = self._layers(None)
+        batches = len(layers) - 1
+        if batches < 1 or batches % self._compact_after:
+            return False
+        base, *changes = (Folder(self._spark, layer).size() for layer in layers)
+        return sum(changes) >= base or batches >= MAX_BATCH_FOLDERS
+
     def _layers(self, before: int | None) -> list[str]:
         """The folders that make up the table, oldest first."""
         full = self._numbers("full", before)[-1:]

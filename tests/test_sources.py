@@ -82,6 +82,14 @@ def test_a_stored_table_follows_a_dict_through_compactions(spark, table, tmp_pat
     assert [bag(stored.read(before)) for before in range(7)] == [bag(s.items()) for s in states]
 
 
+def test_small_batches_do_not_have_a_large_table_copied(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), "id bigint", "id", compact_after=2)
+    for batch, rows in enumerate([100_000, 1, 1, 1]):
+        stored.apply(batch, spark.range(rows))
+    assert not (tmp_path / "full").exists()
+    assert stored.read().count() == 100_000
+
+
 def test_a_stored_table_refuses_a_batch_from_the_past(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), "id bigint")
     stored.apply(5, spark.range(2))
