@@ -16,6 +16,7 @@ from keymend.plans.directory.entries import BASE_DN
 from keymend.plans.groups.membership import groups_for_users
 from keymend.plans.ledger.correction import LedgerLocations, correct_ledger
 from keymend.plans.ledger.crosswalk import load_crosswalk, read_typed_crosswalk
+from keymend.plans.ledger.undo import restore
 from keymend.plans.logins.catalog import SYSTEM_DATABASES
 from keymend.plans.logins.database_users import relink_orphans
 from keymend.plans.logins.scripts import export_scripts
@@ -70,6 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--snapshot", help="when the stream stops, publish its result here")
 
     command("correct-ledger", _correct_ledger, "crosswalk", "headers", "lines", "assets")
+    command("undo-correction", _undo_correction, "correction")
     command("load-crosswalk", _load_crosswalk, "csv", "table")
 
     link = command("link-addresses", _link, "url", "map-table", "staging-table", "roads", "civic")
@@ -110,6 +112,11 @@ def _correct_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
     correct_ledger(spark, inputs, args.output)
 
 
+def _undo_correction(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Restore the original lines from the output folder of ledger_remap_rollback."""
+    restore(spark, args.correction, args.output)
+
+
 def _load_crosswalk(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a hand-typed crosswalk into a catalog table."""
     load_crosswalk(read_typed_crosswalk(spark, args.csv), args.table, args.output)

@@ -80,7 +80,7 @@ def removal_impact(entries: DataFrame, doomed: Column) -> DataFrame:
 def peer_outliers(
     entries: DataFrame, positions: DataFrame, min_peers: int = 10, one_in: int = 10
 ) -> DataFrame:
-    """Direct memberships that at most ``one_in`` so many of an employee's peers have.
+    """Direct memberships that are rare among an employee's peers: by default one in ten or fewer.
 
     Peers have the same current job and site; cohorts under ``min_peers`` are not judged.
     """

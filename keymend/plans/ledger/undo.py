@@ -1,14 +1,14 @@
 """Previewing a correction of the distribution lines, and taking one back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keymend.concurrency import run_together
 from keymend.functions.numbers import TOTAL_TYPE
 from keymend.operators.remap import find_collisions, merge_changes
 from keymend.plans.ledger.correction import LINE_MERGE, remap_lines
-from keymend.sources.snapshots import ensure_snapshot
-from keymend.sources.tables import extract_path
+from keymend.sources.snapshots import ensure_snapshot, require_apart
+from keymend.sources.tables import extract_path, read_table
 
 
 def preview_collisions(lines: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -54,3 +54,11 @@ def roll_back(corrected: DataFrame, undo_log: DataFrame) -> DataFrame:
     untouched = corrected.join(undo_log, "line_id", "left_anti").withColumn("undo", F.lit("none"))
     undo = F.expr("if(change = 'delete', 'reinserted', 'reverted')")
     return untouched.unionByName(undo_log.withColumn("undo", undo).drop("change"))
+
+
+def restore(spark: SparkSession, correction: str, output: str) -> DataFrame:
+    """Publish the original lines from a folder that ``correct_with_undo_log`` has written."""
+    require_apart(spark, output, [f"{correction}/"])
+    corrected = read_table(spark, extract_path(correction, "ledger_lines"))
+    undo_log = read_table(spark, extract_path(correction, "undo_log"))
+    return ensure_snapshot(roll_back(corrected, undo_log).select(corrected.columns), output)

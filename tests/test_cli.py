@@ -65,6 +65,12 @@ def test_correct_ledger(spark, run, odd_folder):
     assert_matches_sql(lines.drop("loaded_at"), odd_folder, LEDGER_REMAP)
 
 
+def test_undo_correction(spark, run, odd_folder, tmp_path):
+    main(["run", "ledger_remap_rollback", "--extracts", odd_folder, "--output", f"{tmp_path}/corrected"])
+    output = run(f"undo-correction --correction {tmp_path}/corrected")
+    assert_matches_sql(spark.read.parquet(str(output)), odd_folder, "SELECT * FROM ledger_lines")
+
+
 def test_load_crosswalk(spark, run, tmp_path):
     typed = tmp_path / "typed.csv"
     typed.write_text('old_index,old_account,new_account,new_index\n"1",a,b,"2"\n?,c,d,4\n')
