@@ -66,13 +66,15 @@ GROUP BY g.member, g.grp
 """
 
 ADMIN_MEMBERSHIP_PATHS = f"""{WITH_MEMBERSHIPS}
-, ways AS (
-    SELECT member, grp, [grp] AS way FROM edges JOIN entries ON id = grp
-    WHERE ends_with(lower(cn), ' admins')
+, admins AS MATERIALIZED (
+    SELECT c.* FROM closure c JOIN entries ON id = grp WHERE ends_with(lower(cn), ' admins')
+), steps AS MATERIALIZED (
+    SELECT a.member, e.grp AS via, a.grp, a.depth FROM admins a JOIN edges e USING (member)
+), ways AS (
+    SELECT member, grp, depth, [grp] AS way FROM admins WHERE depth = 1
     UNION ALL
-    SELECT e.member, w.grp, [e.grp] || way
-    FROM ways w JOIN edges e ON e.grp = w.member
-    JOIN closure c ON c.member = e.member AND c.grp = w.grp AND c.depth = len(way) + 1
+    SELECT s.member, s.grp, s.depth, [via] || way
+    FROM ways w JOIN steps s ON via = w.member AND s.grp = w.grp AND s.depth = w.depth + 1
 )
 SELECT member AS user_dn, grp AS group_dn, CAST(len(min(way)) AS INT) AS depth,
     array_to_string(min(way), ' > ') AS path
