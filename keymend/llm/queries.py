@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keymend.llm import bpe, exact_dedup, language, mixing, neighbours
+from keymend.llm import bpe, exact_dedup, jaccard, language, line_dedup, mixing, neighbours, quality, trie_model
 from keymend.llm.frames import read_corpus_table
 from keymend.llm.words import collapse_spaces
 
@@ -16,6 +16,14 @@ MIX_VOLUME = 1.5
 MAX_EPOCHS = 2
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's perplexity under a model of those labelled good and not toxic, and its verdict."""
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
+    model = quality.train_quality_model(docs, labels.where("quality = 1 AND toxic = 0"))
+    judged = quality.classify_quality(quality.add_perplexity(docs, model))
+    return judged.select("doc_id", "lang", "n_tokens", "perplexity", "min_perplexity", "max_perplexity", "kept")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language. A quarter is ``held_out`` of training, to measure accuracy on."""
     docs = read_corpus_table(spark, folder, "documents").withColumn("held_out", _in_fold(2, of=4))
@@ -42,6 +50,26 @@ def embedding_neighbours(spark: SparkSession, folder: str, factor: float = 2.0)
     return neighbours.nearest_neighbours(index, vectors.where("vec_id % 100 = 0"), k=10, factor=factor)
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that are within two edits of an earlier line of the corpus."""
+    cleaned = line_dedup.remove_repeated_lines(read_corpus_table(spark, folder, "documents"), max_edits=2)
+    return cleaned.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a trigram model of all but a fifth that is ``held_out``."""
+    docs = read_corpus_table(spark, folder, "documents").withColumn("held_out", _in_fold(1, of=5))
+    model = trie_model.train_model(docs.where("NOT held_out"))
+    train_tokens = F.lit(model.head.tokens).cast("long").alias("train_tokens")
+    scored = trie_model.score_documents(docs, model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the least id among those linked to it by 80% of their five-word shingles."""
+    return jaccard.near_duplicate_classes(read_corpus_table(spark, folder, "documents"), threshold=0.8, width=5)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of its exact copies, and a digest of their text."""
     docs = read_corpus_table(spark, folder, "documents")
