@@ -1,7 +1,8 @@
 """A minimal perfect hash: n distinct byte strings in exactly n slots, found without probing.
 
-Keys are dealt into buckets. The fullest bucket first, each gets a mask that sends all of its keys
-to free slots (hash and displace; Belazzougui, Botelho and Dietzfelbinger, 2009).
+Keys are dealt into buckets. The fullest bucket first, each gets a seed that sends all of its keys
+to free slots (hash and displace; Belazzougui, Botelho and Dietzfelbinger, 2009). A bucket with a
+single key is simply told its slot, as a negative seed.
 """
 
 import random
@@ -14,8 +15,7 @@ import pyarrow.compute as pc
 
 from keymend.llm.words import hash_bytes
 
-# Reducing by a prime first lets all bits of a hash count, whatever the number of slots.
-_PRIME = 2**61 - 1
+_MULTIPLIER, _WORD = 0x9E3779B97F4A7C15, 2**64 - 1
 
 
 class PerfectHash:
@@ -25,15 +25,16 @@ class PerfectHash:
         hashes = hash_bytes(list(entries))
         if not entries or len(np.unique(hashes)) < len(entries):
             raise ValueError("a perfect hash needs at least one key, and keys whose hashes differ")
-        self._masks = _find_masks(hashes.tolist())
+        self._seeds = _find_seeds(hashes.tolist())
         by_slot = np.argsort(self.slots(list(entries)))
         self._keys = pa.array(list(entries), pa.large_binary()).take(by_slot)
         self._values = np.fromiter(entries.values(), np.int32)[by_slot]
 
     def slots(self, keys: Sequence[bytes]) -> np.ndarray:
         """The only slot in which each key can be."""
-        hashes, size = hash_bytes(keys), len(self._masks)
-        return (hashes ^ self._masks[hashes % size]) % _PRIME % size
+        hashes, size = hash_bytes(keys), len(self._seeds)
+        seeds = self._seeds[hashes % size]
+        return np.where(seeds < 0, ~seeds, _displace(hashes, seeds.view(np.uint64), size).view(np.int64))
 
     def get(self, keys: Sequence[bytes]) -> np.ndarray:
         """The value of each key, or -1 where its slot holds another key."""
@@ -42,20 +43,24 @@ class PerfectHash:
         return np.where(present.to_numpy(zero_copy_only=False), self._values[slots], -1)
 
 
-def _find_masks(hashes: list[int]) -> np.ndarray:
+def _displace(hashed: int | np.ndarray, seed: int | np.ndarray, size: int) -> int | np.ndarray:
+    return (((hashed ^ seed) * _MULTIPLIER & _WORD) >> 32) % size
+
+
+def _find_seeds(hashes: list[int]) -> np.ndarray:
     size, draws = len(hashes), random.Random(0)
     buckets = defaultdict(list)
-    for value in hashes:
-        buckets[value % size].append(value)
+    for hashed in hashes:
+        buckets[hashed % size].append(hashed)
 
-    masks, free = np.zeros(size, np.uint64), set(range(size))
+    seeds, free = np.zeros(size, np.int64), set(range(size))
     for bucket, members in sorted(buckets.items(), key=lambda item: -len(item[1])):
         if len(members) == 1:
-            masks[bucket] = members[0] ^ free.pop()
+            seeds[bucket] = ~free.pop()
             continue
         slots = set()
         while len(slots) < len(members):
-            masks[bucket] = mask = draws.getrandbits(64)
-            slots = {(value ^ mask) % _PRIME % size for value in members} & free
+            seeds[bucket] = seed = draws.getrandbits(63)
+            slots = {_displace(hashed, seed, size) for hashed in members} & free
         free -= slots
-    return masks
+    return seeds
