@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keymend.llm.frames import limit_batch_size
+from keymend.llm.frames import limit_batch_size, with_fields
 from keymend.llm.perfect_hash import PerfectHash
 from keymend.llm.words import run_offsets
 
@@ -44,35 +44,29 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
     pre-token of n bytes takes n log n steps, however long. Every row is encoded on its own, so
     null ids, repeated rows and empty tables need no rule.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("the vocabulary must have a token for every single byte")
     limit_batch_size(docs.sparkSession)
-    whole_tokens = PerfectHash(ranks)
-
-    @F.arrow_udf("array<int>")
-    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        merge = lru_cache(REMEMBERED)(partial(merge_bytes, ranks))
-        for texts in batches:
-            yield _encode(_pre_tokens(texts, pattern), whole_tokens, merge)
-
     # Otherwise the optimizer would encode once for each later use of the ids.
-    return docs.withColumn("token_ids", encode_texts.asNondeterministic()("text"))
+    token_ids = F.arrow_udf(_encoder(ranks, pattern), "array<int>").asNondeterministic()
+    return docs.withColumn("token_ids", token_ids("text"))
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """Add the bytes that ``token_ids`` stand for as ``decoded``; null if an id is null or unknown."""
     limit_batch_size(encoded.sparkSession)
-    by_id = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+    return encoded.withColumn("decoded", F.arrow_udf(_decoder(ranks), "binary")("token_ids"))
 
-    @F.arrow_udf("binary")
-    def decode_ids(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten()
-        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-        offsets = run_offsets(lists.value_lengths().fill_null(0).to_numpy())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(known), mask=lists.is_null()), b"")
 
-    return encoded.withColumn("decoded", decode_ids("token_ids"))
+def round_trip(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``encode`` and then ``decode``, in one Python worker instead of two that pass the ids on."""
+    limit_batch_size(docs.sparkSession)
+    encode_batches, decode_ids = _encoder(ranks, pattern), _decoder(ranks)
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in encode_batches(batches):
+            yield pa.StructArray.from_arrays([ids, decode_ids(ids)], ["token_ids", "decoded"])
+
+    return with_fields(docs, there_and_back.asNondeterministic()("text"))
 
 
 def merge_bytes(ranks: Ranks, piece: bytes) -> tuple[int, ...]:
@@ -103,6 +97,33 @@ def merge_bytes(ranks: Ranks, piece: bytes) -> tuple[int, ...]:
     return tuple(ids)
 
 
+def _encoder(ranks: Ranks, pattern: str) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("the vocabulary must have a token for every single byte")
+    whole_tokens = PerfectHash(ranks)
+
+    def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        merge = lru_cache(REMEMBERED)(partial(merge_bytes, ranks))
+        for texts in batches:
+            yield _encode(_pre_tokens(texts, pattern), whole_tokens, merge)
+
+    return encode_batches
+
+
+def _decoder(ranks: Ranks) -> Callable[[pa.Array], pa.Array]:
+    by_id = {rank: token for token, rank in ranks.items()}
+    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
+
+    def decode_ids(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten()
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
+        offsets = run_offsets(lists.value_lengths().fill_null(0).to_numpy())
+        pieces = pa.ListArray.from_arrays(offsets, tokens.take(known), mask=lists.is_null())
+        return pc.binary_join(pieces, b"")
+
+    return decode_ids
+
+
 def _pre_tokens(texts: pa.Array, pattern: str) -> pa.ListArray:
     split = regex.compile(pattern).findall
     raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()

@@ -43,6 +43,14 @@ def spare_names(rows: DataFrame, *stems: str) -> list[str]:
     return [prefix + stem for stem in stems]
 
 
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add each field of a struct as a column."""
+    [name] = spare_names(rows, "struct")
+    rows = rows.withColumn(name, struct)
+    fields = rows.schema[name].dataType.names
+    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
 def document_key() -> Column:
     """A 64-bit name for a document that also tells apart texts with one id or with none."""
     return F.xxhash64(F.isnull("doc_id"), "doc_id", F.coalesce("text", F.lit("")))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymend.llm.convnet import PADDING, WINDOW, ByteConvNet, cut_windows, fit
-from keymend.llm.frames import limit_batch_size, spare_names
+from keymend.llm.frames import limit_batch_size, with_fields
 from keymend.operators.joins import broadcast_if_small
 
 UNDETERMINED = "und"
@@ -62,10 +62,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     def identify(texts: pa.Array) -> pa.Array:
         return _identify(texts, identifier)
 
-    [found] = spare_names(docs, "found")
     # Otherwise the optimizer would run the network once more for a later filter on its result.
-    identified = docs.withColumn(found, identify.asNondeterministic()("text"))
-    return identified.withColumns({name: F.col(found)[name] for name in ("lang_pred", "score")}).drop(found)
+    return with_fields(docs, identify.asNondeterministic()("text"))
 
 
 def _sample_windows(texts: DataFrame, max_windows: int, span: int) -> pa.Table:

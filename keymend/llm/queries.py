@@ -33,8 +33,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
-    ranks = read_vocabulary(tokenizer_dir)
-    decoded = bpe.decode(bpe.encode(read_corpus_table(spark, folder, "documents"), ranks), ranks)
+    decoded = bpe.round_trip(read_corpus_table(spark, folder, "documents"), read_vocabulary(tokenizer_dir))
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
