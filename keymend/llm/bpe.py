@@ -133,7 +133,7 @@ def _pre_tokens(texts: pa.Array, pattern: str) -> pa.ListArray:
 
 def _encode(pieces: pa.ListArray, whole_tokens: PerfectHash, merge: Callable) -> pa.ListArray:
     occurrences = pieces.flatten().dictionary_encode()
-    distinct = occurrences.dictionary.to_pylist()
+    distinct = occurrences.dictionary.to_numpy(zero_copy_only=False)
     found = whole_tokens.get(distinct).tolist()
     encoded = [(token,) if token >= 0 else merge(piece) for piece, token in zip(distinct, found)]
     ids = pa.array(encoded, pa.list_(pa.int32())).take(occurrences.indices)
