@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keymend.operators.joins import semi_join, spread_join
+from keymend.operators.joins import semi_join, shuffle_unless_small, spread_join
 from keymend.operators.reachability import gather, shortcuts
 from keymend.sources.workspace import materialize, materialize_measured
 
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, found = materialize_measured(between, edges=F.count("*"))
         if levels and not found["edges"]:
             break
-        leaders = _first_neighbours(edges, seed=len(levels) // 2)
+        leaders = shuffle_unless_small(_first_neighbours(edges, seed=len(levels) // 2), found["edges"])
         levels.append(leaders)
         for end in ("src", "dst"):
             edges = spread_join(edges, leaders.withColumnRenamed("node", end), end)

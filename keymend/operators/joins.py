@@ -75,6 +75,14 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def shuffle_unless_small(rows: DataFrame, count: int) -> DataFrame:
+    """Keep a table of so many rows from being broadcast because its compressed files look small.
+
+    This holds for the next join, but does not carry through a union.
+    """
+    return never_broadcast(rows) if count > BROADCAST_ROWS else rows
+
+
 def enrich(rows: DataFrame, side: DataFrame, on: Names, columns: Names) -> DataFrame:
     """Look several columns up in one join; null without a match.
 
@@ -122,7 +130,7 @@ def link(
     """Join rows whose parts spell the same text, whatever its case and spacing."""
     left_key, right_key = squeeze(*left_parts), squeeze(*right_parts)
     right = right.withColumn("_text", non_empty(right_key) if skip_blank else right_key)
-    return spread_join(left.withColumn("_text", left_key), right, "_text").drop("_text")
+    return fan_out_join(left.withColumn("_text", left_key), right, "_text").drop("_text")
 
 
 def _in_common_types(left: DataFrame, right: DataFrame, keys: list[str]) -> list[Column | str]:

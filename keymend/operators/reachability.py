@@ -5,13 +5,14 @@ only a count comes back to decide whether another is needed. There is no limit o
 """
 
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keymend.operators.joins import BROADCAST_ROWS, spread_join
-from keymend.sources.workspace import materialize_measured
+from keymend.operators.joins import BROADCAST_ROWS, fan_out_join, semi_join, shuffle_unless_small, spread_join
+from keymend.sources.workspace import materialize, materialize_measured
 
 # With this many times more longest paths than edges, doubling would mostly find known pairs.
 DENSE_RATIO = 16
@@ -23,11 +24,15 @@ MIN_PATH_BUDGET = 5_000_000
 STEPS_PER_PASS = 5
 SEARCH_PASSES = 4
 
+# Each pass adds a table of its new paths. Beyond this many they are rewritten as one.
+MAX_TABLES = 16
+
 
 class Shortcuts(NamedTuple):
-    """The shortest ``paths`` of up to ``reach`` steps, and whether there are no longer ones."""
+    """The shortest ``paths`` of up to ``reach`` steps, their number, and whether there are no longer ones."""
 
     paths: DataFrame
+    size: int
     reach: int
     complete: bool
 
@@ -50,19 +55,15 @@ def shortcuts(edges: DataFrame, bounded: bool = True) -> Shortcuts:
     A shortest path beyond the current reach is one of exactly that length followed by a known
     one, so the reach doubles in each pass and a depth of d takes log d passes.
     """
-    direct = edges.select("src", "dst", F.lit(1).alias("depth")).distinct()
-    direct, found = materialize_measured(direct, longest=F.count("*"))
-    paths, reach, edge_count = direct, 1, found["longest"]
-    budget = max(PATHS_PER_EDGE * edge_count, MIN_PATH_BUDGET)
-    while found["longest"]:
-        dense = found["longest"] > DENSE_RATIO * edge_count
-        onward, gain = (direct, 1) if dense else (paths, reach)
-        if bounded and _continuations(paths, reach, onward) > budget:
-            return Shortcuts(paths, reach, complete=False)
-        longest = F.count_if(F.col("depth") == reach + gain)
-        paths, found = materialize_measured(_extend(paths, reach, onward), longest=longest)
-        reach += gain
-    return Shortcuts(paths, reach, complete=True)
+    known = _Paths(edges.select("src", "dst", F.lit(1).alias("depth")).distinct(), reach=1)
+    direct = known.so_far()
+    budget = max(PATHS_PER_EDGE * direct.size, MIN_PATH_BUDGET)
+    while known.longest:
+        onward = direct if known.longest > DENSE_RATIO * direct.size else known.so_far()
+        if bounded and known.longest * onward.size > budget and known.continuations(onward) > budget:
+            break
+        known.extend(onward)
+    return known.so_far()
 
 
 def gather(
@@ -91,6 +92,22 @@ def gather(
         before = after
 
 
+def reachable(graph: Shortcuts, nodes: DataFrame) -> DataFrame:
+    """The nodes of a one-column table and all that they reach, each once, as ``node``."""
+    return gather(graph, nodes.toDF("node").withColumn("value", F.lit(True)), F.max).select("node")
+
+
+def paths_from(graph: Shortcuts, starts: DataFrame) -> Shortcuts:
+    """All shortest paths from the nodes of a one-column table, and none from any other."""
+    own = semi_join(graph.paths, starts.toDF("src"), "src")
+    if graph.complete:
+        return graph._replace(paths=shuffle_unless_small(own, graph.size))
+    known = _Paths(own, graph.reach)
+    while known.longest:
+        known.extend(graph)
+    return known.so_far()
+
+
 def ancestors(edges: DataFrame, first_steps: DataFrame) -> DataFrame:
     """Like ``transitive_closure``, but only the paths that begin with one of ``first_steps``.
 
@@ -98,46 +115,78 @@ def ancestors(edges: DataFrame, first_steps: DataFrame) -> DataFrame:
     ended after ``SEARCH_PASSES``, it goes on in the longer strides of ``shortcuts``. The edges are
     read in every pass, so they should be materialized.
     """
-    onward = edges.selectExpr("src AS via", "dst AS next")
-    small = onward.count() <= BROADCAST_ROWS
-    onward = F.broadcast(onward) if small else onward
-    reached = first_steps.selectExpr("src", "dst", "1 AS depth", "true AS fresh")
-    for _ in range(SEARCH_PASSES):
-        if small:
+    onward = Shortcuts(edges.selectExpr("src", "dst", "1 AS depth"), edges.count(), reach=1, complete=False)
+    reached, depth = first_steps.selectExpr("src", "dst", "1 AS depth", "true AS fresh"), 1
+    if onward.size <= BROADCAST_ROWS:
+        for _ in range(SEARCH_PASSES):
             # No search can outgrow the edges, so all steps of a pass may share this one shuffle.
             reached = reached.repartition("src")
-        for _ in range(STEPS_PER_PASS):
-            reached = _step(reached, onward)
-        reached, found = materialize_measured(reached, fresh=F.count_if("fresh"))
-        if not found["fresh"]:
-            return reached.drop("fresh")
-    return _stride_on(reached.drop("fresh"), 1 + SEARCH_PASSES * STEPS_PER_PASS, shortcuts(edges))
-
-
-def _stride_on(reached: DataFrame, depth: int, graph: Shortcuts) -> DataFrame:
-    """Finish a search that has found everything up to ``depth``."""
-    while True:
-        longest = F.count_if(F.col("depth") == depth + graph.reach)
-        reached, found = materialize_measured(_extend(reached, depth, graph.paths), longest=longest)
-        if not found["longest"]:
-            return reached
-        depth += graph.reach
-
-
-def _extend(paths: DataFrame, length: int, onward: DataFrame) -> DataFrame:
-    """Continue the paths of exactly ``length`` along ``onward``, keeping the shortest of each pair."""
-    heads = paths.where(F.col("depth") == length).selectExpr("src", "dst AS via")
-    tails = onward.selectExpr("src AS via", "dst", f"depth + {length} AS depth")
-    known = paths.unionByName(spread_join(heads, tails, "via").drop("via"))
-    return known.groupBy("src", "dst").agg(F.min("depth").alias("depth"))
-
-
-def _continuations(paths: DataFrame, length: int, onward: DataFrame) -> float:
-    """How many rows the join in ``_extend`` would give, counted without running it."""
-    heads = paths.where(F.col("depth") == length).selectExpr("dst AS via", "true AS arrives")
-    ends = heads.union(onward.selectExpr("src", "false"))
-    through = ends.groupBy("via").agg(F.expr("double(count_if(arrives)) * count_if(NOT arrives) AS n"))
-    return through.agg(F.sum("n")).first()[0] or 0.0
+            for _ in range(STEPS_PER_PASS):
+                reached = _step(reached, F.broadcast(edges.selectExpr("src AS via", "dst AS next")))
+            reached, found = materialize_measured(reached, size=F.count("*"), fresh=F.count_if("fresh"))
+            if not found["fresh"]:
+                return shuffle_unless_small(reached.drop("fresh"), found["size"])
+            depth += STEPS_PER_PASS
+
+    known = _Paths(reached.drop("fresh").distinct(), depth)
+    while known.longest:
+        if known.reach == 1 + SEARCH_PASSES * STEPS_PER_PASS:
+            onward = shortcuts(edges)
+        known.extend(onward)
+    return known.so_far().paths
+
+
+def continue_paths(heads: DataFrame, onward: Shortcuts) -> DataFrame:
+    """Each of some paths followed by each shortcut from its end.
+
+    A hub pairs all paths into it with all paths out of it, and many tasks share that product:
+    few shortcuts are broadcast to evenly dealt paths, and many are salted.
+    """
+    heads = heads.selectExpr("src", "dst AS via", "depth AS before")
+    tails = onward.paths.selectExpr("src AS via", "dst", "depth")
+    if onward.size <= BROADCAST_ROWS:
+        tasks = int(heads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        joined = heads.repartition(tasks, "src").join(F.broadcast(tails), "via")
+    else:
+        joined = fan_out_join(heads, tails, "via")
+    return joined.selectExpr("src", "dst", "before + depth AS depth")
+
+
+class _Paths:
+    """All shortest paths of up to ``reach`` steps from some nodes, of which ``longest`` have that many."""
+
+    def __init__(self, paths: DataFrame, reach: int):
+        self._tables: list[DataFrame] = []
+        self._size = 0
+        self._add(paths, reach)
+
+    def so_far(self) -> Shortcuts:
+        paths = shuffle_unless_small(reduce(DataFrame.unionByName, self._tables), self._size)
+        return Shortcuts(paths, self._size, self.reach, complete=not self.longest)
+
+    def extend(self, onward: Shortcuts) -> None:
+        """Continue the longest paths, and store the pairs that no shorter path joins."""
+        both = self.so_far().paths.unionByName(continue_paths(self._heads(), onward))
+        shortest = both.groupBy("src", "dst").agg(F.min("depth").alias("depth"))
+        self._add(shortest.where(F.col("depth") > self.reach), self.reach + onward.reach)
+
+    def continuations(self, onward: Shortcuts) -> float:
+        """How many rows the join in ``extend`` would give, counted without running it."""
+        ends = self._heads().selectExpr("dst AS via", "true AS arrives")
+        ends = ends.union(onward.paths.selectExpr("src", "false"))
+        through = ends.groupBy("via").agg(F.expr("double(count_if(arrives)) * count_if(NOT arrives) AS n"))
+        return through.agg(F.sum("n")).first()[0] or 0.0
+
+    def _heads(self) -> DataFrame:
+        return self._tables[-1].where(F.col("depth") == self.reach)
+
+    def _add(self, paths: DataFrame, reach: int) -> None:
+        if len(self._tables) == MAX_TABLES:
+            self._tables = [materialize(reduce(DataFrame.unionByName, self._tables))]
+        table, found = materialize_measured(paths, size=F.count("*"), longest=F.count_if(F.col("depth") == reach))
+        self._tables.append(table)
+        self._size += found["size"]
+        self.reach, self.longest = reach, found["longest"]
 
 
 def _step(reached: DataFrame, onward: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from keymend.concurrency import run_together
 from keymend.operators.chains import follow_chains
 from keymend.operators.joins import fan_out_join, semi_join, spread_join
+from keymend.operators.reachability import reachable, shortcuts
 from keymend.plans.directory.positions import current_positions, login_key
 from keymend.plans.groups.membership import (
     direct_memberships,
-    group_reach,
     groups,
     hubs,
     nesting_edges,
+    reach_between,
     reach_into,
     user_memberships,
 )
@@ -22,18 +23,24 @@ from keymend.sources.workspace import materialize
 def redundant_memberships(entries: DataFrame) -> DataFrame:
     """Direct memberships that another direct group of the user, ``via_dn``, grants anyway.
 
-    Groups on one cycle do not count for each other, so all rows can be removed at once.
+    Groups on one cycle do not count for each other, so all rows can be removed at once. Ways are
+    sought only between groups that have a user who is in several.
     """
-    reach, direct = run_together(
-        entries.sparkSession, lambda: group_reach(entries), lambda: materialize(user_memberships(entries))
+    nesting, direct = run_together(
+        entries.sparkSession,
+        lambda: shortcuts(nesting_edges(entries)),
+        lambda: materialize(user_memberships(entries)),
     )
+    in_several = direct.groupBy("user_dn").count().where("count > 1")
+    held = materialize(semi_join(direct, in_several, "user_dn").select("group_dn").distinct())
+    reach = reach_between(nesting, held, held)
     step = ["via_dn", "group_dn"]
     nested = reach.where("depth > 1").select("group_dn", "reached_dn").toDF(*step)
     one_way = nested.join(nested.toDF(*reversed(step)), step, "left_anti")
 
     look_up, look_around = _by_shorter_list(direct, reach)
-    above = spread_join(look_up, one_way, "via_dn")
-    beside = spread_join(spread_join(look_around, direct, "user_dn"), one_way, step, "left_semi")
+    above = fan_out_join(look_up, one_way, "via_dn")
+    beside = spread_join(fan_out_join(look_around, direct, "user_dn"), one_way, step, "left_semi")
     return (
         above.unionByName(beside)
         .groupBy("user_dn", "group_dn")
@@ -58,18 +65,36 @@ def paths_into(entries: DataFrame, wanted: Column) -> DataFrame:
 
 
 def removal_impact(entries: DataFrame, doomed: Column) -> DataFrame:
-    """The memberships of other groups that users would lose if the ``doomed`` groups went."""
-    remaining = entries.where(~doomed.eqNullSafe(True))
+    """The memberships of other groups that users would lose if the ``doomed`` groups went.
+
+    Only users at or below a doomed group can lose anything, and only groups above one can be lost,
+    so no other ways are sought.
+    """
+    remaining, going = entries.where(~doomed.eqNullSafe(True)), groups(entries.where(doomed))
+    nesting, nesting_left, direct = run_together(
+        entries.sparkSession,
+        lambda: shortcuts(nesting_edges(entries)),
+        lambda: shortcuts(nesting_edges(remaining)),
+        lambda: materialize(user_memberships(entries)),
+    )
+    below = semi_join(direct, reachable(nesting.reversed(), going).toDF("group_dn"), "group_dn")
+    exposed, above = run_together(
+        entries.sparkSession,
+        lambda: materialize(semi_join(direct, below, "user_dn")),
+        lambda: materialize(reachable(nesting, going).toDF("group_dn").subtract(going)),
+    )
+    held = exposed.select("group_dn").distinct()
     now, afterwards = run_together(
-        entries.sparkSession, lambda: group_reach(entries), lambda: group_reach(remaining)
+        entries.sparkSession,
+        lambda: reach_between(nesting, held, above),
+        lambda: reach_between(nesting_left, held, above),
     )
     pair = ["group_dn", "reached_dn"]
     ways = now.join(afterwards.selectExpr(*pair, "true AS stays"), pair, "left")
-    # Users need to be looked at only for groups that remain and lose at least one way in.
-    at_risk = ways.groupBy("reached_dn").agg(F.expr("count(stays) BETWEEN 1 AND count(*) - 1 AS hit"))
-    ways = materialize(spread_join(ways, at_risk.where("hit"), "reached_dn", "left_semi"))
+    # Users need to be looked at only for groups that lose at least one way in.
+    ways = semi_join(ways, ways.where("stays IS NULL"), "reached_dn")
     return (
-        fan_out_join(user_memberships(entries), ways, "group_dn")
+        fan_out_join(exposed, ways, "group_dn")
         .groupBy("user_dn", F.col("reached_dn").alias("group_dn"))
         .agg(F.min("depth").alias("old_depth"), F.count("stays").alias("ways_left"))
         .where("ways_left = 0")
@@ -121,7 +146,7 @@ def _chains_into(nesting: DataFrame, targets: DataFrame) -> DataFrame:
     distances = reach_into(nesting, targets).withColumnRenamed("group_dn", "parent")
     # A group's next step towards a target is the parent that is closest to it, then first by name.
     steps = (
-        spread_join(nesting.toDF("group_dn", "parent"), distances, "parent")
+        fan_out_join(nesting.toDF("group_dn", "parent"), distances, "parent")
         .where("group_dn <> reached_dn")
         .groupBy("group_dn", "reached_dn")
         .agg(F.expr("min_by(parent, (depth, parent)) AS step"))

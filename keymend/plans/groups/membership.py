@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from keymend.functions.columns import ColumnOrName
 from keymend.functions.dn import is_within
-from keymend.operators.joins import fan_out_join, never_broadcast, spread_join
-from keymend.operators.reachability import ancestors, transitive_closure
+from keymend.operators.joins import fan_out_join, never_broadcast, semi_join, shuffle_unless_small, spread_join
+from keymend.operators.reachability import Shortcuts, ancestors, paths_from, reachable, shortcuts
 from keymend.plans.directory.entries import is_group, is_user
 from keymend.sources.workspace import materialize
 
@@ -55,9 +55,21 @@ def group_reach(entries: DataFrame) -> DataFrame:
 
     Steps are counted from a member, so the group itself is reached at ``depth`` 1.
     """
-    nested = transitive_closure(nesting_edges(entries)).where("src <> dst")
-    itself = groups(entries).selectExpr("group_dn", "group_dn AS reached_dn", "1 AS depth")
-    return itself.union(nested.selectExpr("src", "dst", "depth + 1"))
+    return _as_reach(shortcuts(nesting_edges(entries), bounded=False), groups(entries))
+
+
+def reach_between(nesting: Shortcuts, sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """The rows of ``group_reach`` that lead from a ``group_dn`` of ``sources`` to one of ``targets``.
+
+    Where a hub has kept the shortcuts from being complete, the search starts from the sources
+    only, and enters no group that is not at or below a target.
+    """
+    if not nesting.complete:
+        useful = reachable(nesting.reversed(), targets).toDF("dst")
+        nesting = nesting._replace(paths=materialize(semi_join(nesting.paths, useful, "dst")))
+    found = paths_from(nesting, sources)
+    wanted = semi_join(_as_reach(found, sources), targets.toDF("reached_dn"), "reached_dn")
+    return shuffle_unless_small(materialize(wanted), found.size)
 
 
 def hubs(reach: DataFrame) -> DataFrame:
@@ -75,7 +87,7 @@ def reach_into(nesting: DataFrame, targets: DataFrame) -> DataFrame:
     first_steps = spread_join(downwards, targets.selectExpr("group_dn AS src"), "src", "left_semi")
     nested = ancestors(downwards, first_steps).where("src <> dst")
     itself = targets.selectExpr("group_dn", "group_dn AS reached_dn", "1 AS depth")
-    return itself.union(nested.selectExpr("dst", "src", "depth + 1"))
+    return never_broadcast(itself.union(nested.selectExpr("dst", "src", "depth + 1")))
 
 
 def all_ancestors(entries: DataFrame) -> DataFrame:
@@ -108,6 +120,12 @@ def groups_for_user(entries: DataFrame, base_dn: str, account: str) -> DataFrame
     return _search_from(entries, base_dn, [account], holder=F.lower("account")).select("cn", "AdsPath")
 
 
+def _as_reach(found: Shortcuts, sources: DataFrame) -> DataFrame:
+    itself = sources.selectExpr("group_dn", "group_dn AS reached_dn", "1 AS depth")
+    nested = found.paths.where("src <> dst").selectExpr("src", "dst", "depth + 1")
+    return shuffle_unless_small(itself.union(nested), found.size)
+
+
 def _search_from(entries: DataFrame, base_dn: str, accounts: Sequence[str], holder: Column) -> DataFrame:
     """Each ``holder`` once with each group that it reaches. Users with one holder share a search."""
     named = F.lower("account").isin([account.lower() for account in accounts])

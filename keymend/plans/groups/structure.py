@@ -101,7 +101,7 @@ def _effective_users(direct: DataFrame, reach: DataFrame) -> DataFrame:
     crowds = materialize(in_hubs.groupBy("user_dn", "disabled").agg(digest.alias("crowd")))
     sizes = crowds.groupBy("crowd", "disabled").agg(F.count("*").alias("users"))
     crowd_hubs = spread_join(in_hubs, crowds, "user_dn").select("crowd", "group_dn").distinct()
-    crowd_reach = spread_join(crowd_hubs, reach, "group_dn").select("crowd", "reached_dn").distinct()
+    crowd_reach = fan_out_join(crowd_hubs, reach, "group_dn").select("crowd", "reached_dn").distinct()
 
     others = spread_join(direct, hubs(reach), "group_dn", "left_anti")
     others = spread_join(others, crowds.drop("disabled"), "user_dn", "left")

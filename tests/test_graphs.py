@@ -62,6 +62,16 @@ def test_clusters_are_what_edges_connect(spark, edges):
     assert bag(found) == bag((node, min(all_), len(all_)) for node, all_ in clusters.items())
 
 
+def test_a_search_along_edges_that_are_too_many_to_broadcast(table, monkeypatch):
+    monkeypatch.setattr(reachability, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(reachability, "SEARCH_PASSES", 1)
+    monkeypatch.setattr(reachability, "MAX_TABLES", 3)
+    edges = PATH[:9] + [(9, 2), (1, 3)]
+    rows = table("src int, dst int", edges)
+    expected = [(*pair, depth) for pair, depth in distances(edges).items() if pair[0] == 0]
+    assert bag(reachability.ancestors(rows, rows.where("src = 0"))) == bag(expected)
+
+
 def test_closure_of_a_graph_that_turns_dense(table):
     dice = random.Random(0)
     edges = [(node, dice.randrange(300)) for node in range(300) for _ in range(4)]

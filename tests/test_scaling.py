@@ -1,20 +1,23 @@
 """What the plans do with a key that holds a third of the rows, and what they read."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
-from keymend.operators import joins
+from keymend.operators import joins, reachability
 from keymend.operators.joins import fan_out_join, spread_join
 from keymend.plans.addresses.linking import link_roads
 from keymend.plans.directory.queries import position_directory
 from keymend.plans.groups import membership
-from keymend.plans.groups.queries import group_member_counts, redundant_memberships
+from keymend.plans.groups.queries import group_member_counts, membership_removal_impact, redundant_memberships
 from keymend.plans.ledger.correction import remap_headers
 from keymend.plans.ledger.crosswalk import read_with_mapping
 from keymend.plans.ledger.queries import account_balance_bridge, remap_collisions
 from keymend.plans.ledger.undo import preview_changes
 from keymend.plans.logins.queries import effective_server_access, login_script_legacy
 from keymend.plans.recipes.changing import merged_lines
+from keymend.sources import workspace
 from tests.support import assert_matches_sql, bag, executed_plan, expected_sql, settings
 
 ROWS = 240_000
@@ -103,6 +106,62 @@ def test_a_user_in_very_many_hubs_is_not_paired_with_all_their_groups(spark, ext
     assert bag(redundant_memberships(spark, folder)) == bag([("u", "p0", "team0")])
 
 
+def groups_of(lists):
+    """Directory entries for groups with these members. Members that are no groups are users."""
+    users = {member for members in lists.values() for member in members} - set(lists)
+    groups = [{"dn": dn, "cn": dn, "object_class": ["group"], "members": held} for dn, held in lists.items()]
+    return groups + [{"dn": dn, "object_class": ["user"]} for dn in users]
+
+
+def around_a_hub(size):
+    """The members of a hub that has so many groups inside it and as many above it."""
+    inner = [f"in{n}" for n in range(size)]
+    return dict.fromkeys(inner, []) | {"hub": inner} | {f"out{n}": ["hub"] for n in range(size)}
+
+
+def test_a_large_closure_is_not_broadcast_however_well_it_compresses(spark, table):
+    entries = table("directory_entries", groups_of(around_a_hub(500)))
+    larger = spark.range(10**8).selectExpr("string(id) AS src", "string(id) AS group_dn")
+    closure = reachability.transitive_closure(membership.nesting_edges(entries))
+    assert "Broadcast" not in executed_plan(larger.join(closure, "src"))
+    assert "Broadcast" not in executed_plan(larger.join(membership.group_reach(entries), "group_dn"))
+
+
+@pytest.mark.parametrize("other_edges", [0, joins.BROADCAST_ROWS])
+def test_the_pairs_through_a_hub_are_formed_by_many_tasks(spark, other_edges):
+    spokes = spark.range(1, 3001, numPartitions=1).selectExpr("md5(string(id)) AS inner", "string(id) AS outer")
+    edges = spokes.selectExpr("inner AS src", "'hub' AS dst").union(spokes.selectExpr("'hub'", "outer"))
+    others = spark.range(other_edges).selectExpr("md5('in' || id)", "md5('out' || id)")
+    graph = reachability.shortcuts(edges.union(others))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = reachability.continue_paths(graph.paths, graph)
+        tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("src"), F.max("dst")).collect()
+    assert sum(task[1] for task in tasks) == 3000**2
+    assert max(task[1] for task in tasks) < 3000**2 / 3
+
+
+def test_reviews_of_access_do_not_store_the_pairs_through_a_hub(spark, extracts, monkeypatch):
+    lists = around_a_hub(3000) | {"in0": ["ann", "bo"], "out0": ["hub", "ann"], "x old": ["hub"], "top": ["x old", "bo"]}
+    folder, stored = extracts(directory_entries=groups_of(lists)), []
+    original = workspace.new_folder
+    monkeypatch.setattr(workspace, "new_folder", lambda *given: stored.append(path := original(*given)) or path)
+    assert bag(redundant_memberships(spark, folder)) == bag([("ann", "out0", "in0"), ("bo", "top", "in0")])
+    assert bag(membership_removal_impact(spark, folder)) == bag([("ann", "top", 4)])
+    assert spark.read.schema("depth int").parquet(*stored).count() < 100_000
+
+
+@pytest.mark.parametrize("query", [redundant_memberships, membership_removal_impact])
+def test_reviews_of_a_random_cyclic_directory_without_room_for_its_closure(spark, extracts, monkeypatch, query):
+    monkeypatch.setattr(reachability, "MIN_PATH_BUDGET", 0)
+    monkeypatch.setattr(reachability, "PATHS_PER_EDGE", 2)
+    dice, names = random.Random(1), [f"g{n}{'' if n % 8 else ' old'}" for n in range(50)]
+    lists = {dn: [*dice.sample(names, dice.randrange(4)), f"u{dice.randrange(30)}"] for dn in names}
+    folder = extracts(directory_entries=groups_of(lists))
+    result = query(spark, folder).toArrow()
+    assert result.num_rows > 0
+    assert_matches_sql(result, folder, expected_sql(query))
+
+
 @pytest.mark.parametrize(
     "query", [group_member_counts, redundant_memberships, effective_server_access, position_directory]
 )
@@ -113,6 +172,15 @@ def test_results_do_not_depend_on_what_counts_as_a_hub(spark, odd_folder, monkey
     assert_matches_sql(query(spark, odd_folder), odd_folder, expected_sql(query))
 
 
+def test_the_position_view_joins_a_shared_login_in_many_tasks(spark, extracts):
+    shared = {"object_class": ["user"], "object_category": "person", "account": "kiosk", "surname": "Doe"}
+    shared |= {"title": "Clerk", "mail": "kiosk@example.org", "last_logon": "0"}
+    people = [shared | {"dn": f"CN={n},DC=example,DC=org"} for n in range(600)]
+    folder = extracts(directory_entries=people, positions=[("KIOSK",)] * 100)
+    with settings(spark, MINIATURE):
+        assert largest_share(position_directory(spark, folder)) < 0.1
+
+
 def test_headers_are_remapped_in_one_scan_without_a_shuffle(spark, sample_folder):
     plan = executed_plan(remap_headers(*read_with_mapping(spark, sample_folder, "ledger_headers")))
     assert plan.count("FileScan") == 1 and "hashpartitioning" not in plan
