@@ -1,9 +1,10 @@
 """Matching addresses with a model learned from the links that clerks have verified.
 
-Candidates are the map addresses within a few edits of a local address's loose form. Each pair is
-summed up by a handful of yes-or-no comparisons, and a logistic regression on those gives the
-chance that the pair is right. The comparisons allow few distinct patterns, so Spark reduces any
-number of labelled pairs to one small table of counts, from which the weights follow directly.
+Candidates are the map addresses within a few edits of a local address's loose form, and the one
+that it is linked to already, if that is as close. Each pair is summed up by a handful of yes-or-no
+comparisons, and a logistic regression on those gives the chance that the pair is right. The
+comparisons allow few distinct patterns, so Spark reduces any number of labelled pairs to one small
+table of counts, from which the weights follow directly.
 """
 
 import logging
@@ -104,6 +105,12 @@ def _compare(addresses: DataFrame, gis: DataFrame) -> DataFrame:
     """Each address with each of its candidates, and the outcome of every comparison."""
     addresses = addresses.where("form IS NOT NULL").withColumn("house", house_number("form"))
     by_form = spread_join(addresses, _candidates_by_form(addresses, gis), "form")
+    # Of map addresses with one form the first stands for all, so a link to another is added.
+    linked = gis.select(
+        F.col("object_id").alias("gis_object_id"), loose_form("address").alias("match"), unit("address").alias("map_unit")
+    )
+    by_link = spread_join(by_form.where("object_id <> gis_object_id").drop("map_unit"), linked, ["gis_object_id", "match"])
+    by_form = by_form.unionByName(by_link.withColumn("object_id", F.col("gis_object_id")))
     by_key = addresses.where("exact_id IS NOT NULL").withColumn("object_id", F.col("exact_id"))
     pairs = by_form.where("NOT object_id <=> exact_id").unionByName(by_key, allowMissingColumns=True)
     outcomes = [f"({test}) <=> true AS {name}" for name, (test, _) in _COMPARISONS.items()]
@@ -126,12 +133,13 @@ def _candidates_by_form(addresses: DataFrame, gis: DataFrame) -> DataFrame:
     near = near_matches(forms.where("point IS NULL"), known, "form", MAX_EDITS, within="house")
     near = spread_join(near, known.selectExpr("form AS match", "point"), "match").selectExpr(
         "form",
+        "match",
         "point.*",
         "distance",
         "min(distance) OVER (PARTITION BY form) AS nearest",
         "sort_array(split(form, '')) = sort_array(split(match, '')) AS swapped",
     )
-    return near.unionByName(known.select("form", "point.*"), allowMissingColumns=True)
+    return near.unionByName(known.selectExpr("form", "form AS match", "point.*"), allowMissingColumns=True)
 
 
 def _fit(labelled_pairs: DataFrame) -> dict[str, float]:

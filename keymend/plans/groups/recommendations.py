@@ -1,10 +1,8 @@
 """Recommending the groups that a user is probably missing.
 
-The model is a table of rules: of the holders of one group, this share also hold another. Counting
-every pair of a user's groups would be quadratic for accounts that are in thousands. Instead each
-user joins a fixed number of min-hash cohorts, each named after one of their groups, and all their
-memberships are counted there (Das, Datar, Garg and Rajaram, WWW 2007). For the usual handful of
-groups that covers practically every pair; for any number the work is linear.
+The model is a table of rules: of the holders of one group, this share also hold another. It is
+counted over every pair of every user's groups, and a group's score for a user is the confidence of
+the best rule that leads to it. Users with the same groups are one *profile* and are worked on once.
 """
 
 import logging
@@ -13,21 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keymend.operators.joins import spread_join
+from keymend.operators.joins import fan_out_join, never_broadcast, spread_join
+from keymend.operators.ordering import number_rows
 from keymend.plans.groups.membership import user_memberships
-from keymend.sources.workspace import materialize_measured
+from keymend.sources.workspace import materialize, materialize_measured
 
 logger = logging.getLogger(__name__)
 
-COHORTS_PER_USER = 16
-# A rule that holds for fewer of a group's users than this is noise.
-MIN_CONFIDENCE = 0.02
 # Rules of tiny groups are discounted as if this many further users did not follow them.
 SHRINKAGE = 2
 
-# The model works on 64-bit hashes, a tenth of the size of the names.
-_IDS = "xxhash64(user_dn) AS user_id", "xxhash64(group_dn) AS group_id"
-
 
 @dataclass(frozen=True)
 class Recommendations:
@@ -39,24 +32,23 @@ class Recommendations:
 
 
 def recommend_groups(entries: DataFrame, per_user: int = 5, hold_out: bool = True) -> Recommendations:
-    """Rank the ``per_user`` likeliest further groups of each user.
+    """Rank the ``per_user`` likeliest further groups of each user; ties go to the first name.
 
     With ``hold_out``, one membership of each user with three or more is hidden from the model,
     which is then measured by how many of these it recommends.
     """
-    held, split = materialize_measured(
-        _split(user_memberships(entries), hold_out).selectExpr("*", *_IDS),
-        held_out=F.count_if("hidden"),
-    )
-    # Spark keeps only each task's best rows ahead of this window, so no user's list is gathered.
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "group_id")
-    ranked = _candidates(held).withColumn("rank", F.row_number().over(best_first))
+    held, split = materialize_measured(_split(user_memberships(entries), hold_out), held_out=F.count_if("hidden"))
+    training = held.where("NOT hidden")
+    # A 128-bit digest identifies a set of groups without gathering it.
+    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "group_dn")) for seed in range(2)])
+    users = materialize(training.groupBy("user_dn").agg(digest.alias("profile"), F.count("*").alias("groups")))
+    examples = users.groupBy("profile", "groups").agg(F.min("user_dn").alias("user_dn"), F.count("*").alias("users"))
+    profiles = materialize(spread_join(training, examples, "user_dn").drop("user_dn", "hidden"))
+
+    ranked = spread_join(users, _best_groups(profiles, _rules(profiles), per_user), "profile")
     ranked, outcome = materialize_measured(
-        ranked.where(F.col("rank") <= per_user), found=F.count_if("hidden")
+        ranked.join(held.where("hidden"), ["user_dn", "group_dn"], "left"), found=F.count("hidden")
     )
-    for kind in ("user", "group"):
-        names = held.select(f"{kind}_id", f"{kind}_dn").distinct()
-        ranked = spread_join(ranked, names, f"{kind}_id")
     if split["held_out"]:
         share = outcome["found"] / split["held_out"]
         logger.info("%.1f%% of %d held-out memberships were found", 100 * share, split["held_out"])
@@ -74,38 +66,31 @@ def _split(held: DataFrame, hold_out: bool) -> DataFrame:
     )
 
 
-def _candidates(held: DataFrame) -> DataFrame:
-    """Each group that a user is not known to hold, with the summed confidence of the rules for it."""
-    pair = ["user_id", "group_id"]
-    training = held.where("NOT hidden").select(pair)
-    votes = spread_join(training.toDF("user_id", "given"), _rules(training), "given").drop("given")
-    return (
-        votes.unionByName(held.select(*pair, "hidden"), allowMissingColumns=True)
-        .groupBy(pair)
-        .agg(F.sum("confidence").cast("double").alias("score"), F.min("hidden").alias("hidden"))
-        .where("score IS NOT NULL AND hidden IS NOT FALSE")
+def _rules(profiles: DataFrame) -> DataFrame:
+    """The ``confidence`` that a holder of the ``given`` group also holds ``group_dn``, and its ``place``."""
+    given = profiles.selectExpr("profile", "group_dn AS given", "users")
+    together = (
+        fan_out_join(given, profiles.select("profile", "group_dn"), "profile")
+        .where("given <> group_dn")
+        .groupBy("given", "group_dn")
+        .agg(F.sum("users").alias("both"))
     )
+    placed = number_rows(together, "given", [F.desc("both"), "group_dn"], "place")
+    holders = given.groupBy("given").agg(F.sum("users").alias("holders"))
+    confidence = F.col("both") / (F.col("holders") + SHRINKAGE)
+    return spread_join(placed, holders, "given").select("given", "place", "group_dn", confidence.alias("confidence"))
 
 
-def _rules(held: DataFrame) -> DataFrame:
-    """The ``confidence`` that a holder of the ``given`` group also holds ``group_id``."""
-    picks = [
-        f"min_by(group_id, xxhash64({seed}, user_id, group_id))" for seed in range(COHORTS_PER_USER)
-    ]
-    cohorts = held.groupBy("user_id").agg(
-        F.expr(f"explode(array_distinct(array({', '.join(picks)}))) AS given")
-    )
-    together = (
-        spread_join(held, cohorts, "user_id")
-        .where("given <> group_id")
-        .groupBy("given", "group_id")
-        .agg(F.count("*").alias("both"))
-    )
-    holders = held.groupBy(F.col("group_id").alias("given")).agg(F.count("*").alias("holders"))
-    # Decimals add up to the same score in any order, which keeps the ranking repeatable.
-    confidence = (F.col("both") / (F.col("holders") + SHRINKAGE)).cast("decimal(7,6)")
-    return (
-        spread_join(together, holders, "given")
-        .select("given", "group_id", confidence.alias("confidence"))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
-    )
+def _best_groups(profiles: DataFrame, rules: DataFrame, per_user: int) -> DataFrame:
+    """Each profile's best groups that it does not hold.
+
+    A profile can hold no more of a group's best rules than it has other groups. Reading that many
+    beyond ``per_user`` is therefore exact, and the users of an all-staff group never meet all its rules.
+    """
+    places = F.explode(F.sequence(F.lit(1), F.col("groups") - 1 + per_user)).alias("place")
+    asked = never_broadcast(profiles.select("profile", F.col("group_dn").alias("given"), places))
+    scored = spread_join(asked, rules, ["given", "place"]).groupBy("profile", "group_dn")
+    new = scored.agg(F.max("confidence").alias("score")).join(profiles, ["profile", "group_dn"], "left_anti")
+    # Spark keeps only each task's best rows ahead of this window, so no profile's list is gathered.
+    best_first = Window.partitionBy("profile").orderBy(F.desc("score"), "group_dn")
+    return new.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= per_user)

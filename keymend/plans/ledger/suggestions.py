@@ -37,6 +37,10 @@ def suggest_targets(account_map: DataFrame, lines: DataFrame) -> DataFrame:
     ``lift`` is how many times more often the two share documents than expected, and ``evidence``
     the log-likelihood ratio of that excess. Among thousands of accounts, chance alone reaches an
     evidence of about 7. ``listed`` says whether the crosswalk offers this very pair.
+
+    ``basis`` is ``documents`` where shared documents speak for the target. It is ``tie`` where several
+    targets are equally likely, such as two listed ones without any lines, and ``none`` where there
+    is no candidate; neither of these has a suggestion.
     """
     unresolved = open_accounts(account_map)
     entries = account_map.where("NOT new_index <=> old_index").withColumnRenamed(
@@ -52,9 +56,17 @@ def suggest_targets(account_map: DataFrame, lines: DataFrame) -> DataFrame:
     odds = f"evidence + {LISTED_HEAD_START} * int(listed) + {NAMED_HEAD_START} * int(named)"
     shown = "suggested_index, listed, shared_documents, lift, evidence"
     best = candidates.groupBy("old_index").agg(
-        F.expr(f"max_by(({shown}), ({odds}, -suggested_index)) AS best")
+        F.expr(f"max_by(({shown}), ({odds}, -suggested_index)) AS best"),
+        F.expr(f"max_by(suggested_index, ({odds}, suggested_index)) AS equally_good"),
+    )
+    basis = """CASE WHEN best IS NULL THEN 'none'
+                    WHEN best.suggested_index <> equally_good THEN 'tie' ELSE 'documents' END"""
+    return (
+        unresolved.join(best, "old_index", "left")
+        .withColumn("basis", F.expr(basis))
+        .withColumn("best", F.expr("if(basis = 'documents', best, NULL)"))
+        .select("old_index", "problem", "basis", "best.*")
     )
-    return unresolved.join(best, "old_index", "left").select("old_index", "problem", "best.*")
 
 
 def _affinities(lines: DataFrame, mapping: DataFrame, unresolved: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from keymend.plans.addresses.expected_sql import WITH_KEYS
 from keymend.plans.addresses.match_model import match_addresses
 from keymend.plans.groups.expected_sql import WITH_MEMBERSHIPS
-from keymend.plans.groups.recommendations import recommend_groups
+from keymend.plans.groups.recommendations import SHRINKAGE, recommend_groups
 from keymend.plans.groups.roles import mine_roles
 from keymend.plans.ledger.expected_sql import WITH_MAPPING
 from keymend.plans.ledger.queries import crosswalk_suggestions, ledger_miscoding_review
@@ -68,6 +68,13 @@ def test_addresses_are_matched_sensibly_without_labels(table):
     assert dict(matches.select("address_id", "object_id").dropna().collect()) == {1: 1, 2: 2}
 
 
+def test_a_stored_link_to_a_duplicate_map_address_can_win(table):
+    gis = table("gis_addresses", [(1, "", "12 Ea Road"), (2, "", "12 Ea Road"), (3, "", "99 Far Lane")])
+    civic = [(key, "12", "", "EA RAOD", link) for key, link in enumerate([None, 2, 3], 1)]
+    matches = match_addresses(table("civic_addresses", civic), gis).predictions
+    assert dict(matches.select("address_id", "object_id").collect()) == {1: 1, 2: 2, 3: 1}
+
+
 def test_roles(spark, folder, tmp_path):
     held = direct_groups(folder)
     roles = mine_roles(read_extract(spark, folder, "directory_entries"), str(tmp_path))
@@ -126,6 +133,24 @@ def test_recommendations(spark, folder):
     assert bag(recommend_groups(entries.repartition(3)).ranked) == bag(result.ranked)
 
 
+def test_recommendations_equal_a_ranking_of_all_groups_by_all_rules(table):
+    dice, teams = random.Random(0), [f"team{n}" for n in range(150)]
+    held = {f"u{n}": {"staff", *dice.sample(teams, n % 5)} for n in range(200)} | {"admin": {"staff", *teams[:120]}}
+    holders = {group: {user for user in held if group in held[user]} for group in ["staff", *teams]}
+    entries = [{"dn": user, "object_class": ["user"]} for user in held]
+    entries += [{"dn": group, "object_class": ["group"], "members": list(users)} for group, users in holders.items()]
+
+    def score(user, group):
+        return max(len(holders[own] & holders[group]) / (len(holders[own]) + SHRINKAGE) for own in held[user])
+
+    expected = []
+    for user in held:
+        best = sorted((-score(user, group), group) for group in set(holders) - held[user])[:7]
+        expected += [(user, rank, group, -negated) for rank, (negated, group) in enumerate(best, 1)]
+    result = recommend_groups(table("directory_entries", entries), per_user=7, hold_out=False)
+    assert bag(result.ranked) == bag(expected)
+
+
 def test_a_wrong_crosswalk_entry_tops_the_misfits(spark, extracts):
     dice = random.Random(0)
     habits = {"fuel diesel": (40, 90, [1, 2, 10]), "salary overtime": (4000, 91, [3, 4, 20])}
@@ -165,6 +190,15 @@ def test_blanked_crosswalk_targets_are_suggested_again(spark, large_folder):
     assert len(hidden) >= 20 and len(right) >= 0.7 * len(hidden)
 
 
+def test_a_guess_is_not_shown_as_a_suggestion(table):
+    entries = [(1, 10), (1, 11), (2, 20), (2, 21), (3, None)]
+    documents = [(2, 21)] * 5 + [(7, 8)] * 20
+    lines = [(2 * doc + n, doc, account) for doc, accounts in enumerate(documents) for n, account in enumerate(accounts)]
+    found = suggest_targets(table("old_index bigint, new_index bigint", entries), table("ledger_lines", lines))
+    shown = found.select("old_index", "basis", "suggested_index", "shared_documents")
+    assert bag(shown) == bag([(1, "tie", None, None), (2, "documents", 21, 5), (3, "none", None, None)])
+
+
 def test_each_open_account_gets_one_suggestion_row(spark, odd_folder):
     suggestions = crosswalk_suggestions(spark, odd_folder)
     assert bag(suggestions.select("old_index", "problem")) == bag([(7, "conflict"), (8, "incomplete")])
