@@ -1,4 +1,7 @@
-"""The command line. Every command can be repeated after a stop and then finishes its work."""
+"""The command line. Every command can be repeated after a stop and then finishes its work.
+
+An output that was made from other inputs or parameters is refused.
+"""
 
 import argparse
 import inspect
@@ -12,19 +15,21 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from keymend.plans.addresses.linking import link_with_map_server
-from keymend.plans.directory.entries import BASE_DN
+from keymend.plans.directory.entries import BASE_DN, MAIL_DOMAIN
+from keymend.plans.directory.views import define_people_view, define_position_view
 from keymend.plans.groups.membership import groups_for_users
 from keymend.plans.ledger.correction import LedgerLocations, correct_ledger
 from keymend.plans.ledger.crosswalk import load_crosswalk, read_typed_crosswalk
 from keymend.plans.ledger.undo import restore
 from keymend.plans.logins.catalog import SYSTEM_DATABASES
 from keymend.plans.logins.database_users import relink_orphans
+from keymend.plans.logins.moving import migrate
 from keymend.plans.logins.scripts import export_scripts
 from keymend.registry import Query, all_queries
 from keymend.session import build_session
+from keymend.sources.jobs import Job
 from keymend.sources.remote import Remote
 from keymend.sources.schemas import SCHEMAS
-from keymend.sources.snapshots import ensure_snapshot, is_published, require_apart, write_snapshot
 from keymend.sources.tables import read_table
 from keymend.sources.workspace import temporary_tables
 from keymend.streaming.runner import Target
@@ -41,7 +46,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.parameters = _parameters(args.query, args.set)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("keymend").setLevel(logging.INFO)
-    spark = build_session(f"keymend {args.command}")
+    # Views outlive the command only in a metastore: the configured one, or else one in the working folder.
+    settings = {"spark.sql.catalogImplementation": "hive"} if args.command == "publish-views" else {}
+    spark = build_session(f"keymend {args.command}", settings=settings)
     try:
         with temporary_tables(spark):
             args.action(spark, args)
@@ -54,10 +61,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Name and describe every query.")
 
-    def command(name: str, action, *required: str) -> argparse.ArgumentParser:
+    def command(name: str, action, *required: str, writes: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
-        for option in (*required, "output"):
+        for option in (*required, "output") if writes else required:
             added.add_argument(f"--{option}", required=True)
         return added
 
@@ -87,23 +94,32 @@ def _parser() -> argparse.ArgumentParser:
 
     relink = command("relink-users", _relink_users, "users", "catalog")
     relink.add_argument("--skip", nargs="*", default=SYSTEM_DATABASES, metavar="DATABASE")
+
+    command("migrate-servers", _migrate_servers, "servers", "catalog", "users")
+
+    views = command("publish-views", _publish_views, "entries", "positions", writes=False)
+    for view in ("--people-view", "--position-view"):
+        views.add_argument(view, required=True, type=_qualified_name, metavar="DATABASE.NAME")
+    views.add_argument("--base", default=BASE_DN)
+    views.add_argument("--mail-domain", default=MAIL_DOMAIN)
     return parser
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query over a folder of extracts and publish its result or, for a job, all its tables."""
-    require_apart(spark, args.output, [f"{args.extracts}/"])
     if _takes(args.query, "output"):
         args.query(spark, args.extracts, output=args.output, **args.parameters)
-    elif not is_published(spark, args.output):
-        write_snapshot(args.query(spark, args.extracts, **args.parameters), args.output)
+        return
+    job = Job(spark, args.query.__name__, args.output, [f"{args.extracts}/"], parameters=args.parameters)
+    if not job.is_done():
+        job.publish(args.query(spark, args.extracts, **args.parameters))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a stream over a folder of extracts."""
     result = all_queries()[args.query](spark, args.extracts, Target(args.output, args.every))
     if args.snapshot:
-        ensure_snapshot(result, args.snapshot)
+        Job(spark, args.query, args.snapshot, [f"{args.extracts}/"]).publish(result)
 
 
 def _correct_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,9 +148,10 @@ def _link(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _user_groups(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the direct and nested groups of some or all users."""
-    require_apart(spark, args.output, [args.entries])
+    parameters = {"base": args.base, "accounts": args.account}
+    job = Job(spark, "user_groups", args.output, [args.entries], parameters=parameters)
     entries = read_table(spark, args.entries, SCHEMAS["directory_entries"])
-    ensure_snapshot(groups_for_users(entries, args.base, args.account), args.output)
+    job.publish(groups_for_users(entries, args.base, args.account))
 
 
 def _export_logins(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,6 +164,23 @@ def _relink_users(spark: SparkSession, args: argparse.Namespace) -> None:
     relink_orphans(spark, args.users, args.catalog, args.output, args.skip)
 
 
+def _migrate_servers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move every server's logins and database users to its target server."""
+    migrate(spark, args.servers, args.catalog, args.users, args.output)
+
+
+def _publish_views(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Define or replace the people view and the position view in the catalog."""
+    define_people_view(spark, args.entries, args.base, args.mail_domain, args.people_view)
+    define_position_view(spark, args.positions, args.people_view, args.position_view)
+
+
+def _qualified_name(name: str) -> str:
+    if "." not in name:
+        raise argparse.ArgumentTypeError(f"{name} names no database, so the view would end with the command")
+    return name
+
+
 def _batch_query(name: str) -> Query:
     queries = {name: query for name, query in all_queries().items() if not _takes(query, "target")}
     if name not in queries:
@@ -180,6 +214,10 @@ def _parameters(query: Query, settings: Sequence[str]) -> dict[str, Any]:
 def _parse(text: str, kind: Any) -> Any:
     if kind in (Sequence[str], Sequence[str] | None):
         return text.split(",")
+    if kind is bool:
+        if text.lower() not in ("true", "false"):
+            raise ValueError(f"{text} is neither true nor false")
+        return text.lower() == "true"
     return {int: int, float: float, date: date.fromisoformat}.get(kind, str)(text)
 
 

@@ -15,7 +15,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     A short action then uses the cores that a long one leaves idle. Each inherits the caller's
     job group, and all are waited for before the first failure is raised.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions

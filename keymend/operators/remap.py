@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from keymend.functions.columns import Names, as_names
 from keymend.functions.numbers import cast_or_fail, strict_sum
 from keymend.operators.joins import mark_not_in, spread_join
+from keymend.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -72,11 +73,12 @@ def find_collisions(rows: DataFrame, mapping: DataFrame, rule: MergeRule) -> Dat
 def merge_collisions(rows: DataFrame, mapping: DataFrame, rule: MergeRule) -> DataFrame:
     """Remap the key and collapse the rows that collide, keeping every group's total.
 
-    Rows on keys that the mapping does not mention are never shuffled. The others are combined
-    within each task first, so a huge group costs one row for each task and key.
+    The input is scanned twice. Rows on keys that the mapping does not mention pass straight through
+    one scan. The other stores the rest, which are combined within each task before their shuffle,
+    so a huge group costs one row for each task and key.
     """
     routed = with_destination(rows, mapping, rule)
-    candidates = routed.where("_may_merge")
+    candidates = materialize(routed.where("_may_merge"))
     place = [rule.group, "_destination"]
 
     carried = [name for name in rows.columns if name not in (rule.group, rule.key, rule.amount)]

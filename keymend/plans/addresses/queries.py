@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keymend.plans.addresses import audit, fuzzy, linking, match_model
-from keymend.sources.snapshots import ensure_snapshot, output_folder
+from keymend.sources.jobs import Job
 from keymend.sources.tables import read_extract, read_extracts
 
 _BOTH = "civic_addresses", "gis_addresses"
@@ -11,14 +11,15 @@ _BOTH = "civic_addresses", "gis_addresses"
 
 def link_roads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the map addresses with the row ids of their roads."""
-    linked = linking.link_roads(*read_extracts(spark, folder, "gis_addresses", "roads"))
-    return ensure_snapshot(linked, output_folder(spark, folder, output))
+    tables = "gis_addresses", "roads"
+    job = Job.on_extracts(spark, "link_roads", folder, output, tables)
+    return job.publish(linking.link_roads(*read_extracts(spark, folder, *tables)))
 
 
 def link_addresses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the local addresses with the object ids of their map addresses."""
     linked = linking.link_addresses(*read_extracts(spark, folder, *_BOTH))
-    return ensure_snapshot(linked, output_folder(spark, folder, output)).drop("verified_object_id")
+    return Job.on_extracts(spark, "link_addresses", folder, output, _BOTH).publish(linked).drop("verified_object_id")
 
 
 def link_addresses_standardized(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,8 +13,6 @@ from keymend.functions.times import filetime_to_timestamp
 from keymend.operators.ordering import top
 from keymend.plans.directory.entries import is_person, is_user
 
-PEOPLE_VIEW = "directory_users"
-
 
 class Listing:
     """The rules by which an entry is listed in the people view, each named for what fails it."""
@@ -96,14 +94,6 @@ def directory_users(
     )
 
 
-def define_people_view(
-    entries: DataFrame, base_dn: str, mail_domain: str, name: str = PEOPLE_VIEW
-) -> DataFrame:
-    """Define or replace the people view under a name that SQL and other views can read."""
-    directory_users(entries, base_dn, mail_domain).createOrReplaceTempView(name)
-    return entries.sparkSession.table(name)
-
-
 def exclusions(entries: DataFrame, base_dn: str, mail_domain: str) -> DataFrame:
     """Every entry that the people view leaves out, with the first rule that it fails."""
     reason = Listing(base_dn, mail_domain).first_failure()

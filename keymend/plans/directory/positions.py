@@ -4,16 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymend.functions.columns import ColumnOrName
-from keymend.functions.dn import dn_parent
 from keymend.functions.text import fold, non_empty
-from keymend.operators.joins import fan_out_join, spread_join
+from keymend.operators.joins import spread_join
 from keymend.operators.mutate import update_from
 from keymend.operators.ordering import to_periods
-from keymend.plans.directory.people import PEOPLE_VIEW, Listing
+from keymend.plans.directory.people import Listing
 from keymend.sources.workspace import materialize
 
-POSITION_VIEW = "position_directory"
-
 
 def login_key(name: ColumnOrName) -> Column:
     """The form in which logins and accounts compare, as ``login``; null if the name is blank."""
@@ -31,39 +28,6 @@ def current_positions(positions: DataFrame) -> DataFrame:
     return employed.groupBy("emp_no").agg(latest).select("emp_no", "latest.*")
 
 
-def position_directory(positions: DataFrame, people: DataFrame) -> DataFrame:
-    """Each positions row with each person of the people view who has its login."""
-    held = fan_out_join(
-        positions.withColumn("login", fold("login_name")),
-        people.withColumn("login", fold("Account")),
-        "login",
-    )
-    return held.select(
-        F.col("login_name").alias("LoginName"),
-        F.col("emp_no").alias("EmpNo"),
-        "HomeDir",
-        "createTimeStamp",
-        "OrgUnit",
-        dn_parent("Manager").alias("ReportsToOU"),
-        F.col("position_code").alias("PositionCode"),
-        F.col("position_desc").alias("PositionDesc"),
-        F.col("job_code").alias("JobCode"),
-        F.col("locn").alias("Locn"),
-        F.col("locn_desc").alias("LocnDesc"),
-        F.col("reports_to_position").alias("ReportsToPosition"),
-        F.col("reports_to_position_desc").alias("ReportsToPositionDesc"),
-    )
-
-
-def define_position_view(
-    positions: DataFrame, people_view: str = PEOPLE_VIEW, name: str = POSITION_VIEW
-) -> DataFrame:
-    """Define or replace the position view on top of the named people view."""
-    spark = positions.sparkSession
-    position_directory(positions, spark.table(people_view)).createOrReplaceTempView(name)
-    return spark.table(name)
-
-
 def update_entries(entries: DataFrame, positions: DataFrame) -> DataFrame:
     """Set each entry's title and office from its latest positions row; adds ``matched``."""
     return update_from(

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from keymend.functions.predicates import attr_like, attr_present
-from keymend.plans.directory import hierarchy, hygiene, people, positions
+from keymend.plans.directory import hierarchy, hygiene, people, positions, views
 from keymend.plans.directory.entries import (
     BASE_DN,
     MAIL_DOMAIN,
@@ -14,8 +14,8 @@ from keymend.plans.directory.entries import (
     is_user,
     search_many,
 )
-from keymend.sources.snapshots import ensure_snapshot, output_folder
-from keymend.sources.tables import read_extract, read_extracts
+from keymend.sources.jobs import Job
+from keymend.sources.tables import name_extract, read_extract, read_extracts
 
 REPORTING_DAY = date(2025, 1, 1)
 DORMANT_AFTER_DAYS = 90
@@ -27,7 +27,7 @@ def directory_users(
     spark: SparkSession, folder: str, base_dn: str = BASE_DN, mail_domain: str = MAIL_DOMAIN
 ) -> DataFrame:
     """Define the people view and return its rows."""
-    return people.define_people_view(read_extract(spark, folder, _ENTRIES), base_dn, mail_domain)
+    return views.define_people_view(spark, name_extract(spark, folder, _ENTRIES), base_dn, mail_domain)
 
 
 def directory_users_capped(
@@ -99,7 +99,7 @@ def position_directory(
 ) -> DataFrame:
     """Define the position view over the people view and return its rows."""
     directory_users(spark, folder, base_dn, mail_domain)
-    return positions.define_position_view(read_extract(spark, folder, "positions"))
+    return views.define_position_view(spark, name_extract(spark, folder, "positions"))
 
 
 def position_directory_gaps(
@@ -112,9 +112,9 @@ def position_directory_gaps(
 
 def directory_update_from_positions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the directory with titles and offices taken from the personnel feed."""
+    job = Job.on_extracts(spark, "directory_update_from_positions", folder, output, [_ENTRIES, "positions"])
     updated = positions.update_entries(*read_extracts(spark, folder, _ENTRIES, "positions"))
-    published = ensure_snapshot(updated, output_folder(spark, folder, output))
-    return published.select("dn", "title", "office", "matched")
+    return job.publish(updated).select("dn", "title", "office", "matched")
 
 
 def position_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from keymend.functions.predicates import attr_like
 from keymend.plans.directory.entries import BASE_DN
 from keymend.plans.groups import access, membership, recommendations, roles, structure
-from keymend.sources.snapshots import output_folder
+from keymend.sources.jobs import Job
 from keymend.sources.tables import read_extract, read_extracts
 
 _ENTRIES = "directory_entries"
@@ -82,13 +82,16 @@ def peer_access_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def access_role_mining(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish a learned role for each user and the groups that each role grants."""
-    entries = read_extract(spark, folder, _ENTRIES)
-    return roles.mine_roles(entries, output_folder(spark, folder, output)).assignments
+    job = Job.on_extracts(spark, "access_role_mining", folder, output, [_ENTRIES])
+    return roles.mine_roles(read_extract(spark, folder, _ENTRIES), job.begin()).assignments
+
 
+def group_recommendations(spark: SparkSession, folder: str, per_user: int = 5, hold_out: bool = True) -> DataFrame:
+    """The groups that each user is most probably missing.
 
-def group_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """The five groups that each user is most probably missing."""
-    return recommendations.recommend_groups(read_extract(spark, folder, _ENTRIES)).ranked
+    ``hold_out`` hides memberships in order to measure the model; turn it off for advice to act on.
+    """
+    return recommendations.recommend_groups(read_extract(spark, folder, _ENTRIES), per_user, hold_out).ranked
 
 
 def _named(patterns: Sequence[str]) -> Column:

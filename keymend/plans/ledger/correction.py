@@ -7,13 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keymend.concurrency import run_together
 from keymend.operators.joins import broadcast_if_small
 from keymend.operators.remap import MergeRule, merge_collisions, remap
 from keymend.plans.ledger.crosswalk import applied_crosswalk, load_mapping, resolve_chains, with_defect
 from keymend.session import apply_defaults
+from keymend.sources.jobs import Job
 from keymend.sources.schemas import SCHEMAS
-from keymend.sources.snapshots import Check, ensure_snapshot, require_apart
+from keymend.sources.snapshots import publish_together
 from keymend.sources.tables import extract_path, read_table
 
 HEADER_ACCOUNTS = ("debit_index", "credit_index", "overhead_index")
@@ -21,7 +21,7 @@ LINE_MERGE = MergeRule(group="doc_id", key="account_index", amount="amount", ide
 
 
 class LedgerCheckError(RuntimeError):
-    """A corrected table does not add up to the original, so it was not published."""
+    """A corrected table does not add up to the original, so nothing was published."""
 
 
 @dataclass(frozen=True)
@@ -63,38 +63,34 @@ def remap_lines(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     return merge_collisions(lines, mapping, LINE_MERGE)
 
 
-def correct_ledger(spark: SparkSession, inputs: LedgerLocations, output: str) -> CorrectedLedger:
+def correct_ledger(spark: SparkSession, inputs: LedgerLocations, output: str | None) -> CorrectedLedger:
     """Publish the three corrected tables, and the unusable crosswalk rows, under ``output``.
 
-    Each table is checked against its original before it is published. After a stop, the same
-    call finishes what is missing, with the crosswalk as the first attempt found it.
+    All are checked against their originals before any is published, and the folder is marked
+    complete last. After a stop, the same call finishes, with the crosswalk as the first attempt
+    found it.
     """
     apply_defaults(spark)
-    require_apart(spark, output, astuple(inputs))
+    crosswalk_location, *ledger_locations = astuple(inputs)
+    folder = Job(spark, "ledger_remap", output, ledger_locations, [crosswalk_location]).begin()
     account_map, headers, lines, assets = (
         read_table(spark, getattr(inputs, table.name), SCHEMAS[table.name])
         for table in fields(inputs)
     )
-
-    def publish(name: str, rows: DataFrame, check: Check | None = None) -> DataFrame:
-        return ensure_snapshot(rows, extract_path(output, name), check)
-
     account_map = applied_crosswalk(account_map, output)
     mapping = load_mapping(account_map)
-    published = run_together(
-        spark,
-        lambda: publish(
-            "ledger_headers", remap_headers(headers, mapping), partial(check_row_count, headers)
-        ),
-        lambda: publish(
-            "ledger_lines", remap_lines(lines, mapping), partial(check_document_totals, lines)
-        ),
-        lambda: publish(
-            "asset_lines", remap_accounts(assets, mapping), partial(check_row_count, assets)
-        ),
-        lambda: publish("quarantine", with_defect(account_map).where("reason IS NOT NULL")),
-    )
-    return CorrectedLedger(*published)
+    tables = {
+        "ledger_headers": remap_headers(headers, mapping),
+        "ledger_lines": remap_lines(lines, mapping),
+        "asset_lines": remap_accounts(assets, mapping),
+        "quarantine": with_defect(account_map).where("reason IS NOT NULL"),
+    }
+    checks = {
+        "ledger_headers": partial(check_row_count, headers),
+        "ledger_lines": partial(check_document_totals, lines),
+        "asset_lines": partial(check_row_count, assets),
+    }
+    return CorrectedLedger(*publish_together(spark, tables, folder, checks))
 
 
 def correct_lines_transitively(lines: DataFrame, account_map: DataFrame, output: str) -> DataFrame:
@@ -105,10 +101,9 @@ def correct_lines_transitively(lines: DataFrame, account_map: DataFrame, output:
     """
     chains = resolve_chains(account_map)
     cycles = chains.where("status = 'cycle'").select("old_index")
-    ensure_snapshot(cycles, extract_path(output, "cycles"))
     resolved = chains.where("status = 'resolved'").selectExpr("old_index", "final_index AS new_index")
     corrected = remap_lines(lines, broadcast_if_small(resolved))
-    return ensure_snapshot(corrected, extract_path(output, "ledger_lines"))
+    return publish_together(lines.sparkSession, {"ledger_lines": corrected, "cycles": cycles}, output)[0]
 
 
 def check_row_count(before: DataFrame, after: DataFrame) -> None:

@@ -23,7 +23,7 @@ _PLACE = ["doc_id", "account_index"]
 
 def corrected_ledger(spark: SparkSession, path: str) -> StoredTable:
     """The stored table that the loads build up."""
-    return StoredTable(spark, path, _SCHEMA, "first_line_id")
+    return StoredTable(spark, path, _SCHEMA, "first_line_id", lookup_by=_PLACE)
 
 
 def load_incrementally(lines: DataFrame, mapping: DataFrame, path: str, cutoff: date) -> DataFrame:

@@ -17,7 +17,7 @@ from keymend.plans.ledger import (
     undo,
 )
 from keymend.plans.ledger.crosswalk import read_with_mapping
-from keymend.sources.snapshots import ensure_snapshot, output_folder
+from keymend.sources.jobs import Job
 from keymend.sources.tables import read_extract, read_extracts
 
 _POSTING = ["line_id", "doc_id", "account_index", "amount"]
@@ -26,25 +26,25 @@ _POSTING = ["line_id", "doc_id", "account_index", "amount"]
 def ledger_remap(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Correct headers, lines and asset lines, and return the published lines."""
     inputs = correction.LedgerLocations.in_folder(folder)
-    corrected = correction.correct_ledger(spark, inputs, output_folder(spark, folder, output))
+    corrected = correction.correct_ledger(spark, inputs, output)
     return corrected.lines.drop("loaded_at")
 
 
 def ledger_remap_headers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the document headers on their new accounts."""
-    headers = correction.remap_headers(*read_with_mapping(spark, folder, "ledger_headers"))
-    return ensure_snapshot(headers, output_folder(spark, folder, output))
+    job = Job.on_extracts(spark, "ledger_remap_headers", folder, output, ["ledger_headers", "account_map"])
+    return job.publish(correction.remap_headers(*read_with_mapping(spark, folder, "ledger_headers")))
 
 
 def ledger_remap_assets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the asset lines on their new accounts."""
-    assets = correction.remap_accounts(*read_with_mapping(spark, folder, "asset_lines"))
-    return ensure_snapshot(assets, output_folder(spark, folder, output))
+    job = Job.on_extracts(spark, "ledger_remap_assets", folder, output, ["asset_lines", "account_map"])
+    return job.publish(correction.remap_accounts(*read_with_mapping(spark, folder, "asset_lines")))
 
 
 def ledger_remap_stepwise(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the lines as a correction by add, delete and guarded remap leaves them."""
-    replay = stepwise.publish_replay(*_lines_mapping_and_output(spark, folder, output))
+    replay = stepwise.publish_replay(*_begin_on_lines(spark, "ledger_remap_stepwise", folder, output))
     return replay.ledger_lines.select(_POSTING)
 
 
@@ -56,7 +56,8 @@ def ledger_stepwise_damage(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_remap_transitive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the lines on the accounts at which successive renumberings end."""
     lines, account_map = read_extracts(spark, folder, "ledger_lines", "account_map")
-    target = output_folder(spark, folder, output)
+    job = Job.on_extracts(spark, "ledger_remap_transitive", folder, output, ["ledger_lines"], ["account_map"])
+    target = job.begin()
     account_map = crosswalk.applied_crosswalk(account_map, output)
     return correction.correct_lines_transitively(lines, account_map, target).select(_POSTING)
 
@@ -65,12 +66,13 @@ def ledger_remap_incremental(
     spark: SparkSession, folder: str, cutoff: date = date(2024, 10, 1), output: str | None = None
 ) -> DataFrame:
     """Correct the lines loaded before the cutoff, then fold in each later month."""
-    return incremental.load_incrementally(*_lines_mapping_and_output(spark, folder, output), cutoff)
+    begun = _begin_on_lines(spark, "ledger_remap_incremental", folder, output, lines_grow=True)
+    return incremental.load_incrementally(*begun, cutoff)
 
 
 def ledger_remap_rollback(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rehearse a rollback: correct the lines, then restore them from the undo log."""
-    corrected, log = undo.correct_with_undo_log(*_lines_mapping_and_output(spark, folder, output))
+    corrected, log = undo.correct_with_undo_log(*_begin_on_lines(spark, "ledger_remap_rollback", folder, output))
     return undo.roll_back(corrected, log).select(*_POSTING, "memo", "undo")
 
 
@@ -147,9 +149,11 @@ def account_profile_approx(spark: SparkSession, folder: str) -> DataFrame:
     return profile.account_profiles(*read_with_mapping(spark, folder, "ledger_lines"))
 
 
-def _lines_mapping_and_output(
-    spark: SparkSession, folder: str, output: str | None
+def _begin_on_lines(
+    spark: SparkSession, name: str, folder: str, output: str | None, lines_grow: bool = False
 ) -> tuple[DataFrame, DataFrame, str]:
-    target = output_folder(spark, folder, output)
+    """The lines, the mapping that the job's first attempt found, and the job's folder."""
+    fixed, changing = ([], ["ledger_lines"]) if lines_grow else (["ledger_lines"], [])
+    target = Job.on_extracts(spark, name, folder, output, fixed, [*changing, "account_map"]).begin()
     lines, mapping = read_with_mapping(spark, folder, "ledger_lines", resume_in=output)
     return lines, mapping, target

@@ -4,19 +4,16 @@ Use this only to reproduce a ledger that was corrected that way. Unless a docume
 line on each merged account, these steps lose or double money; ``correction`` never does.
 """
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keymend.concurrency import run_together
 from keymend.functions.numbers import cast_or_fail, total
 from keymend.operators.joins import mark_not_in, spread_join
 from keymend.operators.mutate import delete_where, update_where
 from keymend.operators.remap import remap
-from keymend.sources.snapshots import ensure_snapshot
-from keymend.sources.tables import extract_path
+from keymend.sources.snapshots import publish_together
 from keymend.sources.workspace import materialize
 
 
@@ -55,10 +52,7 @@ def replay_correction(lines: DataFrame, mapping: DataFrame) -> Replay:
 def publish_replay(lines: DataFrame, mapping: DataFrame, output: str) -> Replay:
     """Publish the replayed lines and both reports under ``output``."""
     tables = replay_correction(lines, mapping)._asdict()
-    writes = [
-        partial(ensure_snapshot, rows, extract_path(output, name)) for name, rows in tables.items()
-    ]
-    return Replay(*run_together(lines.sparkSession, *writes))
+    return Replay(*publish_together(lines.sparkSession, tables, output))
 
 
 def replay_damage(lines: DataFrame, mapping: DataFrame) -> DataFrame:

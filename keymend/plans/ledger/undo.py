@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keymend.concurrency import run_together
 from keymend.functions.numbers import TOTAL_TYPE
 from keymend.operators.remap import find_collisions, merge_changes
 from keymend.plans.ledger.correction import LINE_MERGE, remap_lines
-from keymend.sources.snapshots import ensure_snapshot, require_apart
+from keymend.sources.jobs import Job
+from keymend.sources.snapshots import publish_together
 from keymend.sources.tables import extract_path, read_table
 
 
@@ -41,11 +41,8 @@ def correct_with_undo_log(
 ) -> tuple[DataFrame, DataFrame]:
     """Publish the corrected lines, and a log of only the changed and deleted ones as they were."""
     log = merge_changes(lines, mapping, LINE_MERGE).select(*lines.columns, "change")
-    corrected, log = run_together(
-        lines.sparkSession,
-        lambda: ensure_snapshot(remap_lines(lines, mapping), extract_path(output, "ledger_lines")),
-        lambda: ensure_snapshot(log, extract_path(output, "undo_log")),
-    )
+    tables = {"ledger_lines": remap_lines(lines, mapping), "undo_log": log}
+    corrected, log = publish_together(lines.sparkSession, tables, output)
     return corrected, log
 
 
@@ -58,7 +55,7 @@ def roll_back(corrected: DataFrame, undo_log: DataFrame) -> DataFrame:
 
 def restore(spark: SparkSession, correction: str, output: str) -> DataFrame:
     """Publish the original lines from a folder that ``correct_with_undo_log`` has written."""
-    require_apart(spark, output, [f"{correction}/"])
+    job = Job(spark, "undo_correction", output, [f"{correction}/"])
     corrected = read_table(spark, extract_path(correction, "ledger_lines"))
     undo_log = read_table(spark, extract_path(correction, "undo_log"))
-    return ensure_snapshot(roll_back(corrected, undo_log).select(corrected.columns), output)
+    return job.publish(roll_back(corrected, undo_log).select(corrected.columns))

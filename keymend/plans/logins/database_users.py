@@ -5,6 +5,7 @@ Such users are orphans, and can be repaired if a SQL login has their name.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,27 +15,52 @@ from keymend.functions.text import fold
 from keymend.operators.joins import spread_join
 from keymend.plans.logins.catalog import LOGIN, SYSTEM_DATABASES, classify, database_names
 from keymend.session import apply_defaults
+from keymend.sources.jobs import Job
 from keymend.sources.schemas import SCHEMAS
-from keymend.sources.snapshots import ensure_snapshot, require_apart
 from keymend.sources.tables import read_table
 
 
-def match_logins(users: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``orphan``, ``named`` if some login has the user's name, and that SQL login's ``new_sid``."""
-    logins = classify(catalog).where("is_login")
-    by_sid = logins.groupBy("server_name", "sid").agg(F.lit(False).alias("orphan"))
-    by_name = logins.groupBy(LOGIN).agg(
-        F.lit(True).alias("named"), F.expr("min(if(is_sql, sid, NULL))").alias("new_sid")
-    )
-    users = spread_join(users, by_sid, ["server_name", "sid"], "left")
-    users = spread_join(users.withColumn("login_name", fold("user_name")), by_name, LOGIN, "left")
-    return users.drop("login_name").fillna({"orphan": True, "named": False})
+class LoginIndex(NamedTuple):
+    """Each server's logins, with one row for each security id and one for each name."""
+
+    by_sid: DataFrame
+    by_name: DataFrame
+
+    @classmethod
+    def of(cls, logins: DataFrame) -> "LoginIndex":
+        """Index rows that have ``server_name``, a folded ``login_name``, ``sid`` and ``is_sql``."""
+        new_sid = F.expr("min(if(is_sql, sid, NULL))").alias("new_sid")
+        return cls(
+            logins.groupBy("server_name", "sid").agg(F.lit(False).alias("orphan")),
+            logins.groupBy(LOGIN).agg(F.lit(True).alias("named"), new_sid),
+        )
+
+    @classmethod
+    def of_catalog(cls, catalog: DataFrame) -> "LoginIndex":
+        """Index the logins of a stacked catalog."""
+        return cls.of(classify(catalog).where("is_login"))
+
+    def with_orphan(self, users: DataFrame) -> DataFrame:
+        """Add ``orphan``: whether no login of the user's server has the user's security id."""
+        return spread_join(users, self.by_sid, ["server_name", "sid"], "left").fillna({"orphan": True})
+
+    def match(self, users: DataFrame) -> DataFrame:
+        """Add ``orphan``, ``named`` if some login has the user's name, and that SQL login's ``new_sid``."""
+        named = self.with_orphan(users).withColumn("login_name", fold("user_name"))
+        return spread_join(named, self.by_name, LOGIN, "left").drop("login_name").fillna({"named": False})
 
 
 def reconcile_users(
     users: DataFrame, catalog: DataFrame, skip_databases: Sequence[str] = SYSTEM_DATABASES
 ) -> DataFrame:
-    """The users with orphans relinked, and the ``action`` taken for each."""
+    """The users with orphans relinked to the catalog's logins, and the ``action`` taken for each."""
+    return relink_users(users, LoginIndex.of_catalog(catalog), skip_databases)
+
+
+def relink_users(
+    users: DataFrame, logins: LoginIndex, skip_databases: Sequence[str] = SYSTEM_DATABASES
+) -> DataFrame:
+    """Like ``reconcile_users``, for any logins."""
     action = (
         F.when(name_in("db_name", skip_databases), "skipped")
         .when(~F.col("orphan"), "ok")
@@ -43,7 +69,7 @@ def reconcile_users(
         .otherwise("relink")
     )
     return (
-        match_logins(users, catalog)
+        logins.match(users)
         .withColumn("action", action)
         .withColumn("sid", F.expr("if(action = 'relink', new_sid, sid)"))
         .select(*users.columns, "action")
@@ -54,15 +80,16 @@ def relink_orphans(
     spark: SparkSession,
     users_location: str,
     catalog_location: str,
-    output: str,
+    output: str | None,
     skip_databases: Sequence[str] = SYSTEM_DATABASES,
 ) -> DataFrame:
     """Publish the repaired users at ``output``."""
     apply_defaults(spark)
-    require_apart(spark, output, [users_location, catalog_location])
+    parameters = {"skip_databases": sorted(skip_databases)}
+    job = Job(spark, "orphan_users", output, [users_location, catalog_location], parameters=parameters)
     users = read_table(spark, users_location, SCHEMAS["db_users"])
     catalog = read_table(spark, catalog_location, SCHEMAS["login_catalog"])
-    return ensure_snapshot(reconcile_users(users, catalog, skip_databases), output)
+    return job.publish(reconcile_users(users, catalog, skip_databases))
 
 
 def in_each_database(logins: DataFrame, servers: DataFrame) -> DataFrame:

@@ -118,6 +118,34 @@ FROM (
 )
 """
 
+SERVER_MIGRATION = f"""{WITH_CHECKED_USERS}
+, routes AS (
+    SELECT server_name, target_server AS target FROM servers
+    WHERE target_server <> server_name AND target_server IN (SELECT server_name FROM servers)
+), offered AS (
+    SELECT target, name, sid, is_sql FROM logins JOIN routes USING (server_name)
+    WHERE (is_sql OR is_win) AND name <> 'sa' AND sid IS NOT NULL
+), resulting AS (
+    SELECT server_name AS target, name, sid, is_sql FROM logins
+    UNION ALL
+    FROM offered o
+    WHERE NOT EXISTS (FROM logins l WHERE l.server_name = o.target AND (l.name = o.name OR l.sid = o.sid))
+      AND NOT EXISTS (FROM offered r WHERE r.target = o.target AND (r.name = o.name) <> (r.sid = o.sid))
+), moved AS (
+    SELECT u.*, routes.target,
+        (SELECT min(hex(l.sid)) FROM resulting l
+         WHERE l.target = routes.target AND l.name = u.name AND is_sql) AS new_sid,
+        CASE WHEN EXISTS (FROM resulting l WHERE l.target = routes.target AND l.sid = u.sid) THEN 'ok'
+             WHEN NOT EXISTS (FROM resulting l WHERE l.target = routes.target AND l.name = u.name)
+             THEN 'no_login' END AS settled
+    FROM checked u JOIN routes USING (server_name) WHERE NOT in_system_db
+)
+SELECT server_name, target AS target_server, db_name, user_name,
+    if(action = 'relink', new_sid, hex(sid)) AS sid_hex, action,
+    NOT orphan AND action NOT IN ('ok', 'relink') AS broken
+FROM (SELECT *, coalesce(settled, if(new_sid IS NULL, 'skipped', 'relink')) AS action FROM moved)
+"""
+
 LOGIN_DATABASE_MATRIX = f"""{WITH_CATALOG}
 , cells AS (
     SELECT DISTINCT server_name, name, unnest(dbs) AS db FROM fleet JOIN logins USING (server_name)

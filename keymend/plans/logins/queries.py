@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from keymend.plans.directory.queries import DORMANT_AFTER_DAYS, REPORTING_DAY, dormant_accounts
-from keymend.plans.logins import database_users, inventory, migration, scripts, windows
+from keymend.plans.logins import database_users, inventory, migration, moving, scripts, windows
 from keymend.plans.logins.catalog import ADMINISTRATOR
-from keymend.sources.snapshots import output_folder
 from keymend.sources.tables import extract_path, read_extract, read_extracts
 
 _CATALOG = "login_catalog"
@@ -31,13 +30,13 @@ def login_script_named(spark: SparkSession, folder: str, name: str = ADMINISTRAT
 def login_script_dispatch(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish each server's whole migration script as text, and return the lines."""
     locations = extract_path(folder, "servers"), extract_path(folder, _CATALOG)
-    return scripts.export_scripts(spark, *locations, output_folder(spark, folder, output))
+    return scripts.export_scripts(spark, *locations, output)
 
 
 def orphan_users(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the database users with orphans relinked, and return what happened to each."""
     locations = extract_path(folder, "db_users"), extract_path(folder, _CATALOG)
-    users = database_users.relink_orphans(spark, *locations, output_folder(spark, folder, output))
+    users = database_users.relink_orphans(spark, *locations, output)
     return users.selectExpr("server_name", "db_name", "user_name", "hex(sid) AS sid_hex", "action")
 
 
@@ -72,6 +71,14 @@ def login_migration_preflight(spark: SparkSession, folder: str) -> DataFrame:
     return migration.preflight(*read_extracts(spark, folder, "servers", _CATALOG))
 
 
+def server_migration(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish every server's logins and users as moved to its target, and return what became of each user."""
+    locations = (extract_path(folder, name) for name in ("servers", _CATALOG, "db_users"))
+    return moving.migrate(spark, *locations, output).users.selectExpr(
+        "server_name", "target_server", "db_name", "user_name", "hex(sid) AS sid_hex", "action", "broken"
+    )
+
+
 def windows_login_check(
     spark: SparkSession, folder: str, domain: str = windows.LOGON_DOMAIN
 ) -> DataFrame:

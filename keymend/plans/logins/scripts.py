@@ -20,9 +20,9 @@ from keymend.plans.logins.catalog import (
     view,
 )
 from keymend.session import apply_defaults
+from keymend.sources.jobs import Job
 from keymend.sources.schemas import SCHEMAS
 from keymend.sources.scripts import write_scripts
-from keymend.sources.snapshots import require_apart
 from keymend.sources.tables import read_table
 from keymend.sources.workspace import materialize
 
@@ -129,16 +129,16 @@ def export_scripts(
     spark: SparkSession,
     servers_location: str,
     catalog_location: str,
-    output: str,
+    output: str | None,
     name: str | None = None,
 ) -> DataFrame:
     """Publish one text script for each server under ``output``, and return their lines."""
     apply_defaults(spark)
-    require_apart(spark, output, [servers_location, catalog_location])
+    job = Job(spark, "login_scripts", output, [servers_location, catalog_location], parameters={"login": name})
     servers = read_table(spark, servers_location, SCHEMAS["servers"])
     catalog = read_table(spark, catalog_location, SCHEMAS["login_catalog"])
     lines = script_lines(servers, catalog, name)
-    write_scripts(lines, output, "server_name")
+    write_scripts(lines, job.path, "server_name", job.origin)
     return lines
 
 

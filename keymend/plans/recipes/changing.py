@@ -12,8 +12,8 @@ from keymend.plans.ledger.correction import remap_lines
 from keymend.plans.ledger.crosswalk import read_with_mapping
 from keymend.plans.ledger.undo import preview_collisions
 from keymend.plans.logins.database_users import reconcile_users
+from keymend.sources.jobs import Job
 from keymend.sources.scripts import write_scripts
-from keymend.sources.snapshots import ensure_snapshot, output_folder
 from keymend.sources.tables import read_extract, read_extracts
 from keymend.sources.workspace import materialize
 
@@ -81,15 +81,16 @@ def road_link_changes(spark: SparkSession, folder: str) -> DataFrame:
 def publish_trimmed_roads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the road list without its padding, and read it back."""
     trimmed = read_extract(spark, folder, "roads").withColumn("road_name", F.trim("road_name"))
-    return ensure_snapshot(trimmed, output_folder(spark, folder, output))
+    return Job.on_extracts(spark, "publish_trimmed_roads", folder, output, ["roads"]).publish(trimmed)
 
 
 def publish_relink_script(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish a text script for each server that relinks its orphaned users; returns the lines."""
+    job = Job.on_extracts(spark, "publish_relink_script", folder, output, ["db_users", "login_catalog"])
     users = reconcile_users(*read_extracts(spark, folder, "db_users", "login_catalog"))
     user = quote_name("user_name")
     statement = fill("USE {}; ALTER USER {} WITH LOGIN = {}", quote_name("db_name"), user, user)
     lines = users.where("action = 'relink'").select("server_name", statement.alias("line")).distinct()
     lines = number_rows(lines, "server_name", ["line"], "line_no")
-    write_scripts(lines, output_folder(spark, folder, output), "server_name")
+    write_scripts(lines, job.path, "server_name", job.origin)
     return lines

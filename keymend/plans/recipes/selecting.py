@@ -14,7 +14,7 @@ from keymend.functions.predicates import (
 from keymend.functions.text import fold
 from keymend.operators.ordering import top
 from keymend.plans.directory.entries import BASE_DN, MAIL_DOMAIN, search
-from keymend.plans.directory.people import define_people_view
+from keymend.plans.directory.views import define_people_view
 from keymend.plans.logins.catalog import (
     DENIED,
     OLD_HASH_FORMAT,
@@ -23,7 +23,7 @@ from keymend.plans.logins.catalog import (
     WINDOWS_TYPES,
     view,
 )
-from keymend.sources.tables import read_extract
+from keymend.sources.tables import name_extract, read_extract
 
 
 def document_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,8 +33,8 @@ def document_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def unit_headcounts(spark: SparkSession, folder: str) -> DataFrame:
     """Define a SQL view on top of the people view: people and the latest logon of each unit."""
-    entries = read_extract(spark, folder, "directory_entries")
-    define_people_view(entries, BASE_DN, MAIL_DOMAIN, name="listed_people")
+    entries = name_extract(spark, folder, "directory_entries")
+    define_people_view(spark, entries, BASE_DN, MAIL_DOMAIN, name="listed_people")
     spark.sql(
         """CREATE OR REPLACE TEMPORARY VIEW unit_headcounts AS
            WITH people AS (SELECT lower(OrgUnit) AS unit, LastLogOnDate FROM listed_people)

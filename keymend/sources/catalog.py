@@ -1,11 +1,11 @@
-"""Named tables in the session's catalog."""
+"""Named tables and views in the session's catalog."""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from keymend.sources.folders import OwnFolder
+from keymend.sources.folders import Folder, OwnFolder
 from keymend.sources.snapshots import write_snapshot
 
 logger = logging.getLogger(__name__)
@@ -22,9 +22,9 @@ def replace_table(rows: DataFrame, table: str, schema: str, folder: str) -> Data
     location = OwnFolder(spark, folder, name).uri
     write_snapshot(rows.to(declared), location)
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION {_text(folder)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION {sql_text(folder)}")
     if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {_name(table)} SET LOCATION {_text(location)}")
+        spark.sql(f"ALTER TABLE {_name(table)} SET LOCATION {sql_text(location)}")
     else:
         spark.catalog.createTable(table, location, "parquet", declared)
     if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
@@ -32,9 +32,28 @@ def replace_table(rows: DataFrame, table: str, schema: str, folder: str) -> Data
     return spark.table(table)
 
 
-def _name(qualified: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in qualified.split("."))
+def define_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Define or replace a view: in the catalog if its name is qualified, else for this session only."""
+    database = name.rpartition(".")[0]
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)}")
+    spark.sql(f"CREATE OR REPLACE {'' if database else 'TEMPORARY'} VIEW {_name(name)} AS {query}")
+    return spark.table(_name(name))
+
 
+def sql_source(spark: SparkSession, location: str) -> str:
+    """How SQL names a table: Parquet files if the location has a slash, else a table or view."""
+    return f"parquet.{_quoted(Folder(spark, location).uri)}" if "/" in location else _name(location)
 
-def _text(value: str) -> str:
+
+def sql_text(value: str) -> str:
+    """A string as an SQL literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _name(qualified: str) -> str:
+    return ".".join(map(_quoted, qualified.split(".")))
+
+
+def _quoted(part: str) -> str:
+    return "`" + part.replace("`", "``") + "`"

@@ -26,6 +26,22 @@ class Folder:
         """Create an empty file at this path."""
         self._file_system.createNewFile(self._path)
 
+    def write_text(self, text: str) -> None:
+        """Create a small file at this path, which must be free."""
+        stream = self._file_system.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._file_system.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def names(self) -> list[str]:
         """The names of what lies directly inside, none if the folder is missing."""
         if not self.exists():

@@ -6,22 +6,22 @@ from pyspark.sql import functions as F
 from keymend.sources.snapshots import is_published, publishing
 
 
-def write_scripts(lines: DataFrame, path: str, script: str) -> None:
+def write_scripts(lines: DataFrame, path: str, script: str, origin: str = "") -> None:
     """Publish one folder of text for each value of the ``script`` column, all or none.
 
     ``lines`` has the columns ``line_no`` and ``line`` as well. A long script is written by several
     tasks; its part files, in name order, hold its lines in order. Scripts that an earlier run
-    has published are left alone.
+    has published are left alone if they have the same ``origin``, and refused if not.
     """
     spark = lines.sparkSession
-    if is_published(spark, path):
+    if is_published(spark, path, origin):
         return
     # The cost lies in the number of files, not in bytes, so the tasks must not be coalesced.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [script, "line_no"]
     lines = lines.withColumn(script, _folder_name(F.col(script)))
     ordered = lines.repartitionByRange(tasks, *order).sortWithinPartitions(order)
-    with publishing(spark, path) as staged:
+    with publishing(spark, path, origin) as staged:
         ordered.select(script, "line").write.partitionBy(script).text(staged)
 
 

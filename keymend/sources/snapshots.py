@@ -5,13 +5,15 @@ rename. Nothing is ever overwritten, so a stopped job resumes by being run again
 """
 
 import logging
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keymend.concurrency import run_together
 from keymend.sources.folders import Folder, OwnFolder
-from keymend.sources.workspace import new_folder
+from keymend.sources.tables import extract_path
 
 logger = logging.getLogger(__name__)
 
@@ -20,55 +22,81 @@ _MARKER = "_PUBLISHED"
 Check = Callable[[DataFrame], None]
 
 
+class StaleOutputError(FileExistsError):
+    """An output was made by another job, with other parameters or from other inputs."""
+
+
 @contextmanager
-def publishing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield a staging path that becomes ``path`` if the block ends without an error."""
+def publishing(spark: SparkSession, path: str, origin: str = "", marker: str = _MARKER) -> Iterator[str]:
+    """Yield a staging path that becomes ``path`` if the block ends without an error.
+
+    ``origin`` says what it was made from, and is kept in the marker file.
+    """
     target = Folder(spark, path)
     if target.exists():
         raise FileExistsError(f"{path} exists already, and snapshots are never overwritten")
-    staging = OwnFolder(spark, target.parent(), "_staging")
-    try:
-        staged = Folder(spark, f"{staging.uri}/rows")
+    with _staging(spark, target.parent()) as staging:
+        staged = Folder(spark, f"{staging}/rows")
         yield staged.uri
-        Folder(spark, f"{staged.uri}/{_MARKER}").touch()
-        staged.rename_to(target)
-    finally:
-        staging.remove()
+        _publish(spark, staged, target, origin, marker)
 
 
-def write_snapshot(rows: DataFrame, path: str, check: Check | None = None) -> DataFrame:
-    """Publish the rows at a new path and return them as read from there.
-
-    ``check`` sees the written rows first and keeps them from being published by raising.
-    """
-    with publishing(rows.sparkSession, path) as staged:
+def write_snapshot(rows: DataFrame, path: str, origin: str = "") -> DataFrame:
+    """Publish the rows at a new path and return them as read from there."""
+    with publishing(rows.sparkSession, path, origin) as staged:
         rows.write.parquet(staged)
-        if check:
-            check(_read_like(rows, staged))
     return _read_like(rows, path)
 
 
-def ensure_snapshot(rows: DataFrame, path: str, check: Check | None = None) -> DataFrame:
+def ensure_snapshot(rows: DataFrame, path: str, origin: str = "") -> DataFrame:
     """Like ``write_snapshot``, but a snapshot that an earlier run finished is simply read."""
-    if is_published(rows.sparkSession, path):
+    if is_published(rows.sparkSession, path, origin):
         return _read_like(rows, path)
-    return write_snapshot(rows, path, check)
+    return write_snapshot(rows, path, origin)
+
 
+def write_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, checks: Mapping[str, Check] = {}
+) -> None:
+    """Write named tables side by side. A table's check sees the written rows, and may raise."""
 
-def is_published(spark: SparkSession, path: str) -> bool:
-    """Whether an earlier run finished this output. A folder from anywhere else does not count."""
-    finished = Folder(spark, f"{path}/{_MARKER}").exists()
-    if finished:
-        logger.info("%s was published by an earlier run and is kept", path)
-    return finished
+    def write(name: str, rows: DataFrame) -> None:
+        rows.write.parquet(extract_path(folder, name))
+        if name in checks:
+            checks[name](_read_like(rows, extract_path(folder, name)))
 
+    run_together(spark, *(partial(write, name, rows) for name, rows in tables.items()))
 
-def output_folder(spark: SparkSession, extracts: str, output: str | None) -> str:
-    """Where a job over a folder of extracts publishes: ``output``, or else in the workspace."""
-    if output is None:
-        return new_folder(spark, "output")
-    require_apart(spark, output, [f"{extracts}/"])
-    return output
+
+def publish_together(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, checks: Mapping[str, Check] = {}
+) -> list[DataFrame]:
+    """Publish tables in a job's folder, none before all are written and checked, and then mark it complete.
+
+    After a stop between two renames, the same call publishes the rest.
+    """
+    if not is_published(spark, folder):
+        missing = {name: rows for name, rows in tables.items() if not is_published(spark, extract_path(folder, name))}
+        with _staging(spark, folder) as staging:
+            write_tables(spark, missing, staging, checks)
+            for name in missing:
+                _publish(spark, *(Folder(spark, extract_path(parent, name)) for parent in (staging, folder)))
+        Folder(spark, f"{folder}/{_MARKER}").touch()
+    return [_read_like(rows, extract_path(folder, name)) for name, rows in tables.items()]
+
+
+def is_published(spark: SparkSession, path: str, origin: str = "", marker: str = _MARKER) -> bool:
+    """Whether an earlier run finished this output. One of another ``origin`` is an error.
+
+    A folder from anywhere else does not count.
+    """
+    record = Folder(spark, f"{path}/{marker}")
+    if not record.exists():
+        return False
+    if (found := record.read_text()) != origin:
+        raise StaleOutputError(f"{path} was made from {found or 'unknown inputs'}; give a new output for {origin}")
+    logger.info("%s is from an earlier run and is kept", path)
+    return True
 
 
 def require_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> None:
@@ -79,5 +107,19 @@ def require_apart(spark: SparkSession, output: str, inputs: Iterable[str]) -> No
             raise ValueError(f"the output {output} overlaps the input {location}")
 
 
+@contextmanager
+def _staging(spark: SparkSession, parent: str) -> Iterator[str]:
+    staging = OwnFolder(spark, parent, "_staging")
+    try:
+        yield staging.uri
+    finally:
+        staging.remove()
+
+
+def _publish(spark: SparkSession, staged: Folder, target: Folder, origin: str = "", marker: str = _MARKER) -> None:
+    Folder(spark, f"{staged.uri}/{marker}").write_text(origin)
+    staged.rename_to(target)
+
+
 def _read_like(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

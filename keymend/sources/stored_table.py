@@ -1,18 +1,24 @@
 """A keyed Parquet table that takes upserts and deletes in numbered batches."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keymend.functions.columns import Names, as_names
 from keymend.operators.joins import semi_join
-from keymend.sources.folders import Folder
+from keymend.sources.folders import Folder, OwnFolder
 from keymend.sources.snapshots import publishing
 from keymend.sources.tables import empty_table
 
 # Reading this many batch folders costs more than a new full copy, however small they are.
 MAX_BATCH_FOLDERS = 1000
 
+# A batch or copy of more bytes than the first number is cut into buckets of no more than about that.
+BUCKET_BYTES = 32 << 20
+MAX_BUCKETS = 1 << 16
+
 
 class StoredTable:
     """Each batch is a snapshot of the rows it changed; reading lays these over the last full copy.
@@ -21,10 +27,19 @@ class StoredTable:
     Every ``compact_after`` batches, a new full copy is written if the changes have outgrown the
     last one. Older folders are left in place and may be deleted by their owner.
     A table without a ``key`` takes inserts only, and is read without comparing versions.
+
+    Large batches and copies are stored in buckets by a hash of the ``lookup_by`` columns, which
+    default to the key, so that looking rows up by those reads only the buckets that can hold them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Names = (), compact_after: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Names = (),
+        lookup_by: Names = (),
+        compact_after: int = 32,
     ):
         self._spark = spark
         self._path = path
@@ -32,6 +47,7 @@ class StoredTable:
         self.columns = self._schema.names
         self._stored_schema = f"{schema}, _batch bigint, _deleted boolean"
         self._key = as_names(key)
+        self._lookup_by = as_names(lookup_by or key)
         self._compact_after = compact_after
 
     def is_new(self) -> bool:
@@ -72,11 +88,13 @@ class StoredTable:
         layers = self._layers(before)
         if not layers:
             return empty_table(self._spark, self._schema)
+        base, *later = self._parts(layers, matching)
+        later = [part for parts in later for part in parts]
         if not self._key:
-            return self._scan(layers, matching).select(self.columns)
-        rows = self._scan(layers[:1], matching)
-        if len(layers) > 1:
-            changes = self._scan(layers[1:], matching)
+            return self._scan(base + later, matching).select(self.columns)
+        rows = self._scan(base, matching)
+        if later:
+            changes = self._scan(later, matching)
             newest = changes.groupBy(self._key).agg(
                 F.max_by(F.struct(*changes.columns), "_batch").alias("_row")
             )
@@ -105,8 +123,32 @@ class StoredTable:
     def _folder(self, kind: str, batch: int) -> str:
         return f"{self._path}/{kind}/{batch:010d}"
 
+    def _parts(self, layers: list[str], matching: DataFrame | None) -> list[list[str]]:
+        """For each layer, the folders in which matching rows can be."""
+        if matching is None or not self._lookup_by or not set(self._lookup_by) <= set(matching.columns):
+            return [[layer] for layer in layers]
+        buckets = [self._buckets(layer) for layer in layers]
+        finest = max((count for found in buckets for _, count in found), default=1)
+        # At most one row for each bucket. Counts are powers of two, so the finest tell the others.
+        hit = matching.select(self._bucket(finest)).distinct().collect() if finest > 1 else []
+        wanted = {(row[0] % 2**power, 2**power) for row in hit for power in range(finest.bit_length())}
+        return [
+            [folder for bucket, folder in found.items() if bucket in wanted] if found else [layer]
+            for layer, found in zip(layers, buckets)
+        ]
+
+    def _buckets(self, layer: str) -> dict[tuple[int, int], str]:
+        """The folder of each bucket, by its number and the layer's count of them; none if it is whole."""
+        names = (re.fullmatch(r"bucket=(\d+)-of-(\d+)", name) for name in Folder(self._spark, layer).names())
+        return {(int(name[1]), int(name[2])): f"{layer}/{name[0]}" for name in names if name}
+
+    def _bucket(self, count: int) -> Column:
+        stored = [F.col(name).cast(self._schema[name].dataType) for name in self._lookup_by]
+        return F.pmod(F.xxhash64(*stored), F.lit(count))
+
     def _scan(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
-        rows = self._spark.read.schema(self._stored_schema).parquet(*folders)
+        reader = self._spark.read.schema(self._stored_schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*folders)
         return rows if matching is None else semi_join(rows, matching, matching.columns)
 
     def _write(self, kind: str, batch: int, rows: DataFrame, deleted: str | None) -> None:
@@ -116,4 +158,13 @@ class StoredTable:
             (F.col(deleted) if deleted else F.lit(False)).alias("_deleted"),
         )
         with publishing(self._spark, self._folder(kind, batch)) as staged:
-            stamped.write.parquet(staged)
+            whole = OwnFolder(self._spark, Folder(self._spark, staged).parent(), "whole")
+            stamped.write.parquet(whole.uri)
+            count = min(1 << (whole.size() // BUCKET_BYTES).bit_length(), MAX_BUCKETS)
+            if count == 1 or not self._lookup_by:
+                whole.rename_to(Folder(self._spark, staged))
+                return
+            bucket = F.format_string(f"%d-of-{count}", self._bucket(count))
+            # Rebalancing, unlike repartitioning, spreads the bucket of a hot value over several tasks.
+            bucketed = self._scan([whole.uri]).withColumn("bucket", bucket).hint("rebalance", "bucket")
+            bucketed.write.parquet(staged, partitionBy="bucket")

@@ -1,6 +1,7 @@
 """Reading tables from Parquet, from the catalog and from literal rows."""
 
 from collections.abc import Sequence
+from hashlib import sha256
 from typing import Any
 
 import pyarrow as pa
@@ -44,6 +45,13 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_extracts(spark, folder, name)[0]
 
 
+def name_extract(spark: SparkSession, folder: str, name: str) -> str:
+    """Make one table of a folder of extracts readable from this session's SQL, and return its name."""
+    view = f"{name}_{sha256(folder.encode()).hexdigest()[:16]}"
+    read_extract(spark, folder, name).createOrReplaceTempView(view)
+    return view
+
+
 def inline_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A typed table from literal rows. Values may be quoted, as in ``("17", "4210")``."""
     fields = StructType.fromDDL(schema).fields

@@ -24,6 +24,7 @@ def maintain_links(civic: DataFrame, gis: DataFrame, target: Target) -> RunningS
         target.path("links"),
         "address_id bigint, key string, gis_object_id bigint, matched boolean",
         key="address_id",
+        lookup_by="key",
     )
 
     def step(arrived: DataFrame, batch: int) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keymend.concurrency import run_together
-from keymend.operators.joins import fan_out_join, spread_join
+from keymend.operators.joins import fan_out_join, never_broadcast, spread_join
 from keymend.operators.reachability import transitive_closure
 from keymend.plans.directory.entries import is_group, is_user
 from keymend.plans.groups.membership import listed_members
@@ -25,24 +25,24 @@ class MembershipTables:
     """
 
     def __init__(self, spark: SparkSession, target: Target):
-        def table(name: str, schema: str) -> StoredTable:
-            return StoredTable(spark, target.path(name), schema)
+        def table(name: str, schema: str, lookup_by: str) -> StoredTable:
+            return StoredTable(spark, target.path(name), schema, lookup_by=lookup_by)
 
-        self.entries = table("entries", "member_dn string, is_user boolean, is_group boolean")
-        self.waiting = table("waiting", "member_dn string, group_dn string")
-        self.reach = table("reach", "group_dn string, reached_dn string")
-        self.memberships = table("memberships", "user_dn string, group_dn string, direct boolean")
+        self.entries = table("entries", "member_dn string, is_user boolean, is_group boolean", "member_dn")
+        self.waiting = table("waiting", "member_dn string, group_dn string", "member_dn")
+        self.reach = table("reach", "group_dn string, reached_dn string", "group_dn")
+        self.memberships = table("memberships", "user_dn string, group_dn string, direct boolean", "group_dn")
 
     def add(self, arrived: DataFrame, batch: int) -> None:
         """Take in one batch of entries. It reads the tables as they were before, so it can be rerun."""
         new = arrived.select(
             F.lower("dn").alias("member_dn"), is_user().alias("is_user"), is_group().alias("is_group")
         )
-        known = self.entries.read(batch).union(new)
+        listed = listed_members(arrived)
+        known = self.entries.read(batch, matching=listed.select("member_dn")).union(new)
+        awaited = self.waiting.read(batch, matching=new.select("member_dn"))
         listings = materialize(
-            spread_join(listed_members(arrived), known, "member_dn", "left").unionByName(
-                spread_join(self.waiting.read(batch), new, "member_dn")
-            )
+            spread_join(listed, known, "member_dn", "left").unionByName(spread_join(awaited, new, "member_dn"))
         )
         run_together(
             arrived.sparkSession,
@@ -68,26 +68,26 @@ class MembershipTables:
     def _new_reach(self, new: DataFrame, listings: DataFrame, batch: int) -> DataFrame:
         """A new way is an old one, then any number of new steps that each lead into an old one."""
         itself = new.where("is_group").select("member_dn", "member_dn")
-        old = self.reach.read(batch).union(itself)
-        steps = spread_join(listings.where("is_group"), old, "group_dn")
+        old = never_broadcast(self.reach.read(batch).union(itself))
+        steps = fan_out_join(listings.where("is_group"), old, "group_dn")
         onward = transitive_closure(steps.selectExpr("member_dn AS src", "reached_dn AS dst"))
-        ways = spread_join(old.toDF("group_dn", "src"), onward, "src")
+        ways = fan_out_join(old.toDF("group_dn", "src"), onward, "src")
         gained = ways.selectExpr("group_dn", "dst AS reached_dn").distinct()
         return gained.join(old, old.columns, "left_anti").union(itself)
 
     def _new_memberships(self, listings: DataFrame, batch: int) -> DataFrame:
         """New members get all that their group reaches, old ones what it newly reaches."""
-        old = self.memberships.read(batch)
-        of_new = fan_out_join(listings.where("is_user"), self.reach.read(), "group_dn").selectExpr(
+        joining, gained = listings.where("is_user"), never_broadcast(self.reach.upserted_by(batch))
+        reach = never_broadcast(self.reach.read(matching=joining.select("group_dn")))
+        of_new = fan_out_join(joining, reach, "group_dn").selectExpr(
             "member_dn AS user_dn", "reached_dn", "group_dn = reached_dn AS direct"
         )
-        of_old = fan_out_join(old.where("direct"), self.reach.upserted_by(batch), "group_dn")
-        return (
-            of_new.union(of_old.selectExpr("user_dn", "reached_dn", "false"))
-            .groupBy("user_dn", F.col("reached_dn").alias("group_dn"))
-            .agg(F.bool_or("direct").alias("direct"))
-            .join(old, ["user_dn", "group_dn"], "left_anti")
-        )
+        members = self.memberships.read(batch, matching=gained.select("group_dn")).where("direct")
+        of_old = fan_out_join(members, gained, "group_dn").selectExpr("user_dn", "reached_dn", "false")
+        pair = ["user_dn", "group_dn"]
+        found = of_new.union(of_old).toDF(*pair, "direct").groupBy(pair).agg(F.bool_or("direct").alias("direct"))
+        touched = reach.union(gained).selectExpr("reached_dn AS group_dn")
+        return found.join(self.memberships.read(batch, matching=touched), pair, "left_anti")
 
 
 def maintain_memberships(entries: DataFrame, target: Target) -> RunningStream:

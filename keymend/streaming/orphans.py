@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from keymend.functions.predicates import name_in
 from keymend.functions.text import fold
 from keymend.plans.logins.catalog import SYSTEM_DATABASES
-from keymend.plans.logins.database_users import match_logins
+from keymend.plans.logins.database_users import LoginIndex
 from keymend.sources.stored_table import StoredTable
+from keymend.sources.workspace import materialize
 from keymend.streaming.runner import RunningStream, Target, first_arrivals, process_batches
 
 _DATABASE = ["server_name", "db_name"]
@@ -22,7 +23,11 @@ def count_orphans(
     target: Target,
     skip_databases: Sequence[str] = SYSTEM_DATABASES,
 ) -> RunningStream:
-    """Keep each database's distinct users, its orphans, and the orphans that can be repaired."""
+    """Keep each database's distinct users, its orphans, and the orphans that can be repaired.
+
+    The catalog is summed up once, when the stream starts.
+    """
+    logins = LoginIndex(*map(materialize, LoginIndex.of_catalog(catalog)))
     table = StoredTable(
         users.sparkSession,
         target.path("orphan_counts"),
@@ -31,7 +36,7 @@ def count_orphans(
     )
 
     def step(new_users: DataFrame, batch: int) -> None:
-        added = match_logins(new_users, catalog).selectExpr(
+        added = logins.match(new_users).selectExpr(
             *_DATABASE,
             "1L AS users",
             "bigint(orphan) AS orphans",

@@ -32,15 +32,23 @@ def table(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_folder():
+def data_folder():
+    """The folder that holds the sample extracts in three sizes."""
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def sample_folder(data_folder):
     """Extracts of a realistic shape."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def large_folder():
+def large_folder(data_folder):
     """Ten times the sample, for what can only be learned from many documents."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return f"{data_folder}/sf0.1"
 
 
 @pytest.fixture(scope="session")

@@ -3,9 +3,11 @@
 import pytest
 
 from keymend.cli import main
+from keymend.plans.directory.expected_sql import DIRECTORY_USERS, POSITION_DIRECTORY
 from keymend.plans.ledger.expected_sql import LEDGER_REMAP
+from keymend.session import apply_defaults
 from keymend.streaming.expected_sql import STREAM_LEDGER_MERGE
-from tests.support import assert_matches_sql, bag
+from tests.support import add_file, assert_matches_sql, bag
 
 
 @pytest.fixture
@@ -44,7 +46,40 @@ def test_run_refuses_a_bad_setting(run, odd_folder, setting, complaint):
 def test_run_keeps_every_table_of_a_job_and_can_be_repeated(run, odd_folder):
     for _ in range(2):
         output = run(f"run ledger_remap_rollback --extracts {odd_folder}")
-    assert {table.stem for table in output.iterdir()} == {"applied_account_map", "ledger_lines", "undo_log"}
+    found = {entry.stem for entry in output.glob("[!.]*")}
+    assert found == {"applied_account_map", "ledger_lines", "undo_log", "_JOB", "_PUBLISHED"}
+
+
+@pytest.mark.parametrize(
+    "line, other",
+    [
+        ("export-logins --servers @servers --catalog @login_catalog", "--login sa"),
+        ("run dormant_accounts --extracts {}", "--set limit_days=9"),
+    ],
+)
+def test_an_output_made_with_other_parameters_is_refused(run, odd_folder, line, other):
+    for _ in range(2):
+        run(f"{line.format(odd_folder)} {other}")
+    with pytest.raises(SystemExit, match="give a new output"):
+        run(line.format(odd_folder))
+
+
+@pytest.mark.parametrize("query", ["orphan_users", "server_migration"])
+def test_an_output_made_from_other_rows_is_refused(run, extracts, query):
+    folder = extracts(db_users=[("A", "billing", "jo")])
+    for _ in range(2):
+        run(f"run {query} --extracts {folder}")
+    add_file(folder, "db_users", [("A", "billing", "al")])
+    with pytest.raises(SystemExit, match="give a new output"):
+        run(f"run {query} --extracts {folder}")
+
+
+def test_recommendations_to_act_on_hide_nothing(spark, run, extracts):
+    lists = {"a": ["jo", "al"], "b": ["jo", "al"], "c": ["jo", "al"], "d": ["jo"], "e": ["jo"]}
+    entries = [{"dn": dn, "object_class": ["group"], "members": members} for dn, members in lists.items()]
+    folder = extracts(directory_entries=entries + [{"dn": dn, "object_class": ["user"]} for dn in ("jo", "al")])
+    output = run(f"run group_recommendations --extracts {folder} --set hold_out=false --set per_user=1")
+    assert bag(spark.read.parquet(str(output))) == bag([("al", 1, "d", 0.25)])
 
 
 def test_a_folder_that_merely_exists_is_not_taken_for_a_result(run, tmp_path):
@@ -89,6 +124,22 @@ def test_export_logins(run):
     assert {line.lower().rstrip() for line in lines if line.startswith("--")} == {"-- login: sa"}
 
 
+def test_published_views_are_read_by_other_sessions_and_can_be_replaced(spark, odd_folder):
+    tables = f"--entries {odd_folder}/directory_entries.parquet --positions {odd_folder}/positions.parquet"
+    line = f"publish-views {tables} --people-view hr.people --position-view lookup.positions"
+    main([*line.split(), "--mail-domain", "it's.nowhere"])
+    assert spark.table("lookup.positions").count() == 0
+    main(line.split())
+    reader = apply_defaults(spark.newSession())
+    assert_matches_sql(reader.table("hr.people"), odd_folder, DIRECTORY_USERS)
+    assert_matches_sql(reader.table("lookup.positions"), odd_folder, POSITION_DIRECTORY)
+
+
+def test_migrate_servers(run):
+    output = run("migrate-servers --servers @servers --catalog @login_catalog --users @db_users")
+    assert {table.stem for table in output.glob("*.parquet")} == {"logins", "not_created", "users"}
+
+
 def test_relink_users(spark, run):
     output = run("relink-users --users @db_users --catalog @login_catalog --skip GIS")
     users = spark.read.parquet(str(output))

@@ -15,6 +15,8 @@ from keymend.plans.ledger import correction, incremental, stepwise, undo
 from keymend.plans.ledger.correction import LedgerCheckError, LedgerLocations, correct_ledger
 from keymend.plans.ledger.crosswalk import load_crosswalk, read_with_mapping
 from keymend.plans.ledger.expected_sql import LEDGER_REMAP_INCREMENTAL
+from keymend.sources.folders import Folder
+from keymend.sources.snapshots import StaleOutputError
 from keymend.sources.tables import read_extracts
 from tests.support import add_file, assert_matches_sql, bag, make_table
 
@@ -153,20 +155,58 @@ def test_the_job_publishes_all_tables_and_quarantines_bad_entries(spark, folder,
     assert bag(result.quarantine.select("old_index", "reason")) == bag(reasons)
 
 
-def test_a_failed_check_withholds_the_table_and_a_restart_finishes(
-    spark, folder, tmp_path, monkeypatch
-):
+def test_a_failed_check_withholds_every_table_and_a_restart_finishes(spark, folder, tmp_path, monkeypatch):
     inputs, output = LedgerLocations.in_folder(folder), tmp_path / "out"
     with monkeypatch.context() as patch, pytest.raises(LedgerCheckError):
         patch.setattr(correction, "remap_lines", lambda lines, _: lines.where("line_id > 0"))
         correct_ledger(spark, inputs, str(output))
-    assert not (output / "ledger_lines.parquet").exists()
-    finished = set((output / "ledger_headers.parquet").iterdir())
+    assert {entry.name for entry in output.glob("[!.]*")} == {"_JOB", "applied_account_map.parquet"}
 
     add_file(folder, "account_map", [(9, "", "", 99)])
     assert without_ids(correct_ledger(spark, inputs, str(output)).lines) == bag(postings(1))
+    assert (output / "_PUBLISHED").exists()
+
+
+def test_a_stop_between_two_tables_is_finished_but_not_with_other_lines(spark, folder, tmp_path, monkeypatch):
+    inputs, output, rename = LedgerLocations.in_folder(folder), tmp_path / "out", Folder.rename_to
+
+    def stop_at_the_lines(source, target):
+        if target.uri.endswith("ledger_lines.parquet"):
+            raise InterruptedError
+        rename(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename_to", stop_at_the_lines)
+        correct_ledger(spark, inputs, str(output))
+    assert not (output / "_PUBLISHED").exists()
+    finished = set((output / "ledger_headers.parquet").iterdir())
+    assert without_ids(correct_ledger(spark, inputs, str(output)).lines) == bag(postings(1))
     assert set((output / "ledger_headers.parquet").iterdir()) == finished
 
+    add_file(folder, "ledger_lines", [(999, 1, 1, 1)])
+    with pytest.raises(StaleOutputError):
+        correct_ledger(spark, inputs, str(output))
+
+
+def test_the_merge_reads_each_line_twice(spark, table, mapping):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    lines = table("ledger_lines", numbered(postings(0))).coalesce(1)
+    merged = correction.remap_lines(lines.mapInArrow(count_rows, lines.schema), mapping)
+    assert without_ids(merged) == bag(postings(1))
+    assert reads.value == 2 * len(postings(0))
+
+
+def test_the_damage_of_a_stepwise_correction(table, mapping):
+    damage = stepwise.replay_damage(table("ledger_lines", numbered(postings(0))), mapping)
+    # Document 3 has 5 and 6 blanked, 4 loses 7 and 8, 5 gets 7 twice, and 9 adds a null to its 5.
+    assert bag(damage) == bag([(3, 12, -11, 2), (4, 16, -15, 0), (5, 18, 7, 0), (9, 5, -5, 0)])
+
 
 @pytest.mark.parametrize(
     "after", [[(1, 4), (2, 0), (3, None)], [(1, 5), (3, None)], [(1, 5), (2, 0), (3, 0)]]

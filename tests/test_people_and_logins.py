@@ -4,9 +4,12 @@ from datetime import datetime
 
 import pytest
 
+from keymend.plans.directory import queries as directory
 from keymend.plans.directory.people import directory_users, exclusions
 from keymend.plans.groups.membership import groups_for_user
 from keymend.plans.logins.database_users import reconcile_users
+from keymend.plans.logins.moving import move_servers
+from keymend.plans.logins.queries import stale_server_access
 from keymend.plans.logins.scripts import export_scripts
 from keymend.sources.tables import extract_path, read_extract, read_extracts
 from tests.support import bag
@@ -49,6 +52,61 @@ def test_every_entry_is_either_listed_or_explained(spark, odd_folder):
     assert bag(listed) + bag(exclusions(entries, *scope).select("dn")) == bag(entries.select("dn"))
 
 
+def test_the_position_view_follows_a_replaced_people_view(spark, odd_folder):
+    assert directory.position_directory(spark, odd_folder).count() > 0
+    directory.directory_users(spark, odd_folder, mail_domain="nowhere.test")
+    assert spark.table("position_directory").count() == 0
+
+
+def test_the_view_and_the_function_list_the_same_people(spark, odd_folder):
+    listed = directory_users(read_extract(spark, odd_folder, "directory_entries"), "DC=example,DC=org", "example.org")
+    view = directory.directory_users(spark, odd_folder)
+    assert (view.dtypes, bag(view)) == (listed.dtypes, bag(listed))
+
+
+def principal(server, name, sid, kind="S"):
+    return (server, "principals", name, sid, kind)
+
+
+def test_unused_accounts_that_servers_still_admit(spark, extracts):
+    # The ticks of 1 January and of 31 December 2024.
+    people = [person("idle", last_logon="133485408000000000"), person("busy", last_logon="133800768000000000")]
+    people += [person("never"), person("barred"), person("off", account_control=2), person("outside")]
+    team = group("Team", *(entry["dn"] for entry in people[:5])) | {"account": "team"}
+    logins = [principal("A", "EXAMPLE\\team", b"t", "G"), principal("B", "EXAMPLE\\idle", b"i", "U")]
+    denial = {"server_name": "A", "catalog_view": "access", "login_name": "EXAMPLE\\barred", "deny_login": 1}
+    logins += [principal("A", "EXAMPLE\\barred", b"b", "U"), denial]
+    stale = stale_server_access(spark, extracts(directory_entries=[*people, team], login_catalog=logins))
+    expected = [("cn=idle,ou=it,dc=x", "dormant", 366, 2, 1), ("cn=never,ou=it,dc=x", "never", None, 1, 0)]
+    assert bag(stale) == bag(expected)
+
+
+def test_a_migration_of_two_servers_to_one(table):
+    routes = {"A": "T", "B": "T", "C": "C", "D": "unknown", "T": None}
+    logins = [principal("T", "jo", b"1"), principal("T", "same", b"2")]
+    logins += [principal("A", "Jo ", b"3"), principal("A", "same", b"2"), principal("A", "twin", b"1")]
+    logins += [principal("A", "new", b"4", "U"), principal("B", "NEW", b"4"), principal("A", "sa", b"5")]
+    logins += [principal("A", "rival", b"6"), principal("B", "rival", b"7"), principal("C", "stays", b"8")]
+    users = [("A", "app", "jo", b"3"), ("A", "app", "new", b"4"), ("B", "app", "new", None)]
+    users += [("B", "app", "rival", b"7"), ("B", "app", "lost", b"9"), ("A", "Master", "jo"), ("C", "app", "stays")]
+    moved = move_servers(
+        table("servers", [{"server_name": name, "target_server": target} for name, target in routes.items()]),
+        table("login_catalog", logins),
+        table("db_users", users),
+    )
+    assert bag(moved.logins) == bag(
+        [("T", "jo", b"1", True, False), ("T", "same", b"2", True, False), ("T", "new", b"4", True, True)]
+    )
+    assert bag(moved.not_created.select("server_name", "login_name", "reason")) == bag(
+        [("A", "jo", "name_taken"), ("A", "same", "present"), ("A", "twin", "sid_taken")]
+        + [("A", "rival", "contested"), ("B", "rival", "contested")]
+    )
+    assert bag(moved.users.select("user_name", "sid", "action", "broken")) == bag(
+        [("jo", b"1", "relink", False), ("new", b"4", "ok", False), ("new", b"4", "relink", False)]
+        + [("rival", b"7", "no_login", True), ("lost", b"9", "no_login", False)]
+    )
+
+
 @pytest.mark.parametrize("account, names", [("U", "ABCE"), ("*", ""), ("u' OR ''='", "")])
 def test_groups_through_a_diamond_a_cycle_and_another_domain(table, account, names):
     entries = [

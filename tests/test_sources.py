@@ -7,7 +7,7 @@ import pytest
 
 from keymend.concurrency import run_together
 from keymend.session import apply_defaults
-from keymend.sources import workspace
+from keymend.sources import stored_table, workspace
 from keymend.sources.snapshots import ensure_snapshot, write_snapshot
 from keymend.sources.stored_table import StoredTable
 from keymend.sources.tables import inline_table, read_table
@@ -90,6 +90,19 @@ def test_small_batches_do_not_have_a_large_table_copied(spark, tmp_path):
     assert stored.read().count() == 100_000
 
 
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "BUCKET_BYTES", 20_000)
+    stored = StoredTable(spark, str(tmp_path), "id bigint, road bigint, v int", "id", lookup_by="road")
+    for batch, rows in enumerate([60_000, 12_000, 3]):
+        stored.apply(batch, spark.range(rows).selectExpr("id", "id % 10000 AS road", f"{batch} AS v"))
+    found = stored.read(matching=spark.range(1).selectExpr("2 AS road"))
+    assert bag(found) == bag([(2, 2, 2), (10_002, 2, 1), *[(n, 2, 0) for n in range(20_002, 60_000, 10_000)]])
+    size_read, size_stored = (sum(file.stat().st_size for file in files_of(rows)) for rows in (found, stored.read()))
+    assert size_read < size_stored / 10
+    assert (stored.read().count(), stored.upserted_by(1).count()) == (60_000, 12_000)
+    assert stored.read(2, matching=spark.range(0).toDF("road")).count() == 0
+
+
 def test_a_stored_table_refuses_a_batch_from_the_past(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), "id bigint")
     stored.apply(5, spark.range(2))
