@@ -4,6 +4,8 @@ Order every set rarest element first. Two similar sets can each miss only a few
 elements, so the first one they share comes early in both (Xiao, Wang, Lin and Yu, "Efficient
 similarity joins for near duplicate detection", 2008). Sets are therefore bucketed by their first
 few elements. The same holds for the next shared element, which is what splits a crowded bucket.
+
+Sets are handled as one row for each element throughout, so a huge one is never gathered or copied.
 """
 
 from fractions import Fraction
@@ -12,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keymend.operators.blocking import PAIRS_PER_ROW, split_crowded_buckets
-from keymend.operators.joins import never_broadcast, spread_join
+from keymend.operators.joins import fan_out_join, never_broadcast, spread_join
+from keymend.operators.ordering import number_rows
 from keymend.sources.workspace import materialize
 
 
@@ -30,33 +33,36 @@ def similar_sets(
     ordered = materialize(_rarest_first(sets))
 
     def refine(rows: DataFrame) -> DataFrame:
-        return _by_next_element(spread_join(rows, ordered, "id"), bound)
+        return _by_next_element(rows, ordered, bound)
 
-    start = ordered.selectExpr(
-        "*", "size(elements) AS size", "0L AS bucket", "0 AS place", "0 AS matched"
-    )
-    rows = split_crowded_buckets(_by_next_element(start, bound), refine, pairs_per_row)
+    start = ordered.where("next = 1").selectExpr("id", "size", "0L AS bucket", "0 AS place", "0 AS matched")
+    pairs = _candidates(split_crowded_buckets(materialize(refine(start)), refine, pairs_per_row), bound)
 
-    pairs = _candidates(rows, bound)
-    for side in "ab":
-        pairs = spread_join(pairs, ordered.toDF(f"id_{side}", side), f"id_{side}")
+    elements = ordered.select("id", "element")
+    offered = fan_out_join(pairs, elements.toDF("smaller", "element"), "smaller")
     return (
-        pairs.withColumn("shared", F.expr("bigint(size(array_intersect(a, b)))"))
-        .where(_overlap_suffices("shared", "size(a) + size(b)", bound))
-        .selectExpr("id_a", "id_b", "shared", "shared / (size(a) + size(b) - shared) AS similarity")
+        spread_join(offered, elements.toDF("larger", "element"), ["larger", "element"], "left_semi")
+        .groupBy(pairs.columns)
+        .agg(F.count("*").alias("shared"))
+        .where(_overlap_suffices("shared", "sizes", bound))
+        .selectExpr(
+            "least(smaller, larger) AS id_a",
+            "greatest(smaller, larger) AS id_b",
+            "shared",
+            "shared / (sizes - shared) AS similarity",
+        )
     )
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """The same sets, reordered. Each array is rebuilt at the size it has in its input row."""
-    held = sets.select("id", F.explode("elements").alias("element"))
+    """Each ``element`` of each set with the set's ``size``, and its place from the rarest as ``next``."""
+    held = sets.select("id", F.size("elements").alias("size"), F.explode("elements").alias("element"))
     frequency = held.groupBy("element").agg(F.count("*").alias("holders"))
-    ranked = F.sort_array(F.collect_list(F.struct("holders", "element")))
     counted = spread_join(never_broadcast(held), frequency, "element")
-    return counted.groupBy("id").agg(ranked["element"].alias("elements"))
+    return number_rows(counted, "id", ["holders", "element"], "next", keep=["size", "element"])
 
 
-def _by_next_element(rows: DataFrame, bound: Fraction) -> DataFrame:
+def _by_next_element(rows: DataFrame, ordered: DataFrame, bound: Fraction) -> DataFrame:
     """Bucket each row by every element that could be the next one shared with a similar set.
 
     ``matched`` elements are shared up to ``place``; the others before it count as missed. Past
@@ -66,10 +72,11 @@ def _by_next_element(rows: DataFrame, bound: Fraction) -> DataFrame:
     last = f"{may_miss} + matched + 1"
     # Only the smaller set of a pair is indexed, and against a larger one it may miss fewer.
     fits_larger = _overlap_suffices("size - next + matched + 1", "2 * size", bound)
-    return rows.selectExpr("*", f"explode(sequence(place + 1, {last})) AS next").selectExpr(
+    places = never_broadcast(rows.selectExpr("*", f"explode(sequence(place + 1, {last})) AS next"))
+    return spread_join(places, ordered.drop("size"), ["id", "next"], "left").selectExpr(
         "id",
         "size",
-        "xxhash64(bucket, get(elements, next - 1), greatest(next - size, 0)) AS bucket",
+        "xxhash64(bucket, element, greatest(next - size, 0)) AS bucket",
         "next AS place",
         "matched + 1 AS matched",
         "true AS probes",
@@ -87,7 +94,7 @@ def _candidates(rows: DataFrame, bound: Fraction) -> DataFrame:
         spread_join(never_broadcast(larger), smaller, "bucket")
         .where("s.size < l.size OR (s.size = l.size AND s.id < l.id)")
         .where(_overlap_suffices("least(s.at_most, l.at_most)", "s.size + l.size", bound))
-        .selectExpr("least(s.id, l.id) AS id_a", "greatest(s.id, l.id) AS id_b")
+        .selectExpr("s.id AS smaller", "l.id AS larger", "s.size + l.size AS sizes")
         .distinct()
     )
 
