@@ -24,10 +24,7 @@ def rank_misfits(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     is an odd posting; a high ``entry_surprise``, the mean over the old account's lines, points at
     the crosswalk.
     """
-    described, size = materialize_measured(_describe(lines, mapping), lines=F.count("*"))
-    surprises = _surprises(described, size["lines"])
-    scored = materialize(_score_lines(described.where("old_index <> new_index"), surprises))
-
+    scored = materialize(_scored(lines, mapping))
     entries = scored.groupBy("old_index").agg(F.avg("surprise").alias("entry_surprise"))
     ranked = number_rows(scored, [], [F.desc("surprise"), "line_id"], "rank")
     return spread_join(ranked, entries, "old_index").select(
@@ -40,6 +37,22 @@ def rank_misfits(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
+def rank_entries(lines: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Every entry that moves any ``lines``, ranked by their mean ``surprise``: the ones to check first."""
+    entries = _scored(lines, mapping).groupBy("old_index", "new_index").agg(
+        F.count("*").alias("lines"),
+        F.max("peer_lines").alias("peer_lines"),
+        F.avg("surprise").cast("double").alias("surprise"),
+    )
+    ranked = number_rows(materialize(entries), [], [F.desc("surprise"), "old_index"], "rank")
+    return ranked.select("rank", *entries.columns)
+
+
+def _scored(lines: DataFrame, mapping: DataFrame) -> DataFrame:
+    described, size = materialize_measured(_describe(lines, mapping), lines=F.count("*"))
+    return _score_lines(described.where("old_index <> new_index"), _surprises(described, size["lines"]))
+
+
 def _describe(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     """The lines that end up on a target account, each with its ``traits``."""
     account = F.col("account_index")

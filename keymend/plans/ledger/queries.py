@@ -111,6 +111,12 @@ def ledger_miscoding_review(spark: SparkSession, folder: str) -> DataFrame:
     return miscoding.rank_misfits(*read_with_mapping(spark, folder, "ledger_lines"))
 
 
+def journal_crosswalk_review(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries of the journal's draft crosswalk, ranked by how little their lines resemble their target's."""
+    lines, draft = read_extracts(spark, folder, "journal_lines", "journal_map")
+    return miscoding.rank_entries(lines, crosswalk.load_mapping(draft))
+
+
 def retired_account_references(spark: SparkSession, folder: str) -> DataFrame:
     """Where retired accounts are used, before and after one remap."""
     names = "ledger_headers", "ledger_lines", "asset_lines", "account_map"

@@ -9,6 +9,10 @@ SCHEMAS = {
         line_id bigint, doc_id bigint, account_index bigint, amount decimal(19,5), memo string,
         posted_at timestamp_ntz, loaded_at timestamp_ntz""",
     "asset_lines": "asset_id bigint, doc_id bigint, account_index bigint, amount decimal(19,5)",
+    "journal_map": "old_index bigint, new_index bigint",
+    "journal_lines": """
+        line_id bigint, doc_id bigint, account_index bigint, amount decimal(19,5), memo string,
+        posted_at timestamp_ntz""",
     "roads": "row_id bigint, road_name string",
     "gis_addresses": "object_id bigint, road string, address string, road_row_id bigint",
     "civic_addresses": """

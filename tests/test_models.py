@@ -13,7 +13,9 @@ from keymend.plans.addresses.match_model import match_addresses
 from keymend.plans.groups.expected_sql import WITH_MEMBERSHIPS
 from keymend.plans.groups.recommendations import SHRINKAGE, recommend_groups
 from keymend.plans.groups.roles import mine_roles
+from keymend.plans.ledger.crosswalk import load_mapping
 from keymend.plans.ledger.expected_sql import WITH_MAPPING
+from keymend.plans.ledger.miscoding import rank_entries
 from keymend.plans.ledger.queries import crosswalk_suggestions, ledger_miscoding_review
 from keymend.plans.ledger.suggestions import suggest_targets
 from keymend.sources.tables import read_extract, read_extracts
@@ -167,6 +169,17 @@ def test_a_wrong_crosswalk_entry_tops_the_misfits(spark, extracts):
         assert (row.old_index == 4) == (row.rank <= miscoded) == (row.entry_surprise > 0)
 
 
+def test_journal_entries_with_exchanged_targets_rise_to_the_top(spark, sample_folder):
+    lines, draft = read_extracts(spark, sample_folder, "journal_lines", "journal_map")
+    before = rank_entries(lines, load_mapping(draft)).orderBy("rank").collect()
+    sound = [row for row in before if min(row.lines, row.peer_lines) >= 20][-10:]
+    wrong = {row.old_index: other.new_index for row, other in zip(sound, sound[5:] + sound[:5])}
+    pairs = [(row.old_index, wrong.get(row.old_index, row.new_index)) for row in before]
+    after = rank_entries(lines, spark.createDataFrame(pairs, draft.schema)).collect()
+    assert sorted(row.rank for row in after) == list(range(1, len(before) + 1))
+    assert sum(row.old_index in wrong and row.rank <= len(before) / 5 for row in after) >= 8
+
+
 def test_every_remapped_line_is_ranked_once(spark, odd_folder):
     ranked = sorted(ledger_miscoding_review(spark, odd_folder).collect())
     remapped = run_sql(odd_folder, f"{WITH_MAPPING} SELECT line_id FROM moved WHERE mapped")

@@ -59,6 +59,7 @@ def test_only_estimates_and_models_lack_sql():
         "address_match_model",
         "crosswalk_suggestions",
         "group_recommendations",
+        "journal_crosswalk_review",
         "ledger_miscoding_review",
     }
 
