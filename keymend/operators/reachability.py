@@ -183,7 +183,9 @@ class _Paths:
     def _add(self, paths: DataFrame, reach: int) -> None:
         if len(self._tables) == MAX_TABLES:
             self._tables = [materialize(reduce(DataFrame.unionByName, self._tables))]
-        table, found = materialize_measured(paths, size=F.count("*"), longest=F.count_if(F.col("depth") == reach))
+        table, found = materialize_measured(
+            paths, size=F.count("*"), longest=F.count_if(F.col("depth") == reach)
+        )
         self._tables.append(table)
         self._size += found["size"]
         self.reach, self.longest = reach, found["longest"]

@@ -107,9 +107,13 @@ def _compare(addresses: DataFrame, gis: DataFrame) -> DataFrame:
     by_form = spread_join(addresses, _candidates_by_form(addresses, gis), "form")
     # Of map addresses with one form the first stands for all, so a link to another is added.
     linked = gis.select(
-        F.col("object_id").alias("gis_object_id"), loose_form("address").alias("match"), unit("address").alias("map_unit")
+        F.col("object_id").alias("gis_object_id"),
+        loose_form("address").alias("match"),
+        unit("address").alias("map_unit"),
+    )
+    by_link = spread_join(
+        by_form.where("object_id <> gis_object_id").drop("map_unit"), linked, ["gis_object_id", "match"]
     )
-    by_link = spread_join(by_form.where("object_id <> gis_object_id").drop("map_unit"), linked, ["gis_object_id", "match"])
     by_form = by_form.unionByName(by_link.withColumn("object_id", F.col("gis_object_id")))
     by_key = addresses.where("exact_id IS NOT NULL").withColumn("object_id", F.col("exact_id"))
     pairs = by_form.where("NOT object_id <=> exact_id").unionByName(by_key, allowMissingColumns=True)

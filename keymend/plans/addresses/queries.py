@@ -18,8 +18,9 @@ def link_roads(spark: SparkSession, folder: str, output: str | None = None) -> D
 
 def link_addresses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the local addresses with the object ids of their map addresses."""
+    job = Job.on_extracts(spark, "link_addresses", folder, output, _BOTH)
     linked = linking.link_addresses(*read_extracts(spark, folder, *_BOTH))
-    return Job.on_extracts(spark, "link_addresses", folder, output, _BOTH).publish(linked).drop("verified_object_id")
+    return job.publish(linked).drop("verified_object_id")
 
 
 def link_addresses_standardized(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from keymend.functions.columns import ColumnOrName
 from keymend.functions.dn import is_within
-from keymend.operators.joins import fan_out_join, never_broadcast, semi_join, shuffle_unless_small, spread_join
+from keymend.operators.joins import (
+    fan_out_join,
+    never_broadcast,
+    semi_join,
+    shuffle_unless_small,
+    spread_join,
+)
 from keymend.operators.reachability import Shortcuts, ancestors, paths_from, reachable, shortcuts
 from keymend.plans.directory.entries import is_group, is_user
 from keymend.sources.workspace import materialize

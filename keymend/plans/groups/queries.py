@@ -86,7 +86,9 @@ def access_role_mining(spark: SparkSession, folder: str, output: str | None = No
     return roles.mine_roles(read_extract(spark, folder, _ENTRIES), job.begin()).assignments
 
 
-def group_recommendations(spark: SparkSession, folder: str, per_user: int = 5, hold_out: bool = True) -> DataFrame:
+def group_recommendations(
+    spark: SparkSession, folder: str, per_user: int = 5, hold_out: bool = True
+) -> DataFrame:
     """The groups that each user is most probably missing.
 
     ``hold_out`` hides memberships in order to measure the model; turn it off for advice to act on.

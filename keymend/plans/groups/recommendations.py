@@ -37,12 +37,18 @@ def recommend_groups(entries: DataFrame, per_user: int = 5, hold_out: bool = Tru
     With ``hold_out``, one membership of each user with three or more is hidden from the model,
     which is then measured by how many of these it recommends.
     """
-    held, split = materialize_measured(_split(user_memberships(entries), hold_out), held_out=F.count_if("hidden"))
+    held, split = materialize_measured(
+        _split(user_memberships(entries), hold_out), held_out=F.count_if("hidden")
+    )
     training = held.where("NOT hidden")
     # A 128-bit digest identifies a set of groups without gathering it.
     digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "group_dn")) for seed in range(2)])
-    users = materialize(training.groupBy("user_dn").agg(digest.alias("profile"), F.count("*").alias("groups")))
-    examples = users.groupBy("profile", "groups").agg(F.min("user_dn").alias("user_dn"), F.count("*").alias("users"))
+    users = materialize(
+        training.groupBy("user_dn").agg(digest.alias("profile"), F.count("*").alias("groups"))
+    )
+    examples = users.groupBy("profile", "groups").agg(
+        F.min("user_dn").alias("user_dn"), F.count("*").alias("users")
+    )
     profiles = materialize(spread_join(training, examples, "user_dn").drop("user_dn", "hidden"))
 
     ranked = spread_join(users, _best_groups(profiles, _rules(profiles), per_user), "profile")
@@ -78,7 +84,9 @@ def _rules(profiles: DataFrame) -> DataFrame:
     placed = number_rows(together, "given", [F.desc("both"), "group_dn"], "place")
     holders = given.groupBy("given").agg(F.sum("users").alias("holders"))
     confidence = F.col("both") / (F.col("holders") + SHRINKAGE)
-    return spread_join(placed, holders, "given").select("given", "place", "group_dn", confidence.alias("confidence"))
+    return spread_join(placed, holders, "given").select(
+        "given", "place", "group_dn", confidence.alias("confidence")
+    )
 
 
 def _best_groups(profiles: DataFrame, rules: DataFrame, per_user: int) -> DataFrame:

@@ -72,7 +72,9 @@ def ledger_remap_incremental(
 
 def ledger_remap_rollback(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rehearse a rollback: correct the lines, then restore them from the undo log."""
-    corrected, log = undo.correct_with_undo_log(*_begin_on_lines(spark, "ledger_remap_rollback", folder, output))
+    corrected, log = undo.correct_with_undo_log(
+        *_begin_on_lines(spark, "ledger_remap_rollback", folder, output)
+    )
     return undo.roll_back(corrected, log).select(*_POSTING, "memo", "undo")
 
 
@@ -112,7 +114,7 @@ def ledger_miscoding_review(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def journal_crosswalk_review(spark: SparkSession, folder: str) -> DataFrame:
-    """The entries of the journal's draft crosswalk, ranked by how little their lines resemble their target's."""
+    """The entries of the journal's draft crosswalk, ranked by how badly their lines fit their target."""
     lines, draft = read_extracts(spark, folder, "journal_lines", "journal_map")
     return miscoding.rank_entries(lines, crosswalk.load_mapping(draft))
 

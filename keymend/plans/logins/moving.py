@@ -23,7 +23,7 @@ _OFFER = ["target_server", "login_name", "sid"]
 
 
 class Migration(NamedTuple):
-    """Each target's resulting ``logins``, the offered ones that were ``not_created``, and the moved ``users``."""
+    """Each target's resulting ``logins``, the offered ones ``not_created``, and the moved ``users``."""
 
     logins: DataFrame
     not_created: DataFrame
@@ -44,7 +44,8 @@ def move_servers(servers: DataFrame, catalog: DataFrame, users: DataFrame) -> Mi
 
     movable = (F.col("is_sql") | F.col("is_windows")) & (F.col("login_name") != ADMINISTRATOR)
     offered = spread_join(logins.where(movable & F.isnotnull("sid")), routes, "server_name")
-    offers = materialize(_with_reason(offered.groupBy(_OFFER).agg(F.bool_or("is_sql").alias("is_sql")), residents))
+    offers = offered.groupBy(_OFFER).agg(F.bool_or("is_sql").alias("is_sql"))
+    offers = materialize(_with_reason(offers, residents))
     resulting = residents.withColumn("created", F.lit(False)).unionByName(
         offers.where("reason IS NULL").drop("reason").withColumn("created", F.lit(True))
     )
@@ -66,7 +67,9 @@ def migrate(
     inputs = {"servers": servers_location, "login_catalog": catalog_location, "db_users": users_location}
     job = Job(spark, "server_migration", output, list(inputs.values()))
     if not job.is_done():
-        moved = move_servers(*(read_table(spark, location, SCHEMAS[name]) for name, location in inputs.items()))
+        moved = move_servers(
+            *(read_table(spark, location, SCHEMAS[name]) for name, location in inputs.items())
+        )
         with publishing(spark, job.path, job.origin) as staged:
             write_tables(spark, moved._asdict(), staged)
     return Migration(*(read_table(spark, extract_path(job.path, name)) for name in Migration._fields))
@@ -78,7 +81,8 @@ def _with_reason(offers: DataFrame, residents: DataFrame) -> DataFrame:
     checked = spread_join(offers, residents.selectExpr(*_OFFER, "true AS present"), _OFFER, "left")
     for shared in ("login_name", "sid"):
         rivals = claims.groupBy("target_server", shared).agg(
-            F.expr(f"any(NOT offered) AS {shared}_taken"), F.expr(f"count_if(offered) > 1 AS {shared}_contested")
+            F.expr(f"any(NOT offered) AS {shared}_taken"),
+            F.expr(f"count_if(offered) > 1 AS {shared}_contested"),
         )
         checked = spread_join(checked, rivals, ["target_server", shared])
     reason = """CASE WHEN present THEN 'present'
@@ -90,7 +94,12 @@ def _with_reason(offers: DataFrame, residents: DataFrame) -> DataFrame:
 
 def _move_users(users: DataFrame, logins_before: DataFrame, logins_after: DataFrame) -> DataFrame:
     arrived = LoginIndex.of(logins_before).with_orphan(users).selectExpr(
-        "server_name AS origin", "target_server AS server_name", "db_name", "user_name", "sid", "NOT orphan AS worked"
+        "server_name AS origin",
+        "target_server AS server_name",
+        "db_name",
+        "user_name",
+        "sid",
+        "NOT orphan AS worked",
     )
     return relink_users(arrived, LoginIndex.of(logins_after)).selectExpr(
         "origin AS server_name",

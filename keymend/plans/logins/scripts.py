@@ -134,7 +134,9 @@ def export_scripts(
 ) -> DataFrame:
     """Publish one text script for each server under ``output``, and return their lines."""
     apply_defaults(spark)
-    job = Job(spark, "login_scripts", output, [servers_location, catalog_location], parameters={"login": name})
+    job = Job(
+        spark, "login_scripts", output, [servers_location, catalog_location], parameters={"login": name}
+    )
     servers = read_table(spark, servers_location, SCHEMAS["servers"])
     catalog = read_table(spark, catalog_location, SCHEMAS["login_catalog"])
     lines = script_lines(servers, catalog, name)

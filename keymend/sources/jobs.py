@@ -83,5 +83,6 @@ def _describe_files(spark: SparkSession, location: str) -> str:
     """The number of a table's files and a digest of their names, sizes and times. None is opened."""
     paths = [location] if "/" in location else spark.table(location).inputFiles()
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    count, digest = files.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+    stamps = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
+    count, digest = files.selectExpr("count(*)", stamps).first()
     return f"{count} file(s), digest {digest}"

@@ -19,7 +19,7 @@ logger = logging.getLogger(__name__)
 
 _MARKER = "_PUBLISHED"
 
-Check = Callable[[DataFrame], None]
+Checks = Mapping[str, Callable[[DataFrame], None]]
 
 
 class StaleOutputError(FileExistsError):
@@ -56,27 +56,29 @@ def ensure_snapshot(rows: DataFrame, path: str, origin: str = "") -> DataFrame:
 
 
 def write_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, checks: Mapping[str, Check] = {}
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, checks: Checks | None = None
 ) -> None:
     """Write named tables side by side. A table's check sees the written rows, and may raise."""
 
     def write(name: str, rows: DataFrame) -> None:
         rows.write.parquet(extract_path(folder, name))
-        if name in checks:
+        if checks and name in checks:
             checks[name](_read_like(rows, extract_path(folder, name)))
 
     run_together(spark, *(partial(write, name, rows) for name, rows in tables.items()))
 
 
 def publish_together(
-    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, checks: Mapping[str, Check] = {}
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, checks: Checks | None = None
 ) -> list[DataFrame]:
     """Publish tables in a job's folder, none before all are written and checked, and then mark it complete.
 
     After a stop between two renames, the same call publishes the rest.
     """
     if not is_published(spark, folder):
-        missing = {name: rows for name, rows in tables.items() if not is_published(spark, extract_path(folder, name))}
+        missing = {
+            name: rows for name, rows in tables.items() if not is_published(spark, extract_path(folder, name))
+        }
         with _staging(spark, folder) as staging:
             write_tables(spark, missing, staging, checks)
             for name in missing:
@@ -94,7 +96,9 @@ def is_published(spark: SparkSession, path: str, origin: str = "", marker: str =
     if not record.exists():
         return False
     if (found := record.read_text()) != origin:
-        raise StaleOutputError(f"{path} was made from {found or 'unknown inputs'}; give a new output for {origin}")
+        raise StaleOutputError(
+            f"{path} was made from {found or 'unknown inputs'}; give a new output for {origin}"
+        )
     logger.info("%s is from an earlier run and is kept", path)
     return True
 
@@ -116,7 +120,9 @@ def _staging(spark: SparkSession, parent: str) -> Iterator[str]:
         staging.remove()
 
 
-def _publish(spark: SparkSession, staged: Folder, target: Folder, origin: str = "", marker: str = _MARKER) -> None:
+def _publish(
+    spark: SparkSession, staged: Folder, target: Folder, origin: str = "", marker: str = _MARKER
+) -> None:
     Folder(spark, f"{staged.uri}/{marker}").write_text(origin)
     staged.rename_to(target)
 

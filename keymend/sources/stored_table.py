@@ -15,7 +15,7 @@ from keymend.sources.tables import empty_table
 # Reading this many batch folders costs more than a new full copy, however small they are.
 MAX_BATCH_FOLDERS = 1000
 
-# A batch or copy of more bytes than the first number is cut into buckets of no more than about that.
+# A batch or copy of more than so many bytes is cut into buckets of at most about that size.
 BUCKET_BYTES = 32 << 20
 MAX_BUCKETS = 1 << 16
 

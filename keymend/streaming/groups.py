@@ -42,7 +42,9 @@ class MembershipTables:
         known = self.entries.read(batch, matching=listed.select("member_dn")).union(new)
         awaited = self.waiting.read(batch, matching=new.select("member_dn"))
         listings = materialize(
-            spread_join(listed, known, "member_dn", "left").unionByName(spread_join(awaited, new, "member_dn"))
+            spread_join(listed, known, "member_dn", "left").unionByName(
+                spread_join(awaited, new, "member_dn")
+            )
         )
         run_together(
             arrived.sparkSession,
@@ -85,7 +87,8 @@ class MembershipTables:
         members = self.memberships.read(batch, matching=gained.select("group_dn")).where("direct")
         of_old = fan_out_join(members, gained, "group_dn").selectExpr("user_dn", "reached_dn", "false")
         pair = ["user_dn", "group_dn"]
-        found = of_new.union(of_old).toDF(*pair, "direct").groupBy(pair).agg(F.bool_or("direct").alias("direct"))
+        ways = of_new.union(of_old).toDF(*pair, "direct")
+        found = ways.groupBy(pair).agg(F.bool_or("direct").alias("direct"))
         touched = reach.union(gained).selectExpr("reached_dn AS group_dn")
         return found.join(self.memberships.read(batch, matching=touched), pair, "left_anti")
 

@@ -77,6 +77,8 @@ def _ledger(dice):
         "account_map": [(old, dice.maybe(*codes), dice.maybe(*codes), new) for old, new in pairs],
         "ledger_headers": [*headers, (74, 1, 10), (75, None, None), (90, 1, 2)],
         "ledger_lines": lines,
+        "journal_map": pairs,
+        "journal_lines": lines[::2],
         "asset_lines": [(dice.randrange(4), *row[1:4]) for row in dice.choices(lines, k=80)],
     }
 

@@ -77,7 +77,9 @@ def test_an_output_made_from_other_rows_is_refused(run, extracts, query):
 def test_recommendations_to_act_on_hide_nothing(spark, run, extracts):
     lists = {"a": ["jo", "al"], "b": ["jo", "al"], "c": ["jo", "al"], "d": ["jo"], "e": ["jo"]}
     entries = [{"dn": dn, "object_class": ["group"], "members": members} for dn, members in lists.items()]
-    folder = extracts(directory_entries=entries + [{"dn": dn, "object_class": ["user"]} for dn in ("jo", "al")])
+    folder = extracts(
+        directory_entries=entries + [{"dn": dn, "object_class": ["user"]} for dn in ("jo", "al")]
+    )
     output = run(f"run group_recommendations --extracts {folder} --set hold_out=false --set per_user=1")
     assert bag(spark.read.parquet(str(output))) == bag([("al", 1, "d", 0.25)])
 

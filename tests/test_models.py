@@ -137,10 +137,14 @@ def test_recommendations(spark, folder):
 
 def test_recommendations_equal_a_ranking_of_all_groups_by_all_rules(table):
     dice, teams = random.Random(0), [f"team{n}" for n in range(150)]
-    held = {f"u{n}": {"staff", *dice.sample(teams, n % 5)} for n in range(200)} | {"admin": {"staff", *teams[:120]}}
+    held = {f"u{n}": {"staff", *dice.sample(teams, n % 5)} for n in range(200)} | {
+        "admin": {"staff", *teams[:120]}
+    }
     holders = {group: {user for user in held if group in held[user]} for group in ["staff", *teams]}
     entries = [{"dn": user, "object_class": ["user"]} for user in held]
-    entries += [{"dn": group, "object_class": ["group"], "members": list(users)} for group, users in holders.items()]
+    entries += [
+        {"dn": group, "object_class": ["group"], "members": list(users)} for group, users in holders.items()
+    ]
 
     def score(user, group):
         return max(len(holders[own] & holders[group]) / (len(holders[own]) + SHRINKAGE) for own in held[user])
@@ -206,8 +210,14 @@ def test_blanked_crosswalk_targets_are_suggested_again(spark, large_folder):
 def test_a_guess_is_not_shown_as_a_suggestion(table):
     entries = [(1, 10), (1, 11), (2, 20), (2, 21), (3, None)]
     documents = [(2, 21)] * 5 + [(7, 8)] * 20
-    lines = [(2 * doc + n, doc, account) for doc, accounts in enumerate(documents) for n, account in enumerate(accounts)]
-    found = suggest_targets(table("old_index bigint, new_index bigint", entries), table("ledger_lines", lines))
+    lines = [
+        (2 * doc + n, doc, account)
+        for doc, accounts in enumerate(documents)
+        for n, account in enumerate(accounts)
+    ]
+    found = suggest_targets(
+        table("old_index bigint, new_index bigint", entries), table("ledger_lines", lines)
+    )
     shown = found.select("old_index", "basis", "suggested_index", "shared_documents")
     assert bag(shown) == bag([(1, "tie", None, None), (2, "documents", 21, 5), (3, "none", None, None)])
 

@@ -59,7 +59,9 @@ def test_the_position_view_follows_a_replaced_people_view(spark, odd_folder):
 
 
 def test_the_view_and_the_function_list_the_same_people(spark, odd_folder):
-    listed = directory_users(read_extract(spark, odd_folder, "directory_entries"), "DC=example,DC=org", "example.org")
+    listed = directory_users(
+        read_extract(spark, odd_folder, "directory_entries"), "DC=example,DC=org", "example.org"
+    )
     view = directory.directory_users(spark, odd_folder)
     assert (view.dtypes, bag(view)) == (listed.dtypes, bag(listed))
 
@@ -70,7 +72,9 @@ def principal(server, name, sid, kind="S"):
 
 def test_unused_accounts_that_servers_still_admit(spark, extracts):
     # The ticks of 1 January and of 31 December 2024.
-    people = [person("idle", last_logon="133485408000000000"), person("busy", last_logon="133800768000000000")]
+    people = [
+        person("idle", last_logon="133485408000000000"), person("busy", last_logon="133800768000000000")
+    ]
     people += [person("never"), person("barred"), person("off", account_control=2), person("outside")]
     team = group("Team", *(entry["dn"] for entry in people[:5])) | {"account": "team"}
     logins = [principal("A", "EXAMPLE\\team", b"t", "G"), principal("B", "EXAMPLE\\idle", b"i", "U")]
@@ -88,7 +92,9 @@ def test_a_migration_of_two_servers_to_one(table):
     logins += [principal("A", "new", b"4", "U"), principal("B", "NEW", b"4"), principal("A", "sa", b"5")]
     logins += [principal("A", "rival", b"6"), principal("B", "rival", b"7"), principal("C", "stays", b"8")]
     users = [("A", "app", "jo", b"3"), ("A", "app", "new", b"4"), ("B", "app", "new", None)]
-    users += [("B", "app", "rival", b"7"), ("B", "app", "lost", b"9"), ("A", "Master", "jo"), ("C", "app", "stays")]
+    users += [
+        ("B", "app", "rival", b"7"), ("B", "app", "lost", b"9"), ("A", "Master", "jo"), ("C", "app", "stays")
+    ]
     moved = move_servers(
         table("servers", [{"server_name": name, "target_server": target} for name, target in routes.items()]),
         table("login_catalog", logins),

@@ -129,7 +129,9 @@ def test_a_large_closure_is_not_broadcast_however_well_it_compresses(spark, tabl
 
 @pytest.mark.parametrize("other_edges", [0, joins.BROADCAST_ROWS])
 def test_the_pairs_through_a_hub_are_formed_by_many_tasks(spark, other_edges):
-    spokes = spark.range(1, 3001, numPartitions=1).selectExpr("md5(string(id)) AS inner", "string(id) AS outer")
+    spokes = spark.range(1, 3001, numPartitions=1).selectExpr(
+        "md5(string(id)) AS inner", "string(id) AS outer"
+    )
     edges = spokes.selectExpr("inner AS src", "'hub' AS dst").union(spokes.selectExpr("'hub'", "outer"))
     others = spark.range(other_edges).selectExpr("md5('in' || id)", "md5('out' || id)")
     graph = reachability.shortcuts(edges.union(others))
@@ -141,17 +143,23 @@ def test_the_pairs_through_a_hub_are_formed_by_many_tasks(spark, other_edges):
 
 
 def test_reviews_of_access_do_not_store_the_pairs_through_a_hub(spark, extracts, monkeypatch):
-    lists = around_a_hub(3000) | {"in0": ["ann", "bo"], "out0": ["hub", "ann"], "x old": ["hub"], "top": ["x old", "bo"]}
+    lists = around_a_hub(3000) | {
+        "in0": ["ann", "bo"], "out0": ["hub", "ann"], "x old": ["hub"], "top": ["x old", "bo"]
+    }
     folder, stored = extracts(directory_entries=groups_of(lists)), []
     original = workspace.new_folder
-    monkeypatch.setattr(workspace, "new_folder", lambda *given: stored.append(path := original(*given)) or path)
+    monkeypatch.setattr(
+        workspace, "new_folder", lambda *given: stored.append(path := original(*given)) or path
+    )
     assert bag(redundant_memberships(spark, folder)) == bag([("ann", "out0", "in0"), ("bo", "top", "in0")])
     assert bag(membership_removal_impact(spark, folder)) == bag([("ann", "top", 4)])
     assert spark.read.schema("depth int").parquet(*stored).count() < 100_000
 
 
 @pytest.mark.parametrize("query", [redundant_memberships, membership_removal_impact])
-def test_reviews_of_a_random_cyclic_directory_without_room_for_its_closure(spark, extracts, monkeypatch, query):
+def test_reviews_of_a_random_cyclic_directory_without_room_for_its_closure(
+    spark, extracts, monkeypatch, query
+):
     monkeypatch.setattr(reachability, "MIN_PATH_BUDGET", 0)
     monkeypatch.setattr(reachability, "PATHS_PER_EDGE", 2)
     dice, names = random.Random(1), [f"g{n}{'' if n % 8 else ' old'}" for n in range(50)]

@@ -97,7 +97,9 @@ def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatc
         stored.apply(batch, spark.range(rows).selectExpr("id", "id % 10000 AS road", f"{batch} AS v"))
     found = stored.read(matching=spark.range(1).selectExpr("2 AS road"))
     assert bag(found) == bag([(2, 2, 2), (10_002, 2, 1), *[(n, 2, 0) for n in range(20_002, 60_000, 10_000)]])
-    size_read, size_stored = (sum(file.stat().st_size for file in files_of(rows)) for rows in (found, stored.read()))
+    size_read, size_stored = (
+        sum(file.stat().st_size for file in files_of(rows)) for rows in (found, stored.read())
+    )
     assert size_read < size_stored / 10
     assert (stored.read().count(), stored.upserted_by(1).count()) == (60_000, 12_000)
     assert stored.read(2, matching=spark.range(0).toDF("road")).count() == 0
