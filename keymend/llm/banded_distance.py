@@ -48,7 +48,9 @@ def _trim_and_reverse(pair: Column) -> Column:
         return F.when(F.left(left, longer) == F.left(right, longer), longer).otherwise(shared)
 
     def rests(shared: Column) -> Column:
-        return F.struct(*(F.reverse(F.substr(pair[side], shared + 1)).alias(side) for side in ("left", "right")))
+        return F.struct(
+            *(F.reverse(F.substr(pair[side], shared + 1)).alias(side) for side in ("left", "right"))
+        )
 
     powers = F.sequence(F.log2(F.octet_length(left) + 1).cast("int"), F.lit(0), F.lit(-1))
     return F.aggregate(powers, F.lit(0), extend, rests)
@@ -67,7 +69,8 @@ def _sweep(rows: Column, columns: Column, max_edits: int) -> Column:
         )
 
         def free_diagonals(matches: Column) -> Column:
-            return (matches.bitwiseAND(up) + up).bitwiseXOR(up).bitwiseOR(matches).bitwiseOR(down).bitwiseAND(band)
+            carried = (matches.bitwiseAND(up) + up).bitwiseXOR(up)
+            return carried.bitwiseOR(matches).bitwiseOR(down).bitwiseAND(band)
 
         def advance(free: Column) -> Column:
             more, less = down.bitwiseOR(F.bitwise_not(free.bitwiseOR(up))), up.bitwiseAND(free)
@@ -88,4 +91,6 @@ def _sweep(rows: Column, columns: Column, max_edits: int) -> Column:
         F.lit(above_text).cast("long").alias("down"),
         F.abs(gap).alias("distance"),
     )
-    return F.aggregate(F.sequence(F.lit(0), F.size(columns) - 1), start, step, lambda state: state["distance"])
+    return F.aggregate(
+        F.sequence(F.lit(0), F.size(columns) - 1), start, step, lambda state: state["distance"]
+    )

@@ -11,7 +11,6 @@ from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex

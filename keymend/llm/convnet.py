@@ -63,7 +63,9 @@ class ByteConvNet(NamedTuple):
         embedding = np.zeros_like(self.embedding)
         np.add.at(embedding, winners.ravel(), by_input.reshape(-1, EMBEDDING_SIZE))
         filters = np.einsum("wfi,wf->if", inputs, by_feature)
-        return ByteConvNet(embedding, filters, by_feature.sum(axis=0), features.T @ errors, errors.sum(axis=0))
+        return ByteConvNet(
+            embedding, filters, by_feature.sum(axis=0), features.T @ errors, errors.sum(axis=0)
+        )
 
     def _patches(self, windows: np.ndarray) -> np.ndarray:
         return sliding_window_view(windows.T, self.width, axis=0)

@@ -20,8 +20,10 @@ FROM normalised WINDOW same AS (PARTITION BY content)
 
 NEAR_COPIES = f"""{_WITH_WORDS}
 , sets AS (
-    SELECT doc_id, list_distinct([array_to_string(words[i:i + 4], ' ')
-                                  FOR i IN range(1, len(words) + 1) IF i = 1 OR i + 4 <= len(words)]) AS shingles
+    SELECT doc_id, list_distinct(
+        [array_to_string(words[i:i + 4], ' ')
+         FOR i IN range(1, len(words) + 1) IF i = 1 OR i + 4 <= len(words)]
+    ) AS shingles
     FROM split
 ), held AS (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets

@@ -95,7 +95,9 @@ def _exact(threshold: float) -> Fraction:
 def _index(docs: DataFrame, threshold: float, width: int) -> tuple[DataFrame, DataFrame]:
     """Each row with the ``key`` of its set, and the profiles of the sets that may have a link."""
     limit_batch_size(docs.sparkSession)
-    described = docs.select("doc_id", document_key().alias("document"), describe_set("text", width).alias("set"))
+    described = docs.select(
+        "doc_id", document_key().alias("document"), describe_set("text", width).alias("set")
+    )
     # An empty set is named after its document, so that it is equal to no other.
     members, found = materialize_measured(
         described.selectExpr(
@@ -115,7 +117,11 @@ def _classify(docs: DataFrame, threshold: float, width: int, block_size: int) ->
     members = store(members.withColumn("component", F.coalesce("component", "key")).drop("key"))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "document")).alias("first")
     return spread_join(members, members.groupBy("component").agg(first), "component").selectExpr(
-        "doc_id", "document", "n_shingles", "first.doc_id AS component_id", "document = first.document AS is_first"
+        "doc_id",
+        "document",
+        "n_shingles",
+        "first.doc_id AS component_id",
+        "document = first.document AS is_first",
     )
 
 
@@ -152,9 +158,9 @@ def _tiles(indexed: DataFrame, asking: DataFrame, block_size: int) -> DataFrame:
         return copies.withColumns({"tile": F.expr("row * columns + column"), "asks": F.lit(asks)})
 
     grid = blocks(indexed, "rows").join(blocks(asking, "columns"), "cell")
-    return placed(indexed, "pmod(key, rows) AS row", "explode(sequence(0, columns - 1)) AS column", False).union(
-        placed(asking, "explode(sequence(0, rows - 1)) AS row", "pmod(key, columns) AS column", True)
-    )
+    across = placed(indexed, "pmod(key, rows) AS row", "explode(sequence(0, columns - 1)) AS column", False)
+    down = placed(asking, "explode(sequence(0, rows - 1)) AS row", "pmod(key, columns) AS column", True)
+    return across.union(down)
 
 
 def _search(tiles: DataFrame, search_tile: Callable[[list[Profile]], Iterator[Link]]) -> DataFrame:
@@ -169,12 +175,16 @@ def _search(tiles: DataFrame, search_tile: Callable[[list[Profile]], Iterator[Li
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = found(batches)
         while some := list(islice(links, 10_000)):
-            yield pa.record_batch([pa.array(values, pa.int64()) for values in zip(*some)], ["cell", "key", "other"])
+            yield pa.record_batch(
+                [pa.array(values, pa.int64()) for values in zip(*some)], ["cell", "key", "other"]
+            )
 
     in_order = tiles.repartition("cell", "tile").sortWithinPartitions(
         "cell", "tile", F.desc("centrality"), F.desc("key")
     )
-    return in_order.select("cell", "tile", *Profile._fields).mapInArrow(search, "cell long, key long, other long")
+    return in_order.select("cell", "tile", *Profile._fields).mapInArrow(
+        search, "cell long, key long, other long"
+    )
 
 
 class _Block:
@@ -203,11 +213,13 @@ class _Block:
         def overlap(size: int) -> int:
             return -(-self._shared * (query.size + size) // (self._shared + self._whole))
 
-        lists = [(self._lists[name], weight) for name, weight in zip(query.lists, query.weights) if name in self._lists]
+        def needed_by(number: int) -> int:
+            return overlap(self._profiles[number].size)
+
+        shared = (entry for entry in zip(query.lists, query.weights) if entry[0] in self._lists)
+        lists = [(self._lists[name], weight) for name, weight in shared]
         least = overlap(max(self._smallest, self._shared * query.size // self._whole))
-        matches = divide_skip(
-            lists, least, lambda number: overlap(self._profiles[number].size), partial(self._next_apart, query)
-        )
+        matches = divide_skip(lists, least, needed_by, partial(self._next_apart, query))
         return (self._profiles[number] for number in matches)
 
     def connect(self, profile: Profile, to: Profile) -> None:

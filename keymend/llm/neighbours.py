@@ -51,9 +51,13 @@ def nearest_neighbours(
 
     def for_each(name: str, rows: DataFrame, other: DataFrame) -> DataFrame:
         last = broadcast_if_small(other.groupBy("length").agg(F.max(name).alias(name)))
-        return never_broadcast(rows.join(last, "length").withColumn(name, F.explode(F.sequence(F.lit(0), name))))
+        return never_broadcast(
+            rows.join(last, "length").withColumn(name, F.explode(F.sequence(F.lit(0), name)))
+        )
 
-    meetings = for_each("block", index, blocks).join(for_each("part", blocks, index), ["length", "part", "block"])
+    meetings = for_each("block", index, blocks).join(
+        for_each("part", blocks, index), ["length", "part", "block"]
+    )
     found = meetings.mapInArrow(partial(_search_shards, k=k, factor=factor), _FOUND)
     # Spark applies the limit on the rank in each task too, before the shuffle.
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))

@@ -105,11 +105,15 @@ def _count_batch(shards: int, batch: pa.RecordBatch) -> pa.Table:
     codes = np.append([BEGIN, END], _hashed(words.distinct))
     tokens, lengths = with_ends(words.picks.astype(np.int64) + 2, words.lengths, END)
     before, _ = ngram_columns(tokens, lengths, 2, BEGIN)
-    pairs, counts = np.unique(np.append(before * len(codes) + tokens, END * len(codes) + tokens), return_counts=True)
+    pairs, counts = np.unique(
+        np.append(before * len(codes) + tokens, END * len(codes) + tokens), return_counts=True
+    )
     first, second = np.divmod(pairs, len(codes))
     wanted = np.flatnonzero((first == END) | (counts >= FREQUENT_IN_BATCH))
     first, second = (codes[end[wanted]].view(np.uint64) for end in (first, second))
-    return _COUNTS.pack(chain(first, second), shards, {"first": first, "second": second, "count": counts[wanted]})
+    return _COUNTS.pack(
+        chain(first, second), shards, {"first": first, "second": second, "count": counts[wanted]}
+    )
 
 
 def _add_counts(rows: pa.Table) -> pa.Table:

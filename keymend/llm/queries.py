@@ -5,7 +5,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keymend.llm import bpe, exact_dedup, jaccard, language, line_dedup, mixing, neighbours, quality, trie_model
+from keymend.llm import (
+    bpe,
+    exact_dedup,
+    jaccard,
+    language,
+    line_dedup,
+    mixing,
+    neighbours,
+    quality,
+    trie_model,
+)
 from keymend.llm.frames import read_corpus_table
 from keymend.llm.words import collapse_spaces
 
@@ -21,7 +31,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
     model = quality.train_quality_model(docs, labels.where("quality = 1 AND toxic = 0"))
     judged = quality.classify_quality(quality.add_perplexity(docs, model))
-    return judged.select("doc_id", "lang", "n_tokens", "perplexity", "min_perplexity", "max_perplexity", "kept")
+    return judged.select(
+        "doc_id", "lang", "n_tokens", "perplexity", "min_perplexity", "max_perplexity", "kept"
+    )
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,13 +78,17 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the least id among those linked to it by 80% of their five-word shingles."""
-    return jaccard.near_duplicate_classes(read_corpus_table(spark, folder, "documents"), threshold=0.8, width=5)
+    return jaccard.near_duplicate_classes(
+        read_corpus_table(spark, folder, "documents"), threshold=0.8, width=5
+    )
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of its exact copies, and a digest of their text."""
     docs = read_corpus_table(spark, folder, "documents")
-    marked = exact_dedup.find_exact_copies(docs.withColumn("text_sha256", F.sha2(collapse_spaces("text"), 256)))
+    marked = exact_dedup.find_exact_copies(
+        docs.withColumn("text_sha256", F.sha2(collapse_spaces("text"), 256))
+    )
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 

@@ -84,7 +84,9 @@ def _parse(messages: DataFrame) -> DataFrame:
     own = F.array_join(F.filter("lines", lambda line: line["depth"] == 0)["body"], "\n")
     text = F.btrim(F.regexp_replace(own, r"\n{3,}", "\n\n"), F.lit(" \t\n"))
     depths = F.array_sort(F.array_distinct(F.col("lines.depth")))
-    levels = F.transform(depths, lambda depth: F.struct(depth.alias("depth"), _passages(depth).alias("passages")))
+    levels = F.transform(
+        depths, lambda depth: F.struct(depth.alias("depth"), _passages(depth).alias("passages"))
+    )
     filled = F.filter(levels, lambda level: F.size(level["passages"]) > 0)
     return lined.select("channel", "message", "role", text.alias("text"), filled.alias("levels"))
 

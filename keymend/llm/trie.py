@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem, LocalFileSystem
 
 from keymend.llm.elias_fano import EliasFano, PackedInts
 from keymend.llm.words import run_offsets
@@ -33,7 +33,9 @@ def write_trie(uri: str, vocabulary: np.ndarray, counts: np.ndarray, levels: Seq
         first_child = np.diff(level.parents, prepend=-1) > 0
         steps = np.where(first_child, level.words + 1, np.diff(level.words, prepend=0))
         pointers = run_offsets(np.bincount(level.parents, minlength=parents))
-        parts += [EliasFano.encode(pointers), EliasFano.encode(run_offsets(steps)), PackedInts.encode(level.scores)]
+        parts += [
+            EliasFano.encode(pointers), EliasFano.encode(run_offsets(steps)), PackedInts.encode(level.scores)
+        ]
         parents = len(level.words)
 
     table = pa.table({"sequence": pa.array(parts, pa.large_binary())})
@@ -67,14 +69,18 @@ class Trie:
         """The counts of words of the first level; 0 for -1."""
         return self._count_sums[words + 1] - self._count_sums[np.maximum(words, 0)]
 
-    def longest_matches(self, words: np.ndarray, contexts: Sequence[np.ndarray], scores: np.ndarray) -> np.ndarray:
+    def longest_matches(
+        self, words: np.ndarray, contexts: Sequence[np.ndarray], scores: np.ndarray
+    ) -> np.ndarray:
         """Replace each word's score by that of its longest stored n-gram; contexts come nearest first."""
         scores, alive = scores.copy(), np.flatnonzero(words >= 0)
         nodes = words[alive]
         for (pointers, children, level_scores), codes in zip(self._levels, contexts):
             before = self.find_words(codes[alive])
             known = np.flatnonzero(before >= 0)
-            paths, picks = np.unique(nodes[known] * self._vocabulary.size + before[known], return_inverse=True)
+            paths, picks = np.unique(
+                nodes[known] * self._vocabulary.size + before[known], return_inverse=True
+            )
             parents, steps = np.divmod(paths, self._vocabulary.size)
 
             # Children count from 1, so the element at a parent's pointer is the one before its first.
@@ -88,9 +94,9 @@ class Trie:
         return scores
 
 
-def _locate(uri: str) -> tuple[pa.fs.FileSystem, str]:
+def _locate(uri: str) -> tuple[FileSystem, str]:
     """The file system and path of a location as Hadoop writes it."""
     scheme, _, path = uri.partition(":")
     if scheme == "file":
-        return pa.fs.LocalFileSystem(use_mmap=True), path
-    return pa.fs.FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else uri)
+        return LocalFileSystem(use_mmap=True), path
+    return FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else uri)

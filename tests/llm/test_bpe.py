@@ -66,6 +66,8 @@ def test_the_digests_of_the_sample(spark, sample_folder, ranks):
     encode, expected = library(ranks).encode_ordinary, []
     for row in read_corpus_table(spark, sample_folder, "documents").collect():
         ids = encode(row.text or "")
-        digests = (hashlib.sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row.text or ""))
+        digests = (
+            hashlib.sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row.text or "")
+        )
         expected.append((row.doc_id, len(ids), *digests))
     assert bag(queries.token_round_trip(spark, sample_folder)) == bag(expected)

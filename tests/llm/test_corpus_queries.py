@@ -65,7 +65,9 @@ def test_every_source_gives_its_target_to_the_word(spark, sample_folder, sample)
 def test_no_line_is_left_twice_and_few_unique_ones_go(spark, sample_folder, sample):
     cleaned = queries.deduplicated_lines(spark, sample_folder).toArrow()
     before, after = (
-        Counter(line for text in rows["text"].to_pylist() for line in (text or "").split("\n") if line.strip())
+        Counter(
+            line for text in rows["text"].to_pylist() for line in (text or "").split("\n") if line.strip()
+        )
         for rows in (sample, cleaned)
     )
     assert cleaned.num_rows == sample.num_rows and set(after.values()) == {1}

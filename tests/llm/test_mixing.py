@@ -43,7 +43,9 @@ def test_what_a_source_cannot_give_is_shared_again_until_none_is_over(documents,
 
 def test_the_mix_has_exactly_the_planned_words_of_odd_rows(documents, table):
     rows = [(*row, None, "odd") for row in odd_documents()]
-    planned = plan_mix(with_clashing_columns(documents(rows)), table(WEIGHTS, [("odd", 1)]), 2.5, max_epochs=3)
+    planned = plan_mix(
+        with_clashing_columns(documents(rows)), table(WEIGHTS, [("odd", 1)]), 2.5, max_epochs=3
+    )
     sizes = [(row[0], len(words_of(row[1]))) for row in rows]
     assert bag(planned.select("doc_id", "size")) == bag(sizes)
     assert_passed_through(planned, replaced=["size"])
@@ -52,7 +54,9 @@ def test_the_mix_has_exactly_the_planned_words_of_odd_rows(documents, table):
     assert sum(len(words_of(row.text)) for row in mixed) == int(2.5 * sum(size for _, size in sizes) + 0.5)
     [cut] = [row for row in mixed if row.cut]
     assert cut.epoch == 2 and any(text and text.startswith(cut.text + " ") for _, text, *_ in rows)
-    assert Counter(row.doc_id for row in mixed if row.epoch == 1) == Counter(key for key, size in sizes if size)
+    assert Counter(row.doc_id for row in mixed if row.epoch == 1) == Counter(
+        key for key, size in sizes if size
+    )
 
 
 def test_the_order_depends_on_the_seed_and_not_on_the_partitions(documents, table):

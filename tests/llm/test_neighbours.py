@@ -37,7 +37,9 @@ def test_factor_one_is_exact_even_among_many_ties(grid):
 
 def test_a_larger_factor_prunes_more_within_its_bound():
     ids, points = np.arange(8000), np.random.default_rng(0).normal(size=(8000, 8))
-    exact, relaxed = (Search(build_tree(ids, points), ids[:200], points[:200], 10, factor) for factor in (1, 2))
+    exact, relaxed = (
+        Search(build_tree(ids, points), ids[:200], points[:200], 10, factor) for factor in (1, 2)
+    )
     assert relaxed.comparisons < 0.7 * exact.comparisons
     assert (relaxed.distances <= 2 * exact.distances).all()
     assert np.mean([len(np.intersect1d(*pair)) for pair in zip(exact.ids, relaxed.ids)]) >= 9
@@ -69,7 +71,9 @@ def test_no_vectors_or_no_queries(table):
 
 
 def test_recall_on_the_sample(spark, table, sample_folder):
-    vectors = dict(read_corpus_table(spark, sample_folder, "embeddings").select("vec_id", "embedding").collect())
+    vectors = dict(
+        read_corpus_table(spark, sample_folder, "embeddings").select("vec_id", "embedding").collect()
+    )
     exact = table(NEIGHBOURS, brute_force(vectors, [key for key in vectors if key % 100 == 0], k=10))
     assert recall(queries.embedding_neighbours(spark, sample_folder), exact) >= 0.9
     assert recall(exact.where("rank > 5"), exact) == 0.5

@@ -56,7 +56,9 @@ def test_the_mix_of_odd_rows_has_their_columns_and_true_lengths(spark, documents
 
 def test_every_odd_row_is_encoded(spark, documents):
     encoded = STAGES["byte_bpe"](spark, with_clashing_columns(documents(ODD_ROWS)), "")
-    assert bag(encoded.selectExpr("doc_id", "n_tokens > 0")) == bag((row[0], bool(row[1])) for row in ODD_ROWS)
+    assert bag(encoded.selectExpr("doc_id", "n_tokens > 0")) == bag(
+        (row[0], bool(row[1])) for row in ODD_ROWS
+    )
     assert_passed_through(encoded)
 
 

@@ -28,7 +28,9 @@ class PlainModel:
         for size in range(order, 0, -1):
             raw = Counter(ngram for text in texts for ngram in ngrams(text, size))
             before = Counter(ngram[1:] for ngram in longer)
-            longer = {ngram: raw[ngram] if size == order or ngram[0] == BEGIN else before[ngram] for ngram in raw}
+            longer = {
+                ngram: raw[ngram] if size == order or ngram[0] == BEGIN else before[ngram] for ngram in raw
+            }
             for ngram, count in longer.items():
                 self.successors[ngram[:-1]][ngram[-1]] = count
             n = Counter(longer.values())
@@ -36,17 +38,18 @@ class PlainModel:
             if all(n[k] for k in (1, 2, 3, 4)):
                 y = n[1] / (n[1] + 2 * n[2])
                 self.discounts[size] = [0, *(k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3))]
-        self.masses = {
-            context: (sum(seen.values()), sum(self.discounts[len(context) + 1][min(c, 3)] for c in seen.values()))
-            for context, seen in self.successors.items()
-        }
+        self.masses = {}
+        for context, seen in self.successors.items():
+            spare = sum(self.discounts[len(context) + 1][min(count, 3)] for count in seen.values())
+            self.masses[context] = sum(seen.values()), spare
 
     def probability(self, ngram):
         if not ngram:
             return 1 / (len(self.successors[()]) + 1)
         total, spare = self.masses.get(ngram[:-1], (1, 1))
         count = self.successors[ngram[:-1]].get(ngram[-1], 0)
-        return (count - self.discounts[len(ngram)][min(count, 3)] + spare * self.probability(ngram[1:])) / total
+        discount = self.discounts[len(ngram)][min(count, 3)]
+        return (count - discount + spare * self.probability(ngram[1:])) / total
 
     def perplexity(self, text):
         return exp(-mean(log(self.probability(ngram)) for ngram in ngrams(text, self.order)))
@@ -66,7 +69,9 @@ def test_the_formulas_give_a_distribution():
     ("trusted", "order", "hot_ngrams"), [(TRUSTED, 3, 50), (["a b a b c", None], 4, 0), ([], 2, 9)]
 )
 def test_perplexities_equal_the_formulas(documents, trusted, order, hot_ngrams):
-    rows = [*odd_documents(), (1, "a b c a b"), *[(n, prose(n, 20, vocabulary=2000)) for n in range(110, 130)]]
+    rows = [
+        *odd_documents(), (1, "a b c a b"), *[(n, prose(n, 20, vocabulary=2000)) for n in range(110, 130)]
+    ]
     model, plain = estimate(documents(list(enumerate(trusted))), order), PlainModel(trusted, order)
     scored = add_perplexity(with_clashing_columns(documents(rows)), model, hot_ngrams)
     assert_passed_through(scored)
@@ -77,7 +82,8 @@ def test_perplexities_equal_the_formulas(documents, trusted, order, hot_ngrams):
 
 
 def test_only_a_bounded_sample_of_trusted_documents_is_learned(documents, table):
-    docs, trusted = documents([(n, f"word{n}") for n in range(20)]), table("doc_id long", [(n // 2,) for n in range(18)])
+    docs = documents([(n, f"word{n}") for n in range(20)])
+    trusted = table("doc_id long", [(n // 2,) for n in range(18)])
     model = train_quality_model(docs, trusted, order=2, max_documents=5)
     best = add_perplexity(docs, model).orderBy("perplexity").collect()
     assert all(row.doc_id < 9 for row in best[:5]) and best[4].perplexity < best[5].perplexity == best[-1].perplexity
@@ -85,12 +91,16 @@ def test_only_a_bounded_sample_of_trusted_documents_is_learned(documents, table)
 
 
 def test_each_language_has_its_own_bounds(table):
-    ladders = [(lang, 9, scale * rung) for lang, scale in (("a", 1.0), (None, 100.0)) for rung in range(1, 12)]
+    ladders = [
+        (lang, 9, scale * rung) for lang, scale in (("a", 1.0), (None, 100.0)) for rung in range(1, 12)
+    ]
     rows = [*ladders, *[("tied", 9, 7.0)] * 3, ("a", 1, 5.0), ("wordless", 1, 5.0)]
     scored = with_clashing_columns(table("lang string, n_tokens long, perplexity double", rows))
     judged = classify_quality(scored, lower=0.1, upper=0.8)
     expected = [1 <= place % 11 <= 8 for place in range(22)] + [True] * 3 + [False] * 2
-    assert bag(judged.select("lang", "n_tokens", "perplexity", "kept")) == bag((*r, k) for r, k in zip(rows, expected))
+    assert bag(judged.select("lang", "n_tokens", "perplexity", "kept")) == bag(
+        (*r, k) for r, k in zip(rows, expected)
+    )
     assert_passed_through(judged, replaced=["kept"])
 
 

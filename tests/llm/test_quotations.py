@@ -11,7 +11,13 @@ CODE = "Try this:\n```\n>>> The build fails on my machine.\n```\nIt prints nothi
 THREAD = [
     (1, "The build fails on my machine. Is the cache stale?\n\nRegards", None, 0, None),
     (2, "Is the cache stale? I doubt it.", None, 0, None),
-    (3, "Ann wrote:\r\n\r\n> the BUILD   fails on\r\n>my machine.\r\n\r\nClean it first.", 1, 1, "Clean it first."),
+    (
+        3,
+        "Ann wrote:\r\n\r\n> the BUILD   fails on\r\n>my machine.\r\n\r\nClean it first.",
+        1,
+        1,
+        "Clean it first.",
+    ),
     (4, "Thanks!\n\n> I doubt it.", 2, 1, "Thanks!"),
     (5, "Thanks!\n\n> Ann wrote:\n> > The build fails on my machine.\n> Clean it first.", 3, 2, "Thanks!"),
     # "Thanks!" was first written by 4, but the nested quote shows that 5 is meant.
@@ -60,7 +66,9 @@ def test_odd_rows(table):
 
 
 def test_messages_at_one_position_cannot_answer_each_other_in_a_circle(table):
-    turns = link_replies(table(MESSAGES, [("list", 1, "user", "> Ping.\nPong."), ("list", 1, "user", "> Pong.\nPing.")]))
+    turns = link_replies(
+        table(MESSAGES, [("list", 1, "user", "> Ping.\nPong."), ("list", 1, "user", "> Pong.\nPing.")])
+    )
     assert bag(turns.select("turn")) == bag([(0,), (1,)])
 
 
