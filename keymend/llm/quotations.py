@@ -75,7 +75,7 @@ def format_chats(turns: DataFrame, turns_per_part: int = 64) -> DataFrame:
 
 def _parse(messages: DataFrame) -> DataFrame:
     """Each ``message``, which sorts by time, with its own ``text`` and its passages at all ``levels``."""
-    once = messages.select("channel", "position", "role", F.coalesce("text", F.lit("")).alias("text")).distinct()
+    once = messages.select("channel", "position", "role", "text").fillna({"text": ""}).distinct()
     name = F.unhex(F.md5(F.to_json(F.struct("channel", F.col("position").cast("string"), "role", "text"))))
     message = F.struct(F.isnull("position").alias("undated"), "position", name.alias("name"))
     lined = once.select("channel", message.alias("message"), "role", _lines(F.col("text")).alias("lines"))

@@ -86,7 +86,8 @@ class Search:
         """Screen a range of vectors by one matrix product, and measure exactly those that may count."""
         if not len(asking):
             return
-        queries, vectors, ids = self._queries[asking], self._tree.vectors[start:end], self._tree.ids[start:end]
+        queries = self._queries[asking]
+        vectors, ids = self._tree.vectors[start:end], self._tree.ids[start:end]
         self.comparisons += len(queries) * len(vectors)
         norms = (queries**2).sum(axis=1)[:, None] + (vectors**2).sum(axis=1)
         close = (1 - _SLACK) * norms - 2 * (queries @ vectors.T) <= self.distances[asking, -1:] ** 2

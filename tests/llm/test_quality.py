@@ -86,7 +86,8 @@ def test_only_a_bounded_sample_of_trusted_documents_is_learned(documents, table)
     trusted = table("doc_id long", [(n // 2,) for n in range(18)])
     model = train_quality_model(docs, trusted, order=2, max_documents=5)
     best = add_perplexity(docs, model).orderBy("perplexity").collect()
-    assert all(row.doc_id < 9 for row in best[:5]) and best[4].perplexity < best[5].perplexity == best[-1].perplexity
+    assert all(row.doc_id < 9 for row in best[:5])
+    assert best[4].perplexity < best[5].perplexity == best[-1].perplexity
     assert classify_quality(add_perplexity(documents([]), model)).count() == 0
 
 
