@@ -1,6 +1,7 @@
 """What the corpus operators share in reading, keying and storing tables."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +25,21 @@ def limit_batch_size(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "4m")
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the disk of each action's shuffles as soon as that action ends."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared folder, and free the disk of the shuffles that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with releasing_shuffles(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def spare_names(rows: DataFrame, *stems: str) -> list[str]:

@@ -19,31 +19,61 @@ Columns = Mapping[str, np.ndarray] | pd.DataFrame
 
 
 class Layout:
-    """The fields of a record: ``hashes`` take 8 bytes, ``numbers`` from 0 up as few as they need."""
-
-    def __init__(self, hashes: Sequence[str] = (), numbers: Sequence[str] = ()):
-        self._hashes, self._numbers = hashes, numbers
-        self.schema = ", ".join(["shard int", *(f"{name} binary" for name in (*hashes, *numbers))])
+    """The fields of a record: ``hashes`` take 8 bytes, ``numbers`` from 0 up as few as they need.
+
+    ``signed`` names the numbers that may be negative too. ``per_run`` names the fields that describe
+    a document, its key first; they are stored once for each run of records with one key.
+    """
+
+    def __init__(
+        self,
+        hashes: Sequence[str] = (),
+        numbers: Sequence[str] = (),
+        signed: Sequence[str] = (),
+        per_run: Sequence[str] = (),
+    ):
+        self._fields, self._hashes, self._signed, self._per_run = (*hashes, *numbers), hashes, signed, per_run
+        stored = (*self._fields, "run") if per_run else self._fields
+        self.schema = ", ".join(["shard int", *(f"{name} binary" for name in stored)])
 
     def pack(self, routes: np.ndarray, shards: int, records: Columns) -> pa.Table:
         """One row for each shard that the route hashes lead to. Its records keep their order."""
         targets = (routes % np.uint64(shards)).astype(np.min_scalar_type(shards))
         order = np.argsort(targets, kind="stable")
         targets = targets[order].astype(np.int32)
-        bounds = np.append(np.flatnonzero(np.diff(targets, prepend=-1)), len(targets))
-
-        fields = {"shard": targets[bounds[:-1]]}
-        for name in self._hashes:
-            fields[name] = _cut(np.asarray(records[name], np.uint64)[order], 8 * bounds)
-        for name in self._numbers:
-            data, offsets = _write_varints(np.asarray(records[name], np.int64)[order])
-            fields[name] = _cut(data, offsets[bounds])
-        return pa.table(fields)
+        opens = np.diff(targets, prepend=-1) > 0
+        bounds = np.append(np.flatnonzero(opens), len(order))
+        row = {"shard": targets[opens]}
+
+        if self._per_run:
+            opens[1:] |= np.diff(np.asarray(records[self._per_run[0]])[order]) != 0
+        runs = np.flatnonzero(opens)
+        run_bounds = np.searchsorted(runs, bounds)
+        for name in self._fields:
+            chosen, cuts = (order[runs], run_bounds) if name in self._per_run else (order, bounds)
+            row[name] = self._write(name, np.asarray(records[name])[chosen], cuts)
+        if self._per_run:
+            row["run"] = self._write("run", np.diff(runs, append=len(order)), run_bounds)
+        return pa.table(row)
 
     def unpack(self, rows: pa.Table | pa.RecordBatch) -> dict[str, np.ndarray]:
         """The records of the rows, as an array for each field."""
-        hashes = {name: _joined(rows[name]).view(np.uint64) for name in self._hashes}
-        return hashes | {name: _read_varints(_joined(rows[name])) for name in self._numbers}
+        records = {name: self._read(name, rows) for name in self._fields}
+        return records | {name: np.repeat(records[name], self._read("run", rows)) for name in self._per_run}
+
+    def _write(self, name: str, values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+        if name in self._hashes:
+            return _cut(values.astype(np.uint64, copy=False), 8 * cuts)
+        values = values.astype(np.int64, copy=False)
+        data, offsets = _write_varints(values << 1 ^ values >> 63 if name in self._signed else values)
+        return _cut(data, offsets[cuts])
+
+    def _read(self, name: str, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        data = np.frombuffer(b"".join(rows[name].to_numpy(zero_copy_only=False)), np.uint8)
+        if name in self._hashes:
+            return data.view(np.uint64)
+        values = _read_varints(data)
+        return values >> 1 ^ -(values & 1) if name in self._signed else values
 
 
 def shard_count(spark: SparkSession, records: int, shard_size: int) -> int:
@@ -51,6 +81,12 @@ def shard_count(spark: SparkSession, records: int, shard_size: int) -> int:
     return max(ceil(records / shard_size), spark.sparkContext.defaultParallelism)
 
 
+def shards_for_text(docs: DataFrame, shard_bytes: int) -> int:
+    """The same for records that come in proportion to the bytes of ``text``."""
+    [size] = docs.selectExpr("sum(1 + octet_length(coalesce(text, '')))").first()
+    return shard_count(docs.sparkSession, size or 0, shard_bytes)
+
+
 def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.Table], schema: str) -> DataFrame:
     """Turn each batch of a few megabytes into other rows."""
     limit_batch_size(rows.sparkSession)
@@ -62,7 +98,9 @@ def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], pa.Table], sch
     return rows.mapInArrow(each, schema)
 
 
-def map_shards(packed: DataFrame, shards: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+def map_shards(
+    packed: DataFrame, shards: int, work: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
     """Bring the rows of each shard to a task of their own and turn them into other rows."""
 
     def each(rows: pa.Table) -> pa.Table:
@@ -76,10 +114,6 @@ def _cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def _joined(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), np.uint8)
-
-
 def _write_varints(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Seven bits to a byte, highest first, with the top bit set on all but a value's last byte."""
     sizes, higher_bytes = np.ones(len(values), np.uint8), []

@@ -55,27 +55,45 @@ def test_elias_fano_is_compact():
 
 @given(st.lists(st.integers(-(2**54), 2**54)))
 def test_packed_integers_come_back(values):
-    assert PackedInts(PackedInts.encode(np.array(values, np.int64)))[np.arange(len(values))].tolist() == values
+    packed = PackedInts(PackedInts.encode(np.array(values, np.int64)))
+    assert packed[np.arange(len(values))].tolist() == values
 
 
-@given(st.lists(st.tuples(st.integers(0, 2**64 - 1), NUMBERS)), st.integers(1, 300))
+@given(
+    st.lists(st.tuples(st.integers(0, 2**64 - 1) | st.integers(0, 2), NUMBERS)),
+    st.integers(1, 300),
+    st.booleans(),
+)
 @settings(deadline=None)
-def test_packed_records_come_back_by_shard(records, shards):
-    layout, names = Layout(hashes=["name"], numbers=["number"]), np.array([r[0] for r in records], np.uint64)
+def test_packed_records_come_back_by_shard(records, shards, in_runs):
+    layout = Layout(hashes=["name"], numbers=["number"], per_run=["name"] * in_runs)
+    names = np.array([name for name, _ in records], np.uint64)
     packed = layout.pack(names, shards, {"name": names, "number": [number for _, number in records]})
     assert packed["shard"].to_pylist() == sorted({name % shards for name, _ in records})
     unpacked = zip(*(values.tolist() for values in layout.unpack(packed).values()))
     assert list(unpacked) == sorted(records, key=lambda record: record[0] % shards)
 
 
+@given(st.lists(st.integers(-(2**62), 2**62 - 1)))
+def test_packed_numbers_may_be_signed(values):
+    layout = Layout(numbers=["value"], signed=["value"])
+    packed = layout.pack(np.zeros(len(values), np.uint64), 1, {"value": values})
+    assert layout.unpack(packed)["value"].tolist() == values
+
+
 def test_a_child_is_found_only_under_its_own_parent(tmp_path):
     # Words 10, 20 and 30. Stored backwards are 10 after 10, and 20 after 10 or after 20 30.
     levels = [[[0, 1, 1], [0, 0, 2], [-1, -2, -3]], [[2], [1], [4]]]
     file = f"file:{tmp_path}/trie/shard.arrow"
-    write_trie(file, np.array([10, 20, 30]), np.array([5, 0, 7]), [Level(*np.array(level)) for level in levels])
+    write_trie(
+        file, np.array([10, 20, 30]), np.array([5, 0, 7]), [Level(*np.array(level)) for level in levels]
+    )
     trie = Trie(file)
-    first, second, third = np.array([(9, 10, 10), (9, 20, 10), (20, 10, 20), (10, 30, 20), (20, 30, 20), (10, 10, 9)]).T
-    assert trie.longest_matches(trie.find_words(third), [second, first], third * 0).tolist() == [-1, 0, -2, -3, 4, 0]
+    first, second, third = np.array(
+        [(9, 10, 10), (9, 20, 10), (20, 10, 20), (10, 30, 20), (20, 30, 20), (10, 10, 9)]
+    ).T
+    scores = trie.longest_matches(trie.find_words(third), [second, first], third * 0)
+    assert scores.tolist() == [-1, 0, -2, -3, 4, 0]
     assert trie.counts(trie.find_words(np.array([30, 20, 10, 31, 0]))).tolist() == [7, 0, 5, 0, 0]
 
 
@@ -95,7 +113,9 @@ def test_scores_equal_plain_counting_whatever_the_head_and_the_shards(documents)
     for row in scored.collect():
         own = trigrams(row.text)
         assert (row.n_tokens, row.n_known) == (len(own), sum(ngram[2:] in plain.counts for ngram in own))
-        assert row.base_score == pytest.approx(sum(log10(plain.probability(ngram[2:])) for ngram in own), rel=1e-9)
+        assert row.base_score == pytest.approx(
+            sum(log10(plain.probability(ngram[2:])) for ngram in own), rel=1e-9
+        )
         exact = sum(log10(plain.probability(ngram)) for ngram in own)
         assert row.score == pytest.approx(exact, abs=len(own) * SCORE_STEP / 2)
 
