@@ -11,13 +11,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keymend.llm.frames import store
+from keymend.llm.frames import releasing_shuffles, store
 from keymend.llm.packing import map_batches
 from keymend.llm.words import chain, hash_words, ngram_columns, run_places, with_ends
 from keymend.operators.joins import spread_join
+from keymend.sources.workspace import new_folder, temporary_tables
 
 BEGIN, END = 0, 1
 # The discounts for counts of 1, 2 and more where the text is too small to estimate them.
@@ -48,38 +49,34 @@ def estimate(texts: DataFrame, order: int = 3) -> KneserNeyModel:
     """Learn from every token of every ``text``; from none, every token gets probability 1."""
     if order < 2:
         raise ValueError("Kneser-Ney smoothing needs an order of 2 or more")
+    spark, folder = texts.sparkSession, new_folder(texts.sparkSession, "model")
     schema = "size int, gram long, context long, suffix long, opens boolean, count long"
     seen = map_batches(texts.select("text"), partial(_count_ngrams, order), schema)
-    counts = seen.groupBy("size", "gram", "context", "suffix", "opens").agg(F.sum("count").alias("count"))
-    grams = _with_adjusted_counts(store(counts), order)
-    discounts, vocabulary = _discounts(grams := store(grams), order)
-    grams = grams.withColumn("discount", discounts)
-
-    contexts = store(
-        grams.groupBy("context").agg(
-            F.sum("adjusted").alias("total"), (F.sum("discount") / F.sum("adjusted")).alias("back_off")
-        )
-    )
-    shares = spread_join(grams, contexts, "context").withColumn("own", F.expr("(adjusted - discount) / total"))
 
-    uniform, levels = 1 / (vocabulary + 1), []
-    for size in range(1, order + 1):
-        level = shares.where(F.col("size") == size)
-        if levels:
-            level = spread_join(level, levels[-1].selectExpr("gram AS suffix", "probability AS shorter"), "suffix")
-        else:
-            level = level.withColumn("shorter", F.lit(uniform))
-        levels.append(level.withColumn("probability", F.expr("own + back_off * shorter")))
-
-    # An n-gram's weight is what it gains over backing off, less what backing off from it will cost.
-    as_context = contexts.selectExpr("context AS gram", "back_off AS onward")
-    weight = "ln(probability / (back_off * shorter) * coalesce(onward, 1)) AS weight"
-    weighed = spread_join(reduce(DataFrame.unionByName, levels), as_context, "gram", "left")
-    weights = store(weighed.selectExpr("gram", "size", "count", weight))
-
-    openings = [_name([np.full(1, BEGIN, np.uint64)] * size, 1).item() for size in range(order)]
-    back_offs = dict(contexts.where(F.col("context").isin(openings)).select("context", "back_off").collect())
-    empty, *before_text = (log(back_offs.get(context, 1.0)) for context in openings)
+    with temporary_tables(spark), releasing_shuffles(spark):
+        counts = store(
+            seen.groupBy("size", "gram", "context", "suffix", "opens").agg(F.sum("count").alias("count"))
+        )
+        uniform = 1 / (counts.where("size = 1").count() + 1)
+        # The empty n-gram, whose name is 0, is the suffix of every word.
+        levels = [spark.range(1).select(F.col("id").alias("gram"), F.lit(uniform).alias("probability"))]
+        contexts = []
+        for size in range(1, order + 1):
+            grams = _discounted(counts, size, order)
+            back_off = (F.sum("discount") / F.sum("adjusted")).alias("back_off")
+            contexts.append(store(grams.groupBy("context").agg(F.sum("adjusted").alias("total"), back_off)))
+            levels.append(store(_interpolate(grams, contexts[-1], levels[-1])))
+
+        # An n-gram's weight is what it gains over backing off, less what backing off from it will cost.
+        back_offs = reduce(DataFrame.union, contexts).selectExpr("context AS gram", "back_off")
+        weighed = reduce(DataFrame.union, levels[1:]).join(back_offs, "gram", "left")
+        weights = weighed.selectExpr("gram", "size", "count", "ln(gain * coalesce(back_off, 1)) AS weight")
+        weights.write.parquet(folder)
+
+        openings = [_name([np.full(1, BEGIN, np.uint64)] * size, 1).item() for size in range(order)]
+        found = dict(back_offs.where(F.col("gram").isin(openings)).collect())
+    empty, *before_text = (log(found.get(context, 1.0)) for context in openings)
+    weights = spark.read.schema(weights.schema).parquet(folder)
     return KneserNeyModel(order, weights, empty + log(uniform), sum(before_text))
 
 
@@ -105,21 +102,33 @@ def _count_ngrams(order: int, batch: pa.RecordBatch) -> pa.Table:
     return pa.concat_tables(levels)
 
 
-def _with_adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
-    """Below the highest order an n-gram counts the different words before it, unless it opens a text."""
-    extensions = counts.where("size > 1").groupBy(F.col("suffix").alias("gram")).agg(F.count("*").alias("before"))
-    adjusted = F.when((F.col("size") == order) | F.col("opens"), F.col("count")).otherwise(F.col("before"))
-    return counts.join(extensions, "gram", "left").withColumn("adjusted", adjusted).drop("before", "opens")
+def _discounted(counts: DataFrame, size: int, order: int) -> DataFrame:
+    """The n-grams of one size with their ``adjusted`` count and its ``discount``.
 
-
-def _discounts(grams: DataFrame, order: int) -> tuple[Column, int]:
-    """Each n-gram's discount, from how many of its order have counts 1 to 4; and the vocabulary's size."""
-    tallies = grams.groupBy("size", F.least("adjusted", F.lit(5))).count().collect()
-    having = {(size, count): number for size, count, number in tallies}
-    table = []
-    for size in range(1, order + 1):
-        n = [having.get((size, count), 0) for count in (1, 2, 3, 4)]
-        found = [k - (k + 1) * n[0] / (n[0] + 2 * n[1]) * n[k] / n[k - 1] for k in (1, 2, 3) if all(n)]
-        table += found if found and min(found) > 0 else DEFAULT_DISCOUNTS
-    place = 3 * (F.col("size") - 1) + F.least("adjusted", F.lit(3)).cast("int")
-    return F.element_at(F.lit(table), place), sum(number for (size, _), number in having.items() if size == 1)
+    Below the highest order an n-gram counts the different words before it, unless it opens a text.
+    The discounts for counts of 1, 2 and more follow from how many n-grams have the counts 1 to 4.
+    """
+    grams = counts.where(F.col("size") == size).withColumn("adjusted", F.col("count"))
+    if size < order:
+        longer = counts.where(F.col("size") == size + 1)
+        before = longer.groupBy(F.col("suffix").alias("gram")).agg(F.count("*").alias("before"))
+        grams = grams.join(before, "gram").withColumn("adjusted", F.expr("if(opens, count, before)"))
+        grams = store(grams.drop("before"))
+
+    having = dict(grams.where("adjusted <= 4").groupBy("adjusted").count().collect())
+    n = [having.get(count, 0) for count in (1, 2, 3, 4)]
+    found = [k - (k + 1) * n[0] / (n[0] + 2 * n[1]) * n[k] / n[k - 1] for k in (1, 2, 3) if all(n)]
+    once, twice, more = found if found and min(found) > 0 else DEFAULT_DISCOUNTS
+    discount = F.when(F.col("adjusted") == 1, once).when(F.col("adjusted") == 2, twice).otherwise(more)
+    return grams.withColumn("discount", discount)
+
+
+def _interpolate(grams: DataFrame, contexts: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Each n-gram's ``probability``, and as ``gain`` how many times that of backing off it is."""
+    suffixes = shorter.selectExpr("gram AS suffix", "probability AS shorter")
+    joined = spread_join(spread_join(grams, suffixes, "suffix"), contexts, "context")
+    backed_off = F.col("back_off") * F.col("shorter")
+    probability = (F.col("adjusted") - F.col("discount")) / F.col("total") + backed_off
+    return joined.select(
+        "gram", "size", "count", probability.alias("probability"), (probability / backed_off).alias("gain")
+    )
