@@ -11,17 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymend.llm.banded_distance import banded_distance
+from keymend.llm.bloom import BloomFilter
 from keymend.llm.frames import attach, document_key, spare_names, store
 from keymend.operators.joins import fan_out_join, spread_join
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 20) -> DataFrame:
-    """Take from each ``text`` the lines within ``max_edits`` of an earlier one; add ``n_lines``, ``n_removed``.
+    """Take from each ``text`` the lines within ``max_edits`` of an earlier one.
 
-    Lines end at line feeds and are ordered by ``doc_id``, null last, and then by their place in the
-    text. The earlier line counts even if it is removed itself. Lines of under ``min_length``
-    characters, in which a few edits change the meaning, go only if they repeat exactly, and blank
-    lines always stay. Long lines are compared whole.
+    ``n_lines`` and ``n_removed`` are added. Lines end at line feeds and are ordered by ``doc_id``, null
+    last, and then by their place in the text. The earlier line counts even if it is removed itself.
+    Lines of under ``min_length`` characters, in which a few edits change the meaning, go only if they
+    repeat exactly, and blank lines always stay. Long lines are compared whole.
 
     A null text stays null and has no lines. Rows with the same id and text are one document, so all
     come out alike; other ties between ids are settled by a hash of the text. No rows give no rows.
@@ -63,7 +64,9 @@ def _digest(line: str) -> Column:
 def _segment(max_edits: int, number: int, shorter_by: int = 0, shift: int = 0) -> Column:
     """The index key of a segment of a line that is so much shorter, read so far from its place."""
     length = F.col("length") - shorter_by
-    start, end = (F.call_function("div", length * n, F.lit(max_edits + 1)).cast("int") for n in (number, number + 1))
+    start, end = (
+        F.call_function("div", length * n, F.lit(max_edits + 1)).cast("int") for n in (number, number + 1)
+    )
     return F.xxhash64(length, F.lit(number), F.substring("line", start + shift + 1, end - start))
 
 
@@ -100,7 +103,9 @@ def _with_matching_segment(lines: DataFrame, max_edits: int) -> DataFrame:
     hits = store(spread_join(probes, buckets.select("segment"), "segment", "left_semi").distinct())
     matched = buckets.where("shared").select("segment").union(hits.select("segment")).distinct()
     hashes = spread_join(index, matched, "segment", "left_semi").select("hash").union(hits.select("hash"))
-    return lines.join(store(hashes.distinct()), "hash", "left_semi").select("line").distinct()
+    hashes = store(hashes.distinct())
+    screened = BloomFilter(hashes).screen(lines, F.col("hash"))
+    return screened.join(hashes, "hash", "left_semi").select("line").distinct()
 
 
 def _echoes(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -109,12 +114,17 @@ def _echoes(lines: DataFrame, max_edits: int) -> DataFrame:
     index = _keyed(lines, _index_keys(max_edits), "digest", "sketch").toDF("other", "other_sketch", "segment")
     probes = _keyed(lines, _index_keys(max_edits) + _shifted_keys(max_edits), "digest", "sketch")
     differences = F.bit_count(F.col("sketch").bitwiseXOR(F.col("other_sketch")))
-    candidates = fan_out_join(probes, index, "segment").where((differences <= 4 * max_edits) & F.expr("digest <> other"))
+    candidates = fan_out_join(probes, index, "segment").where(
+        (differences <= 4 * max_edits) & F.expr("digest <> other")
+    )
 
-    pairs = candidates.selectExpr("least(digest, other) AS left", "greatest(digest, other) AS right").distinct()
+    ends = "least(digest, other) AS left", "greatest(digest, other) AS right"
+    pairs = candidates.selectExpr(*ends).distinct()
     for side in ("left", "right"):
         pairs = spread_join(pairs, lines.selectExpr(f"digest AS {side}", f"(line, first) AS of_{side}"), side)
-    similar = pairs.where(banded_distance(F.col("of_left.line"), F.col("of_right.line"), max_edits) <= max_edits)
+    similar = pairs.where(
+        banded_distance(F.col("of_left.line"), F.col("of_right.line"), max_edits) <= max_edits
+    )
     return similar.selectExpr("if(of_left.first > of_right.first, left, right) AS digest").distinct()
 
 
