@@ -54,7 +54,7 @@ def hash_words(texts: pa.Array) -> Words:
     filled = pc.binary_length(pieces.flatten()).to_numpy() > 0
     encoded = pieces.flatten().dictionary_encode()
     return Words(
-        hash_bytes(encoded.dictionary.cast(pa.large_binary()).to_pylist()),
+        hash_bytes(encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)),
         encoded.indices.to_numpy()[filled],
         run_sums(filled.astype(np.int64), pieces.value_lengths().to_numpy()),
     )
