@@ -28,7 +28,7 @@ from keymend.llm.words import chain, hash_words, ngram_columns, run_offsets, run
 HOT_SHINGLES = 1 << 18
 HOT_IN_BATCH = 4
 
-_POSTINGS = Layout(hashes=("shingle", "key"), numbers=("size",))
+_POSTINGS = Layout(hashes=("shingle", "key"), numbers=("size",), per_run=("key", "size"))
 _ENTRIES = Layout(hashes=("key", "list", "cell"), numbers=("size", "length", "weight"))
 _PROFILES = "cell long, key long, size long, centrality double, lists array<long>, weights array<long>"
 

@@ -20,11 +20,10 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keymend.llm.frames import attach, document_key, store
 from keymend.llm.ngram_head import BEGIN, END, HASHED, Head, count_head
-from keymend.llm.packing import Layout, map_batches, map_shards, shard_count
+from keymend.llm.packing import Layout, map_batches, map_shards, shards_for_text
 from keymend.llm.trie import Level, Trie, write_trie
 from keymend.llm.words import chain
 from keymend.sources.workspace import new_folder
@@ -40,8 +39,10 @@ HEAD_SIZE = 1 << 19
 _TRIGRAM = ("first", "second", "third")
 _BY_CONTEXT = Layout(numbers=(*_TRIGRAM, "count"))
 _BY_SUFFIX = Layout(numbers=(*_TRIGRAM, "count", "context_count", "second_count"))
-_REQUESTS = Layout(hashes=("key",), numbers=_TRIGRAM)
-_SUMS = Layout(hashes=("key",), numbers=("ends", "tokens", "unknown", "base_loss", "gain", "loss"))
+_REQUESTS = Layout(hashes=("key",), numbers=_TRIGRAM, per_run=("key",))
+_SUMS = Layout(
+    hashes=("key",), numbers=("ends", "tokens", "unknown", "base", "score"), signed=("base", "score")
+)
 
 
 class TrieModel(NamedTuple):
@@ -59,8 +60,7 @@ def train_model(docs: DataFrame, shard_bytes: int = SHARD_BYTES, head_size: int
     count, and then by suffix. Neither parameter changes any score.
     """
     spark, texts = docs.sparkSession, docs.select("text")
-    [size] = texts.select(F.sum(F.octet_length("text"))).first()
-    shards = shard_count(spark, size or 0, shard_bytes)
+    shards = shards_for_text(texts, shard_bytes)
     head = count_head(texts, head_size, shards)
     counted = map_batches(texts, partial(_count_trigrams, head, shards), _BY_CONTEXT.schema)
     in_context = map_shards(counted, shards, partial(_count_contexts, head, shards), _BY_SUFFIX.schema)
@@ -79,8 +79,7 @@ def score_documents(docs: DataFrame, model: TrieModel) -> DataFrame:
     """
     head, shards = model.head, model.shards
     keyed = docs.select(document_key().alias("key"), "text")
-    [size] = docs.select(F.sum(F.octet_length("text"))).first()
-    collectors = shard_count(docs.sparkSession, size or 0, SHARD_BYTES)
+    collectors = shards_for_text(docs, SHARD_BYTES)
 
     requests = map_batches(keyed, partial(_request, head, shards), _REQUESTS.schema)
     # The join sorts requests by shard, and lets adaptive execution split a shard with too many.
@@ -214,15 +213,13 @@ def _score_tokens(
         scores = trie.longest_matches(places[picks], [second, first], scores)
 
     owners, keys = pd.factorize(key)
-    score = _sums(owners, scores)
     return {
         "key": keys,
         "ends": _sums(owners, third == END),
         "tokens": np.bincount(owners),
         "unknown": _sums(owners, (counts == 0)[picks]),
-        "base_loss": -_sums(owners, _quantise(_unigram(head, counts), BASE_STEP)[picks]),
-        "gain": np.maximum(score, 0),
-        "loss": np.maximum(-score, 0),
+        "base": _sums(owners, _quantise(_unigram(head, counts), BASE_STEP)[picks]),
+        "score": _sums(owners, scores),
     }
 
 
@@ -239,7 +236,7 @@ def _total(head: Head, rows: pa.Table) -> pa.Table:
             "key": keys.view(np.int64),
             "n_tokens": total["tokens"].astype(np.int64),
             "n_known": (total["tokens"] - total["unknown"]).astype(np.int64),
-            "base_score": -total["base_loss"] * BASE_STEP,
-            "score": (total["gain"] - total["loss"]) * SCORE_STEP + opening,
+            "base_score": total["base"] * BASE_STEP,
+            "score": total["score"] * SCORE_STEP + opening,
         }
     )
