@@ -42,5 +42,7 @@ class BloomFilter:
 
 def may_contain(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash may be in the table whose filter has these words."""
-    bits = np.bitwise_or.reduce([1 << (hashes >> shift & 63) for shift in _SHIFTS])
-    return words[hashes & len(words) - 1] & bits == bits
+    held, passes = words[hashes & len(words) - 1], 1
+    for shift in _SHIFTS:
+        passes &= held >> (hashes >> shift & 63)
+    return passes > 0
