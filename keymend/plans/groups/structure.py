@@ -1,38 +1,55 @@
 """The shape of the groups themselves: their true sizes, their cycles and their near copies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keymend.concurrency import run_together
 from keymend.operators.components import cycles
-from keymend.operators.joins import fan_out_join, spread_join
-from keymend.operators.reachability import gather, shortcuts
+from keymend.operators.joins import fan_out_join, shuffle_unless_small, spread_join
+from keymend.operators.reachability import gather, paths_from, shortcuts
 from keymend.operators.set_similarity import similar_sets
 from keymend.plans.directory.entries import is_disabled
-from keymend.plans.groups.membership import group_reach, groups, hubs, nesting_edges, user_memberships
+from keymend.plans.groups.membership import groups, hubs, nesting_edges, user_memberships
 from keymend.sources.workspace import materialize
 
 # 2^12 registers estimate a count to about 1.6%, in at most 4 KB for each group.
 _SKETCH_LOG2 = 12
 
+# Before a group's name, this stands for all groups above it. No lower-cased name can start with it.
+_ABOVE = "ABOVE "
+
 
 def member_counts(entries: DataFrame) -> DataFrame:
-    """Each group's direct users, and the users and groups that reach it at any depth."""
-    reach, direct = run_together(
+    """Each group's direct users, and the users and groups that reach it at any depth.
+
+    Groups that are listed by the same groups are siblings and have the same groups above them.
+    These are sought for the eldest only, so the groups in a hub are not paired with those above it.
+    """
+    kind = F.when(is_disabled(), "disabled").otherwise("enabled").alias("kind")
+    edges, direct = run_together(
         entries.sparkSession,
-        lambda: group_reach(entries),
-        lambda: materialize(user_memberships(entries, is_disabled().alias("disabled"))),
+        lambda: materialize(nesting_edges(entries)),
+        lambda: materialize(user_memberships(entries, kind).withColumnRenamed("user_dn", "member_dn")),
+    )
+    nesting, siblings = run_together(
+        entries.sparkSession, lambda: shortcuts(edges), lambda: materialize(_eldest_siblings(edges))
     )
-    facts = (
-        _effective_users(direct, reach)
-        .unionByName(direct.selectExpr("group_dn AS reached_dn", "true AS direct"), allowMissingColumns=True)
-        .unionByName(reach.selectExpr("reached_dn", "depth > 1 AS nested"), allowMissingColumns=True)
+    found = paths_from(nesting, siblings.select("eldest"))
+    itself = groups(entries).selectExpr("group_dn", "group_dn AS reached_dn")
+    reach = itself.union(found.paths.select(F.concat(F.lit(_ABOVE), "src"), "dst"))
+
+    # A group counts as its own member, whether or not it is on a cycle, and is taken off at the end.
+    held = direct.unionByName(itself.selectExpr("group_dn", "group_dn AS member_dn", "'group' AS kind"))
+    raised = spread_join(held, siblings, "group_dn").withColumn("group_dn", F.concat(F.lit(_ABOVE), "eldest"))
+    starts = materialize(held.unionByName(raised.drop("eldest").distinct()))
+    facts = _count_members(starts, shuffle_unless_small(reach, found.size)).unionByName(
+        direct.selectExpr("group_dn AS reached_dn", "true AS direct"), allowMissingColumns=True
     )
     return facts.groupBy(F.col("reached_dn").alias("group_dn")).agg(
         F.expr("count_if(direct) AS direct_users"),
-        F.expr("coalesce(sum(users), 0) AS effective_users"),
-        F.expr("sum(if(disabled, users, 0)) AS disabled_users"),
-        F.expr("count_if(nested) AS nested_groups"),
+        F.expr("sum(if(kind <> 'group', members, 0)) AS effective_users"),
+        F.expr("sum(if(kind = 'disabled', members, 0)) AS disabled_users"),
+        F.expr("sum(if(kind = 'group', members, 0)) - 1 AS nested_groups"),
     )
 
 
@@ -89,28 +106,37 @@ def near_copies(entries: DataFrame, threshold: float, min_members: int = 5) -> D
     )
 
 
-def _effective_users(direct: DataFrame, reach: DataFrame) -> DataFrame:
-    """Counts of ``users`` by ``reached_dn`` and ``disabled`` in which nobody is counted twice.
+def _set_digest(column: str) -> Column:
+    """An aggregate of 128 bits that identifies a set of distinct values without gathering it."""
+    return F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), column)) for seed in range(2)])
+
+
+def _eldest_siblings(edges: DataFrame) -> DataFrame:
+    """Each nested ``group_dn`` with the first, ``eldest``, of those that the same groups list."""
+    nested = edges.distinct().groupBy(F.col("src").alias("group_dn")).agg(_set_digest("dst").alias("parents"))
+    firsts = nested.groupBy("parents").agg(F.min("group_dn").alias("eldest"))
+    return spread_join(nested, firsts, "parents").drop("parents")
+
+
+def _count_members(starts: DataFrame, reach: DataFrame) -> DataFrame:
+    """Counts of ``members`` by ``reached_dn`` and ``kind`` in which none is counted twice.
 
-    Users who are in the same hubs form a crowd, which goes up through them as one number. A user
-    is counted singly only in the groups that their crowd does not reach.
+    Members who start in the same hubs form a crowd, which goes up through them as one number.
+    A member is counted singly only in the groups that their crowd does not reach.
     """
-    in_hubs = spread_join(direct, hubs(reach), "group_dn", "left_semi")
-    # A 128-bit digest identifies a set of hubs without gathering it.
-    digest = F.struct(*[F.bit_xor(F.xxhash64(F.lit(seed), "group_dn")) for seed in range(2)])
-    crowds = materialize(in_hubs.groupBy("user_dn", "disabled").agg(digest.alias("crowd")))
-    sizes = crowds.groupBy("crowd", "disabled").agg(F.count("*").alias("users"))
-    crowd_hubs = spread_join(in_hubs, crowds, "user_dn").select("crowd", "group_dn").distinct()
+    member, counted = ["member_dn", "kind"], ["reached_dn", "kind"]
+    in_hubs = spread_join(starts, hubs(reach), "group_dn", "left_semi")
+    crowds = materialize(in_hubs.groupBy(member).agg(_set_digest("group_dn").alias("crowd")))
+    sizes = crowds.groupBy("crowd", "kind").agg(F.count("*").alias("members"))
+    crowd_hubs = spread_join(in_hubs, crowds, member).select("crowd", "group_dn").distinct()
     crowd_reach = fan_out_join(crowd_hubs, reach, "group_dn").select("crowd", "reached_dn").distinct()
 
-    others = spread_join(direct, hubs(reach), "group_dn", "left_anti")
-    others = spread_join(others, crowds.drop("disabled"), "user_dn", "left")
-    reached = spread_join(others, reach, "group_dn")
+    others = spread_join(starts, hubs(reach), "group_dn", "left_anti")
+    reached = spread_join(spread_join(others, crowds, member, "left"), reach, "group_dn")
     singly = spread_join(reached, crowd_reach, ["crowd", "reached_dn"], "left_anti")
-    counted = ["reached_dn", "disabled"]
     return (
-        singly.select(*counted, "user_dn")
+        singly.select(*counted, "member_dn")
         .distinct()
-        .selectExpr(*counted, "1L AS users")
-        .union(spread_join(crowd_reach, sizes, "crowd").select(*counted, "users"))
+        .selectExpr(*counted, "1L AS members")
+        .union(spread_join(crowd_reach, sizes, "crowd").select(*counted, "members"))
     )

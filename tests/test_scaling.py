@@ -142,21 +142,35 @@ def test_the_pairs_through_a_hub_are_formed_by_many_tasks(spark, other_edges):
     assert max(task[1] for task in tasks) < 3000**2 / 3
 
 
-def test_reviews_of_access_do_not_store_the_pairs_through_a_hub(spark, extracts, monkeypatch):
+@pytest.fixture
+def stored(monkeypatch):
+    """The folders of the intermediate tables that are written during the test."""
+    folders, original = [], workspace.new_folder
+    monkeypatch.setattr(
+        workspace, "new_folder", lambda *given: folders.append(path := original(*given)) or path
+    )
+    return folders
+
+
+def test_reviews_of_access_do_not_store_the_pairs_through_a_hub(spark, extracts, stored):
     lists = around_a_hub(3000) | {
         "in0": ["ann", "bo"], "out0": ["hub", "ann"], "x old": ["hub"], "top": ["x old", "bo"]
     }
-    folder, stored = extracts(directory_entries=groups_of(lists)), []
-    original = workspace.new_folder
-    monkeypatch.setattr(
-        workspace, "new_folder", lambda *given: stored.append(path := original(*given)) or path
-    )
+    folder = extracts(directory_entries=groups_of(lists))
     assert bag(redundant_memberships(spark, folder)) == bag([("ann", "out0", "in0"), ("bo", "top", "in0")])
     assert bag(membership_removal_impact(spark, folder)) == bag([("ann", "top", 4)])
     assert spark.read.schema("depth int").parquet(*stored).count() < 100_000
 
 
-@pytest.mark.parametrize("query", [redundant_memberships, membership_removal_impact])
+def test_members_are_counted_without_the_pairs_through_a_hub(spark, extracts, stored):
+    lists = around_a_hub(3000) | {f"in{n}": [f"u{n}", "ann"] for n in range(3000)}
+    counts = group_member_counts(spark, extracts(directory_entries=groups_of(lists)))
+    sizes = counts.select("direct_users", "effective_users", "nested_groups")
+    assert bag(sizes) == {(2, 2, 0): 3000, (0, 3001, 3000): 1, (0, 3001, 3001): 3000}
+    assert spark.read.schema("depth int").parquet(*stored).count() < 100_000
+
+
+@pytest.mark.parametrize("query", [redundant_memberships, membership_removal_impact, group_member_counts])
 def test_reviews_of_a_random_cyclic_directory_without_room_for_its_closure(
     spark, extracts, monkeypatch, query
 ):
