@@ -1,6 +1,7 @@
 """Work that needs rows in order, without sending a whole group to one task."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,11 +11,54 @@ from keymend.operators.joins import spread_join
 from keymend.sources.workspace import materialize
 
 
+class Slices(NamedTuple):
+    """Stored rows that one range sort has cut into slices, each row with its slice and its place."""
+
+    placed: DataFrame
+    groups: list[str]
+
+    def numbered(self, name: str) -> DataFrame:
+        """The rows, each group's numbered from 1. Only the slices' sizes go through a window."""
+        slices = self.placed.groupBy(*self.groups, "_slice").agg(
+            F.count("*").alias("_rows"), F.max("_place").alias("_last_place")
+        )
+        last_number = F.sum("_rows").over(Window.partitionBy(*self.groups).orderBy("_slice"))
+        shifts = slices.select(*self.groups, "_slice", (last_number - F.col("_last_place")).alias("_shift"))
+        number = (F.col("_place") + F.col("_shift")).alias(name)
+        columns = self.placed.drop("_slice", "_place").columns
+        return spread_join(self.placed, shifts, [*self.groups, "_slice"]).select(*columns, number)
+
+    def in_order(self, tasks: int, *first: ColumnOrName) -> DataFrame:
+        """The rows of so many slices, each in the task of its number, sorted by ``first`` and then place."""
+        in_tasks = self.placed.repartitionById(tasks, "_slice")
+        return in_tasks.sortWithinPartitions(*first, "_place").drop("_slice", "_place")
+
+
 def top(rows: DataFrame, n: int, order_by: Sequence[ColumnOrName]) -> DataFrame:
     """The first ``n`` rows. Each task keeps its own best ``n``, so nothing is fully sorted."""
     return rows.orderBy(*order_by).limit(n)
 
 
+def sort_into_slices(
+    rows: DataFrame,
+    group_by: Names,
+    order_by: Sequence[ColumnOrName],
+    keep: Sequence[str] | None = None,
+    tasks: int | None = None,
+) -> Slices:
+    """Sort by group and then within it, into at most ``tasks`` slices or as many as the size calls for."""
+    groups = as_names(group_by)
+    order = [*groups, *order_by]
+    ranges = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    # Written out because all uses must see the same slices, also after a task is retried.
+    placed = materialize(
+        ranges.sortWithinPartitions(*order)
+        .select(rows.columns if keep is None else [*groups, *keep])
+        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+    return Slices(placed, groups)
+
+
 def number_rows(
     rows: DataFrame,
     group_by: Names,
@@ -28,22 +72,7 @@ def number_rows(
     tells each slice the number to start from. Group keys must not be null. ``keep`` limits the
     other columns returned, which spares writing a bulky sort key.
     """
-    groups = as_names(group_by)
-    columns = rows.columns if keep is None else [*groups, *keep]
-    # Written out because both uses must see the same slices, also after a task is retried.
-    placed = materialize(
-        rows.repartitionByRange(*groups, *order_by)
-        .sortWithinPartitions(*groups, *order_by)
-        .select(columns)
-        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
-    slices = placed.groupBy(*groups, "_slice").agg(
-        F.count("*").alias("_rows"), F.max("_place").alias("_last_place")
-    )
-    last_number = F.sum("_rows").over(Window.partitionBy(*groups).orderBy("_slice"))
-    shifts = slices.select(*groups, "_slice", (last_number - F.col("_last_place")).alias("_shift"))
-    number = F.col("_place") + F.col("_shift")
-    return spread_join(placed, shifts, [*groups, "_slice"]).select(*columns, number.alias(name))
+    return sort_into_slices(rows, group_by, order_by, keep).numbered(name)
 
 
 def to_periods(rows: DataFrame, key: str, time: str, value: str, time_slice: Column) -> DataFrame:

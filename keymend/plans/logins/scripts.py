@@ -8,7 +8,6 @@ from keymend.functions.predicates import has_flag, name_filter
 from keymend.functions.text import fill, fold, quote_literal, quote_name, version_number
 from keymend.functions.times import format_default
 from keymend.operators.joins import enrich, spread_join
-from keymend.operators.ordering import number_rows
 from keymend.plans.logins.catalog import (
     ADMINISTRATOR,
     DENIED,
@@ -22,7 +21,7 @@ from keymend.plans.logins.catalog import (
 from keymend.session import apply_defaults
 from keymend.sources.jobs import Job
 from keymend.sources.schemas import SCHEMAS
-from keymend.sources.scripts import write_scripts
+from keymend.sources.scripts import Scripts
 from keymend.sources.tables import read_table
 from keymend.sources.workspace import materialize
 
@@ -105,24 +104,7 @@ def statements(catalog: DataFrame, name: str | None = None) -> DataFrame:
 
 def script_lines(servers: DataFrame, catalog: DataFrame, name: str | None = None) -> DataFrame:
     """Each server's whole script as numbered lines, in the form that its version calls for."""
-    is_modern = version_number("version_banner") >= FIRST_MODERN_VERSION
-    servers = servers.withColumn("form", F.when(is_modern, "modern").otherwise("legacy"))
-    entries = materialize(
-        spread_join(statements(catalog, name), servers, ["server_name", "form"], "left_semi")
-    )
-
-    # Headings have no entry, and so sort first.
-    entry_lines = F.array(F.lit(""), fill(_COMMENT, "login_name"), "hash_line", "statement")
-    body = entries.select(
-        "server_name",
-        F.struct("login_name", "statement", "hash_line").alias("entry"),
-        F.posexplode(entry_lines).alias("place", "line"),
-    )
-    lines = body.unionByName(_headings(servers, entries), allowMissingColumns=True)
-    numbered = number_rows(
-        lines.where("line IS NOT NULL"), "server_name", ["entry", "place"], "line_no", keep=["line"]
-    )
-    return numbered.selectExpr("server_name", "int(line_no) AS line_no", "line")
+    return _scripts(servers, catalog, name).numbered()
 
 
 def export_scripts(
@@ -139,9 +121,27 @@ def export_scripts(
     )
     servers = read_table(spark, servers_location, SCHEMAS["servers"])
     catalog = read_table(spark, catalog_location, SCHEMAS["login_catalog"])
-    lines = script_lines(servers, catalog, name)
-    write_scripts(lines, job.path, "server_name", job.origin)
-    return lines
+    scripts = _scripts(servers, catalog, name)
+    scripts.write(job.path, job.origin)
+    return scripts.numbered()
+
+
+def _scripts(servers: DataFrame, catalog: DataFrame, name: str | None) -> Scripts:
+    is_modern = version_number("version_banner") >= FIRST_MODERN_VERSION
+    servers = servers.withColumn("form", F.when(is_modern, "modern").otherwise("legacy"))
+    entries = materialize(
+        spread_join(statements(catalog, name), servers, ["server_name", "form"], "left_semi")
+    )
+
+    # Headings have no entry, and so sort first.
+    entry_lines = F.array(F.lit(""), fill(_COMMENT, "login_name"), "hash_line", "statement")
+    body = entries.select(
+        "server_name",
+        F.struct("login_name", "statement", "hash_line").alias("entry"),
+        F.posexplode(entry_lines).alias("place", "line"),
+    )
+    lines = body.unionByName(_headings(servers, entries), allowMissingColumns=True)
+    return Scripts(lines.where("line IS NOT NULL"), "server_name", ["entry", "place"])
 
 
 def _chosen(catalog: DataFrame, name: str | None) -> DataFrame:

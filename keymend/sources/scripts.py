@@ -1,28 +1,46 @@
 """Writing numbered lines as text files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keymend.operators.ordering import sort_into_slices
 from keymend.sources.snapshots import is_published, publishing
 
 
+class Scripts:
+    """The ``line`` values of each ``script``, sorted once, both to be numbered and to be written."""
+
+    def __init__(self, lines: DataFrame, script: str, order_by: Sequence[str]):
+        self._spark, self._script = lines.sparkSession, script
+        # The cost lies in the number of files, not in bytes, so the tasks must not be coalesced.
+        self._tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        self._slices = sort_into_slices(lines, script, order_by, keep=["line"], tasks=self._tasks)
+
+    def numbered(self) -> DataFrame:
+        """Each line with its script and its ``line_no`` there."""
+        return self._slices.numbered("line_no").select(self._script, F.col("line_no").cast("int"), "line")
+
+    def write(self, path: str, origin: str = "") -> None:
+        """Publish one folder of text for each script, all or none.
+
+        A long script is written by several tasks; its part files, in name order, hold its lines in
+        order. Scripts that an earlier run has published are left alone if they have the same
+        ``origin``, and refused if not.
+        """
+        if is_published(self._spark, path, origin):
+            return
+        named = self._slices.placed.withColumn(self._script, _folder_name(F.col(self._script)))
+        ordered = self._slices._replace(placed=named).in_order(self._tasks, self._script)
+        with publishing(self._spark, path, origin) as staged:
+            ordered.write.partitionBy(self._script).text(staged)
+
+
 def write_scripts(lines: DataFrame, path: str, script: str, origin: str = "") -> None:
-    """Publish one folder of text for each value of the ``script`` column, all or none.
-
-    ``lines`` has the columns ``line_no`` and ``line`` as well. A long script is written by several
-    tasks; its part files, in name order, hold its lines in order. Scripts that an earlier run
-    has published are left alone if they have the same ``origin``, and refused if not.
-    """
-    spark = lines.sparkSession
-    if is_published(spark, path, origin):
-        return
-    # The cost lies in the number of files, not in bytes, so the tasks must not be coalesced.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [script, "line_no"]
-    lines = lines.withColumn(script, _folder_name(F.col(script)))
-    ordered = lines.repartitionByRange(tasks, *order).sortWithinPartitions(order)
-    with publishing(spark, path, origin) as staged:
-        ordered.select(script, "line").write.partitionBy(script).text(staged)
+    """Publish lines that have their ``line_no`` already, as ``Scripts.write`` does."""
+    if not is_published(lines.sparkSession, path, origin):
+        Scripts(lines, script, ["line_no"]).write(path, origin)
 
 
 def _folder_name(name: Column) -> Column:
