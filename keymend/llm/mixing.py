@@ -1,17 +1,19 @@
 """Mixing the sources of a corpus to target weights, to the word.
 
 Each document gets a hash as its key, and a source is read in key order, again and again, until
-its budget is spent. The keys are cut into equal ranges, so a source of any size is sorted and
-summed by many tasks: only the totals of its ranges ever meet.
+its budget is spent. The keys are cut into equal ranges, so a source of any size is summed by many
+tasks. The prefix sums of the ranges settle all of them but the one in which the budget ends; only
+its documents are shuffled, sorted and summed one by one.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keymend.llm.frames import spare_names
 from keymend.llm.words import first_words, word_count
+from keymend.operators.joins import broadcast_if_small
 from keymend.operators.ordering import number_rows
 from keymend.sources.workspace import materialize
 
@@ -39,32 +41,37 @@ def plan_mix(
     blank texts have size 0, and long ones are counted whole. Rows with a null or repeated id are
     documents of their own. Reruns agree under any partitioning, and no rows give no rows.
     """
-    source, key, key_range, start = spare_names(docs, "source", "key", "range", "start")
-    keyed = docs.drop(*PLAN_COLUMNS).withColumns(
-        {
-            "size": word_count("text"),
-            # Structs are equal even if they hold null.
-            source: F.struct("source"),
-            key: F.xxhash64(F.lit(seed), "doc_id", "text"),
-        }
-    )
+    working = spare_names(docs, "source", "key", "range", "last_range", "start")
+    source, key, key_range, last_range, start = working
+    # Structs are equal even if they hold null.
+    keys = {source: F.struct("source"), key: F.xxhash64(F.lit(seed), "doc_id", "text")}
+    keyed = docs.drop(*PLAN_COLUMNS).withColumns(keys)
     keyed = keyed.withColumn(key_range, F.shiftright(key, 64 - RANGE_BITS))
 
-    ranges = materialize(keyed.groupBy(source, key_range).agg(F.sum("size").alias("size")))
+    ranges = materialize(keyed.groupBy(source, key_range).agg(F.sum(word_count("text")).alias("size")))
     weights = weights.groupBy(F.struct("source").alias(source)).agg(F.max("weight").alias("weight"))
     sources = ranges.groupBy(source).agg(F.sum("size").alias("source_size")).join(weights, source, "left")
     earlier_ranges = F.sum("size").over(Window.partitionBy(source).orderBy(key_range)) - F.col("size")
-    starts = ranges.select(source, key_range, earlier_ranges.alias(start)).join(
-        _with_targets(materialize(sources), volume, max_epochs), source
+    budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
+    ends = (
+        ranges.select(source, key_range, earlier_ranges.alias(start))
+        .join(_with_targets(materialize(sources), volume, max_epochs), source)
+        .where(F.col(start) <= budget % epoch)
+        .groupBy(source, "source_size", "target")
+        .agg(F.max(key_range).alias(last_range), F.max(start).alias(start))
     )
+    placed = keyed.join(broadcast_if_small(materialize(ends)), source).withColumn("size", word_count("text"))
 
-    so_far = Window.partitionBy(source, key_range).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    def planned(rows: Column, in_last_epoch: Column) -> DataFrame:
+        taken = F.call_function("div", budget, epoch) * F.col("size") + in_last_epoch
+        return placed.where(rows).withColumn("taken", taken).drop(*working)
+
+    so_far = Window.partitionBy(source).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
     before = F.col(start) + F.sum("size").over(so_far) - F.col("size")
-    budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
-    in_last_epoch = F.greatest(F.lit(0), F.least("size", budget % epoch - before))
-    taken = F.call_function("div", budget, epoch) * F.col("size") + in_last_epoch
-    planned = keyed.join(starts, [source, key_range]).withColumn("taken", taken)
-    return planned.drop(source, key, key_range, start)
+    up_to_the_cut = F.greatest(F.lit(0), F.least("size", budget % epoch - before))
+    all_or_nothing = F.when(F.col(key_range) < F.col(last_range), F.col("size")).otherwise(0)
+    in_last_range = F.col(key_range) == F.col(last_range)
+    return planned(~in_last_range, all_or_nothing).union(planned(in_last_range, up_to_the_cut))
 
 
 def take_mix(planned: DataFrame) -> DataFrame:

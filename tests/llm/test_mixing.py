@@ -66,6 +66,26 @@ def test_the_order_depends_on_the_seed_and_not_on_the_partitions(documents, tabl
     assert first != bag(plan_mix(docs, weights, 0.5, seed=1))
 
 
+@pytest.mark.parametrize("volume", [0.3, 1.0, 1.7])
+def test_the_plan_is_that_of_reading_each_source_in_key_order(spark, table, volume):
+    # Several documents to a range, some of them blank, and every row twice.
+    docs = spark.range(30_000).selectExpr(
+        "id div 2 AS doc_id", "repeat('w ', doc_id % 7) AS text", "if(doc_id % 5 = 0, 'a', 'b') AS source"
+    )
+    planned = plan_mix(docs, table(WEIGHTS, [("a", 1), ("b", 1)]), volume, max_epochs=2)
+    rows = planned.selectExpr("*", "xxhash64(0, doc_id, text) AS key").collect()
+    found, expected = Counter(), Counter()
+    for source in "ab":
+        in_order = sorted((row for row in rows if row.source == source), key=lambda row: row.key)
+        left = int(in_order[0].target + 0.5)
+        for row in in_order * 2:
+            expected[row.doc_id] += min(row.size, left)
+            left -= min(row.size, left)
+    for row in rows:
+        found[row.doc_id] += row.taken
+    assert len(rows) == 30_000 and found == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, "a"), (2, " ", None, None)]])
 def test_no_words_give_an_empty_mix(documents, rows):
     planned = plan_mix(documents(rows), cyclic_weights(documents(rows), [1]), 1.5, max_epochs=2)
