@@ -24,6 +24,10 @@ RUNTIME_DEFAULTS = {
 # Settings that are read once, when the application starts.
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Even without its web page, Spark keeps the last 1,000 plans, jobs and stages on the heap.
+    "spark.sql.ui.retainedExecutions": "50",
+    "spark.ui.retainedJobs": "100",
+    "spark.ui.retainedStages": "100",
     # Above 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Loops and batches run the same plans many times, so their compiled code is worth keeping.
