@@ -137,7 +137,9 @@ def test_the_pairs_through_a_hub_are_formed_by_many_tasks(spark, other_edges):
     graph = reachability.shortcuts(edges.union(others))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         pairs = reachability.continue_paths(graph.paths, graph)
-        tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("src"), F.max("dst")).collect()
+        # The hash keeps both ends in the join; a maximum of strings would have every pair sorted.
+        both_ends = F.max(F.xxhash64("src", "dst"))
+        tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), both_ends).collect()
     assert sum(task[1] for task in tasks) == 3000**2
     assert max(task[1] for task in tasks) < 3000**2 / 3
 
