@@ -16,7 +16,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(home / "checkpoints"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
-        "spark.buffer.pageSize": "1m",
+        # With its header a page must fit one 1 MB region of the heap, or it takes up two.
+        "spark.buffer.pageSize": "1023k",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("keymend tests", "local[*]", settings)
