@@ -1,48 +1,95 @@
-"""Estimating an interpolated modified Kneser-Ney model (Chen and Goodman, 1998) by joins of counts.
+"""Estimating an interpolated modified Kneser-Ney model (Chen and Goodman, 1998) from sharded counts.
 
-N-grams are named by 64-bit hashes. The model is one table that gives each ``gram`` a ``weight``, such
-that a text's log probability is that of as many unknown words as it has tokens, plus the weights
-of all its n-grams of every order. Scoring is then a single join, with no chain of back-off lookups.
+A token's log probability is that of an unknown word plus a weight for each n-gram that ends in it, which
+is what the n-gram gains over backing off, and one for each context before it, which is what backing off
+costs. Scoring is then a sum over joins, with no chain of back-off lookups.
+
+Words and the contexts of common pivots occur in many shards. Their tallies are added up and sent back,
+and their weights are listed in a table. All other weights follow from the counts of one shard, which
+take a fraction of their room, so they are worked out where they are needed.
 """
 
-from functools import partial, reduce
+from collections.abc import Iterator, Mapping
+from functools import partial
 from math import log
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keymend.llm.frames import releasing_shuffles, store
-from keymend.llm.packing import map_batches
-from keymend.llm.words import chain, hash_words, ngram_columns, run_places, with_ends
-from keymend.operators.joins import spread_join
+from keymend.llm.ngram_shards import (
+    BEGIN,
+    Sharding,
+    as_code,
+    count_ngrams,
+    group_rows,
+    group_sums,
+    plan_sharding,
+)
+from keymend.llm.packing import Layout, map_batches, map_shards
+from keymend.llm.words import chain
 from keymend.sources.workspace import new_folder, temporary_tables
 
-BEGIN, END = 0, 1
 # The discounts for counts of 1, 2 and more where the text is too small to estimate them.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
+# Weights are natural logarithms in whole steps of this, so that no sum depends on the order of its terms.
+WEIGHT_STEP = 2.0**-24
+
+# Over the n-grams that follow a context, or that are one word: the sums of their plain and adjusted
+# counts, and how many have an adjusted count of 1, 2 and more.
+_MEASURES = ["count", "total", "once", "twice", "more"]
+_TALLIES = Layout(numbers=("name", "size", "origin", *_MEASURES))
+
+
+class Smoothing(NamedTuple):
+    """What turns counts into probabilities.
+
+    ``discounts`` has those of each size of n-gram, ``total`` is the sum of all words' adjusted counts,
+    and ``unseen`` the probability of a new word.
+    """
+
+    sharding: Sharding
+    discounts: Mapping[int, tuple[float, ...]]
+    total: int
+    unseen: float
+
+    def discounted(self, size: int, adjusted: np.ndarray) -> np.ndarray:
+        """What each n-gram keeps of its adjusted count."""
+        return adjusted - np.take(self.discounts[size], np.minimum(adjusted, 3) - 1)
+
+    def word_probabilities(self, adjusted: np.ndarray) -> np.ndarray:
+        """The probability of each word without any context."""
+        return self.discounted(1, adjusted) / self.total + self.unseen
+
+    def back_offs(self, size: int, contexts: pd.DataFrame) -> np.ndarray:
+        """The share that each context of the n-grams of one size leaves to the next shorter."""
+        once, twice, more = self.discounts[size]
+        spare = once * contexts.once + twice * contexts.twice + more * contexts.more
+        return (spare / contexts.total).to_numpy()
 
 
 class KneserNeyModel(NamedTuple):
-    """``weights`` has ``gram``, ``size``, ``count`` and ``weight``. Logarithms are natural.
+    """``weights`` has the ``gram``, ``count`` and ``weight`` of what ``listed_grams`` names.
 
-    ``unknown`` is the log probability of an unseen word, and ``opening`` the back-off weight of the
-    contexts that stand before every text.
+    ``shards`` has the packed rows from which ``ShardWeights`` gives the rest.
     """
 
-    order: int
+    smoothing: Smoothing
     weights: DataFrame
-    unknown: float
-    opening: float
+    shards: DataFrame
 
+    @property
+    def order(self) -> int:
+        """The size of the longest n-grams."""
+        return self.smoothing.sharding.order
 
-def token_columns(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The word hashes of the n-gram that ends at each token, ends included, and each text's tokens."""
-    words = hash_words(texts)
-    tokens, lengths = with_ends(words.hashes(), words.lengths, END)
-    return ngram_columns(tokens, lengths, order, BEGIN), lengths
+    @property
+    def unknown(self) -> float:
+        """The natural log probability of an unseen word."""
+        return log(self.smoothing.unseen)
 
 
 def estimate(texts: DataFrame, order: int = 3) -> KneserNeyModel:
@@ -50,85 +97,178 @@ def estimate(texts: DataFrame, order: int = 3) -> KneserNeyModel:
     if order < 2:
         raise ValueError("Kneser-Ney smoothing needs an order of 2 or more")
     spark, folder = texts.sparkSession, new_folder(texts.sparkSession, "model")
-    schema = "size int, gram long, context long, suffix long, opens boolean, count long"
-    seen = map_batches(texts.select("text"), partial(_count_ngrams, order), schema)
-
     with temporary_tables(spark), releasing_shuffles(spark):
-        counts = store(
-            seen.groupBy("size", "gram", "context", "suffix", "opens").agg(F.sum("count").alias("count"))
+        texts = store(texts.select("text"))
+        sharding = plan_sharding(texts, order)
+        counts = count_ngrams(texts, sharding)
+        counts.write.parquet(folder, compression="zstd")
+    counts = spark.read.schema(counts.schema).parquet(folder)
+
+    parts = map_batches(counts, partial(_share_tallies, sharding), _TALLIES.schema)
+    add_up = partial(_add_tallies, sharding.shards)
+    tallies = store(map_shards(parts, sharding.shards, add_up, _TALLIES.schema))
+    smoothing = _fit_smoothing(sharding, counts, tallies)
+    weights = map_batches(tallies, partial(_weigh_tallies, smoothing), "gram long, count long, weight long")
+    return KneserNeyModel(smoothing, store(weights), counts.unionByName(tallies, allowMissingColumns=True))
+
+
+def listed_grams(sharding: Sharding, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """What these tokens look up in a model's ``weights``, and the token that each lookup is for."""
+    spread = np.flatnonzero(sharding.is_spread(columns))
+    before = [column[spread] for column in columns[:-1]]
+    names = [columns[-1], *(_context_names(before[skip:]) for skip in range(len(before)))]
+    tokens = [np.arange(len(columns[-1])), *[spread] * len(before)]
+    return chain(np.concatenate(names)).view(np.int64), np.concatenate(tokens)
+
+
+class ShardWeights:
+    """The weights that are not listed, from the rows of one of a model's ``shards``."""
+
+    def __init__(self, smoothing: Smoothing, rows: pa.Table):
+        sharding = smoothing.sharding
+        shared = pd.DataFrame(_TALLIES.unpack(_TALLIES.own_rows(rows)), copy=False).set_index("name")
+        levels = _levels(sharding, sharding.layout.own_rows(rows))
+        probability = smoothing.word_probabilities(shared.total.loc[levels.pop().columns[0]].to_numpy())
+        self._lookups: list[tuple[slice, pd.Index, np.ndarray]] = []
+        for size in range(2, sharding.order + 1):
+            level = levels.pop()
+            picks, words, contexts = _tally_contexts(level)
+            split = words[-1] < sharding.common
+            contexts.loc[split, _MEASURES] = shared.loc[contexts.name[split], _MEASURES].to_numpy()
+            back_offs, totals = smoothing.back_offs(size, contexts), contexts.total.to_numpy()
+            backed_off = back_offs[picks] * probability[level.suffixes]
+            probability = smoothing.discounted(size, level.adjusted) / totals[picks] + backed_off
+            self._add(slice(-size, None), chain(*level.columns), probability / backed_off)
+            self._add(slice(-size, -1), chain(*words)[~split], back_offs[~split])
+
+    def of(self, columns: list[np.ndarray]) -> np.ndarray:
+        """Their sum for each token, given as the n-gram that ends in it."""
+        return sum(
+            weights[names.get_indexer(chain(*columns[words]))] for words, names, weights in self._lookups
         )
-        uniform = 1 / (counts.where("size = 1").count() + 1)
-        # The empty n-gram, whose name is 0, is the suffix of every word.
-        levels = [spark.range(1).select(F.col("id").alias("gram"), F.lit(uniform).alias("probability"))]
-        contexts = []
-        for size in range(1, order + 1):
-            grams = _discounted(counts, size, order)
-            back_off = (F.sum("discount") / F.sum("adjusted")).alias("back_off")
-            contexts.append(store(grams.groupBy("context").agg(F.sum("adjusted").alias("total"), back_off)))
-            levels.append(store(_interpolate(grams, contexts[-1], levels[-1])))
-
-        # An n-gram's weight is what it gains over backing off, less what backing off from it will cost.
-        back_offs = reduce(DataFrame.union, contexts).selectExpr("context AS gram", "back_off")
-        weighed = reduce(DataFrame.union, levels[1:]).join(back_offs, "gram", "left")
-        weights = weighed.selectExpr("gram", "size", "count", "ln(gain * coalesce(back_off, 1)) AS weight")
-        weights.write.parquet(folder)
-
-        openings = [_name([np.full(1, BEGIN, np.uint64)] * size, 1).item() for size in range(order)]
-        found = dict(back_offs.where(F.col("gram").isin(openings)).collect())
-    empty, *before_text = (log(found.get(context, 1.0)) for context in openings)
-    weights = spark.read.schema(weights.schema).parquet(folder)
-    return KneserNeyModel(order, weights, empty + log(uniform), sum(before_text))
-
-
-def _name(columns: list[np.ndarray], rows: int) -> np.ndarray:
-    return chain(*columns).view(np.int64) if columns else np.zeros(rows, np.int64)
-
-
-def _count_ngrams(order: int, batch: pa.RecordBatch) -> pa.Table:
-    columns, lengths = token_columns(batch["text"], order)
-    places, levels = run_places(lengths), []
-    for size in range(1, order + 1):
-        grams, examples, counts = np.unique(chain(*columns[-size:]), return_index=True, return_counts=True)
-        words = [column[examples] for column in columns[-size:]]
-        level = {
-            "size": np.full(len(grams), size, np.int32),
-            "gram": grams.view(np.int64),
-            "context": _name(words[:-1], len(grams)),
-            "suffix": _name(words[1:], len(grams)),
-            "opens": places[examples] < size - 1,
-            "count": counts,
-        }
-        levels.append(pa.table(level))
-    return pa.concat_tables(levels)
-
-
-def _discounted(counts: DataFrame, size: int, order: int) -> DataFrame:
-    """The n-grams of one size with their ``adjusted`` count and its ``discount``.
+
+    def _add(self, words: slice, names: np.ndarray, factors: np.ndarray) -> None:
+        self._lookups.append((words, pd.Index(names), np.append(_as_weights(factors), 0)))
+
+
+class _Level(NamedTuple):
+    """A shard's n-grams of one size. ``suffixes`` are places in the next shorter level."""
+
+    columns: list[np.ndarray]
+    counts: np.ndarray
+    adjusted: np.ndarray
+    suffixes: np.ndarray | None = None
+
+
+def _levels(sharding: Sharding, rows: pa.Table | pa.RecordBatch) -> list[_Level]:
+    """The levels of one shard, from the longest n-grams to its part in the counts of single words.
 
     Below the highest order an n-gram counts the different words before it, unless it opens a text.
-    The discounts for counts of 1, 2 and more follow from how many n-grams have the counts 1 to 4.
     """
-    grams = counts.where(F.col("size") == size).withColumn("adjusted", F.col("count"))
-    if size < order:
-        longer = counts.where(F.col("size") == size + 1)
-        before = longer.groupBy(F.col("suffix").alias("gram")).agg(F.count("*").alias("before"))
-        grams = grams.join(before, "gram").withColumn("adjusted", F.expr("if(opens, count, before)"))
-        grams = store(grams.drop("before"))
-
-    having = dict(grams.where("adjusted <= 4").groupBy("adjusted").count().collect())
-    n = [having.get(count, 0) for count in (1, 2, 3, 4)]
-    found = [k - (k + 1) * n[0] / (n[0] + 2 * n[1]) * n[k] / n[k - 1] for k in (1, 2, 3) if all(n)]
-    once, twice, more = found if found and min(found) > 0 else DEFAULT_DISCOUNTS
-    discount = F.when(F.col("adjusted") == 1, once).when(F.col("adjusted") == 2, twice).otherwise(more)
-    return grams.withColumn("discount", discount)
-
-
-def _interpolate(grams: DataFrame, contexts: DataFrame, shorter: DataFrame) -> DataFrame:
-    """Each n-gram's ``probability``, and as ``gain`` how many times that of backing off it is."""
-    suffixes = shorter.selectExpr("gram AS suffix", "probability AS shorter")
-    joined = spread_join(spread_join(grams, suffixes, "suffix"), contexts, "context")
-    backed_off = F.col("back_off") * F.col("shorter")
-    probability = (F.col("adjusted") - F.col("discount")) / F.col("total") + backed_off
-    return joined.select(
-        "gram", "size", "count", probability.alias("probability"), (probability / backed_off).alias("gain")
-    )
+    records = sharding.layout.unpack(rows)
+    columns, counts = [records[name] for name in sharding.fields], records["count"]
+    adjusted, levels = counts, []
+    while len(columns) > 1:
+        suffixes, shorter = group_rows(columns[1:])
+        levels.append(_Level(columns, counts, adjusted, suffixes))
+        columns, counts = shorter, group_sums(suffixes, counts)
+        adjusted = np.where(columns[0] == BEGIN, counts, np.bincount(suffixes))
+    return [*levels, _Level(columns, counts, adjusted)]
+
+
+def _each_shard(sharding: Sharding, batch: pa.RecordBatch) -> Iterator[tuple[int, list[_Level]]]:
+    for row, shard in enumerate(batch["shard"].to_pylist()):
+        yield shard, _levels(sharding, batch.slice(row, 1))
+
+
+def _context_names(columns: list[np.ndarray]) -> np.ndarray:
+    return as_code(chain(*columns))
+
+
+def _tally_contexts(level: _Level) -> tuple[np.ndarray, list[np.ndarray], pd.DataFrame]:
+    """Each n-gram's place among the contexts, their words, and their tallies within this shard."""
+    picks, words = group_rows(level.columns[:-1])
+    measures = level.counts, level.adjusted, level.adjusted == 1, level.adjusted == 2, level.adjusted > 2
+    sums = {name: group_sums(picks, values) for name, values in zip(_MEASURES, measures)}
+    return picks, words, pd.DataFrame({"name": _context_names(words), **sums}, copy=False)
+
+
+def _share_tallies(sharding: Sharding, batch: pa.RecordBatch) -> pa.Table:
+    """Each shard's part in the tallies of its last words and of the contexts that are split."""
+    packed = []
+    for shard, (*levels, words) in _each_shard(sharding, batch):
+        tallies = pd.DataFrame({"name": words.columns[0], "count": words.counts, "total": words.adjusted})
+        parts = [tallies.assign(once=0, twice=0, more=0, size=1)]
+        for columns, counts, adjusted, _ in levels:
+            spread = sharding.is_spread(columns)
+            level = _Level([column[spread] for column in columns], counts[spread], adjusted[spread])
+            parts.append(_tally_contexts(level)[-1].assign(size=len(columns)))
+        records = pd.concat(parts).assign(origin=shard)
+        packed.append(_TALLIES.pack(chain(records.name.to_numpy()), sharding.shards, records))
+    return pa.concat_tables(packed)
+
+
+def _add_tallies(shards: int, rows: pa.Table) -> pa.Table:
+    """The whole tallies, for each shard that sent a part. Only one copy of each keeps its ``count``."""
+    records = _TALLIES.unpack(rows)
+    picks, _ = pd.factorize(records["name"])
+    records |= {name: group_sums(picks, records[name])[picks] for name in _MEASURES}
+    records["count"][pd.Index(picks).duplicated()] = 0
+    return _TALLIES.pack(records["origin"].view(np.uint64), shards, records)
+
+
+def _distinct_tallies(batch: pa.RecordBatch) -> pd.DataFrame:
+    tallies = pd.DataFrame(_TALLIES.unpack(batch), copy=False)
+    return tallies[tallies["count"] > 0]
+
+
+def _fit_smoothing(sharding: Sharding, counts: DataFrame, tallies: DataFrame) -> Smoothing:
+    """The discounts for counts of 1, 2 and more follow from how many n-grams have the counts 1 to 4."""
+    schema = "size long, total long, grams long, n1 long, n2 long, n3 long, n4 long"
+    parts = map_batches(counts, partial(_ngram_spectra, sharding), schema)
+    parts = parts.union(map_batches(tallies, _word_spectrum, schema))
+    found = {size: sums for size, *sums in parts.groupBy("size").sum(*parts.columns[1:]).collect()}
+
+    discounts = {}
+    for size in range(1, sharding.order + 1):
+        _, _, *n = found.get(size, [0] * 6)
+        fitted = [k - (k + 1) * n[0] / (n[0] + 2 * n[1]) * n[k] / n[k - 1] for k in (1, 2, 3) if all(n)]
+        discounts[size] = tuple(fitted) if fitted and min(fitted) > 0 else DEFAULT_DISCOUNTS
+    if not found:
+        return Smoothing(sharding, discounts, 0, 1.0)
+    total, words, once, twice, *_ = found[1]
+    spare = float(np.dot(discounts[1], [once, twice, words - once - twice]))
+    return Smoothing(sharding, discounts, total, spare / total / (words + 1))
+
+
+def _ngram_spectra(sharding: Sharding, batch: pa.RecordBatch) -> pa.Table:
+    longer = (level for _, levels in _each_shard(sharding, batch) for level in levels[:-1])
+    return pa.concat_tables([_spectrum(len(level.columns), level.adjusted) for level in longer])
+
+
+def _word_spectrum(batch: pa.RecordBatch) -> pa.Table:
+    tallies = _distinct_tallies(batch)
+    return _spectrum(1, tallies.total[tallies["size"] == 1].to_numpy())
+
+
+def _spectrum(size: int, adjusted: np.ndarray) -> pa.Table:
+    """The sum and the number of some adjusted counts, and how many of them are 1 to 4."""
+    having = {f"n{count}": np.count_nonzero(adjusted == count) for count in (1, 2, 3, 4)}
+    return pa.Table.from_pylist([{"size": size, "total": adjusted.sum(), "grams": len(adjusted), **having}])
+
+
+def _weigh_tallies(smoothing: Smoothing, batch: pa.RecordBatch) -> pa.Table:
+    tallies = _distinct_tallies(batch)
+    factors = np.empty(len(tallies))
+    for size, places in tallies.groupby("size").indices.items():
+        of_size = tallies.iloc[places]
+        if size == 1:
+            factors[places] = smoothing.word_probabilities(of_size.total.to_numpy()) / smoothing.unseen
+        else:
+            factors[places] = smoothing.back_offs(size, of_size)
+    grams = chain(tallies.name.to_numpy()).view(np.int64)
+    return pa.table({"gram": grams, "count": tallies["count"].to_numpy(), "weight": _as_weights(factors)})
+
+
+def _as_weights(factors: np.ndarray) -> np.ndarray:
+    return np.rint(np.log(factors) / WEIGHT_STEP).astype(np.int64)

@@ -61,6 +61,16 @@ class Layout:
         records = {name: self._read(name, rows) for name in self._fields}
         return records | {name: np.repeat(records[name], self._read("run", rows)) for name in self._per_run}
 
+    def own_rows(self, rows: pa.Table) -> pa.Table:
+        """The rows of this layout in a union by name with those of others."""
+        return rows.select([column.split()[0] for column in self.schema.split(", ")]).drop_null()
+
+    def unpack_in_parts(self, rows: pa.Table, part_bytes: int) -> Iterator[dict[str, np.ndarray]]:
+        """The records of about so many bytes of rows at a time. No rows give one empty part."""
+        step = max(len(rows) * part_bytes // max(rows.nbytes, 1), 1)
+        for start in range(0, max(len(rows), 1), step):
+            yield self.unpack(rows.slice(start, step))
+
     def _write(self, name: str, values: np.ndarray, cuts: np.ndarray) -> pa.Array:
         if name in self._hashes:
             return _cut(values.astype(np.uint64, copy=False), 8 * cuts)

@@ -6,7 +6,7 @@ from statistics import mean
 
 import pytest
 
-from keymend.llm import queries
+from keymend.llm import ngram_shards, quality, queries
 from keymend.llm.frames import read_corpus_table
 from keymend.llm.kneser_ney import DEFAULT_DISCOUNTS, estimate
 from keymend.llm.quality import add_perplexity, classify_quality, train_quality_model
@@ -81,6 +81,32 @@ def test_perplexities_equal_the_formulas(documents, trusted, order, hot_ngrams):
         assert row.perplexity == pytest.approx(plain.perplexity(row.text), rel=1e-6)
 
 
+def test_no_perplexity_depends_on_how_the_work_is_divided(documents, monkeypatch):
+    trusted = [f"{text} of the w{n} of the" for n, text in enumerate(TRUSTED)]
+    docs = documents([(n, f"{prose(n, 90, vocabulary=2000)} of the") for n in range(100, 140)])
+    whole = bag(add_perplexity(docs, estimate(documents(list(enumerate(trusted))))))
+
+    monkeypatch.setattr(ngram_shards, "RANKED_WORDS", 20)
+    monkeypatch.setattr(ngram_shards, "SHARD_BYTES", 800)
+    monkeypatch.setattr(quality, "SHARD_BYTES", 500)
+    monkeypatch.setattr(quality, "PART_BYTES", 100)
+    divided = add_perplexity(docs, estimate(documents(list(enumerate(trusted)))), hot_ngrams=5)
+    assert bag(divided) == whole
+    plain = PlainModel(trusted, order=3)
+    for row in divided.collect():
+        assert row.perplexity == pytest.approx(plain.perplexity(row.text), rel=1e-6)
+
+
+def test_every_trusted_document_is_learned(spark, tmp_path):
+    docs = spark.range(4600).selectExpr("id AS doc_id", "concat('a word', id) AS text", "'en' AS lang")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = docs.selectExpr("doc_id", "int(doc_id < 4500) AS quality", "0 AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    plain = PlainModel([f"a word{n}" for n in range(4500)], order=3)
+    found = dict(queries.document_quality(spark, str(tmp_path)).select("doc_id", "perplexity").collect())
+    assert found == pytest.approx({n: plain.perplexity(f"a word{n}") for n in range(4600)}, rel=1e-6)
+
+
 def test_only_a_bounded_sample_of_trusted_documents_is_learned(documents, table):
     docs = documents([(n, f"word{n}") for n in range(20)])
     trusted = table("doc_id long", [(n // 2,) for n in range(18)])
