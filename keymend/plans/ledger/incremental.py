@@ -1,16 +1,17 @@
 """Folding lines that arrive after the correction into the corrected ledger."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from keymend.functions.numbers import cast_or_fail, strict_sum
 from keymend.operators.joins import spread_join
 from keymend.operators.remap import with_destination
 from keymend.plans.ledger.correction import LINE_MERGE, LedgerCheckError
-from keymend.sources.stored_table import StoredTable
+from keymend.sources.stored_table import Excerpt, StoredTable
 from keymend.sources.workspace import materialize
 
 # ``remapped`` marks rows that hold a remapped line, and so take in whatever else lands on them.
@@ -21,6 +22,17 @@ _SCHEMA = """first_line_id bigint, doc_id bigint, account_index bigint, amount d
 _PLACE = ["doc_id", "account_index"]
 
 
+@dataclass(frozen=True)
+class Batches:
+    """Arrivals in ``numbered`` batches, and the ``later`` months as one table with a ``batch`` column."""
+
+    numbered: list[tuple[int, DataFrame]]
+    later: DataFrame
+
+    def __iter__(self) -> Iterator[tuple[int, DataFrame]]:
+        return iter(self.numbered)
+
+
 def corrected_ledger(spark: SparkSession, path: str) -> StoredTable:
     """The stored table that the loads build up."""
     return StoredTable(spark, path, _SCHEMA, "first_line_id", lookup_by=_PLACE)
@@ -35,8 +47,15 @@ def load_incrementally(lines: DataFrame, mapping: DataFrame, path: str, cutoff:
     ledger = corrected_ledger(lines.sparkSession, path)
     if not ledger.is_new() and not ledger.has(_first_batch(cutoff)):
         raise LedgerCheckError(f"the ledger at {path} was begun with another cutoff than {cutoff}")
-    for batch, arrivals in monthly_batches(as_arrivals(lines, mapping), cutoff):
-        fold_in(ledger, batch, arrivals)
+    batches = monthly_batches(as_arrivals(lines, mapping), cutoff, resumed=not ledger.is_new())
+    first, *months = batches
+    fold_in(ledger, *first)
+    # The bulk of the ledger is searched once for all months that are still to be applied.
+    pending = [batch for batch, _ in months if not ledger.has(batch)]
+    places = batches.later.where(F.col("batch").isin(pending) & F.col("may_merge")).select(_PLACE)
+    excerpt = ledger.excerpt(places, without="checksum") if len(pending) > 1 else None
+    for batch, arrivals in months:
+        fold_in(ledger, batch, arrivals, excerpt)
     amount = cast_or_fail("amount", lines.schema["amount"].dataType)
     return ledger.read().drop("remapped", "checksum").withColumn("amount", amount)
 
@@ -56,24 +75,35 @@ def as_arrivals(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
-def monthly_batches(arrivals: DataFrame, cutoff: date) -> Iterator[tuple[int, DataFrame]]:
+def monthly_batches(arrivals: DataFrame, cutoff: date, resumed: bool = False) -> Batches:
     """The first load, then each later month of ``loaded_at``, numbered by their last day as YYYYMMDD.
 
-    The later rows are set aside in one scan, so that no batch reads the whole ledger again.
+    The arrivals are scanned twice. One scan sets aside what is read repeatedly: the later rows, and
+    those of the first load that may merge. The rest of the first load passes through the other.
+    A ``resumed`` run only checks its first load, and so sets none of that aside.
     """
+    batch, may_merge, start = F.col("batch"), F.col("may_merge"), _first_batch(cutoff)
     is_later = F.col("loaded_at").cast("date") >= cutoff
-    yield _first_batch(cutoff), arrivals.where(~is_later)
     month = F.date_format(F.last_day("loaded_at"), "yyyyMMdd").cast("int")
-    later = materialize(arrivals.where(is_later).withColumn("batch", month), partition_by="batch")
-    # One row for each calendar month.
-    for (batch,) in sorted(later.select("batch").distinct().collect()):
-        yield batch, later.where(F.col("batch") == batch)
-
-
-def fold_in(ledger: StoredTable, batch: int, arrivals: DataFrame) -> None:
+    rows = arrivals.withColumn("batch", F.when(is_later, month).when(~is_later, start)).drop("loaded_at")
+    first = rows.where(batch == start)
+    if not resumed:
+        rows = materialize(rows.where(may_merge | (batch != start)))
+        # With ``may_merge`` constant in each part, a filter on it reads only one of the two.
+        separate = first.where(~may_merge).withColumn("may_merge", F.lit(False))
+        first = separate.unionByName(rows.where(batch == start).withColumn("may_merge", F.lit(True)))
+    seen = Observation()
+    later = rows.where(batch != start).observe(seen, F.collect_set(batch).alias("months"))
+    later = materialize(later, partition_by="batch")
+    months = [(number, later.where(batch == number)) for number in sorted(seen.get["months"])]
+    return Batches([(start, first), *months], later)
+
+
+def fold_in(ledger: StoredTable, batch: int, arrivals: DataFrame, excerpt: Excerpt | None = None) -> None:
     """Merge one batch of arrivals into the ledger by insert, update and delete.
 
     Only stored rows that share a document and account with the batch are regrouped or rewritten.
+    An ``excerpt`` of the ledger must cover all of those.
     """
     if ledger.has(batch):
         _check_unchanged(ledger, batch, arrivals)
@@ -81,7 +111,7 @@ def fold_in(ledger: StoredTable, batch: int, arrivals: DataFrame) -> None:
     separate = arrivals.where("NOT may_merge").selectExpr(*ledger.columns, "false AS gone")
     meeting = arrivals.where("may_merge").selectExpr(*ledger.columns, "true AS arrived")
     if not ledger.is_new():
-        stored = ledger.read(matching=meeting.select(_PLACE))
+        stored = ledger.read(matching=meeting.select(_PLACE), excerpt=excerpt)
         stored = stored.withColumns({"checksum": F.lit(0), "arrived": F.lit(False)})
         meeting = materialize(meeting.unionByName(stored))
     ledger.apply(batch, _changes(meeting).unionByName(separate), deleted="gone")

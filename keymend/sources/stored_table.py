@@ -1,8 +1,11 @@
 """A keyed Parquet table that takes upserts and deletes in numbered batches."""
 
 import re
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -11,6 +14,7 @@ from keymend.operators.joins import semi_join
 from keymend.sources.folders import Folder, OwnFolder
 from keymend.sources.snapshots import publishing
 from keymend.sources.tables import empty_table
+from keymend.sources.workspace import new_folder
 
 # Reading this many batch folders costs more than a new full copy, however small they are.
 MAX_BATCH_FOLDERS = 1000
@@ -20,6 +24,13 @@ BUCKET_BYTES = 32 << 20
 MAX_BUCKETS = 1 << 16
 
 
+class Excerpt(NamedTuple):
+    """A ``folder`` of the workspace that holds some rows of one ``layer`` of a stored table."""
+
+    layer: str
+    folder: str
+
+
 class StoredTable:
     """Each batch is a snapshot of the rows it changed; reading lays these over the last full copy.
 
@@ -78,29 +89,59 @@ class StoredTable:
         rows = self._scan([self._folder("batch", batch)])
         return rows.where("NOT _deleted").select(self.columns)
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def excerpt(self, matching: DataFrame, without: Names = ()) -> Excerpt:
+        """Set the matching rows of the last full copy aside, so that several lookups share one scan.
+
+        The columns in ``without`` are not read, and are null in the excerpt.
+        """
+        layer, folder = self._layers(None)[0], new_folder(self._spark, "excerpt")
+        (parts,) = self._parts([layer], matching)
+        rows = self._scan(parts, matching).drop(*as_names(without))
+        rows.withColumn("_batch", F.lit(self._number(layer)).cast("bigint")).write.parquet(folder)
+        return Excerpt(layer, folder)
+
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, excerpt: Excerpt | None = None
+    ) -> DataFrame:
         """The table as it is now, or as it was just before a batch.
 
         With ``matching``, only the rows that agree with one of its rows in all its columns. These
         must be columns that never change for a key, as other rows are dropped before versions
-        are compared.
+        are compared. An ``excerpt`` that covers ``matching`` is read in place of the copy it is from.
         """
         layers = self._layers(before)
         if not layers:
             return empty_table(self._spark, self._schema)
+        base_batch = self._number(layers[0])
+        if matching is not None and excerpt and excerpt.layer == layers[0]:
+            layers[0] = excerpt.folder
         base, *later = self._parts(layers, matching)
         later = [part for parts in later for part in parts]
         if not self._key:
             return self._scan(base + later, matching).select(self.columns)
-        rows = self._scan(base, matching)
-        if later:
-            changes = self._scan(later, matching)
+        if not later:
+            rows = self._scan(base, matching)
+        elif matching is not None:
+            rows = self._current(self._scan(base + later, matching), base_batch)
+        else:
+            changes = self._scan(later)
             newest = changes.groupBy(self._key).agg(
                 F.max_by(F.struct(*changes.columns), "_batch").alias("_row")
             )
-            rows = rows.join(changes, self._key, "left_anti").unionByName(newest.select("_row.*"))
+            rows = self._scan(base).join(changes, self._key, "left_anti").unionByName(newest.select("_row.*"))
         return rows.where("NOT _deleted").select(self.columns)
 
+    def _current(self, versions: DataFrame, base_batch: int) -> DataFrame:
+        """Each key's newest change, and the rows of the base that none replaces; a null key replaces none.
+
+        This shuffles every version, which suits the result of a lookup but not the whole table.
+        """
+        newest_first = Window.partitionBy(self._key).orderBy(F.desc("_batch"))
+        is_newest = F.row_number().over(newest_first) == 1
+        unchanged = F.first("_batch").over(newest_first) == base_batch
+        keyless = (F.col("_batch") == base_batch) & reduce(or_, map(F.isnull, self._key))
+        return versions.withColumn("_current", is_newest | unchanged | keyless).where("_current")
+
     def _needs_full_copy(self) -> bool:
         layers = self._layers(None)
         batches = len(layers) - 1
@@ -123,6 +164,9 @@ class StoredTable:
     def _folder(self, kind: str, batch: int) -> str:
         return f"{self._path}/{kind}/{batch:010d}"
 
+    def _number(self, layer: str) -> int:
+        return int(layer.rpartition("/")[2])
+
     def _parts(self, layers: list[str], matching: DataFrame | None) -> list[list[str]]:
         """For each layer, the folders in which matching rows can be."""
         if matching is None or not self._lookup_by or not set(self._lookup_by) <= set(matching.columns):

@@ -17,6 +17,7 @@ from keymend.plans.ledger.crosswalk import load_crosswalk, read_with_mapping
 from keymend.plans.ledger.expected_sql import LEDGER_REMAP_INCREMENTAL
 from keymend.sources.folders import Folder
 from keymend.sources.snapshots import StaleOutputError
+from keymend.sources.stored_table import StoredTable
 from keymend.sources.tables import read_extracts
 from tests.support import add_file, assert_matches_sql, bag, make_table
 
@@ -274,6 +275,53 @@ def test_a_loaded_month_may_be_left_out_but_not_change(spark, table, mapping, tm
     assert bag(load(3)) == bag([(0, 1, 10, 15, 3)])
 
 
+def loaded_in(month, *posting):
+    return (*posting, None, None, month and datetime(2024, month, 1))
+
+
+def test_incremental_loading_reads_each_line_twice(spark, table, mapping, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    rows = [loaded_in(month, 1, account, 5) for month in (9, 10) for account in (1, 9, 10)]
+    lines = table("ledger_lines", numbered(rows)).coalesce(1)
+    counted = lines.mapInArrow(count_rows, lines.schema)
+    for run in (1, 2):
+        result = incremental.load_incrementally(counted, mapping, str(tmp_path), date(2024, 10, 1))
+        assert bag(result) == bag([(0, 1, 10, 20, 4), (1, 1, 9, 5, 1), (4, 1, 9, 5, 1)])
+        assert reads.value == run * 2 * len(rows)
+
+
+def test_no_month_searches_the_first_load_again(table, mapping, tmp_path, monkeypatch):
+    searched, read = [], StoredTable.read
+
+    def recording(ledger, **options):
+        rows = read(ledger, **options)
+        searched.extend(rows.inputFiles() if "matching" in options else [])
+        return rows
+
+    monkeypatch.setattr(StoredTable, "read", recording)
+    lines = table("ledger_lines", numbered(loaded_in(month, 1, 1, 5) for month in (9, 10, 11)))
+    result = incremental.load_incrementally(lines, mapping, str(tmp_path), date(2024, 10, 1))
+    assert bag(result) == bag([(0, 1, 10, 15, 3)])
+    assert searched and not any("20240930" in file for file in searched)
+
+
+def test_incremental_loading_of_lines_with_nulls_and_repeats(table, mapping, tmp_path):
+    rows = [loaded_in(9, 1, 1, 10, 5)] * 2 + [loaded_in(11, 2, 1, 1, 1)]
+    rows += [loaded_in(9, 3, 2, 9, 5)] * 2 + [loaded_in(None, 4, 1, 1, 7)]
+    rows += [loaded_in(9, 5, None, 1, 5), loaded_in(10, 6, None, 1, 5), loaded_in(10, 7, 1, None, 5)]
+    rows += [loaded_in(10, 9, 3, 1, None), loaded_in(11, 8, 3, 2, 5)]
+    lines = table("ledger_lines", rows)
+    result = incremental.load_incrementally(lines, mapping, str(tmp_path), date(2024, 10, 1))
+    apart = [(3, 2, 9, 5, 1)] * 2 + [(5, None, 10, 5, 1), (6, None, 10, 5, 1), (7, 1, None, 5, 1)]
+    assert bag(result) == bag([(1, 1, 10, 11, 3), (8, 3, 10, None, 2), *apart])
+
+
 def test_a_total_may_pass_the_limit_between_batches(table, mapping, tmp_path):
     large = Decimal(9 * 10**13)
     arrivals = [(large, 9), (large, 9), (-large, 10)]

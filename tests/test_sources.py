@@ -11,7 +11,7 @@ from keymend.sources import stored_table, workspace
 from keymend.sources.snapshots import ensure_snapshot, write_snapshot
 from keymend.sources.stored_table import StoredTable
 from keymend.sources.tables import inline_table, read_table
-from tests.support import bag, settings
+from tests.support import bag, executed_plan, settings
 
 
 def files_of(rows):
@@ -105,6 +105,28 @@ def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatc
     assert stored.read(2, matching=spark.range(0).toDF("road")).count() == 0
 
 
+def test_a_lookup_treats_null_and_repeated_keys_as_a_whole_read_does(spark, table, tmp_path):
+    schema = "id int, road int, v int"
+    stored = StoredTable(spark, str(tmp_path), schema, "id")
+    for batch, ids in enumerate([[None, 1, 1, 2, 2, 3], [None, 2, 3, 4, 4], [None, 3]]):
+        changes = [(key, 7, batch, (key, batch) == (3, 2)) for key in ids]
+        stored.apply(batch, table(f"{schema}, gone boolean", changes), deleted="gone")
+    expected = [(None, 7, 0), (None, 7, 2), (1, 7, 0), (1, 7, 0), (2, 7, 1), (4, 7, 1)]
+    assert bag(stored.read(matching=table("road int", [(7,)]))) == bag(stored.read()) == bag(expected)
+
+
+def test_an_excerpt_serves_lookups_through_later_batches_and_compactions(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path), "id bigint, v int", "id", compact_after=2)
+    stored.apply(0, spark.range(6).selectExpr("id", "0 AS v"))
+    excerpt = stored.excerpt(spark.range(5))
+    for batch in range(1, 4):
+        stored.apply(batch, spark.range(batch, 6).selectExpr("id", f"{batch} AS v"))
+        found = stored.read(matching=spark.range(4), excerpt=excerpt)
+        assert executed_plan(found).count("FileScan") == 1
+        assert bag(found) == bag((key, min(key, batch)) for key in range(4))
+    assert (tmp_path / "full").exists()
+
+
 def test_a_stored_table_refuses_a_batch_from_the_past(spark, tmp_path):
     stored = StoredTable(spark, str(tmp_path), "id bigint")
     stored.apply(5, spark.range(2))
