@@ -4,9 +4,13 @@ Cut a text into k + 1 segments: k edits leave one of them untouched, and it can
 little (Li, Deng, Wang and Feng, "Pass-Join", 2011). Texts are therefore bucketed by segment. What
 is left of two texts without the shared segment is again within k edits, so a crowded bucket is
 split by applying the same rule to the rest.
+
+Bucketing shuffles a text once for each place where a segment can lie. In a small block it is cheaper
+to shuffle each text once, and to screen its pairs for an untouched segment inside the join.
 """
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +18,12 @@ from pyspark.sql import functions as F
 from keymend.functions.columns import Names, as_names
 from keymend.operators.blocking import PAIRS_PER_ROW, split_crowded_buckets
 from keymend.operators.joins import never_broadcast, spread_join
+from keymend.sources.workspace import materialize_measured
+
+# Screening this many pairs costs about as much as computing one distance.
+SCREENS_PER_PAIR = 3
+# A join holds the texts of one key in memory, so a block of more texts is always bucketed.
+MAX_SCREENED_TEXTS = 10_000
 
 
 def near_matches(
@@ -23,13 +33,77 @@ def near_matches(
     max_edits: int,
     within: Names = (),
     pairs_per_row: float = PAIRS_PER_ROW,
+    carry: Names = (),
 ) -> DataFrame:
     """Every wanted and known text at most ``max_edits`` apart that agree in ``within``.
 
-    Returns the ``within`` columns, the wanted ``text``, the known one as ``match``, and their
-    ``distance`` in code points. Both inputs are read twice and should be free of repeats.
+    Returns the ``within`` columns, the wanted ``text``, the known one as ``match``, their
+    ``distance`` in code points, and the ``carry`` columns of the known row. Both inputs are read
+    several times and should be free of repeats.
     """
-    block = as_names(within)
+    block, carry = as_names(within), as_names(carry)
+    screened = partial(_screened, text=text, max_edits=max_edits, block=block, carry=carry)
+
+    def bucketed(wanted: DataFrame, known: DataFrame) -> DataFrame:
+        matches = _bucketed(wanted, known, text, max_edits, block, pairs_per_row)
+        if not carry:
+            return matches
+        # Looking these columns up afterwards keeps the many copies of each text narrow.
+        details = known.select(*block, F.col(text).alias("match"), *carry)
+        return spread_join(matches, details, [*block, "match"]).select(*matches.columns, *carry)
+
+    if not block:
+        return bucketed(wanted, known)
+    large, found = materialize_measured(
+        _large_blocks(wanted, known, max_edits, block, pairs_per_row), blocks=F.count("*")
+    )
+    if not found["blocks"]:
+        return screened(wanted, known)
+    in_small = (spread_join(rows, large, block, "left_anti") for rows in (wanted, known))
+    in_large = (spread_join(rows, large, block, "left_semi") for rows in (wanted, known))
+    return screened(*in_small).unionByName(bucketed(*in_large))
+
+
+def _large_blocks(
+    wanted: DataFrame, known: DataFrame, max_edits: int, block: list[str], pairs_per_row: float
+) -> DataFrame:
+    """The blocks that are cheaper to bucket than to screen, or too large for one key of a join."""
+    sides = wanted.select(*block, F.lit(True).alias("probes")).union(known.select(*block, F.lit(False)))
+    probes, indexed = F.count_if("probes").cast("double"), F.count_if(~F.col("probes"))
+    bucket_rows = probes * len(_placements(max_edits)) + indexed * (max_edits + 1)
+    costly = probes * indexed > SCREENS_PER_PAIR * pairs_per_row * bucket_rows
+    is_large = costly | (probes + indexed > MAX_SCREENED_TEXTS)
+    return sides.groupBy(block).agg(is_large.alias("large")).where("large").select(block)
+
+
+def _screened(
+    wanted: DataFrame, known: DataFrame, text: str, max_edits: int, block: list[str], carry: list[str]
+) -> DataFrame:
+    """The matches among all pairs of a block. Only those that share a segment are compared in full."""
+    names = [f"segment{n}" for n in range(max_edits + 1)]
+    cuts = [F.floor(F.length(text) * n / len(names)) for n in range(len(names) + 1)]
+    pieces = [F.substr(text, cuts[n] + 1, cuts[n + 1] - cuts[n]).alias(name) for n, name in enumerate(names)]
+    index = known.select(*block, *carry, F.length(text).alias("match_size"), *pieces)
+    probes = wanted.select(*block, text, F.length(text).alias("size"))
+
+    similar_size = F.abs(F.col("size") - F.col("match_size")) <= max_edits
+    # As in ``_placements``, the first and the last segment need only be sought at the ends.
+    shares_end = F.startswith(text, names[0]) | F.endswith(text, names[-1])
+    shares_segment = reduce(or_, (F.contains(text, name) for name in names[1:-1]), shares_end)
+    match = F.concat(*names)
+    distance = F.when(similar_size & shares_segment, F.levenshtein(text, match, max_edits))
+    return (
+        spread_join(never_broadcast(probes), index, block)
+        .select(*block, text, match.alias("match"), distance.alias("distance"), *carry)
+        .where("distance >= 0")
+        .distinct()
+    )
+
+
+def _bucketed(
+    wanted: DataFrame, known: DataFrame, text: str, max_edits: int, block: list[str], pairs_per_row: float
+) -> DataFrame:
+    """The matches among the pairs that share a bucket."""
 
     def side(rows: DataFrame, probes: bool) -> DataFrame:
         bucket = F.xxhash64(F.lit(0), *block)

@@ -58,10 +58,8 @@ def _tally_keys(wanted: DataFrame, known: DataFrame) -> DataFrame:
 def _nearest(keys: DataFrame, max_edits: int, within: list[str]) -> DataFrame:
     """The unknown keys, each with its number of ``candidates`` and the ``best`` of them."""
     unknown, known = keys.where("known = 0"), keys.where("known > 0")
-    near = near_matches(unknown, known, "key", max_edits, within)
-    proposals = (
-        spread_join(near, known.selectExpr("key AS match", "id", "known"), "match")
-        .groupBy("key")
-        .agg(F.min(F.struct("distance", "id")).alias("best"), F.sum("known").alias("candidates"))
+    near = near_matches(unknown, known, "key", max_edits, within, carry=["id", "known"])
+    proposals = near.groupBy("key").agg(
+        F.min(F.struct("distance", "id")).alias("best"), F.sum("known").alias("candidates")
     )
     return unknown.join(proposals, "key", "left")

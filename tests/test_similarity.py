@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keymend.operators import blocking, edit_distance, set_similarity
-from tests.support import bag
+from tests.support import bag, executed_plan
 
 
 def levenshtein(a, b):
@@ -63,8 +63,10 @@ def assert_finds_similar_sets(table, sets, threshold, pairs_per_row):
     assert expected and bag(set_similarity.similar_sets(rows, threshold, pairs_per_row)) == bag(expected)
 
 
+@pytest.mark.parametrize("max_screened", [0, edit_distance.MAX_SCREENED_TEXTS])
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 3])
-def test_near_matches_of_short_and_wide_texts(table, max_edits):
+def test_near_matches_of_short_and_wide_texts(table, monkeypatch, max_edits, max_screened):
+    monkeypatch.setattr(edit_distance, "MAX_SCREENED_TEXTS", max_screened)
     dice = random.Random(max_edits)
 
     def texts():
@@ -74,6 +76,35 @@ def test_near_matches_of_short_and_wide_texts(table, max_edits):
     assert_finds_near_texts(table, texts(), texts(), max_edits, blocking.PAIRS_PER_ROW)
 
 
+def test_the_texts_of_small_blocks_are_not_copied_for_each_segment(table):
+    wanted, known = (table("block int, text string", [(1, text)]) for text in ("elmstret", "elmstreet"))
+    found = edit_distance.near_matches(wanted, known, "text", 2, "block")
+    assert "Generate" not in executed_plan(found)
+    assert bag(found) == bag([(1, "elmstret", "elmstreet", 1)])
+
+
+def test_only_large_blocks_are_bucketed_and_nulls_and_repeats_add_no_match(table, monkeypatch, comparisons):
+    monkeypatch.setattr(edit_distance, "MAX_SCREENED_TEXTS", 8)
+
+    def side(text, only_in_small):
+        rows = [(block, spelt) for block in (None, 1, 2, 2) for spelt in (None, text, text)]
+        return table("block int, text string", [*rows, (1, only_in_small)])
+
+    found = edit_distance.near_matches(side("abcxeyghi", ""), side("abcdefghi", "a"), "text", 2, "block")
+    assert bag(found) == bag([(1, "", "a", 1), *[(block, "abcxeyghi", "abcdefghi", 2) for block in (1, 2)]])
+    # Block 2 has its text four times on either side, and the two spellings share two segments.
+    assert comparisons == [32, 32]
+
+
+def test_columns_of_the_known_row_are_carried_in_small_and_large_blocks(table, monkeypatch):
+    monkeypatch.setattr(edit_distance, "MAX_SCREENED_TEXTS", 2)
+    wanted = table("block int, text string", [(1, "elm"), (2, "elm")])
+    known = table("block int, text string, id int", [(1, "elms", 7), (2, "elms", 8), (2, "helm", None)])
+    found = edit_distance.near_matches(wanted, known, "text", 1, "block", carry="id")
+    expected = [(1, "elm", "elms", 1, 7), (2, "elm", "elms", 1, 8), (2, "elm", "helm", 1, None)]
+    assert bag(found) == bag(expected)
+
+
 def test_texts_with_a_common_ending_are_split_and_still_found(table, comparisons):
     dice = random.Random(0)
     known = ["".join(dice.choices("abcdefghijklmnop", k=9)) + "crescent" for _ in range(150)]
