Settle short lists in reporting_line_check without further joins

Symptom: For 10.6 times the input, reporting_line_check shuffled 23 times as much (3.8 and 89 MB, power 1.33).
Evidence: Every employee went through five more joins with the whole manager and supervisor lists; these are broadcasts on small input, but shuffled 39 MB in 15 stages on the larger one.
Fix: Give each employee the first and last of either list, compare whole lists only where those settle nothing, and stop broadcasting the directory, whose size the optimizer underrates.
Effect: at 1 GB of input CPU 350 -> 279 s, shuffle 0.94 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.26 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 138 -> 88 MB; at 6 GB of input CPU 785 -> 602 s, shuffle 5.93 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 1.54 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 338 -> 302 MB; with hot keys, at 1 GB of input CPU 337 -> 245 s, shuffle 0.93 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.26 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 164 -> 113 MB.

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from keymend.functions.columns import ColumnOrName
 from keymend.functions.text import fold, non_empty
-from keymend.operators.joins import spread_join
+from keymend.operators.joins import never_broadcast, semi_join, spread_join
 from keymend.operators.mutate import update_from
 from keymend.operators.ordering import to_periods
 from keymend.plans.directory.people import Listing
-from keymend.sources.workspace import materialize
+from keymend.sources.workspace import materialize, materialize_measured
 
 
 def login_key(name: ColumnOrName) -> Column:
@@ -76,6 +76,8 @@ def compare_reporting_lines(entries: DataFrame, positions: DataFrame) -> DataFra
     """Whether one of each employee's managers in the directory is a supervisor of theirs in the feed.
 
     Supervisors are the logins of whoever currently holds the post that the employee reports to.
+    Each employee is given the first and last of either list, which is all of a list of one or two.
+    Only where these settle nothing are the whole lists compared.
     """
     employees = materialize(
         current_positions(positions).select(
@@ -83,20 +85,44 @@ def compare_reporting_lines(entries: DataFrame, positions: DataFrame) -> DataFra
         )
     )
     managers = materialize(_managers_by_login(entries))
-    supervisors = employees.selectExpr("position_code AS post", "login AS boss").dropna().distinct()
-    for key, bosses, count in (("login", managers, "managers"), ("post", supervisors, "supervisors")):
-        counts = bosses.groupBy(key).agg(F.count("boss").alias(count))
-        employees = spread_join(employees, counts, key, "left")
-    employees = materialize(employees)
+    supervisors = employees.selectExpr("position_code AS post", "login AS boss").dropna()
+    for key, bosses, role in (("login", managers, "manager"), ("post", supervisors, "supervisor")):
+        employees = spread_join(employees, _ends_of_lists(bosses, key, role), key, "left")
 
     status = """CASE WHEN managers IS NULL THEN 'no_account'
                      WHEN supervisors IS NULL THEN 'no_supervisor'
                      WHEN managers = 0 THEN 'no_manager'
-                     WHEN agrees THEN 'agree'
-                     ELSE 'differ' END"""
+                     WHEN first_manager IN (first_supervisor, last_supervisor)
+                       OR last_manager IN (first_supervisor, last_supervisor) THEN 'agree'
+                     WHEN managers <= 2 AND supervisors <= 2 THEN 'differ' END AS status"""
+    checked, found = materialize_measured(
+        employees.selectExpr("emp_no", "position_code", "login", "post", "managers", "supervisors", status),
+        unsettled=F.count_if(F.isnull("status")),
+    )
+    settled = checked.where("status IS NOT NULL").select("emp_no", "position_code", "status")
+    if not found["unsettled"]:
+        return settled
+    unsettled = materialize(checked.where("status IS NULL"))
+    return settled.unionByName(_compare_whole_lists(unsettled, managers, supervisors))
+
+
+def _ends_of_lists(bosses: DataFrame, key: str, role: str) -> DataFrame:
+    """For each key, its first boss, its last if that is another, and how many it has at most."""
+    first, last = F.min("boss"), F.max("boss")
+    return bosses.groupBy(key).agg(
+        first.alias(f"first_{role}"),
+        F.when(first != last, last).alias(f"last_{role}"),
+        F.when(first == last, 1).otherwise(F.count("boss")).alias(f"{role}s"),
+    )
+
+
+def _compare_whole_lists(employees: DataFrame, managers: DataFrame, supervisors: DataFrame) -> DataFrame:
+    """The ``status`` of employees who have both managers and supervisors, from their own lists alone."""
+    managers = materialize(semi_join(managers, employees, "login").distinct())
+    supervisors = materialize(semi_join(supervisors, employees, "post").distinct())
     agreeing = _with_common_boss(employees, managers, supervisors).withColumn("agrees", F.lit(True))
     checked = spread_join(employees, agreeing, ["login", "post"], "left")
-    return checked.selectExpr("emp_no", "position_code", f"{status} AS status")
+    return checked.selectExpr("emp_no", "position_code", "if(agrees, 'agree', 'differ') AS status")
 
 
 def _with_common_boss(employees: DataFrame, managers: DataFrame, supervisors: DataFrame) -> DataFrame:
@@ -114,7 +140,8 @@ def _with_common_boss(employees: DataFrame, managers: DataFrame, supervisors: Da
 
 
 def _managers_by_login(entries: DataFrame) -> DataFrame:
-    """Each ``login`` with each login of its entries' managers as ``boss``, null for an entry without one."""
+    """Each entry's ``login`` with the login of its manager as ``boss``, null if it has none."""
     staff = entries.select(login_key("account"), F.lower("manager").alias("dn"))
     accounts = entries.select(F.lower("dn"), login_key("account")).toDF("dn", "boss")
-    return spread_join(staff.dropna(subset=["login"]), accounts, "dn", "left").drop("dn").distinct()
+    # Names are long and compress well, so the optimizer takes this side for far smaller than it is.
+    return spread_join(staff.dropna(subset=["login"]), never_broadcast(accounts), "dn", "left").drop("dn")
